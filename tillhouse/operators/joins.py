@@ -35,10 +35,18 @@ def with_group_figures(rows: DataFrame, keys: Sequence[str], *figures: Column) -
     return lookup(rows, rows.groupBy(*keys).agg(*figures), keys, "inner", nulls_match=True)
 
 
+def _rows_like(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    return lookup(rows, chosen, chosen.columns, "left_semi", nulls_match=True)
+
+
 def newest_version(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
     """Keep all rows that carry the highest ``version`` of their group."""
-    newest = rows.groupBy(*keys).agg(F.max(version).alias(version))
-    return lookup(rows, newest, [*keys, version], "left_semi", nulls_match=True)
+    return _rows_like(rows, rows.groupBy(*keys).agg(F.max(version).alias(version)))
+
+
+def oldest_version(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
+    """Keep all rows that carry the lowest ``version`` of their group."""
+    return _rows_like(rows, rows.groupBy(*keys).agg(F.min(version).alias(version)))
 
 
 def on_days_of(history: DataFrame, arrivals: DataFrame, day: str) -> DataFrame:

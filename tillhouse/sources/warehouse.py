@@ -111,6 +111,12 @@ class Commit(Snapshot):
         table["files"] = table["files"] + added
         return written
 
+    def merge(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Insert rows with unknown ``keys`` and update those that differ. Equal rows aren't touched."""
+        self.create(name, rows.schema)
+        differing = lookup(rows, self.read(name), rows.columns, "left_anti", nulls_match=True)
+        return self.replace(name, differing, keys)
+
     def record(self) -> str:
         return json.dumps({"batch_id": self.batch_id, "tables": self._tables})
 
