@@ -1,6 +1,7 @@
 """Text expressions: strict parsing of cells, words, character pieces, labels and token costs."""
 
 import unicodedata
+from collections.abc import Mapping
 
 import pandas as pd
 from pyspark.sql import Column
@@ -61,6 +62,11 @@ def word_pairs(tokens: Column) -> Column:
     return F.zip_with(F.slice(tokens, 1, count), F.slice(tokens, 2, count), lambda a, b: F.concat_ws(" ", a, b))
 
 
+def word_table(entries: Mapping[str, object]) -> Column:
+    """A small fixed dictionary as a map literal, to be indexed with a column of words."""
+    return F.map_from_arrays(F.lit(list(entries)), F.lit(list(entries.values())))
+
+
 def token_cost(text: Column) -> Column:
     """Estimate model tokens: one per started four ASCII letters of a word, and one per other visible character."""
     return F.regexp_count(text, F.lit(r"(?U)[A-Za-z]{1,4}|\S")).cast("long")

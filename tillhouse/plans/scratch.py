@@ -48,10 +48,9 @@ def staging_folder(spark: SparkSession, label: str) -> Iterator[str]:
         SharedPath(spark, folder).remove()
 
 
-def write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` to a Parquet folder that must not exist yet, and return a scan of it."""
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
@@ -60,4 +59,11 @@ def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
     A written table is preferred to ``checkpoint()`` because later steps can prune its columns and the optimizer sees
     its true size.
     """
-    return write_and_read(rows, f"{scratch_folder(rows.sparkSession, label)}/rows")
+    return _written(rows, scratch_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def staged(rows: DataFrame, label: str = "stage") -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for rows that are needed only until the block ends."""
+    with staging_folder(rows.sparkSession, label) as folder:
+        yield _written(rows, folder)

@@ -3,6 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.sources.warehouse import Warehouse
+from tillhouse.streaming.sink import Update, follow_folder
+
 
 def arrival_waves(rows: DataFrame, arrival: Column, count: int) -> list[DataFrame]:
     """Cut the rows into ``count`` waves that cover equal stretches of ``arrival``, an integer that is never null."""
@@ -13,3 +16,11 @@ def arrival_waves(rows: DataFrame, arrival: Column, count: int) -> list[DataFram
         return [rows]
     edges = [first + (last + 1 - first) * wave // count for wave in range(count + 1)]
     return [rows.where((arrival >= start) & (arrival < end)) for start, end in zip(edges, edges[1:]) if start < end]
+
+
+def replay(rows: DataFrame, arrival: Column, waves: int, warehouse: Warehouse, update: Update) -> None:
+    """Land the rows wave by wave in the warehouse's inbox. After each, the stream starts, catches up and stops."""
+    inbox = f"{warehouse.path}/inbox"
+    for wave in arrival_waves(rows, arrival, waves):
+        wave.write.mode("append").parquet(inbox)
+        follow_folder(inbox, rows.schema, warehouse, update).awaitTermination()
