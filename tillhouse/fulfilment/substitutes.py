@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import divide_down, wide
 from tillhouse.operators.graph import shortest_paths, walks
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.nearest import TILE_ITEMS, Measure, Metric, nearest
+from tillhouse.operators.nearest import TILE_ITEMS, Measure, Metric, nearest, sorted_cells
 from tillhouse.operators.ranking import top_rows
 
 OTHER_CATEGORY_PENALTY = 1000
@@ -28,9 +28,10 @@ class Unlikeness(Metric):
     def distances_to(self, items: pd.DataFrame) -> Measure:
         return self._to_ranges(items, items)
 
-    def bounds_to(self, items: DataFrame, cells: int) -> Measure:
+    def index(self, items: DataFrame, count: int, cells: int) -> tuple[DataFrame, Measure]:
+        placed = sorted_cells(items, self.features, cells)
         ends = [F.struct(*(end(name).alias(name) for name in self.features)) for end in (F.min, F.max)]
-        ranges = items.groupBy("cell").agg(*ends).toArrow()
+        ranges = placed.groupBy("cell").agg(*ends).toArrow()
         filled = ranges["cell"].to_numpy()
         measure = self._to_ranges(*(pd.DataFrame(end.to_pylist()) for end in ranges.columns[1:]))
 
@@ -39,7 +40,7 @@ class Unlikeness(Metric):
             lowest[:, filled] = measure(queries)
             return lowest
 
-        return bounds
+        return placed, bounds
 
     @staticmethod
     def _to_ranges(low: pd.DataFrame, high: pd.DataFrame) -> Measure:

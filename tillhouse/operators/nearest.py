@@ -7,7 +7,7 @@ queries and items in memory and emits k rows per query.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -40,13 +40,18 @@ class Metric(ABC):
     def distances_to(self, items: pd.DataFrame) -> Measure:
         """Return a function that gives, for some queries, their distances to these items: one row per query."""
 
-    def assign_cells(self, items: DataFrame, cells: int) -> DataFrame:
-        """Add ``cell``, from 0 to ``cells - 1``. Any assignment is correct; similar items together make it fast."""
-        return items.repartitionByRange(cells, *self.features).withColumn("cell", F.spark_partition_id())
-
     @abstractmethod
-    def bounds_to(self, items: DataFrame, cells: int) -> Measure:
-        """Summarise the cells into a function that gives a lower bound of each query's distance to each cell."""
+    def index(self, items: DataFrame, count: int, cells: int) -> tuple[DataFrame, Measure]:
+        """Group ``count`` items into at most ``cells`` cells. Any grouping is correct; a good one is fast.
+
+        Returns the items with ``cell``, counted from 0, and a function that gives a lower bound of each query's
+        distance to each cell. That function is broadcast, so it may hold only a fixed amount per cell.
+        """
+
+
+def sorted_cells(items: DataFrame, order: Sequence[str], cells: int) -> DataFrame:
+    """Add ``cell`` by cutting the sorted items into ranges of about equal size."""
+    return materialize(items.repartitionByRange(cells, *order).withColumn("cell", F.spark_partition_id()), "cells")
 
 
 def _chunks(queries: pd.DataFrame) -> Iterator[pd.DataFrame]:
@@ -159,11 +164,8 @@ def nearest(
     if count <= tile_items:
         return _search_broadcast(queries, items, metric, k)
 
-    cells = min(MAX_CELLS, 4 * count // tile_items)
-    items = materialize(metric.assign_cells(items, cells), "cells")
-    bounds = items.sparkSession.sparkContext.broadcast(metric.bounds_to(items, cells))
-    items = items.select("item", *metric.features, "cell")
-
+    items, lower_bounds = metric.index(items, count, min(MAX_CELLS, 4 * count // tile_items))
+    bounds = items.sparkSession.sparkContext.broadcast(lower_bounds)
     routed = _route(spread(queries), bounds, _most_promising)
     first_hits = materialize(_best(_search_cells(routed, items, metric, k, tile_items), k), "first-hits")
     reaches = first_hits.where(F.col("position") == k).select("query", (F.col("distance") * effort).alias("reach"))
