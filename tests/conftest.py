@@ -1,5 +1,7 @@
 import pytest
 
+from tests.awkward import awkward_tables
+from tests.support import data_folder, write_tables
 from tillhouse.session import local_session
 
 
@@ -7,3 +9,53 @@ from tillhouse.session import local_session
 def spark():
     # A zone with daylight saving time exposes any result that leans on the session's zone.
     return local_session(cores=4, memory="6g", settings={"spark.sql.session.timeZone": "America/Chicago"})
+
+
+@pytest.fixture
+def configure(spark):
+    """Change session settings for one test."""
+    before = {}
+
+    def change(settings: dict[str, str]) -> None:
+        for key, value in settings.items():
+            before.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+@pytest.fixture
+def many_partitions(configure):
+    """Keep even tiny data in several partitions and out of broadcasts, as large data would be."""
+    configure(
+        {
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.shuffle.partitions": "5",
+        }
+    )
+
+
+@pytest.fixture(scope="session")
+def sample():
+    return data_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def folder(request):
+    """The sample tables under default settings, and the awkward ones under the plans that large tables get."""
+    if request.param == "awkward":
+        request.getfixturevalue("many_partitions")
+    return request.getfixturevalue(request.param)

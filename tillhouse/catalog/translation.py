@@ -16,28 +16,31 @@ _SEGMENT = rf"(?<!\S)(?:{_WORD}(?:\s++{_WORD})*+|{_FIGURE})"
 MIN_ASSOCIATION = 0.3
 
 
-def translation_checks(spanish: Column) -> dict[str, Column]:
-    """Whether a translation of ``tag_en`` keeps all numbers, has a word of ``es_keywords``, and differs at all."""
-    english, spanish = F.col("tag_en"), F.concat_ws("", spanish)
-    keywords = F.array_remove(F.split(F.concat_ws("", "es_keywords"), r"\|"), "")
-    return {
-        "numbers_kept": F.sort_array(find_all(english, "[0-9]+")) == F.sort_array(find_all(spanish, "[0-9]+")),
-        "product_word": F.exists(keywords, lambda keyword: F.lower(spanish).contains(keyword)),
-        "changed": strip(F.lower(english)) != strip(F.lower(spanish)),
-    }
+def _glossary() -> Column:
+    return F.array_remove(F.split(F.concat_ws("", "es_keywords"), r"\|"), "")
+
+
+def _names_product(spanish: Column) -> Column:
+    return F.exists(_glossary(), lambda keyword: F.lower(spanish).contains(keyword))
 
 
 def check_tags(products: DataFrame) -> DataFrame:
-    """Add the :func:`translation_checks` of the agency's ``tag_es`` to each product with an English tag."""
-    return products.dropna(subset="tag_en").withColumns(translation_checks(F.col("tag_es")))
+    """Add whether ``tag_es`` keeps all numbers of ``tag_en``, has a word of ``es_keywords``, and differs at all."""
+    english, spanish = F.col("tag_en"), F.concat_ws("", "tag_es")
+    checks = {
+        "numbers_kept": F.sort_array(find_all(english, "[0-9]+")) == F.sort_array(find_all(spanish, "[0-9]+")),
+        "product_word": _names_product(spanish),
+        "changed": strip(F.lower(english)) != strip(F.lower(spanish)),
+    }
+    return products.dropna(subset="tag_en").withColumns(checks)
 
 
 def _is_figure(segment: Column) -> Column:
     return segment.rlike("[0-9]")
 
 
-def _words(phrase: str) -> Column:
-    return F.split(phrase, r"\s+")
+def _in_order(text: Column) -> Column:
+    return F.sort_array(F.collect_list(F.struct("place", text.alias("text"))))["text"]
 
 
 def learn_phrases(products: DataFrame) -> DataFrame:
@@ -71,49 +74,56 @@ def _word_list(phrases: DataFrame) -> DataFrame:
     pairs = lookup(pairs, frequency(english, "word_count", "word"), "word")
     pairs = lookup(pairs, frequency(spanish, "meaning_count", "meaning"), "meaning")
     dice = 2 * F.col("together") / (F.col("word_count") + F.col("meaning_count"))
-    best = top_rows(pairs.where(dice >= MIN_ASSOCIATION), ["word"], [dice.desc(), "meaning"], 1, "_best")
-    return best.select("word", "meaning")
+    preference = [dice.desc(), F.col("meaning") != F.col("word"), "meaning"]
+    return top_rows(pairs.where(dice >= MIN_ASSOCIATION), ["word"], preference, 1, "_best").select("word", "meaning")
 
 
 def _word_by_word(sources: DataFrame, phrases: DataFrame) -> DataFrame:
-    """Translate phrases that the agency never did. Unknown words are kept, and a meaning isn't said twice in a row."""
+    """Translate phrases that the agency never did. Unknown words are kept, and a meaning isn't said twice in a row.
+
+    ``known_ending`` renders only the words after the last unknown one.
+    """
+
+    def sentence(words: str) -> Column:
+        return F.array_join(F.filter(words, lambda word, i: ~word.eqNullSafe(F.get(words, i - 1))), " ")
+
     written, meaning = F.col("written"), F.col("meaning")
-    spelled = sources.select("source", F.posexplode(_words("source")).alias("place", "written"))
-    rendered = F.when(meaning != F.col("word"), meaning).otherwise(written)
-    sequence = F.col("sequence")
+    spelled = sources.select("source", F.posexplode(F.split("source", r"\s+")).alias("place", "written"))
     return (
         lookup(spelled.withColumn("word", F.lower(written)), _word_list(phrases), "word")
         .groupBy("source")
         .agg(
-            F.sort_array(F.collect_list(F.struct("place", rendered.alias("text"))))["text"].alias("sequence"),
+            _in_order(F.when(meaning != F.col("word"), meaning).otherwise(written)).alias("words"),
             F.count_if(meaning.isNull()).alias("unknown_words"),
+            F.max(F.when(meaning.isNull(), F.col("place"))).alias("last_unknown"),
         )
-        .select(
-            "source",
-            F.array_join(F.filter(sequence, lambda x, i: ~x.eqNullSafe(F.get(sequence, i - 1))), " ").alias("target"),
-            "unknown_words",
-        )
+        .withColumn("ending", F.slice("words", F.col("last_unknown") + 2, F.size("words")))
+        .select("source", sentence("words").alias("target"), "unknown_words", sentence("ending").alias("known_ending"))
     )
 
 
 def translate_tags(products: DataFrame, phrases: DataFrame) -> DataFrame:
     """Translate every English tag with the result of :func:`learn_phrases`, and check the outcome like the agency's.
 
-    A known phrase gets its most frequent rendering; any other is translated word by word. Sizes are copied and prices
-    rewritten the Spanish way ($2.39 becomes 2,39 $). Tags with ``unknown_words`` or a failed check need a person.
+    A known phrase gets its most frequent rendering; any other is translated word by word, and a product name with
+    unknown words comes from the product's glossary. Sizes are copied and prices rewritten the Spanish way ($2.39
+    becomes 2,39 $). Tags with ``unknown_words`` or a failed check should be read by a person.
     """
     tags = products.dropna(subset="tag_en").select("sku", "tag_en", "es_keywords")
     source = F.col("source")
-    segments = tags.select("sku", F.posexplode(find_all("tag_en", _SEGMENT)).alias("place", "source"))
+    segments = tags.select("sku", "es_keywords", F.posexplode(find_all("tag_en", _SEGMENT)).alias("place", "source"))
     known = top_rows(phrases, ["source"], [F.desc("count"), "target"], 1, "_best").select("source", "target")
     unknown = segments.where(~_is_figure(source)).select("source").distinct().join(known, "source", "left_anti")
     renderings = _word_by_word(unknown, phrases).unionByName(known, allowMissingColumns=True)
-    text = F.coalesce("target", F.regexp_replace(source, r"\A\$([0-9]+)\.([0-9]{2})\z", r"$1,$2 \$"))
+
+    unnamed = (F.col("place") == 0) & ~_names_product(F.col("target"))
+    from_glossary = F.when(unnamed, F.trim(F.concat(F.get(_glossary(), 0), F.lit(" "), "known_ending")))
+    figure = F.regexp_replace(source, r"\A\$([0-9]+)\.([0-9]{2})\z", r"$1,$2 \$")
     sentences = (
         lookup(segments, renderings, "source")
         .groupBy("sku")
         .agg(
-            F.array_join(F.sort_array(F.collect_list(F.struct("place", text.alias("text"))))["text"], " ").alias("text"),
+            F.array_join(_in_order(F.coalesce(from_glossary, "target", figure)), " ").alias("text"),
             F.sum("unknown_words").alias("unknown_words"),
         )
     )

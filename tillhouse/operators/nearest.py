@@ -11,7 +11,6 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -97,12 +96,12 @@ def _search_broadcast(queries: DataFrame, items: DataFrame, metric: Metric, k: i
     return spread(queries).mapInPandas(search, _hit_schema(queries, items))
 
 
-def _route(queries: DataFrame, bounds: Broadcast, choose: Callable[[pd.DataFrame, np.ndarray], list]) -> DataFrame:
+def _route(queries: DataFrame, bounds: Measure, choose: Callable[[pd.DataFrame, np.ndarray], list]) -> DataFrame:
     """Add ``cells``, the cells that ``choose`` picks for each query from its lower bounds."""
 
     @F.pandas_udf("array<int>")
     def cells(batch: pd.DataFrame) -> pd.Series:
-        return pd.Series([row for chunk in _chunks(batch) for row in choose(chunk, bounds.value(chunk))], dtype=object)
+        return pd.Series([row for chunk in _chunks(batch) for row in choose(chunk, bounds(chunk))], dtype=object)
 
     return materialize(queries.withColumn("cells", cells(F.struct(*queries.columns))), "probes")
 
@@ -164,8 +163,7 @@ def nearest(
     if count <= tile_items:
         return _search_broadcast(queries, items, metric, k)
 
-    items, lower_bounds = metric.index(items, count, min(MAX_CELLS, 4 * count // tile_items))
-    bounds = items.sparkSession.sparkContext.broadcast(lower_bounds)
+    items, bounds = metric.index(items, count, min(MAX_CELLS, 4 * count // tile_items))
     routed = _route(spread(queries), bounds, _most_promising)
     first_hits = materialize(_best(_search_cells(routed, items, metric, k, tile_items), k), "first-hits")
     reaches = first_hits.where(F.col("position") == k).select("query", (F.col("distance") * effort).alias("reach"))
