@@ -67,7 +67,8 @@ def test_a_hash_relayed_through_blocks_equals_hashing_the_whole_text(spark, many
 
 def test_a_fingerprint_ignores_order_but_not_moved_values_or_paired_copies(spark):
     def of(*rows):
-        return frame(spark, "a string, b string", rows).agg(fingerprint(["a", "b"])).first()
+        pairs = frame(spark, "a string, b string", rows)
+        return pairs.agg(fingerprint(pairs)).first()
 
     x, y = ("x", None), (None, "x")
     assert of(x, y) == of(y, x)

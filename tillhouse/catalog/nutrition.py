@@ -12,6 +12,7 @@ from tillhouse.functions.numbers import rounded_ratio
 from tillhouse.functions.text import word_table, words
 from tillhouse.operators.learning import classify_label_sets
 from tillhouse.operators.scoring import binary_scores, macro_scores, named, regression_scores
+from tillhouse.plans.partitions import spread
 
 # The health score that each nutrition grade suggests, and the one assumed for any other grade.
 GRADE_SCORES = {"a": 90, "b": 75, "c": 55, "d": 38}
@@ -61,7 +62,7 @@ def labels_from_ingredients(
     doesn't. It is a check on declarations, not a substitute for them.
     """
     ingredients = F.transform(F.split("ingredients", ","), lambda entry: F.concat_ws(" ", F.lit("="), words(entry)))
-    listed = products.dropna(subset="ingredients").select("sku", "listed_on", "ingredients", declared)
+    listed = spread(products.dropna(subset="ingredients").select("sku", "listed_on", "ingredients", declared))
     established = F.col("listed_on") < new_from
     terms = F.array_union(ingredients, words("ingredients"))
     flags = classify_label_sets(listed.where(established), listed.where(~established), terms, declared, labels, name)

@@ -67,7 +67,7 @@ def backfill_tag_columns(warehouse: Warehouse) -> DataFrame:
     with warehouse.commit() as commit:
         before = commit.read(CATALOG)
         after = commit.overwrite(CATALOG, before.withColumns(added))
-        others = fingerprint([name for name in before.columns if name not in added])
+        others = fingerprint(before.drop(*added))
         if before.agg(others).first() != after.agg(others).first():
             raise RuntimeError("the backfill changed other columns of the catalog")
     return after

@@ -41,12 +41,14 @@ def barcode_faults(scans: DataFrame) -> DataFrame:
     status = F.col("status")
     return (
         distinct_scans(scans, "store_id", "lane", "barcode")
+        .groupBy("store_id", "lane", "barcode")
+        .count()
         .withColumn("status", BARCODE_STATUS.call(scans.sparkSession, "barcode"))
         .groupBy("store_id", "lane")
         .agg(
-            F.count("*").alias("scans"),
-            *(F.count_if(status == name).alias(name) for name in ("valid", *BARCODE_FAULTS)),
-            F.count_distinct(F.when(status.isin(*BARCODE_FAULTS), F.col("barcode"))).alias("distinct_bad_codes"),
+            F.sum("count").alias("scans"),
+            *(total("count", status == name).alias(name) for name in ("valid", *BARCODE_FAULTS)),
+            F.count_if(status.isin(*BARCODE_FAULTS)).alias("distinct_bad_codes"),
         )
     )
 

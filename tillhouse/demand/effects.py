@@ -19,7 +19,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import average_rank, value_positions
 from tillhouse.operators.scoring import correlation
 from tillhouse.plans.scratch import materialize
-from tillhouse.sources.tables import distinct_shelf_days
+from tillhouse.sources.tables import daily_series, distinct_shelf_days
 
 
 def price_response(shelf_days: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def price_response(shelf_days: DataFrame) -> DataFrame:
     determinant = xx * pp - xp * xp
     separable = (xx > 0) & (pp > 0) & (determinant > NEGLIGIBLE * xx * pp)
     return (
-        distinct_shelf_days(shelf_days.where(F.col("price_cents").isNotNull()), "price_cents", "units", "on_promo")
+        daily_series(shelf_days.where(F.col("price_cents").isNotNull()), "price_cents", "units", "on_promo")
         .groupBy(*SERIES)
         .agg(days.alias("days"), *(moment.alias(name) for name, moment in moments.items()))
         .where("days >= 2")
@@ -68,7 +68,7 @@ def intervention_effects(shelf_days: DataFrame, start: date, significance: float
     after, units, expectation = F.col("sale_date") >= start, F.col("units"), F.col("expectation")
     effect, p = F.col("absolute_effect"), F.col("p")
     return (
-        distinct_shelf_days(shelf_days, "units")
+        daily_series(shelf_days, "units")
         .withColumn("expectation", F.avg(F.when(~after, units)).over(same_weekday()))
         .groupBy(*SERIES)
         .agg(

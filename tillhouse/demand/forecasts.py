@@ -9,13 +9,13 @@ from tillhouse.demand.series import SERIES, same_weekday, whole_series, with_age
 from tillhouse.functions.numbers import line_cents
 from tillhouse.functions.times import iso_weekday
 from tillhouse.operators.scoring import forecast_errors, named
-from tillhouse.sources.tables import distinct_shelf_days
+from tillhouse.sources.tables import daily_series
 
 HISTORY_ROWS = 28
 
 
 def _through(shelf_days: DataFrame, last_day: date, *columns: str) -> DataFrame:
-    return distinct_shelf_days(shelf_days.where(F.col("sale_date") <= last_day), "units", *columns)
+    return daily_series(shelf_days.where(F.col("sale_date") <= last_day), "units", *columns)
 
 
 def last_week_accuracy(shelf_days: DataFrame, first_day: date, last_day: date) -> DataFrame:
@@ -98,17 +98,22 @@ def holiday_forecasts(
     ``scale`` compares the four weeks before ``first_day`` with their counterparts, on the days that have both.
     """
     shift, start = holiday - last_holiday, first_day - timedelta(weeks=4)
-
-    def units_between(first: date, last: date) -> DataFrame:
-        return distinct_shelf_days(shelf_days.where(F.col("sale_date").between(first, last)), "units")
-
-    last_year = units_between(start - shift, last_day - shift).withColumn("sale_date", F.date_add("sale_date", shift.days))
-    this_year = units_between(start, last_day).withColumnRenamed("units", "actual")
-    compared = (F.col("sale_date") < first_day) & F.col("actual").isNotNull()
-    growth = F.try_divide(*(F.sum(F.when(compared, F.col(name))).over(whole_series()) for name in ("actual", "units")))
+    day = F.col("sale_date")
+    this_year, last_year = day.between(start, last_day), day.between(start - shift, last_day - shift)
+    units, nothing = F.col("units"), F.lit(None).cast("int")
+    roles = F.array(
+        F.struct(F.when(this_year, day).alias("day"), units.alias("actual"), nothing.alias("earlier")),
+        F.struct(F.when(last_year, day + shift.days).alias("day"), nothing.alias("actual"), units.alias("earlier")),
+    )
+    compared = (day < first_day) & F.col("actual").isNotNull()
+    growth = F.try_divide(*(F.sum(F.when(compared, F.col(name))).over(whole_series()) for name in ("actual", "earlier")))
     return (
-        last_year.join(this_year, [*SERIES, "sale_date"], "left")
+        daily_series(shelf_days.where(this_year | last_year), "units")
+        .select(*SERIES, F.inline(roles))
+        .groupBy(*SERIES, F.col("day").alias("sale_date"))
+        .agg(F.max("actual").alias("actual"), F.max("earlier").alias("earlier"))
+        .dropna(subset=["sale_date", "earlier"])
         .withColumn("scale", F.coalesce(growth, F.lit(1.0)))
-        .where(F.col("sale_date") >= first_day)
-        .select(*SERIES, "sale_date", "scale", (F.col("units") * F.col("scale")).alias("forecast"), "actual")
+        .where(day >= first_day)
+        .select(*SERIES, day, "scale", (F.col("earlier") * F.col("scale")).alias("forecast"), "actual")
     )

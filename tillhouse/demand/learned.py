@@ -10,12 +10,12 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.demand.series import SERIES, same_weekday
+from tillhouse.demand.series import SERIES, same_weekday, with_age
 from tillhouse.functions.times import iso_weekday
 from tillhouse.operators.learning import fit_least_squares
 from tillhouse.operators.scoring import forecast_errors
 from tillhouse.plans.scratch import materialize
-from tillhouse.sources.tables import distinct_shelf_days
+from tillhouse.sources.tables import daily_series
 
 MIN_HISTORY_ROWS = 28
 _RECENT_ROWS = 14
@@ -53,7 +53,9 @@ def _forecast_cases(days: DataFrame, origins: list[date], horizon: int) -> DataF
         return F.avg(F.when(known & condition, _log_units()))
 
     return (
-        days.withColumn("origin", F.explode(F.lit(origins)))
+        with_age(days, min(origins))
+        .where(age.isNull() | (age <= _USUAL_ROWS))
+        .withColumn("origin", F.explode(F.lit(origins)))
         .where(F.col("sale_date") < F.date_add(origin, horizon))
         .withColumn("age", F.count_if(known).over(backwards))
         .where(age <= _USUAL_ROWS)
@@ -96,7 +98,7 @@ def demand_forecasts(shelf_days: DataFrame, first_day: date, last_day: date, cov
     horizon = (last_day - first_day).days + 1
     if not 0 < horizon <= _YEAR_DAYS:
         raise ValueError("the forecast must cover between one day and 52 weeks")
-    days = distinct_shelf_days(shelf_days.where(F.col("sale_date") <= last_day), "units", "on_promo", "price_cents")
+    days = daily_series(shelf_days.where(F.col("sale_date") <= last_day), "units", "on_promo", "price_cents")
     latest = F.max_by("units", F.when(F.col("sale_date") < first_day, F.col("sale_date"))).over(same_weekday())
     origins = [first_day - timedelta(days=horizon * replay) for replay in range(_REPLAYS + 1)]
     cases = _forecast_cases(_with_season(days).withColumn("baseline", F.zeroifnull(latest)), origins, horizon)

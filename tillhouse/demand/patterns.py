@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.demand.series import SERIES, in_date_order, same_weekday, whole_series, with_age, with_level
 from tillhouse.functions.numbers import NEGLIGIBLE, exact, snap_to_zero
 from tillhouse.functions.times import iso_weekday
-from tillhouse.sources.tables import distinct_shelf_days
+from tillhouse.sources.tables import daily_series
 
 
 def weekday_effects(shelf_days: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def weekday_effects(shelf_days: DataFrame) -> DataFrame:
     effect, series = F.col("effect"), whole_series()
     highest, lowest = F.col("highest"), F.col("lowest")
     return (
-        with_level(distinct_shelf_days(shelf_days, "units"))
+        with_level(daily_series(shelf_days, "units"))
         .groupBy(*SERIES, iso_weekday("sale_date").alias("weekday"))
         .agg(F.avg(F.col("units") - F.col("level")).alias("effect"))
         .withColumns({"effect": effect - F.avg(effect).over(series), "weekdays": F.count("*").over(series)})
@@ -42,7 +42,7 @@ def trends(shelf_days: DataFrame, units_per_week: float = 1.5) -> DataFrame:
     limit = units_per_week - NEGLIGIBLE
     trend = F.when(slope >= limit, "growing").when(slope <= -limit, "declining").otherwise("flat")
     return (
-        with_level(distinct_shelf_days(shelf_days, "units"))
+        with_level(daily_series(shelf_days, "units"))
         .withColumns({"place": F.row_number().over(in_date_order()), "levels": F.count("*").over(whole_series())})
         .where("levels >= 2")
         .groupBy(*SERIES)
@@ -69,7 +69,7 @@ def change_points(shelf_days: DataFrame, min_side: int = 7, sigmas: int = 3) ->
     scaled_error = F.col("squares") * k * m - exact(a) * a * m - exact(b) * b * k
     gain = (contrast * contrast).cast("double") / (k * m)
     return (
-        distinct_shelf_days(shelf_days, "units")
+        daily_series(shelf_days, "units")
         .withColumns(
             {
                 "days_after": F.count("*").over(onwards),
@@ -109,7 +109,7 @@ def anomalies(shelf_days: DataFrame, since: date, tolerance_pct: int = 30, histo
     units, expected = F.col("units"), F.col("expected")
     usual = F.median(F.when(F.col("age") <= history_rows, units)).over(same_weekday())
     return (
-        with_age(distinct_shelf_days(shelf_days, "units"), since)
+        with_age(daily_series(shelf_days, "units"), since)
         .where(F.col("age").isNull() | (F.col("age") <= history_rows))
         .withColumn("expected", usual)
         .where(F.col("age").isNull())

@@ -4,9 +4,11 @@ The planner's rule, stock below forecast, misses that forecasts are biased by de
 weekends. Boosted trees learn those corrections.
 """
 
-from pyspark.ml import Pipeline, PipelineModel
+import math
+
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import Bucketizer, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,10 +16,11 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import is_finite
 from tillhouse.functions.times import is_weekend
 from tillhouse.operators.joins import lookup
+from tillhouse.plans.scratch import materialize
 from tillhouse.sources.tables import distinct_shelf_days
 
-FEATURES = ["department_no", "on_promo", "weekend", "on_hand", "forecast_units", "cover"]
-_SPLIT_CANDIDATES = 64
+AMOUNTS = ["on_hand", "forecast_units", "cover"]
+_BINS = 32
 
 
 def shelf_cases(shelf_days: DataFrame, products: DataFrame) -> DataFrame:
@@ -33,14 +36,34 @@ def shelf_cases(shelf_days: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def train(cases: DataFrame, model_dir: str) -> None:
-    """Fit the trees and store the model in a folder that doesn't exist yet."""
+    """Fit the trees and store the model in a folder that doesn't exist yet.
+
+    Trees only ever split at quantile boundaries, so the shelf-days are first counted per combination of bins. The 160
+    passes of boosting then run over those weighted counts, whose number doesn't grow with the chain.
+    """
     departments = StringIndexer(
         inputCol="department", outputCol="department_no", handleInvalid="keep", stringOrderType="alphabetAsc"
     ).fit(cases)
-    bins = max(_SPLIT_CANDIDATES, len(departments.labels) + 1)
-    trees = GBTClassifier(maxIter=40, maxDepth=4, stepSize=0.3, maxBins=bins, minInstancesPerNode=5, seed=1)
-    pipeline = Pipeline(stages=[departments, VectorAssembler(inputCols=FEATURES, outputCol="features"), trees])
-    pipeline.fit(cases.withColumn("label", F.col("stockout").cast("double"))).save(model_dir)
+    quantiles = cases.approxQuantile(AMOUNTS, [step / _BINS for step in range(1, _BINS)], 0.001)
+    binned = [f"{name}_bin" for name in AMOUNTS]
+    stages = [
+        departments,
+        Bucketizer(
+            inputCols=AMOUNTS,
+            outputCols=binned,
+            splitsArray=[[-math.inf, *sorted(set(edges)), math.inf] for edges in quantiles],
+        ),
+        # A plain copy drops the bins' metadata, which would make the trees treat them as unordered classes.
+        SQLTransformer(statement=f"SELECT *, {', '.join(f'{name} + 0 AS {name}_no' for name in binned)} FROM __THIS__"),
+    ]
+    features = ["department_no", "on_promo", "weekend", *(f"{name}_no" for name in binned)]
+    counts = PipelineModel(stages).transform(cases).groupBy(*features, F.expr("double(stockout) AS label")).count()
+    assembler = VectorAssembler(inputCols=features, outputCol="features")
+    trees = GBTClassifier(
+        maxIter=40, maxDepth=4, stepSize=0.3, maxBins=max(_BINS, len(departments.labels)) + 1, weightCol="count", seed=1
+    )
+    model = trees.fit(assembler.transform(materialize(counts, "binned-cases")))
+    PipelineModel([*stages, assembler, model]).save(model_dir)
 
 
 def score(cases: DataFrame, model_dir: str | None) -> DataFrame:

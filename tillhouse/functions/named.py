@@ -30,24 +30,22 @@ class NamedFunction:
         return F.call_function(self.name, *arguments)
 
 
-# Padded on the left to 14 digits, every barcode has the GS1 weight 3 at its odd places and 1 at its even places.
-_WEIGHTED_DIGITS = " + ".join(
-    f"{3 if place % 2 else 1} * (ascii(substr(padded, {place}, 1)) - 48)" for place in range(1, 15)
-)
+# The GS1 checksum of up to 14 digits: the check digit has weight 1, and the weights before it alternate 3, 1.
+_WEIGHTED_DIGITS = " + ".join(f"{3 if place % 2 else 1} * (number DIV {10**place} % 10)" for place in range(14))
 
+# The one-element array binds the number once; named directly, it would be parsed again for each of its digits.
 BARCODE_STATUS = NamedFunction(
     "barcode_status",
     "barcode STRING",
     "STRING",
     rf"""
     SELECT CASE
-        WHEN code IS NULL THEN NULL
-        WHEN code NOT RLIKE r'\A[0-9]+\z' THEN 'not_numeric'
-        WHEN length(code) NOT IN (8, 12, 13, 14) THEN 'bad_length'
-        WHEN ({_WEIGHTED_DIGITS}) % 10 = 0 THEN 'valid'
-        ELSE 'bad_check_digit'
+        WHEN length(digits) IN (8, 12, 13, 14) THEN
+            IF(exists(array(bigint(digits)), number -> ({_WEIGHTED_DIGITS}) % 10 = 0), 'valid', 'bad_check_digit')
+        WHEN digits = '' THEN 'not_numeric'
+        WHEN digits <> '' THEN 'bad_length'
     END
-    FROM (SELECT regexp_replace(barcode, r'(?U)\A\s+|\s+\z', '') AS code, lpad(code, 14, '0') AS padded)
+    FROM (SELECT regexp_extract(barcode, r'(?U)\A\s*+([0-9]++)\s*+\z', 1) AS digits)
     """,
 )
 

@@ -32,8 +32,9 @@ def compare_price_books(source: Warehouse, copy: Warehouse) -> DataFrame:
 
     def summary(warehouse: Warehouse, side: str) -> DataFrame:
         level = F.when(F.grouping("category") == 1, "all").otherwise("category")
-        figures = F.struct(fingerprint(COLUMNS).alias("print"), F.sum("price_cents").alias("cents"))
-        return warehouse.read(PRICE_BOOK).rollup("category").agg(level.alias("level"), figures.alias(side))
+        book = warehouse.read(PRICE_BOOK)
+        figures = F.struct(fingerprint(book).alias("print"), F.sum("price_cents").alias("cents"))
+        return book.rollup("category").agg(level.alias("level"), figures.alias(side))
 
     sides = ("source", "copy")
     return (

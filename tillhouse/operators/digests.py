@@ -7,6 +7,7 @@ from collections.abc import Iterable, Iterator, Sequence
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 from tillhouse.plans.partitions import BLOCK, sorted_blocks
 from tillhouse.plans.scratch import materialize
@@ -14,14 +15,17 @@ from tillhouse.plans.scratch import materialize
 _SHA256_STATE_BYTES = 112
 
 
-def fingerprint(columns: Sequence[str]) -> Column:
-    """An aggregate that is equal for two groups with the same rows in any order, and merges across tasks.
+def fingerprint(rows: DataFrame) -> Column:
+    """An aggregate over the columns of ``rows`` that is equal for groups with the same rows, in any order.
 
-    Rows are hashed as JSON, so a value can't pass for its neighbour's. Hashes are added, not XORed, so pairs of
-    repeated rows don't cancel out.
+    Spark's hash skips nulls, so their places are hashed too, and nested values as JSON; otherwise a value could pass
+    for its neighbour's. Hashes are added, not XORed, so pairs of repeated rows don't cancel out.
     """
-    row = F.to_json(F.struct(*columns))
-    return F.struct(F.count("*").alias("rows"), F.sum(F.xxhash64(row).cast("decimal(38,0)")).alias("hashes"))
+    parts = []
+    for field in rows.schema:
+        nested = isinstance(field.dataType, ArrayType | MapType | StructType)
+        parts += [F.isnull(field.name), F.to_json(field.name) if nested else F.col(field.name)]
+    return F.struct(F.count("*").alias("rows"), F.sum(F.xxhash64(*parts).cast("decimal(38,0)")).alias("hashes"))
 
 
 class _Sha256:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLOCK = "_block"
-_ONE_TASK_BYTES = 1 << 20
+_ONE_TASK_BYTES = 128 << 10
 _FULL_TASK_BYTES = 64 << 20
 
 

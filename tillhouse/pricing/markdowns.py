@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import divide_down, divide_half_up, rounded_ratio, total, wide
 from tillhouse.functions.times import during
 from tillhouse.operators.sequences import match_rows
-from tillhouse.sources.tables import distinct_shelf_days, sold_scans
+from tillhouse.sources.tables import daily_series, sold_scans
 
 
 def markdown_measures(markdown_pct: Column | int = 0) -> list[Column]:
@@ -57,7 +57,7 @@ def plan_markdowns(shelf_days: DataFrame, run_date: date, horizon_days: int = 3,
         .otherwise("25% off")
     )
     return (
-        distinct_shelf_days(recent, "units", "on_hand", "sell_by")
+        daily_series(recent, "units", "on_hand", "sell_by")
         .groupBy("store_id", "sku")
         .agg(
             *(F.max(F.when(today, F.col(name))).alias(name) for name in ("sell_by", "on_hand")),
@@ -78,7 +78,7 @@ def plan_markdowns(shelf_days: DataFrame, run_date: date, horizon_days: int = 3,
 
 def price_dips(shelf_days: DataFrame) -> DataFrame:
     """Find where a shelf price fell, perhaps rested, and rose again. A price that never recovers is no dip."""
-    priced = distinct_shelf_days(shelf_days.where(F.col("price_cents").isNotNull()), "price_cents")
+    priced = daily_series(shelf_days.where(F.col("price_cents").isNotNull()), "price_cents")
     price = F.col("price_cents")
     previous = F.lag(price).over(Window.partitionBy("store_id", "sku").orderBy("sale_date"))
     move = F.when(price < previous, "D").when(price > previous, "U").otherwise("F")

@@ -76,7 +76,7 @@ def write_sorted_lines(warehouse: Warehouse, scans: DataFrame) -> DataFrame:
     lines = sold_scans(scans.where(F.col("sku").isNotNull()), "sku", "qty", "unit_cents")
     with warehouse.commit() as commit:
         stored = commit.overwrite(SORTED_LINES, lines.orderBy("sku", "scan_id"))
-        if stored.agg(fingerprint(lines.columns)).first() != lines.agg(fingerprint(lines.columns)).first():
+        if stored.agg(fingerprint(stored)).first() != lines.agg(fingerprint(lines)).first():
             raise RuntimeError("the sorted lines differ from the scans")
     return stored
 

@@ -2,10 +2,14 @@
 
 from collections.abc import Callable, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType
 
-from tillhouse.functions.text import find_all, word_pairs, words
+from tillhouse.functions.text import word_pairs, words
+from tillhouse.operators.similarity import term_ids
 from tillhouse.plans.expressions import with_columns_once
 from tillhouse.plans.partitions import spread
 from tillhouse.sources.warehouse import Warehouse
@@ -15,23 +19,23 @@ EMBEDDINGS_SCHEMA = "sku string, text_sha256 string, embedding array<float>, sta
 _SPACE = r" \t\n\r"
 
 
-def hashed_embedding(text: Column) -> Column:
-    """Embed a text in 64 dimensions without a model; null if it has no words.
+@F.pandas_udf(ArrayType(FloatType()))
+def _mean_direction(hashes: pd.Series) -> pd.Series:
+    def direction(terms: np.ndarray) -> np.ndarray | None:
+        sums = 2.0 * np.unpackbits(terms.view(np.uint8)).reshape(-1, 64).sum(axis=0) - len(terms)
+        return (sums / np.linalg.norm(sums)).astype(np.float32) if sums.any() else None
 
-    Each word and word pair is a pattern of signs taken from its hash, and the embedding is their mean: a random
-    projection under which texts with shared words have a high cosine.
-    """
-    tokens = words(text)
-    hashes = F.transform(F.concat(tokens, word_pairs(tokens)), lambda term: F.xxhash64(term))
+    return hashes.map(direction, na_action="ignore")
 
-    def add(sums: Column, bits: Column) -> Column:
-        return F.transform(sums, lambda sum_, place: sum_ + 2 * F.getbit(bits, place) - 1)
 
-    def normalise(sums: Column) -> Column:
-        largest = F.greatest(F.array_max(sums), -F.array_min(sums))
-        return F.when(largest > 0, F.zip_with(sums, F.array_repeat(largest, 64), lambda a, b: (a / b).cast("float")))
+def hashed_embedding(text: Column) -> Column:
+    """Embed a text as a unit vector of 64 numbers without a model; null if it has no words.
 
-    return F.aggregate(hashes, F.array_repeat(F.lit(0), 64).cast("array<int>"), add, normalise)
+    Each word and word pair is a pattern of signs taken from its hash, and the embedding is the direction of their sum:
+    a random projection under which texts with shared words have a high cosine.
+    """
+    tokens = words(text)
+    return _mean_direction(term_ids(F.concat(tokens, word_pairs(tokens))))
 
 
 def refresh_embeddings(

@@ -16,7 +16,7 @@ from tillhouse.plans.scratch import materialize
 
 DIMENSIONS = 16
 # Finds about 98% of the true neighbours even among vectors without any cluster structure.
-APPROXIMATE_EFFORT = 0.1
+APPROXIMATE_EFFORT = 0.2
 
 
 def _is_usable() -> Column:

@@ -86,3 +86,12 @@ def sold_scans(scans: DataFrame, *columns: str) -> DataFrame:
 def distinct_shelf_days(shelf_days: DataFrame, *columns: str) -> DataFrame:
     """Return the key (store, sku, date) and ``columns`` with every shelf-day once."""
     return shelf_days.select("store_id", "sku", "sale_date", *columns).distinct()
+
+
+def daily_series(shelf_days: DataFrame, *columns: str) -> DataFrame:
+    """Like :func:`distinct_shelf_days`, but partitioned by store and sku, so that series work needs no second shuffle.
+
+    Copies collapse before the shuffle here too, which leaves a series at most one row per day of the calendar.
+    """
+    days = F.collect_set(F.struct("sale_date", *columns)).alias("days")
+    return shelf_days.groupBy("store_id", "sku").agg(days).select("store_id", "sku", F.inline("days"))
