@@ -3,7 +3,7 @@ from datetime import date, timedelta
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, frame, table, tuples
-from tillhouse.pricing import books, markdowns, shelf
+from tillhouse.pricing import books, jobs, markdowns, shelf
 from tillhouse.registry import stated_sql
 from tillhouse.sources.tables import read_table
 from tillhouse.sources.warehouse import open_warehouse
@@ -39,6 +39,11 @@ def test_any_search_path_can_price_the_baskets(spark):
     assert tuples(totals, "a_cents", "b_cents", "c_cents", "c_unpriced") == [(301, 320, 1, 1)]
 
 
+def test_the_history_and_the_raw_feed_agree_on_what_was_believed(spark, awkward):
+    from_history = tuples(jobs.sale_price_beliefs(spark, awkward), "sku", "sale_date", "price_cents")
+    assert from_history == tuples(jobs.price_as_of_audit(spark, awkward), "sku", "sale_date", "then_cents")
+
+
 def test_upsert_is_indifferent_to_arrival_order_and_split_files(spark, awkward):
     files, warehouse = read_table(spark, awkward, "price_files"), open_warehouse(spark)
     for load in ("file_version >= 9 AND price_cents < 90", "file_version >= 5", "file_version < 5"):

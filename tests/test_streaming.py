@@ -72,6 +72,47 @@ def test_a_late_scan_joins_two_trips(spark):
     assert tuples(warehouse.read(scans.TRIPS), "scans", "first_scan") == [(1, NOON + timedelta(hours=5)), (3, NOON)]
 
 
+def test_a_trip_and_a_slot_may_cross_midnight(spark):
+    batches = [
+        table(spark, "scans", [dict(scan_id=n, loyalty_id=1, scanned_at=NOON + timedelta(hours=12, minutes=minutes))])
+        for n, minutes in enumerate([-10, 35, 10])
+    ]
+    trips, slots = open_warehouse(spark), open_warehouse(spark)
+    _apply(trips, scans.update_trips, *batches[:2])
+    _apply(slots, scans.update_slots, *batches)
+    assert tuples(trips.read(scans.TRIPS), "scans") == [(2,)]
+    assert tuples(slots.read(scans.SLOTS), "scans") == [(1,), (2,)]
+
+
+def _scan_on(day):
+    return dict(scan_id=day, loyalty_id=1, scanned_at=NOON + timedelta(days=day))
+
+
+def _count_on(day):
+    return dict(sale_date=date(2026, 11, day), on_hand=day)
+
+
+def _price_on(day):
+    return dict(feed_batch=day, price_cents=day)
+
+
+@pytest.mark.parametrize(
+    "source, row_of, update, target",
+    [
+        ("scans", _scan_on, scans.update_slots, scans.SLOTS),
+        ("scans", _scan_on, scans.update_trips, scans.TRIPS),
+        ("shelf_days", _count_on, inventory.update_inventory, inventory.HISTORY),
+        ("price_feed", _price_on, prices.update_price_history, prices.HISTORY),
+    ],
+)
+def test_a_micro_batch_does_not_rewrite_settled_history(spark, source, row_of, update, target):
+    warehouse, placed = open_warehouse(spark), []
+    for days in ([1, 2, 3], [3, 4]):
+        _apply(warehouse, update, table(spark, source, map(row_of, days)))
+        placed.append(set(tuples(warehouse.read(target).select("*", "_metadata.file_path"))))
+    assert len(placed[0] & placed[1]) == 2 and len(placed[1]) == 4
+
+
 def test_old_beliefs_are_closed_and_a_span_believed_again_gets_a_new_row(spark):
     first, tenth = date(2026, 10, 1), date(2026, 10, 10)
     changes = [(1, first, 100), (2, tenth, 80), (5, tenth, 100), (6, first, 100)]

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tests.awkward import BIG, NOTE_LINES, SHEET, SKUS
 from tests.support import assert_rows, raw_rows, table, tuples
-from tillhouse.functions.times import epoch_seconds
 from tillhouse.plans.scratch import shared_root
 from tillhouse.sources.filesystem import SharedPath
 from tillhouse.sources.tables import read_tables
@@ -96,7 +95,7 @@ def test_booking_equals_judging_the_notes_one_by_one(spark, folder):
 def test_booking_in_several_runs_books_nothing_twice(spark, awkward):
     files, shelf_days = read_tables(spark, awkward, "drop_files", "shelf_days")
     warehouse = open_warehouse(spark)
-    for load in [*arrival_waves(files, epoch_seconds(F.col("loaded_at")), 2), files]:
+    for load in [*arrival_waves(files, "loaded_at", 2), files]:
         receiving.book_deliveries(warehouse, load, shelf_days)
     for name, expected in zip((receiving.JUDGED_NOTES, receiving.RECEIPTS, receiving.STOCK), _book_one_by_one(awkward)):
         assert_rows(warehouse.read(name), expected)

@@ -13,7 +13,7 @@ SCHEMA = "key string, value int"
 
 @pytest.fixture
 def warehouse(spark, tmp_path):
-    """Table ``t`` with two rows in separate files."""
+    """Table ``t`` with two rows in separate folders."""
     opened = Warehouse(spark, str(tmp_path / "a warehouse"))
     with opened.commit() as commit:
         commit.append("t", frame(spark, SCHEMA, [("a", 1)]))
@@ -30,7 +30,7 @@ def test_a_failed_commit_changes_no_table(spark, warehouse):
     assert tuples(warehouse.read("t")) == [(None, 2), ("a", 1)]
 
 
-def test_a_replace_rewrites_only_touched_files_and_keeps_the_old_version(spark, warehouse):
+def test_a_replace_rewrites_only_touched_folders_and_keeps_the_old_version(spark, warehouse):
     before = warehouse.read("t")
     with warehouse.commit() as commit:
         commit.replace("t", frame(spark, SCHEMA, [("a", 5), ("a", 6), ("b", 7)]), ["key"])
@@ -39,6 +39,22 @@ def test_a_replace_rewrites_only_touched_files_and_keeps_the_old_version(spark,
     assert tuples(before) == tuples(warehouse.snapshot(1).read("t")) == [(None, 2), ("a", 1)]
 
 
+@pytest.mark.parametrize("key", ["a", "b c/d=%é", "", None])
+def test_a_change_to_a_partitioned_table_leaves_the_other_partitions_alone(spark, warehouse, key):
+    values = {"a": 1, "b c/d=%é": 2, "z": 3, key: 4}
+    with warehouse.commit() as commit:
+        commit.create("p", SCHEMA, partition_by="key")
+        before = commit.append("p", frame(spark, SCHEMA, values.items()))
+    with warehouse.commit() as commit:
+        commit.replace("p", frame(spark, SCHEMA, [(key, 5)]), ["key"])
+    assert tuples(warehouse.read("p")) == tuples(frame(spark, SCHEMA, (values | {key: 5}).items()))
+    assert len(set(before.inputFiles()) - set(warehouse.read("p").inputFiles())) == 1
+
+    with warehouse.commit() as commit:
+        assert tuples(commit.take("p", lambda value: value == "z")) == [("z", 3)]
+    assert warehouse.read("p").count() == len(values) - 1
+
+
 @pytest.mark.parametrize("nulls_match, values", [(True, [1, 3]), (False, [1, 2, 3])])
 def test_null_keys_are_replaced_only_if_they_match(spark, warehouse, nulls_match, values):
     with warehouse.commit() as commit:
@@ -71,7 +87,7 @@ def test_an_append_that_does_not_fit_is_refused(spark, warehouse, schema, row, e
 
 def test_the_second_of_two_overlapping_commits_fails(warehouse):
     with pytest.raises(FileExistsError), warehouse.commit() as slow:
-        slow.truncate("t")
+        slow.take("t")
         with warehouse.commit():
             pass
     assert warehouse.read("t").count() == 2

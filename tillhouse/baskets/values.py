@@ -59,6 +59,7 @@ def store_daily_sketches(warehouse: Warehouse, scans: DataFrame) -> DataFrame:
         .agg(F.kll_sketch_agg_bigint("cents", SKETCH_SIZE).alias("sketch"))
     )
     with warehouse.commit() as commit:
+        commit.create(DAILY_SKETCHES, sketches.schema, partition_by="trunc(day, 'week')")
         commit.replace(DAILY_SKETCHES, sketches, ["store_id", "day"])
     return warehouse.read(DAILY_SKETCHES)
 

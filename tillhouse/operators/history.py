@@ -2,40 +2,54 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.changes import snapshot_order
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.sequences import number_runs
 
 
-def extend_spans(open_spans: DataFrame, snapshots: DataFrame, group: str, day: str, key: str, value: str) -> DataFrame:
-    """Apply further complete snapshots of each group to its open spans, and return the spans that are new or closed.
+def covers(start: str, end: str, point: Column) -> Column:
+    """Whether a span holds ``point``: its start is included, its end is not, and an open span has a null end."""
+    return (F.col(start) <= point) & (F.col(end).isNull() | (point < F.col(end)))
 
-    A span (``start_date``, ``end_date``) is a run of consecutive snapshots that hold a key with one non-null value; it
-    ends at the next snapshot. The open spans stand in for everything earlier, so any number of snapshots is applied in
-    one pass without reading closed history.
+
+def extend_spans(
+    open_spans: DataFrame, rows: DataFrame, snapshots: DataFrame, group: str, day: str, key: str, value: str
+) -> DataFrame:
+    """Apply further complete snapshots to the open spans, and return those spans with the ones that followed them.
+
+    ``snapshots`` lists the ``group`` and ``day`` of each snapshot to apply, and ``rows`` holds their contents. A span
+    (``start_date``, ``end_date``) is a run of consecutive snapshots that hold a key with one non-null value; it ends at
+    the next snapshot. The open spans stand in for everything earlier, so closed history is never read, and a key
+    gathers at most one reading per snapshot.
     """
-    order = snapshot_order(snapshots, [group], day)
-    number = F.col("snapshot_no")
-    before_first = order.where(number == 1).select(group, F.lit(0).alias("snapshot_no"), F.col(day).alias("next_version"))
-    carried = lookup(open_spans.select(group, key, value, F.col("start_date").alias(day)), before_first, group, "inner")
-    present = lookup(snapshots.select(group, key, value, day).dropna(subset=value), order, [group, day], "inner")
-    history = Window.partitionBy(group, key).orderBy(number)
-    unchanged = (F.lag(number).over(history) == number - 1) & (F.lag(value).over(history) == F.col(value))
-    return (
-        number_runs(carried.unionByName(present), [group, key], ["snapshot_no"], unchanged, "_run")
-        .groupBy(group, key, value, "_run")
-        .agg(
-            F.min(day).alias("start_date"),
-            F.max_by("next_version", number).alias("end_date"),
-            (F.min(number) > 0).alias("_new"),
-        )
-        .where(F.col("_new") | F.col("end_date").isNotNull())
-        .drop("_run", "_new")
+    order, number = snapshot_order(snapshots, [group], day), "snapshot_no"
+    firsts = order.where(F.col(number) == 1).select(group, F.col(day).alias("next_version"))
+    carried = lookup(open_spans.drop("end_date"), firsts, group).withColumn(number, F.lit(0))
+    present = lookup(rows.select(group, key, value, day).dropna(subset=value), order, [group, day], "inner")
+    series = (
+        carried.unionByName(present.withColumnRenamed(day, "start_date"))
+        .groupBy(group, key)
+        .agg(F.sort_array(F.collect_set(F.struct(number, value, "start_date", "next_version"))).alias("readings"))
     )
 
+    def run_edges(step: int) -> Column:
+        """The readings that the neighbour ``step`` places away doesn't continue."""
+
+        def is_edge(reading: Column, place: Column) -> Column:
+            neighbour = F.get("readings", place + step)
+            continued = (neighbour[number] == reading[number] + step) & (neighbour[value] == reading[value])
+            return ~continued.eqNullSafe(True)
+
+        return F.filter("readings", is_edge)
+
+    def span(first: Column, last: Column) -> Column:
+        ends = first["start_date"].alias("start_date"), last["next_version"].alias("end_date")
+        return F.struct(first[value].alias(value), *ends)
+
+    return series.select(group, key, F.inline(F.zip_with(run_edges(-1), run_edges(1), span)))
+
 
 def bitemporal_spans(changes: DataFrame, keys: Sequence[str], batch: str, day: str, value: str) -> DataFrame:
     """Return what was believed when, from changes that are unique per key, ``day`` and ``batch``.

@@ -49,15 +49,6 @@ def oldest_version(rows: DataFrame, keys: Sequence[str], version: str) -> DataFr
     return _rows_like(rows, rows.groupBy(*keys).agg(F.min(version).alias(version)))
 
 
-def on_days_of(history: DataFrame, arrivals: DataFrame, day: str) -> DataFrame:
-    """Keep the rows of a long history whose date occurs in ``arrivals``.
-
-    The dates, at most one per day of the calendar, become a literal filter, so the scan skips files of other days.
-    """
-    days = arrivals.agg(F.collect_set(day)).first()[0]
-    return history.where(F.col(day).isin(days))
-
-
 def flatten_star(name: str, facts: DataFrame, dimensions: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
     """Join facts to each ``name: (table, key)`` and prefix every column with the name of its table."""
     flat = facts.toDF(*(f"{name}_{column}" for column in facts.columns))

@@ -1,8 +1,9 @@
 """Partition layouts that keep every task's share of the rows bounded."""
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLOCK = "_block"
@@ -27,3 +28,8 @@ def sorted_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     as it needs. A window partitioned by block and keys therefore never holds more than one block.
     """
     return rows.repartitionByRange(*order).withColumn(BLOCK, F.spark_partition_id())
+
+
+def days_of(rows: DataFrame, time: Column | str) -> set[date]:
+    """The days that some rows fall on. As literals, they let a scan of a long history skip all other days."""
+    return set(rows.agg(F.collect_set(F.to_date(time))).first()[0])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import line_cents
 from tillhouse.operators.as_of import greatest_as_of
+from tillhouse.operators.history import bitemporal_spans, covers
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.tables import sold_scans
 
@@ -67,17 +68,21 @@ def basket_totals(scans: DataFrame, prices: DataFrame, paths: Mapping[str, Seque
     )
 
 
+def _daily_units(scans: DataFrame) -> DataFrame:
+    return (
+        sold_scans(scans.where(F.col("sku").isNotNull()), "sku", "scanned_at", "qty")
+        .groupBy("sku", F.to_date("scanned_at").alias("sale_date"))
+        .agg(F.sum("qty").alias("units"))
+    )
+
+
 def revised_prices(scans: DataFrame, price_feed: DataFrame, feed_start: date) -> DataFrame:
     """For each sku and day sold, set the chain price believed on that day against the one now known to have applied.
 
     Batch ``n`` was sent ``n`` days after ``feed_start``, so a change was believed from the later of its sending and
     its effective date.
     """
-    sales = (
-        sold_scans(scans.where(F.col("sku").isNotNull()), "sku", "scanned_at", "qty")
-        .groupBy("sku", F.to_date("scanned_at").alias("sale_date"))
-        .agg(F.sum("qty").alias("units"))
-    )
+    sales = _daily_units(scans)
     visible_from = {
         "then": F.greatest("effective_date", F.date_add(F.lit(feed_start), "feed_batch")),
         "now": F.col("effective_date"),
@@ -87,3 +92,24 @@ def revised_prices(scans: DataFrame, price_feed: DataFrame, feed_start: date) ->
     return greatest_as_of(sales, chain, ["sku"], "sale_date", _precedence(), visible_from).select(
         *sales.columns, then.alias("then_cents"), now.alias("now_cents"), (~then.eqNullSafe(now)).alias("revised")
     )
+
+
+def price_history(price_feed: DataFrame) -> DataFrame:
+    """Work out in one pass the history on two time axes that the price stream keeps up to date."""
+    changes = price_feed.groupBy("layer", "sku", "effective_date", "feed_batch").agg(
+        F.max("price_cents").alias("price_cents")
+    )
+    return bitemporal_spans(changes, ["layer", "sku"], "feed_batch", "effective_date", "price_cents")
+
+
+def beliefs_behind_sales(scans: DataFrame, history: DataFrame, feed_start: date) -> DataFrame:
+    """For each sku and day sold, find the row of the chain's price history that was believed to apply on that day.
+
+    ``from_batch`` tells which feed batch announced that price, and ``to_batch`` which one overturned it or changed its
+    dates. Both sides hold a sku at most once per day and batch, so a best seller costs no more than any other product.
+    """
+    sales, day = _daily_units(scans), F.col("sale_date")
+    chain = history.where(F.col("layer") == "chain").withColumnRenamed("sku", "priced_sku")
+    batch_of_day = F.datediff(day, F.lit(feed_start))
+    believed = covers("start_date", "end_date", day) & covers("from_batch", "to_batch", batch_of_day)
+    return sales.join(chain, (F.col("sku") == F.col("priced_sku")) & believed, "left").drop("layer", "priced_sku")

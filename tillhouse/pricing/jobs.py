@@ -5,12 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import epoch_seconds
 from tillhouse.pricing import books, markdowns, offers, shelf
 from tillhouse.sources.tables import read_table, read_tables
 from tillhouse.sources.warehouse import open_warehouse
 from tillhouse.streaming.replay import arrival_waves
 
+FEED_START = date(2026, 10, 1)
 RUN_DATE = date(2026, 11, 30)
 
 
@@ -19,11 +19,17 @@ def current_shelf_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return books.newest_prices(read_table(spark, data_dir, "price_feed"))
 
 
-def price_as_of_audit(spark: SparkSession, data_dir: str, *, feed_start: date = date(2026, 10, 1)) -> DataFrame:
+def price_as_of_audit(spark: SparkSession, data_dir: str, *, feed_start: date = FEED_START) -> DataFrame:
     """The sales whose chain price was revised after the day they were made."""
     return books.revised_prices(*read_tables(spark, data_dir, "scans", "price_feed"), feed_start)
 
 
+def sale_price_beliefs(spark: SparkSession, data_dir: str, *, feed_start: date = FEED_START) -> DataFrame:
+    """The chain price that each day's sales were made under, with the batches that announced and overturned it."""
+    scans, price_feed = read_tables(spark, data_dir, "scans", "price_feed")
+    return books.beliefs_behind_sales(scans, books.price_history(price_feed), feed_start)
+
+
 def price_book_switch(
     spark: SparkSession,
     data_dir: str,
@@ -103,7 +109,7 @@ def shelf_price_upsert(
 ) -> DataFrame:
     """The keep-latest shelf price table, merged from the price files in the order they were loaded."""
     warehouse = open_warehouse(spark, warehouse_dir)
-    for wave in arrival_waves(read_table(spark, data_dir, "price_files"), epoch_seconds(F.col("loaded_at")), waves):
+    for wave in arrival_waves(read_table(spark, data_dir, "price_files"), "loaded_at", waves):
         shelf.merge_price_files(warehouse, wave)
     return shelf.latest_prices(warehouse)
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import line_cents
 from tillhouse.operators.changes import compare_tables
-from tillhouse.operators.joins import lookup, on_days_of
+from tillhouse.operators.joins import lookup
+from tillhouse.plans.partitions import days_of
 from tillhouse.sources.tables import sold_scans
 from tillhouse.sources.warehouse import Warehouse
 
@@ -30,8 +31,9 @@ def add_scans(warehouse: Warehouse, scans: DataFrame) -> None:
 def refresh(warehouse: Warehouse) -> DataFrame:
     """Bring the rollup up to date in one commit, and return it with each day marked new, changed or same."""
     with warehouse.commit() as commit:
-        stale = commit.read(STALE)
-        touched = lookup(on_days_of(commit.read(SOURCE), stale, "sale_date"), stale, KEYS, "left_semi")
+        stale = commit.take(STALE)
+        on_stale_days = commit.read(SOURCE).where(F.col("sale_date").isin(days_of(stale, "sale_date")))
+        touched = lookup(on_stale_days, stale, KEYS, "left_semi")
         figures = (
             sold_scans(touched, *KEYS, "basket_id", "qty", "unit_cents")
             .groupBy(*KEYS)
@@ -43,5 +45,4 @@ def refresh(warehouse: Warehouse) -> DataFrame:
         )
         before = commit.read(ROLLUP, figures.schema)
         commit.replace(ROLLUP, figures, KEYS)
-        commit.truncate(STALE)
     return compare_tables(before, warehouse.read(ROLLUP), KEYS).select(*KEYS, "after.*", "change")

@@ -1,16 +1,17 @@
 """Parquet tables whose changes become visible together or not at all.
 
-Plain Parquet can't be updated, and overwriting a folder destroys it before the new rows exist. Jobs therefore write
-new files only, and finish by publishing one small record that lists the files of every table. A job that stops half
-way leaves the previous record in force, and every earlier version stays readable. One job writes to a warehouse at a
-time.
+Overwriting a Parquet folder destroys it before the new rows exist. Jobs therefore always write to a new folder, and
+finish by publishing one small record that names the current folders of every table. A job that stops half way leaves
+the previous record in force, and every earlier version stays readable. One job writes to a warehouse at a time.
+
+A change rewrites whole folders. Tables that gather history are partitioned, by day or into open and closed rows, so
+that a change leaves the rest of the history alone.
 """
 
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ from tillhouse.operators.schemas import conform, empty_table
 from tillhouse.plans.scratch import scratch_folder
 from tillhouse.sources.filesystem import SharedPath
 
+_PARTITION = "_partition"
+
 
 class Snapshot:
     """The tables of a warehouse as of one version."""
@@ -44,12 +47,13 @@ class Snapshot:
         """Scan a table. One that doesn't exist yet is empty if ``schema`` is given, and an error otherwise."""
         if name not in self and schema is not None:
             return empty_table(self._spark, schema)
-        return self._scan(name, self._tables[name]["files"])
+        return self._scan(name, self._tables[name]["folders"])
 
-    def _scan(self, name: str, files: Sequence[str]) -> DataFrame:
-        if not files:
+    def _scan(self, name: str, folders: Sequence[str]) -> DataFrame:
+        if not folders:
             return empty_table(self._spark, self.schema(name))
-        return self._spark.read.schema(self.schema(name)).parquet(*(f"{self._path}/{file}" for file in files))
+        paths = [f"{self._path}/{name}/{folder}" for folder in folders]
+        return self._spark.read.schema(self.schema(name)).parquet(*paths)
 
 
 class Commit(Snapshot):
@@ -58,43 +62,43 @@ class Commit(Snapshot):
     The writing methods return the rows as written, so that further steps needn't compute them again.
     """
 
-    def create(self, name: str, schema: StructType | str, comment: str | None = None) -> None:
-        """Declare a table unless it exists."""
-        fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._tables.setdefault(name, {"schema": fields.toNullable().jsonValue(), "comment": comment, "files": []})
+    def create(
+        self, name: str, schema: StructType | str, comment: str | None = None, partition_by: str | None = None
+    ) -> None:
+        """Declare a table unless it exists. ``partition_by`` is a SQL expression with few values, such as a date."""
+        fields = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
+        table = {"schema": fields.jsonValue(), "comment": comment, "partition_by": partition_by, "folders": []}
+        self._tables.setdefault(name, table)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows, cast to the table's types. The table's schema never changes."""
-        self.create(name, rows.schema)
-        folder = f"{name}/{uuid.uuid4().hex}"
-        conform(rows, self.schema(name)).write.parquet(f"{self._path}/{folder}")
-        files = [f"{folder}/{file}" for file in SharedPath(self._spark, f"{self._path}/{folder}").names(".parquet")]
-        self._tables[name]["files"] = self._tables[name]["files"] + files
-        return self._scan(name, files)
+        folders = self._write(name, rows)
+        self._tables[name]["folders"] += folders
+        return self._scan(name, folders)
 
     def overwrite(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table's rows and columns, keeping the comments of the table and of the columns that stay."""
         notes = {field.name: field.metadata for field in self.schema(name)} if name in self else {}
         fields = [StructField(f.name, f.dataType, metadata=notes.get(f.name, {}) | f.metadata) for f in rows.schema]
-        self.create(name, StructType(fields), self._tables.pop(name, {}).get("comment"))
+        earlier = self._tables.pop(name, {})
+        self.create(name, StructType(fields), earlier.get("comment"), earlier.get("partition_by"))
         return self.append(name, rows)
 
-    def truncate(self, name: str) -> None:
-        self._tables[name]["files"] = []
+    def take(self, name: str, partitions: Callable[[str], bool] = lambda value: True) -> DataFrame:
+        """Empty a table, or the partitions whose value passes a test, and return the rows that they held."""
+        folders = self._tables[name]["folders"]
+        return self._detach(name, [folder for folder in folders if partitions(folder.partition("=")[2])])
 
     def delete(self, name: str, keys: DataFrame, nulls_match: bool = True) -> None:
-        """Delete the rows that equal a row of ``keys`` in its columns. Only files that hold one are rewritten."""
-        files = self._tables[name]["files"]
-        if not files:
+        """Delete the rows that equal a row of ``keys`` in its columns. Only folders that hold one are rewritten."""
+        if not self._tables[name]["folders"]:
             return
         keys = keys.distinct()
-        stored = self.read(name).select(*keys.columns, F.col("_metadata.file_name").alias("_file"))
-        matches = lookup(stored, keys, keys.columns, "left_semi", nulls_match)
-        touched = {row["_file"] for row in matches.select("_file").distinct().collect()}
-        self._tables[name]["files"] = [file for file in files if basename(file) not in touched]
-        if touched:
-            rewritten = self._scan(name, [file for file in files if basename(file) in touched])
-            self.append(name, lookup(rewritten, keys, keys.columns, "left_anti", nulls_match))
+        folder = F.regexp_extract("_file", rf"([^/]+(?:/{_PARTITION}=[^/]+)?)/[^/]+\z", 1)
+        stored = self.read(name).select(*keys.columns, F.col("_metadata.file_path").alias("_file"))
+        files = lookup(stored, keys, keys.columns, "left_semi", nulls_match).select("_file").distinct()
+        if touched := files.agg(F.collect_set(folder)).first()[0]:
+            self.append(name, lookup(self._detach(name, touched), keys, keys.columns, "left_anti", nulls_match))
 
     def replace(self, name: str, rows: DataFrame, keys: Sequence[str], nulls_match: bool = True) -> DataFrame:
         """Delete the stored rows that share their ``keys`` with one of ``rows``, then insert ``rows``.
@@ -102,13 +106,10 @@ class Commit(Snapshot):
         With a table's own key this is an upsert; with a coarser key it replaces whole groups. If nulls don't match,
         rows with a null key are never replaced and pile up on every rerun.
         """
-        self.create(name, rows.schema)
-        table = self._tables[name]
-        earlier = table["files"]
-        written = self.append(name, rows)
-        added, table["files"] = table["files"][len(earlier) :], earlier
+        folders = self._write(name, rows)
+        written = self._scan(name, folders)
         self.delete(name, written.select(*keys), nulls_match)
-        table["files"] = table["files"] + added
+        self._tables[name]["folders"] += folders
         return written
 
     def merge(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -120,6 +121,25 @@ class Commit(Snapshot):
     def record(self) -> str:
         return json.dumps({"batch_id": self.batch_id, "tables": self._tables})
 
+    def _write(self, name: str, rows: DataFrame) -> list[str]:
+        """Write rows to a new folder of the table, and return that folder or the partitions in it."""
+        self.create(name, rows.schema)
+        load, partition_by = uuid.uuid4().hex, self._tables[name]["partition_by"]
+        rows, location = conform(rows, self.schema(name)), f"{self._path}/{name}/{load}"
+        if partition_by is None:
+            rows.write.parquet(location)
+            return [load]
+        # A plain name reads the same in a folder listing and in a file's URL.
+        value = F.regexp_replace(F.expr(partition_by).cast("string"), r"[^\w-]", "_")
+        rows.withColumn(_PARTITION, value).write.partitionBy(_PARTITION).parquet(location)
+        entries = SharedPath(self._spark, location).names()
+        return [f"{load}/{entry}" for entry in entries if entry.startswith(f"{_PARTITION}=")]
+
+    def _detach(self, name: str, folders: Sequence[str]) -> DataFrame:
+        for folder in folders:
+            self._tables[name]["folders"].remove(folder)
+        return self._scan(name, folders)
+
 
 class Warehouse:
     """A folder of tables with numbered versions; version 0 is empty."""

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.history import extend_spans
-from tillhouse.operators.joins import lookup
-from tillhouse.sources.tables import distinct_shelf_days
 from tillhouse.sources.warehouse import Commit
 
+INPUT = ["store_id", "sku", "sale_date", "on_hand"]
 HISTORY = "inventory_history"
 HISTORY_SCHEMA = "store_id string, sku string, on_hand int, start_date date, end_date date"
 APPLIED = "applied_snapshots"
@@ -16,12 +15,13 @@ APPLIED = "applied_snapshots"
 def update_inventory(commit: Commit, batch: DataFrame) -> None:
     """Apply the snapshots that are newer than the last one applied for their store, in date order.
 
-    A snapshot must arrive whole, in one micro-batch, since a sku that it lacks counts as gone.
+    A snapshot must arrive whole, in one micro-batch, since a sku that it lacks counts as gone. Closed rows are written
+    once and never read again.
     """
-    applied = commit.read(APPLIED, "store_id string, last_snapshot date")
-    newer = lookup(batch, applied, "store_id").where("last_snapshot IS NULL OR sale_date > last_snapshot")
-    unseen = distinct_shelf_days(newer, "on_hand")
-    open_spans = commit.read(HISTORY, HISTORY_SCHEMA).where(F.col("end_date").isNull())
-    spans = extend_spans(open_spans, unseen, "store_id", "sale_date", "sku", "on_hand")
-    commit.replace(HISTORY, spans, ["store_id", "sku", "start_date"])
-    commit.replace(APPLIED, newer.groupBy("store_id").agg(F.max("sale_date").alias("last_snapshot")), ["store_id"])
+    commit.create(HISTORY, HISTORY_SCHEMA, partition_by="IF(end_date IS NULL, 'open', 'closed')")
+    arrived = batch.select("store_id", "sale_date").distinct()
+    progress = commit.read(APPLIED, arrived.schema).groupBy("store_id").agg(F.max("sale_date").alias("last_applied"))
+    newer = arrived.join(progress, "store_id", "left").where("last_applied IS NULL OR sale_date > last_applied")
+    unseen = commit.append(APPLIED, newer.drop("last_applied"))
+    open_spans = commit.take(HISTORY, lambda state: state == "open")
+    commit.append(HISTORY, extend_spans(open_spans, batch, unseen, "store_id", "sale_date", "sku", "on_hand"))

@@ -5,13 +5,11 @@ The stream stops and resumes between waves. To follow a live folder instead, pas
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillhouse.functions.times import epoch_seconds
 from tillhouse.sources.tables import read_table
 from tillhouse.sources.warehouse import open_warehouse
 from tillhouse.streaming import inventory, prices, scans
-from tillhouse.streaming.replay import replay
+from tillhouse.streaming.replay import arrival_waves, replay
 
 WAVES = 3
 
@@ -20,8 +18,8 @@ def scan_slots_stream(
     spark: SparkSession, data_dir: str, *, waves: int = WAVES, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Each store's scans, units and takings per half hour, corrected as late scans arrive."""
-    warehouse, arrival = open_warehouse(spark, warehouse_dir), epoch_seconds(F.col("loaded_at"))
-    replay(read_table(spark, data_dir, "scans"), arrival, waves, warehouse, scans.update_slots)
+    warehouse, feed = open_warehouse(spark, warehouse_dir), read_table(spark, data_dir, "scans")
+    replay(arrival_waves(feed, "loaded_at", waves), scans.SLOTS_INPUT, warehouse, scans.update_slots)
     return warehouse.read(scans.SLOTS)
 
 
@@ -29,8 +27,8 @@ def shopping_trips_stream(
     spark: SparkSession, data_dir: str, *, waves: int = WAVES, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Each loyalty card's trips, extended and joined as late scans arrive."""
-    warehouse, arrival = open_warehouse(spark, warehouse_dir), epoch_seconds(F.col("loaded_at"))
-    replay(read_table(spark, data_dir, "scans"), arrival, waves, warehouse, scans.update_trips)
+    warehouse, feed = open_warehouse(spark, warehouse_dir), read_table(spark, data_dir, "scans")
+    replay(arrival_waves(feed, "loaded_at", waves), scans.TRIPS_INPUT, warehouse, scans.update_trips)
     return warehouse.read(scans.TRIPS)
 
 
@@ -38,8 +36,8 @@ def price_files_newest_stream(
     spark: SparkSession, data_dir: str, *, waves: int = WAVES, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Each store's current shelf prices: its newest price file as a whole, in whatever order files land."""
-    warehouse, arrival = open_warehouse(spark, warehouse_dir), epoch_seconds(F.col("loaded_at"))
-    replay(read_table(spark, data_dir, "price_files"), arrival, waves, warehouse, prices.update_shelf_prices)
+    warehouse, feed = open_warehouse(spark, warehouse_dir), read_table(spark, data_dir, "price_files")
+    replay(arrival_waves(feed, "loaded_at", waves), prices.SHELF_PRICES_INPUT, warehouse, prices.update_shelf_prices)
     return warehouse.read(prices.SHELF_PRICES)
 
 
@@ -47,8 +45,8 @@ def price_bitemporal_stream(
     spark: SparkSession, data_dir: str, *, waves: int = WAVES, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Price history on two time axes: the days a price applied, and the feed batches in which that was believed."""
-    warehouse = open_warehouse(spark, warehouse_dir)
-    replay(read_table(spark, data_dir, "price_feed"), F.col("feed_batch"), waves, warehouse, prices.update_price_history)
+    warehouse, feed = open_warehouse(spark, warehouse_dir), read_table(spark, data_dir, "price_feed")
+    replay(arrival_waves(feed, "feed_batch", waves), feed.columns, warehouse, prices.update_price_history)
     return warehouse.read(prices.HISTORY)
 
 
@@ -56,6 +54,6 @@ def inventory_history_stream(
     spark: SparkSession, data_dir: str, *, waves: int = WAVES, warehouse_dir: str | None = None
 ) -> DataFrame:
     """The spans over which each shelf's count stayed the same, built from nightly snapshots."""
-    warehouse, arrival = open_warehouse(spark, warehouse_dir), F.unix_date("sale_date")
-    replay(read_table(spark, data_dir, "shelf_days"), arrival, waves, warehouse, inventory.update_inventory)
+    warehouse, feed = open_warehouse(spark, warehouse_dir), read_table(spark, data_dir, "shelf_days")
+    replay(arrival_waves(feed, "sale_date", waves), inventory.INPUT, warehouse, inventory.update_inventory)
     return warehouse.read(inventory.HISTORY)

@@ -1,13 +1,14 @@
 """Current shelf prices and price history, kept from streams of price files and price changes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.history import bitemporal_spans
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, newest_version
 from tillhouse.sources.warehouse import Commit
 
 SHELF_PRICES = "shelf_prices"
+SHELF_PRICES_INPUT = ["store_id", "file_version", "sku", "price_cents"]
 SHELF_PRICES_SCHEMA = "store_id string, file_version int, sku string, price_cents int"
 CHANGES = "price_changes"
 HISTORY = "price_history"
@@ -19,34 +20,37 @@ PRICE = ["layer", "sku"]
 def update_shelf_prices(commit: Commit, batch: DataFrame) -> None:
     """Let each store's highest file version replace all of its prices.
 
-    Further rows of the stored version join it, and a late older file is ignored without anything being rewritten.
+    Further rows of the stored version join it, and a late older file is ignored. The table holds one list per store,
+    so it doesn't grow as the stream runs.
     """
-    stored = commit.read(SHELF_PRICES, SHELF_PRICES_SCHEMA)
-    arrived = batch.select(*stored.columns)
-    offered = arrived.groupBy("store_id").agg(F.max("file_version").alias("file_version"))
-    held = stored.groupBy("store_id").agg(F.max("file_version").alias("held"))
-    winning = offered.join(held, "store_id", "left").where("held IS NULL OR file_version >= held")
-    lists = lookup(stored.unionByName(arrived), winning, ["store_id", "file_version"], "left_semi").distinct()
-    commit.replace(SHELF_PRICES, lists, ["store_id"])
+    known = commit.read(SHELF_PRICES, SHELF_PRICES_SCHEMA).unionByName(batch.select(SHELF_PRICES_INPUT))
+    commit.overwrite(SHELF_PRICES, newest_version(known, ["store_id"], "file_version").distinct())
+
+
+def _first_batch(changes: DataFrame) -> Column:
+    return changes.agg(F.min("feed_batch")).scalar()
 
 
 def update_price_history(commit: Commit, batch: DataFrame) -> None:
-    """Close the beliefs that the batch's changes overturn, and open the new ones.
+    """Close the beliefs that the batch's changes overturn, and open the new ones. Changes sent again are ignored.
 
     A touched price is worked out again only from its earliest new feed batch, ``since``. Everything before is folded
     into one starting belief, whose spans take their true ``from_batch`` from the stored history. Rows are only ever
     closed, unless a feed batch itself arrives in parts or out of order, which rewrites what followed it.
     """
-    commit.create(HISTORY, HISTORY_SCHEMA)
-    touched = commit.append(CHANGES, batch.distinct()).groupBy(*PRICE).agg(F.min("feed_batch").alias("since"))
-    before = F.col("since") - 1
+    commit.create(HISTORY, HISTORY_SCHEMA, partition_by="IF(to_batch IS NULL, 'open', 'closed')")
+    known = commit.read(CHANGES, batch.schema).where(F.col("feed_batch") >= _first_batch(batch))
+    arrived = commit.append(CHANGES, batch.subtract(known))
+    touched, before = arrived.groupBy(*PRICE).agg(F.min("feed_batch").alias("since")), F.col("since") - 1
     changes = (
         lookup(commit.read(CHANGES), touched, PRICE, "inner")
         .groupBy(*PRICE, "effective_date", F.greatest("feed_batch", before).alias("batch"))
         .agg(F.max(F.struct("feed_batch", "price_cents"))["price_cents"].alias("price_cents"))
     )
-    affected = lookup(commit.read(HISTORY), touched, PRICE, "inner").where("to_batch IS NULL OR to_batch >= since")
-    origins = affected.where("from_batch < since").select(
+    in_order = commit.read(HISTORY).where(F.col("to_batch") >= _first_batch(arrived)).isEmpty()
+    held = lookup(commit.take(HISTORY, lambda state: state == "open" or not in_order), touched, PRICE)
+    affected = F.expr("since IS NOT NULL AND (to_batch IS NULL OR to_batch >= since)")
+    origins = held.where(affected & (F.col("from_batch") <= before)).select(
         *PRICE, "start_date", before.alias("from_batch"), F.col("from_batch").alias("origin")
     )
     spans = (
@@ -54,5 +58,4 @@ def update_price_history(commit: Commit, batch: DataFrame) -> None:
         .join(origins, [*PRICE, "start_date", "from_batch"], "left")
         .withColumn("from_batch", F.coalesce("origin", "from_batch"))
     )
-    commit.delete(HISTORY, affected.select(*PRICE, "start_date", "from_batch"))
-    commit.append(HISTORY, spans.drop("origin"))
+    commit.append(HISTORY, held.where(~affected).drop("since").unionByName(spans.drop("origin")))

@@ -1,26 +1,36 @@
 """Replay a stored table in the order in which its rows arrived, to backfill an incremental job."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.sink import Update, follow_folder
 
 
-def arrival_waves(rows: DataFrame, arrival: Column, count: int) -> list[DataFrame]:
-    """Cut the rows into ``count`` waves that cover equal stretches of ``arrival``, an integer that is never null."""
+def arrival_waves(rows: DataFrame, arrival: str, count: int) -> list[DataFrame]:
+    """Cut the rows into up to ``count`` waves over equal stretches of ``arrival``, a non-null integer, date or time.
+
+    Each wave is a plain range of that column, so its scan skips the row groups of the others.
+    """
     if count < 1:
         raise ValueError("at least one wave is needed")
     first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
-    if first is None:
+    if first == last:
         return [rows]
-    edges = [first + (last + 1 - first) * wave // count for wave in range(count + 1)]
-    return [rows.where((arrival >= start) & (arrival < end)) for start, end in zip(edges, edges[1:]) if start < end]
+    waves, rest = [], rows
+    for end in sorted({first + (last - first) * wave // count for wave in range(1, count)}):
+        arrived = F.col(arrival) <= F.lit(str(end)).cast(rows.schema[arrival].dataType)
+        waves.append(rest.where(arrived))
+        rest = rows.where(~arrived)
+    return [*waves, rest]
 
 
-def replay(rows: DataFrame, arrival: Column, waves: int, warehouse: Warehouse, update: Update) -> None:
-    """Land the rows wave by wave in the warehouse's inbox. After each, the stream starts, catches up and stops."""
+def replay(waves: Sequence[DataFrame], columns: Sequence[str], warehouse: Warehouse, update: Update) -> None:
+    """Land the ``columns`` of each wave in the warehouse's inbox, and have the stream start, catch up and stop."""
     inbox = f"{warehouse.path}/inbox"
-    for wave in arrival_waves(rows, arrival, waves):
-        wave.write.mode("append").parquet(inbox)
-        follow_folder(inbox, rows.schema, warehouse, update).awaitTermination()
+    for wave in waves:
+        landed = wave.select(*columns)
+        landed.write.mode("append").parquet(inbox)
+        follow_folder(inbox, landed.schema, warehouse, update).awaitTermination()

@@ -1,4 +1,9 @@
-"""Half-hour takings and shopping trips, kept current from the stream of scans."""
+"""Half-hour takings and shopping trips, kept current from the stream of scans.
+
+Both tables are partitioned by day, so a micro-batch reads and rewrites only the days that its scans can change.
+"""
+
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,55 +11,64 @@ from pyspark.sql import functions as F
 from tillhouse.baskets.trips import TRIP_GAP
 from tillhouse.checkout.lanes import SLOT_LENGTH, SLOT_OFFSET
 from tillhouse.functions.numbers import line_cents, wide
-from tillhouse.functions.times import slot_start
-from tillhouse.operators.joins import on_days_of
+from tillhouse.functions.times import midnight, slot_start
 from tillhouse.operators.sequences import event_spans, merge_spans
-from tillhouse.sources.tables import distinct_scans
+from tillhouse.plans.partitions import days_of
 from tillhouse.sources.warehouse import Commit
 
 SEEN = "seen_scans"
 SLOTS = "scan_slots"
+SLOTS_INPUT = ["scan_id", "store_id", "scanned_at", "qty", "unit_cents", "voided"]
 SLOTS_SCHEMA = "store_id string, slot_start timestamp_ntz, scans bigint, units bigint, revenue_cents bigint"
 TRIPS = "shopping_trips"
+TRIPS_INPUT = ["scan_id", "loyalty_id", "scanned_at"]
 TRIPS_SCHEMA = "loyalty_id bigint, first_scan timestamp_ntz, last_scan timestamp_ntz, scans bigint"
+_ID_RUN_BITS = 9
 
 
-def _unseen(commit: Commit, batch: DataFrame, *columns: str) -> DataFrame:
-    """Record and return the scans not seen before. Copies share their date, so only the batch's days are searched."""
-    dated = batch.withColumn("scan_date", F.to_date("scanned_at"))
-    arrived = distinct_scans(dated, "scan_date", "scanned_at", *columns)
+def _unseen(commit: Commit, batch: DataFrame, since: date, *columns: str) -> DataFrame:
+    """Record and return the scans not seen before. None is older than ``since``, so older records aren't read.
+
+    Scans are bundled into sets of up to 512 neighbouring ids. One shuffle then both removes the batch's own copies and
+    meets the ids on record.
+    """
+    bundle = F.collect_set(F.struct("scan_id", "scanned_at", *columns)).alias("scans")
+    runs = batch.groupBy(F.shiftright("scan_id", _ID_RUN_BITS).alias("id_run")).agg(bundle)
     if SEEN in commit:
-        arrived = arrived.join(on_days_of(commit.read(SEEN), dated, "scan_date"), "scan_id", "left_anti")
-    return commit.append(SEEN, arrived.sortWithinPartitions("scan_date"))
+        recent = commit.read(SEEN).where(F.col("latest") >= midnight(since))
+        seen = recent.groupBy("id_run").agg(F.flatten(F.collect_list("scans.scan_id")).alias("seen"))
+        new = F.filter("scans", lambda scan: ~F.array_contains("seen", scan["scan_id"]).eqNullSafe(True))
+        runs = runs.join(seen, "id_run", "left").select("id_run", new.alias("scans"))
+    return commit.append(SEEN, runs.withColumn("latest", F.array_max("scans.scanned_at"))).select(F.inline("scans"))
 
 
 def update_slots(commit: Commit, batch: DataFrame) -> None:
     """Add the batch's new unvoided scans to their store's half-hour slots, however late they are."""
-    slot = ["store_id", "slot_start"]
-    added = _unseen(commit, batch.where(~F.col("voided")), "store_id", "qty", "unit_cents").select(
+    commit.create(SLOTS, SLOTS_SCHEMA, partition_by="date(slot_start)")
+    sold, slot = batch.where(~F.col("voided")), slot_start(F.col("scanned_at"), SLOT_LENGTH, SLOT_OFFSET)
+    days = days_of(sold, slot)
+    if not days:
+        return
+    added = _unseen(commit, sold, min(days), "store_id", "qty", "unit_cents").select(
         "store_id",
-        slot_start(F.col("scanned_at"), SLOT_LENGTH, SLOT_OFFSET).alias("slot_start"),
+        slot.alias("slot_start"),
         wide(1).alias("scans"),
         wide("qty").alias("units"),
         line_cents().alias("revenue_cents"),
     )
-    stored = commit.read(SLOTS, SLOTS_SCHEMA).join(added.select(*slot).distinct(), slot, "left_semi")
+    stored = commit.take(SLOTS, lambda day: date.fromisoformat(day) in days)
     sums = [F.sum(name).alias(name) for name in ("scans", "units", "revenue_cents")]
-    commit.replace(SLOTS, stored.unionByName(added).groupBy(*slot).agg(*sums), slot)
+    commit.append(SLOTS, stored.unionByName(added).groupBy("store_id", "slot_start").agg(*sums))
 
 
 def update_trips(commit: Commit, batch: DataFrame) -> None:
-    """Merge the batch's new carded scans with the stored trips near them; a late scan may extend one or join two."""
-    card, gap = ["loyalty_id"], F.lit(TRIP_GAP)
-    unseen = _unseen(commit, batch.dropna(subset=card), *card)
-    periods = unseen.groupBy(*card).agg(F.min("scanned_at").alias("earliest"), F.max("scanned_at").alias("latest"))
-    commit.create(TRIPS, TRIPS_SCHEMA)
-    stored = commit.read(TRIPS)
-    nearby = (
-        stored.join(periods, card)
-        .where((F.col("last_scan") >= F.col("earliest") - gap) & (F.col("first_scan") <= F.col("latest") + gap))
-        .select(*stored.columns)
-    )
-    merged = merge_spans(event_spans(unseen, card, "scanned_at", TRIP_GAP).union(nearby), card, TRIP_GAP)
-    commit.delete(TRIPS, nearby.select(*card, "first_scan"))
-    commit.append(TRIPS, merged.drop("session_no").toDF(*stored.columns))
+    """Merge the batch's new carded scans with the stored trips; a late scan may extend one or join two."""
+    commit.create(TRIPS, TRIPS_SCHEMA, partition_by="date(last_scan)")
+    card = ["loyalty_id"]
+    carded = batch.dropna(subset=card)
+    since = min(days_of(carded, F.col("scanned_at") - F.lit(TRIP_GAP)), default=None)
+    if since is None:
+        return
+    added = event_spans(_unseen(commit, carded, since, *card), card, "scanned_at", TRIP_GAP)
+    stored = commit.take(TRIPS, lambda day: date.fromisoformat(day) >= since)
+    commit.append(TRIPS, merge_spans(added.union(stored), card, TRIP_GAP).drop("session_no").toDF(*stored.columns))

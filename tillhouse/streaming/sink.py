@@ -1,7 +1,7 @@
 """Fold a stream into warehouse tables, exactly once.
 
 No row may be dropped for being late, so there is no watermark that could bound a state store. The state lives in the
-tables instead, where it can be queried and where a micro-batch rewrites only the files that it touches.
+tables instead, where it can be queried and where a micro-batch rewrites only the partitions that it touches.
 """
 
 from collections.abc import Callable
