@@ -115,6 +115,23 @@ def test_pack_labels(spark):
     assert {sku: tuple(size) for sku, *size in tuples(labels.value_ranks(products), "sku", "base_qty", "unit")} == packs
 
 
+def test_pack_price_labels_equal_dividing_exact_fractions(spark, folder):
+    expected = []
+    for product in raw_rows(folder, "products"):
+        (size, unit), grams, text, agrees = _pack(product["pack_label"]), product["pack_g"] or 0, None, None
+        if size:
+            cents = _half_up(Fraction(product["price_cents"] * (1 if unit == "ct" else 100), size))
+            text = f"${cents / 100:.2f} " + ("each" if unit == "ct" else f"/ 100 {unit}")
+        if unit in ("g", "ml") and grams > 0:
+            agrees = abs(Fraction(size, grams) - 1) <= Fraction(1, 5)
+        expected.append((product["sku"], size, unit, text, agrees))
+    assert_rows(jobs.pack_price_labels(spark, folder), expected)
+
+    checks = [agrees for _, _, unit, _, agrees in expected if unit == "g" and agrees is not None]
+    scores = jobs.pack_price_label_scores(spark, folder).where("unit = 'g'")
+    assert_rows(scores.select("checked", "agreement"), [(len(checks), sum(checks) / len(checks))])
+
+
 @pytest.mark.parametrize("job", [jobs.shelf_badge_scores, jobs.allergen_flag_scores])
 def test_label_models_are_accurate_on_products_they_have_not_seen(spark, sample, job):
     scores = job(spark, sample).first()

@@ -1,25 +1,67 @@
-from datetime import date
+from datetime import UTC, date, datetime
 
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.support import tuples
+from tests.support import assert_matches_sql, raw_rows, tuples
 from tillhouse import __main__ as command_line
 from tillhouse.pricing.jobs import markdown_what_if
-from tillhouse.registry import all_jobs
+from tillhouse.registry import all_jobs, stated_sql
+from tillhouse.sources.landing import restore_folder
+from tillhouse.sources.tables import read_table
 
 
-def test_options_override_a_jobs_defaults_and_nothing_is_overwritten(spark, awkward, tmp_path, monkeypatch):
+@pytest.fixture
+def run(spark, tmp_path, monkeypatch):
+    """Run a command with its output in a folder below ``tmp_path``, and read that output."""
     monkeypatch.setattr(command_line, "get_session", lambda name: spark)
-    output = str(tmp_path / "result")
-    arguments = ["markdown_what_if", awkward, "--week-start", "2026-11-16", "--percents", "5", "50", "--output", output]
-    command_line.main(arguments)
+
+    def run_command(*arguments, output="result"):
+        command_line.main([*arguments, "--output", str(tmp_path / output)])
+        return spark.read.parquet(str(tmp_path / output))
+
+    return run_command
+
+
+def test_options_override_a_jobs_defaults_and_nothing_is_overwritten(spark, awkward, run):
+    arguments = ["markdown_what_if", awkward, "--week-start", "2026-11-16", "--percents", "5", "50"]
     expected = markdown_what_if(spark, awkward, week_start=date(2026, 11, 16), percents=(5, 50))
-    assert tuples(spark.read.parquet(output)) == tuples(expected) != []
+    assert tuples(run(*arguments)) == tuples(expected) != []
     with pytest.raises(AnalysisException, match="already exists"):
-        command_line.main(arguments)
+        run(*arguments)
 
 
 def test_the_help_lists_every_job():
     listing = command_line.build_parser().format_help()
     assert all(name in listing for name in all_jobs())
+
+
+def test_a_landing_folder_becomes_the_table_that_file_jobs_read(spark, awkward, tmp_path, run):
+    landing = tmp_path / "landing"
+    restore_folder(read_table(spark, awkward, "drop_files"), str(landing))
+    files = run("intake", str(landing), output="drop_files.parquet")
+    assert tuples(files, "path", "content") == tuples(read_table(spark, awkward, "drop_files"), "path", "content")
+
+    path = "exports/S1_2026-11-26.csv"
+    [(sender, loaded_at)] = tuples(files.where(files.path == path), "store_id", "loaded_at")
+    modified_at = datetime.fromtimestamp((landing / path).stat().st_mtime, UTC)
+    assert sender == "S1" and abs(loaded_at.replace(tzinfo=UTC) - modified_at).total_seconds() < 1
+    assert_matches_sql(run("job_run_report", str(tmp_path)), stated_sql()["job_run_report"], awkward)
+
+
+def test_statement_parameters_are_values_and_must_be_given(awkward, run):
+    statement = "SELECT count(*) AS n, ':store' AS note FROM scans WHERE store_id = :store"
+    count = sum(scan["store_id"] == "S1" for scan in raw_rows(awkward, "scans"))
+    assert tuples(run("sql", awkward, statement, "--parameter", "store", "S1")) == [(count, ":store")]
+    # A made-up attempt to smuggle SQL in through a value.
+    smuggled = run("sql", awkward, statement, "--parameter", "store", "S1' OR '1' = '1", output="smuggled")
+    assert tuples(smuggled, "n") == [(0,)]
+    with pytest.raises(AnalysisException, match="UNBOUND_SQL_PARAMETER"):
+        run("sql", awkward, statement, output="unbound")
+
+
+def test_statements_can_call_the_named_functions(awkward, run):
+    statement = """
+        SELECT barcode_status('96385074') AS status, parse_address('FD00:0::A').text AS ip, ascii_fold('é') AS plain,
+               string(zstd_decompress(zstd_compress(binary('abc'), 3), 10)) AS restored"""
+    assert tuples(run("sql", awkward, statement)) == [("valid", "fd00::a", "e", "abc")]

@@ -11,6 +11,7 @@ from tests.support import assert_matches_sql, assert_rows, frame, raw_rows, tabl
 from tillhouse.exports import jobs, keeping, loading
 from tillhouse.functions.compression import zstd_decompress
 from tillhouse.registry import stated_sql
+from tillhouse.sources.csv_files import BLOCK_LINES, read_csv
 from tillhouse.sources.landing import read_folder, restore_folder
 from tillhouse.sources.tables import read_table
 from tillhouse.sources.warehouse import Commit, open_warehouse
@@ -54,11 +55,18 @@ def test_every_record_is_either_accepted_or_refused(spark, folder, tmp_path):
     assert sorted(row for rows in judged for row in tuples(rows, "path", "line_no")) == sorted(expected)
 
 
+@pytest.mark.parametrize("count", [BLOCK_LINES, BLOCK_LINES + 1, 8 * BLOCK_LINES - 1])
+def test_the_records_of_a_long_file_keep_their_numbers(spark, count):
+    content = "qty\n\n" + "\r\n".join(map(str, range(1, count + 1)))
+    records = read_csv(table(spark, "drop_files", [dict(path="long.csv", content=content)]), loading.EXPORT_COLUMNS)
+    assert tuples(records, "line_no", "qty") == [(n, n) for n in range(1, count + 1)]
+
+
 def test_a_real_folder_gives_the_same_results_as_the_landing_table(spark, awkward, tmp_path):
     landing, warehouse = str(tmp_path / "landing"), open_warehouse(spark)
     restore_folder(read_table(spark, awkward, "drop_files"), landing)
     files = read_folder(spark, landing)
-    assert_rows(files, [(file["path"], file["content"].encode()) for file in raw_rows(awkward, "drop_files")])
+    assert_rows(files.drop("modified_at"), [(file["path"], file["content"].encode()) for file in raw_rows(awkward, "drop_files")])
     loading.append_exports(warehouse, files)
     assert_matches_sql(warehouse.read(loading.SCANS), stated_sql()["scan_export_append"], awkward)
     assert_matches_sql(jobs.export_drop_audit(spark, awkward, landing_dir=landing), stated_sql()["export_drop_audit"], awkward)

@@ -1,4 +1,4 @@
-"""Run a job from the command line: ``python -m tillhouse <job> <data_dir> [options]``."""
+"""The command line: ``python -m tillhouse <job> <data_dir> [options]``, and the commands ``sql`` and ``intake``."""
 
 import argparse
 import inspect
@@ -6,8 +6,22 @@ import typing
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.sql import DataFrame, SparkSession
+
 from tillhouse.registry import Job, all_jobs, subject_of
 from tillhouse.session import get_session
+from tillhouse.sources.landing import as_drop_files, read_folder
+from tillhouse.statements import run_statement
+
+
+def sql(spark: SparkSession, data_dir: str, statement: str, parameter: Sequence[tuple[str, str]]) -> DataFrame:
+    """Run a Spark SQL statement over the chain's tables."""
+    return run_statement(spark, data_dir, statement, dict(parameter))
+
+
+def intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn a landing folder of CSV, XML, JSON Lines, HTML and text files into the drop_files table."""
+    return as_drop_files(read_folder(spark, data_dir))
 
 
 def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:
@@ -27,15 +41,23 @@ def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse", description="Run one of the grocery chain's data jobs.")
     commands = parser.add_subparsers(title="jobs", metavar="job", required=True)
-    for name, job in all_jobs().items():
+
+    def add_command(job: Job, subject: str) -> argparse.ArgumentParser:
         about = inspect.getdoc(job)
-        summary = f"[{subject_of(job)}] {about.splitlines()[0]}".replace("%", "%%")
-        command = commands.add_parser(name, help=summary, description=about)
-        command.add_argument("data_dir", help="folder that holds <table>.parquet for the tables the job reads")
+        summary = f"[{subject}] {about.splitlines()[0]}".replace("%", "%%")
+        command = commands.add_parser(job.__name__, help=summary, description=about)
+        command.add_argument("data_dir", help="folder to read; for a job, it holds <table>.parquet for each table")
         command.add_argument("--output", help="new folder for the result; without it the first rows are shown")
         command.add_argument("--format", choices=["parquet", "orc", "json", "csv"], default="parquet")
         command.set_defaults(job=job)
-        _add_options(command, job)
+        return command
+
+    for job in all_jobs().values():
+        _add_options(add_command(job, subject_of(job)), job)
+    add_command(intake, "tools")
+    ad_hoc = add_command(sql, "tools")
+    ad_hoc.add_argument("statement")
+    ad_hoc.add_argument("--parameter", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
     return parser
 
 

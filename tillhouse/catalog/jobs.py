@@ -91,6 +91,16 @@ def unit_price_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.unit_labels(read_table(spark, data_dir, "products"))
 
 
+def pack_price_labels(spark: SparkSession, data_dir: str, *, tolerance_pct: int = 20) -> DataFrame:
+    """Labels per 100 g, 100 ml or piece, made from free-text pack sizes and checked against the weighed pack."""
+    return labels.pack_labels(read_table(spark, data_dir, "products"), tolerance_pct)
+
+
+def pack_price_label_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many pack sizes could be read, and how often the reading agrees with the weighed pack."""
+    return labels.pack_label_scores(pack_price_labels(spark, data_dir))
+
+
 def pack_size_value_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack sizes read from free text, and each product's rank by unit price in its category."""
     return labels.value_ranks(read_table(spark, data_dir, "products"))

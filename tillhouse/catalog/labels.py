@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.named import PACK_SIZE
-from tillhouse.functions.numbers import divide_half_up, divide_toward_zero, rounded_ratio, scaled, wide
+from tillhouse.functions.numbers import divide_half_up, divide_toward_zero, exact, rounded_ratio, scaled, wide
 from tillhouse.functions.text import token_cost
 from tillhouse.operators.ranking import number_rows
 from tillhouse.plans.partitions import spread
@@ -41,6 +41,39 @@ def unit_labels(products: DataFrame) -> DataFrame:
     )
 
 
+def _with_pack_size(products: DataFrame, *columns: str) -> DataFrame:
+    return products.withColumn("pack", PACK_SIZE.call(products.sparkSession, "pack_label")).select(*columns, "pack.*")
+
+
+def pack_labels(products: DataFrame, tolerance_pct: int = 20) -> DataFrame:
+    """Print each product's price per 100 g, 100 ml or piece, as its free-text pack size calls for.
+
+    ``weight_agrees`` checks the reading against the weighed pack, taking a millilitre as a gram. A label for which it
+    is false should be seen by a person first; it is null where there is nothing to compare.
+    """
+    unit, quantity = F.col("unit"), F.when(F.col("base_qty") > 0, F.col("base_qty"))
+    cents = divide_half_up(wide("price_cents") * F.when(unit == "ct", 1).otherwise(100), quantity)
+    measure = F.when(unit == "ct", " each").otherwise(F.concat(F.lit(" / 100 "), unit))
+    weighed = F.when((unit != "ct") & (F.col("pack_g") > 0), exact("pack_g"))
+    return _with_pack_size(products, "sku", "price_cents", "pack_g").select(
+        "sku",
+        "base_qty",
+        unit,
+        F.concat(F.lit("$"), scaled(cents, 14), measure).alias("label_text"),
+        (100 * F.abs(F.col("base_qty") - weighed) <= tolerance_pct * weighed).alias("weight_agrees"),
+    )
+
+
+def pack_label_scores(labels: DataFrame) -> DataFrame:
+    """Score :func:`pack_labels` per unit; the null unit holds the products whose pack size couldn't be read."""
+    return labels.groupBy("unit").agg(
+        F.count("*").alias("products"),
+        F.count("label_text").alias("labelled"),
+        F.count("weight_agrees").alias("checked"),
+        F.avg(F.col("weight_agrees").cast("double")).alias("agreement"),
+    )
+
+
 def value_ranks(products: DataFrame) -> DataFrame:
     """Read each pack label, price it per 100 g, 100 ml or piece in tenths of a cent, and rank it among its like.
 
@@ -49,8 +82,7 @@ def value_ranks(products: DataFrame) -> DataFrame:
     quantity = F.when(F.col("base_qty") > 0, F.col("base_qty"))
     tenth_cents = wide("price_cents") * F.when(F.col("unit") == "ct", 10).otherwise(1000)
     sized = (
-        products.withColumn("pack", PACK_SIZE.call(products.sparkSession, "pack_label"))
-        .select("sku", "category", "price_cents", "pack.*")
+        _with_pack_size(products, "sku", "category", "price_cents")
         .withColumns({"tenth_cents_per": divide_half_up(tenth_cents, quantity), "exact": tenth_cents / quantity})
         .withColumn("priced", quantity.isNotNull())
     )

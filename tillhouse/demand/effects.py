@@ -17,7 +17,7 @@ from tillhouse.functions.numbers import (
 )
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import average_rank, value_positions
-from tillhouse.operators.scoring import correlation
+from tillhouse.operators.scoring import correlation, kendall_tau
 from tillhouse.plans.scratch import materialize
 from tillhouse.sources.tables import daily_series, distinct_shelf_days
 
@@ -144,3 +144,23 @@ def revenue_correlations(shelf_days: DataFrame) -> DataFrame:
         .unionByName(correlate("SPEARMAN", days.withColumns({side: rank_in_store(side) for side in sides})))
         .unionByName(correlate("SPEARMAN_NO_DIMS", ranked_overall, per_store=False))
     )
+
+
+def revenue_concordance(shelf_days: DataFrame) -> DataFrame:
+    """Give Kendall's tau between each store's daily revenue and each influence.
+
+    It asks only how often the warmer, busier or more promoted of two days also took more, so a few extreme days can't
+    sway it. A store has at most one value per day of the calendar, which bounds the lists gathered here.
+    """
+    days = F.collect_list(F.struct("revenue", "value")).alias("days")
+    return (
+        _store_day_influences(shelf_days)
+        .groupBy("store_id", "driver")
+        .agg(days)
+        .select(
+            "store_id",
+            "driver",
+            wide(F.size("days")).alias("segment_size"),
+            kendall_tau("days.revenue", "days.value").alias("tau"),
+        )
+    )

@@ -50,6 +50,11 @@ def sales_driver_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return effects.revenue_correlations(read_table(spark, data_dir, "shelf_days"))
 
 
+def revenue_concordance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How reliably a warmer, busier or more promoted day takes more money in each store, as Kendall's tau."""
+    return effects.revenue_concordance(read_table(spark, data_dir, "shelf_days"))
+
+
 def baseline_forecast_accuracy(
     spark: SparkSession, data_dir: str, *, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
 ) -> DataFrame:

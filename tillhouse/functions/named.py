@@ -1,6 +1,7 @@
 """Retail functions that can be called by name from SQL as well as from the DataFrame API.
 
-They are SQL functions, which Spark inlines into the calling plan, so they cost no more than the expression itself::
+Those defined here are SQL functions, which Spark inlines into the calling plan, so they cost no more than the
+expression itself::
 
     register_functions(spark)
     spark.sql("SELECT barcode_status(barcode), pack_size(pack_label).base_qty FROM products")
@@ -11,6 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.compression import zstd_compress, zstd_decompress
+from tillhouse.functions.network import parse_address
+from tillhouse.functions.text import ascii_fold
+
 
 @dataclass(frozen=True)
 class NamedFunction:
@@ -99,6 +104,8 @@ PACK_SIZE = NamedFunction(
 
 
 def register_functions(spark: SparkSession) -> None:
-    """Offer ``barcode_status``, ``cases_to_pick`` and ``pack_size`` to the session's SQL."""
+    """Offer the functions above, and the Arrow helpers for compression, addresses and accents, to the session's SQL."""
     for function in (BARCODE_STATUS, CASES_TO_PICK, PACK_SIZE):
         function.register(spark)
+    for helper in (zstd_compress, zstd_decompress, parse_address, ascii_fold):
+        spark.udf.register(helper.__name__, helper)

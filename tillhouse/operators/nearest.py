@@ -6,6 +6,7 @@ the cells whose summary allows an item within that reach. Pairs never become row
 queries and items in memory and emits k rows per query.
 """
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 
@@ -23,17 +24,18 @@ TIE = 1e-12
 # The most items that one task holds. A catalog that fits is broadcast whole, and needs no cells.
 TILE_ITEMS = 4096
 TILE_QUERIES = 4096
-# Bounds the broadcast summary. Beyond this, cells grow and are searched as several tiles.
-MAX_CELLS = 1024
-_CHUNK_QUERIES = 128
+_DISTANCES_AT_ONCE = 1 << 18
 
 Measure = Callable[[pd.DataFrame], np.ndarray]
+CellChoice = Callable[[pd.DataFrame, np.ndarray], list]
 
 
 class Metric(ABC):
     """A distance between rows with the columns ``features``; infinite where two rows must not be paired."""
 
     features: tuple[str, ...]
+    # Bounds the broadcast summary. Beyond this, cells grow and are searched as several tiles.
+    max_cells = 1 << 17
 
     @abstractmethod
     def distances_to(self, items: pd.DataFrame) -> Measure:
@@ -53,8 +55,9 @@ def sorted_cells(items: DataFrame, order: Sequence[str], cells: int) -> DataFram
     return materialize(items.repartitionByRange(cells, *order).withColumn("cell", F.spark_partition_id()), "cells")
 
 
-def _chunks(queries: pd.DataFrame) -> Iterator[pd.DataFrame]:
-    return (queries.iloc[start : start + _CHUNK_QUERIES] for start in range(0, len(queries), _CHUNK_QUERIES))
+def _chunks(queries: pd.DataFrame, partners: int) -> Iterator[pd.DataFrame]:
+    size = max(1, _DISTANCES_AT_ONCE // partners)
+    return (queries.iloc[start : start + size] for start in range(0, len(queries), size))
 
 
 def _search_tile(queries: pd.DataFrame, items: pd.DataFrame, metric: Metric, k: int) -> pd.DataFrame:
@@ -62,7 +65,7 @@ def _search_tile(queries: pd.DataFrame, items: pd.DataFrame, metric: Metric, k:
         return pd.DataFrame()
     items = items.sort_values("item")
     measure, chosen, distances = metric.distances_to(items), [], []
-    for chunk in _chunks(queries):
+    for chunk in _chunks(queries, len(items)):
         matrix, rows = measure(chunk), np.arange(len(chunk))
         chosen.append(np.empty((len(chunk), k), dtype=int))
         distances.append(np.empty((len(chunk), k)))
@@ -96,12 +99,13 @@ def _search_broadcast(queries: DataFrame, items: DataFrame, metric: Metric, k: i
     return spread(queries).mapInPandas(search, _hit_schema(queries, items))
 
 
-def _route(queries: DataFrame, bounds: Measure, choose: Callable[[pd.DataFrame, np.ndarray], list]) -> DataFrame:
+def _route(queries: DataFrame, bounds: Measure, cell_count: int, choose: CellChoice) -> DataFrame:
     """Add ``cells``, the cells that ``choose`` picks for each query from its lower bounds."""
 
     @F.pandas_udf("array<int>")
     def cells(batch: pd.DataFrame) -> pd.Series:
-        return pd.Series([row for chunk in _chunks(batch) for row in choose(chunk, bounds(chunk))], dtype=object)
+        chosen = [row for chunk in _chunks(batch, cell_count) for row in choose(chunk, bounds(chunk))]
+        return pd.Series(chosen, dtype=object)
 
     return materialize(queries.withColumn("cells", cells(F.struct(*queries.columns))), "probes")
 
@@ -163,12 +167,14 @@ def nearest(
     if count <= tile_items:
         return _search_broadcast(queries, items, metric, k)
 
-    items, bounds = metric.index(items, count, min(MAX_CELLS, 4 * count // tile_items))
-    routed = _route(spread(queries), bounds, _most_promising)
+    # Near the square root of the items, choosing among the cells costs a query about as much as searching in them.
+    cells = min(4 * count // tile_items, 4 * math.isqrt(count), metric.max_cells)
+    items, bounds = metric.index(items, count, cells)
+    routed = _route(spread(queries), bounds, cells, _most_promising)
     first_hits = materialize(_best(_search_cells(routed, items, metric, k, tile_items), k), "first-hits")
     reaches = first_hits.where(F.col("position") == k).select("query", (F.col("distance") * effort).alias("reach"))
     informed = routed.join(reaches, "query", "left").select(
         *queries.columns, F.coalesce("reach", F.lit(np.inf)).alias("reach"), F.col("cells")[0].alias("searched")
     )
-    further_hits = _search_cells(_route(informed, bounds, _within_reach), items, metric, k, tile_items)
+    further_hits = _search_cells(_route(informed, bounds, cells, _within_reach), items, metric, k, tile_items)
     return _best(first_hits.unionByName(further_hits), k)

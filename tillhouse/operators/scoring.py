@@ -1,7 +1,12 @@
 """Score predictions against the truth. Most scores are plain aggregates, so they work at any grain."""
 
+import math
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from tillhouse.functions.numbers import snap_to_zero
 from tillhouse.operators.ranking import medians
@@ -82,6 +87,18 @@ def correlation(x: Column | str, y: Column | str) -> Column:
     return snap_to_zero(F.when(varies, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))))
 
 
+@F.pandas_udf(DoubleType())
+def kendall_tau(xs: pd.Series, ys: pd.Series) -> pd.Series:
+    """Kendall's tau-b of two equally long arrays of up to some thousand numbers; null if either is constant."""
+
+    def tau(*sides: np.ndarray) -> float | None:
+        x, y = ((side[:, None] > side).view(np.int8) - (side[:, None] < side) for side in sides)
+        untied = math.sqrt(np.count_nonzero(x) * np.count_nonzero(y))
+        return (x * y).sum() / untied if untied else None
+
+    return pd.Series(list(map(tau, xs, ys)), dtype=float)
+
+
 def label_mistakes(flags: DataFrame, key: str, label: str) -> DataFrame:
     """From one row per key and label with ``predicted`` and ``actual``: each labelled key's missed and extra labels."""
     predicted, actual = F.col("predicted"), F.col("actual")

@@ -56,11 +56,14 @@ class Cosine(Metric):
         for cell, radius in placed.groupBy("cell").agg(F.max("offset")).collect():
             radii[cell] = radius
         norms = (centres * centres).sum(axis=1)
-        gaps = np.sqrt(np.maximum(norms[:, None] + norms - 2 * centres @ centres.T, 0)) + _SLACK
+
+        def squared_to_centres(points: np.ndarray) -> np.ndarray:
+            return np.maximum((points * points).sum(axis=1, keepdims=True) + norms - 2 * points @ centres.T, 0)
 
         def bounds(queries: pd.DataFrame) -> np.ndarray:
-            squared = np.maximum(1 + norms - 2 * _directions(queries) @ centres.T, 0)
-            beyond_plane = (squared - squared.min(axis=1, keepdims=True) - _SLACK) / (2 * gaps[squared.argmin(axis=1)])
+            squared = squared_to_centres(_directions(queries))
+            gaps = np.sqrt(squared_to_centres(centres[squared.argmin(axis=1)])) + _SLACK
+            beyond_plane = (squared - squared.min(axis=1, keepdims=True) - _SLACK) / (2 * gaps)
             chord = np.maximum(np.maximum(np.sqrt(squared) - radii, beyond_plane) - _SLACK, 0)
             return chord * chord / 2
 
@@ -82,6 +85,7 @@ class SharedTerms(Metric):
 
     cosine: bool
     features = ("terms",)
+    max_cells = 1024
 
     def _squared_lengths(self, rows: pd.DataFrame) -> np.ndarray:
         return np.array([sum(n * n for n in Counter(terms.tolist()).values()) or 1 for terms in rows["terms"]], float)

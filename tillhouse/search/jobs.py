@@ -69,17 +69,9 @@ def search_rerank_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return semantic.rerank_scores(search_rerank(spark, data_dir))
 
 
-def catalog_embedding_refresh(
-    spark: SparkSession, data_dir: str, *, new_from: date = date(2026, 10, 1), warehouse_dir: str | None = None
-) -> DataFrame:
-    """The products' text embeddings, computed only for what is new or changed, with failures recorded.
-
-    An empty warehouse is first filled from the established range, so that the new listings show as a later refresh.
-    """
-    products, warehouse = read_table(spark, data_dir, "products"), open_warehouse(spark, warehouse_dir)
-    if indexing.EMBEDDINGS not in warehouse.snapshot():
-        indexing.refresh_embeddings(warehouse, products.where(F.col("listed_on") < new_from))
-    return indexing.refresh_embeddings(warehouse, products)
+def catalog_embedding_refresh(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
+    """The products' text embeddings, computed only for what is new or changed, with failures recorded."""
+    return indexing.refresh_embeddings(open_warehouse(spark, warehouse_dir), read_table(spark, data_dir, "products"))
 
 
 def document_chunks(spark: SparkSession, data_dir: str, *, sizes: tuple[int, ...] = CHUNK_SIZES) -> DataFrame:

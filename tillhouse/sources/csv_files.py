@@ -2,7 +2,7 @@
 
 Spark's CSV source applies one schema by position to all files and can't say which record of a file a row was. Store
 exports order their columns as they like, and refused records must be traceable, hence this reader. It is made of
-built-in expressions and doesn't shuffle.
+built-in expressions, and works on blocks of lines so that a huge file can be shared among tasks.
 """
 
 from collections.abc import Callable, Mapping
@@ -15,6 +15,7 @@ from tillhouse.plans.expressions import with_columns_once
 from tillhouse.plans.partitions import spread
 
 CellReader = Callable[[Column], Column]
+BLOCK_LINES = 5000
 
 
 def as_text(cell: Column) -> Column:
@@ -32,6 +33,18 @@ def split_cells(line: Column) -> Column:
     return F.when(line.contains('"'), F.transform(quoted_cells, _unquote)).otherwise(F.split(line, ","))
 
 
+def _blocks(files: DataFrame) -> DataFrame:
+    """Cut each file's records into blocks that carry the ``_heading`` line and the number of their ``_first`` record."""
+    lines = F.array_remove(F.split(F.col("content").cast("string"), r"\r?\n"), "")
+    firsts = F.sequence(F.lit(1), F.greatest(F.size("_lines") - 1, F.lit(1)), F.lit(BLOCK_LINES))
+
+    def block(first: Column) -> Column:
+        return F.struct(first.alias("_first"), F.slice("_lines", first + 1, BLOCK_LINES).alias("_block"))
+
+    split = with_columns_once(files.select("path", "content"), _lines=lines)
+    return split.select("path", F.get("_lines", 0).alias("_heading"), F.inline(F.transform(firsts, block)))
+
+
 def read_csv(files: DataFrame, schema: Mapping[str, CellReader]) -> DataFrame:
     """Return one row per record of each file: a header first, then one record per non-empty line.
 
@@ -40,21 +53,20 @@ def read_csv(files: DataFrame, schema: Mapping[str, CellReader]) -> DataFrame:
     counted from 1), ``cells``, ``complete`` (as many cells as the header) and ``misfits`` (the names of the columns
     whose cell didn't fit).
     """
-    lines = F.array_remove(F.split(F.col("content").cast("string"), r"\r?\n"), "")
-    split = with_columns_once(spread(files.select("path", "content")), _lines=lines)
-    headed = with_columns_once(split, _header=split_cells(F.get("_lines", 0)))
+    headed = with_columns_once(spread(_blocks(files)), _header=split_cells(F.col("_heading")))
     records = headed.select(
         "path",
+        "_first",
         F.size("_header").alias("_width"),
         *(F.array_position("_header", name).cast("int").alias(f"_place_{name}") for name in schema),
-        F.transform(F.slice("_lines", 2, F.size("_lines")), split_cells).alias("_records"),
+        F.transform("_block", split_cells).alias("_records"),
     ).select("*", F.posexplode("_records").alias("_index", "cells"))
 
     cells = {name: F.nullif(F.get("cells", F.col(f"_place_{name}") - 1), F.lit("")) for name in schema}
     misfits = [F.when(cells[name].isNotNull() & F.col(name).isNull(), name) for name in schema]
     return with_columns_once(records, **{name: read(cells[name]) for name, read in schema.items()}).select(
         "path",
-        (F.col("_index") + 1).alias("line_no"),
+        (F.col("_first") + F.col("_index")).alias("line_no"),
         *schema,
         "cells",
         (F.size("cells") == F.col("_width")).alias("complete"),

@@ -24,7 +24,7 @@ def files_in(files: DataFrame, folder: str, suffix: str = "") -> DataFrame:
 
 
 def listing(files: DataFrame) -> DataFrame:
-    """Return ``path`` and ``bytes`` of each file, in the shape that :func:`list_folder` gives."""
+    """Return ``path`` and ``bytes`` of each file, as :func:`list_folder` does for a real folder."""
     return files.select("path", F.octet_length("content").cast("long").alias("bytes"))
 
 
@@ -35,8 +35,12 @@ def _open(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"s3:{location}" if scheme == "s3a" else uri)
 
 
+def _describe(file: fs.FileInfo, base: str) -> dict:
+    return {"path": file.path[len(base) + 1 :], "bytes": file.size, "modified_at": file.mtime.replace(tzinfo=None)}
+
+
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Return ``path`` (relative to ``folder``) and ``bytes`` of all files below it; tasks list the subfolders."""
+    """Return ``path`` (relative), ``bytes`` and ``modified_at`` (UTC) of all files below; tasks list the subfolders."""
     root = SharedPath(spark, folder)
     uri = root.uri
 
@@ -45,24 +49,23 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
         for batch in batches:
             for entry in system.get_file_info([f"{base}/{name}" for name in batch["name"].to_pylist()]):
                 below = [entry] if entry.is_file else system.get_file_info(fs.FileSelector(entry.path, recursive=True))
-                found = [{"path": file.path[len(base) + 1 :], "bytes": file.size} for file in below if file.is_file]
-                if found:
+                if found := [_describe(file, base) for file in below if file.is_file]:
                     yield pa.RecordBatch.from_pylist(found)
 
     entries = spark.createDataFrame(pa.table({"name": pa.array(root.names(), pa.string())}))
-    return entries.mapInArrow(list_entries, "path string, bytes bigint")
+    return entries.mapInArrow(list_entries, "path string, bytes bigint, modified_at timestamp_ntz")
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Return ``path`` and ``content``, as bytes, of all files below ``folder``."""
+    """Return ``path``, ``modified_at`` and ``content``, as bytes, of all files below ``folder``."""
     uri = SharedPath(spark, folder).uri
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = _open(uri)
         held, size = [], 0
-        for path in (path for batch in batches for path in batch["path"].to_pylist()):
-            with system.open_input_file(f"{base}/{path}") as file:
-                held.append({"path": path, "content": file.read()})
+        for entry in (entry for batch in batches for entry in batch.to_pylist()):
+            with system.open_input_file(f"{base}/{entry['path']}") as file:
+                held.append(entry | {"content": file.read()})
             size += len(held[-1]["content"])
             if size >= _BATCH_BYTES:
                 yield pa.RecordBatch.from_pylist(held)
@@ -70,8 +73,23 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
         if held:
             yield pa.RecordBatch.from_pylist(held)
 
-    paths = list_folder(spark, folder).repartition(spark.sparkContext.defaultParallelism, "path")
-    return paths.mapInArrow(read_files, "path string, content binary")
+    entries = list_folder(spark, folder).drop("bytes").repartition(spark.sparkContext.defaultParallelism, "path")
+    return entries.mapInArrow(read_files, "path string, modified_at timestamp_ntz, content binary")
+
+
+def as_drop_files(files: DataFrame) -> DataFrame:
+    """Give the result of :func:`read_folder` the shape of the ``drop_files`` table, which the file jobs read.
+
+    A file counts as sent and loaded when it was last modified, and as coming from a store if it is named like an export.
+    """
+    sender = F.regexp_extract("path", r"\A(?:exports|corrections)/([^/_]+)_", 1)
+    return files.select(
+        "path",
+        F.nullif(sender, F.lit("")).alias("store_id"),
+        F.col("modified_at").alias("sent_at"),
+        F.col("modified_at").alias("loaded_at"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
+    )
 
 
 def restore_folder(files: DataFrame, folder: str) -> None:
