@@ -1,5 +1,7 @@
 """What holds for every job."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.support import assert_matches_sql
@@ -24,3 +26,8 @@ def test_job_runs_on_empty_tables_without_pairing_rows_or_row_wise_python(spark,
         assert_matches_sql(result, SQL[name], empty)
     else:
         assert result.count() <= 1
+
+
+def test_every_job_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"| `{name}` |" not in listing] == []
