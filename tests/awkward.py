@@ -36,7 +36,8 @@ PRODUCT_PAYLOADS = [
     '{"a": null, "labels": [null, "null", null, [null], {"x": null}], "nutriments": {"fat": null, "salt": 1.50}}',
     '{"packaging": {"m": null}, "labels": {"a": 1}, "nutriments": [1, null], "s": "a \\" , null ] \\\\", "z": null}',
     '{"packaging": null, "labels": "[1]", "nutriments": "{}", "null": [[null, null], null, {"a": [null]}]}',
-    '{"k\\":null,": 1e3, "packaging": "", "labels": [], "nutriments": {"a": {}, "b": []}}', " null ", "[null]", '"null"',
+    '{"k\\":null,": 1e3, "packaging": "", "labels": [], "nutriments": {"a": {}, "b": []}}',
+    " null ", "[null]", '"null"',
     '[{"labels": [1]}]', "{}", '{"a": 1} x', '{"a": nul', "{'a': 1}", "", None,
 ]
 PACK_LABELS = [
@@ -51,7 +52,8 @@ NAMES = [
 BODIES = [
     "Not BAD at all", "badly spoiled", "the latest is a chocolate", "oat milk", "OAT-MLK", "plusss tea and plus+ tea",
     "no. 2 rolls, not no 2 rolls", "family rice\n", "(family) rice", "c++ (crisps", "b mix {x}", "CAFÉ CRÈME", "οδος",
-    "half a dozen eggs", "three 250 g packs, 2 lbs", "1.5l x 2.", "a couple", "the of", "aaa", "", "  ", "???", "🙂 rice",
+    "half a dozen eggs", "three 250 g packs, 2 lbs", "1.5l x 2.", "a couple", "the of", "aaa",
+    "", "  ", "???", "🙂 rice",
     "where is the quillow extra fine hazelnut bar", "fine walnut", "cook's own - pick", None,
 ]
 ITEM = {"sku": "A", "qty": 2, "price_cents": 150}
@@ -76,7 +78,8 @@ EXPORT_RECORDS = [
     "S3,2026-11-26,A,1,1.005", "S3,2026-1-26,A,1,123456789", "S3,2026-11-26,é,1,1.00,extra", "", ",,,,",
 ]
 COST_RECORDS = [
-    f"{SKUS[1]},x,4,10.02", f'{SKUS[1]},"x, tray",8,0.04', f"{SKUS[2]},x,3,1.00", f"{SKUS[3]},x,6,2.00", "UNKNOWN,x,1,0.01",
+    f"{SKUS[1]},x,4,10.02", f'{SKUS[1]},"x, tray",8,0.04', f"{SKUS[2]},x,3,1.00", f"{SKUS[3]},x,6,2.00",
+    "UNKNOWN,x,1,0.01",
     f"{SKUS[4]},x,0,1.00", f"{SKUS[4]},x,2,1.5", ",x,2,1.50", f"{SKUS[5]},x,2", f"{SKUS[6]},x,1,99999999.99",
 ]
 NOTE_LINES = [
@@ -141,11 +144,13 @@ def _products(pick: random.Random) -> list[dict]:
     choices = dict(
         barcode=BARCODES[:8] + [None], name=NAMES, brand=["Acme", "acme", "", None], aisle=["A1", "A2", None],
         department=["dairy", "Dairy", "bakery", None], category=["milk", "bread", "épices", "milk", None],
-        kind=["milk", "milk", "tea", None], variant=["mild", "mild", "", None], description=BODIES, pack_label=PACK_LABELS,
+        kind=["milk", "milk", "tea", None], variant=["mild", "mild", "", None], description=BODIES,
+        pack_label=PACK_LABELS,
         pack_g=[100, 100, 120, 121, 80, 109, 3, 0, -5, None], price_cents=[29, 100, 100, 120, 121, 750, 1005, 0, -35],
         promo_cents=[1, 99, 150, None], cost_cents=[70, 90, 0, None], tax_bp=[0, 50, 825, None],
         organic=[True, False, False, None], nutri_grade=["a", "b", "c", "d", "e", "A", None],
-        health_score=[0, 69, 70, 71, 100, -1, None], high_risk_additives=[0, 1, None], in_stock=[True, True, False, None],
+        health_score=[0, 69, 70, 71, 100, -1, None], high_risk_additives=[0, 1, None],
+        in_stock=[True, True, False, None],
         shelf_level=[1, 2, 3, None], facings=[1, 4, BIG, None], weekly_units=[1.5, 20.0, 7.25, 300.0, 0.0, None],
         listed_on=[date(2026, 9, 30), date(2025, 1, 1), date(2026, 10, 1)], payload=PRODUCT_PAYLOADS,
         ingredients=["PEANUTS, salt", "milk", "coconut milk,,", "", "water, hazelnutty oil 2%", "крупа 🙂", None],
@@ -232,7 +237,8 @@ def _logs(pick: random.Random) -> dict[str, str]:
 
     job = dict(workspace_id=["W", "X", None], job_id=list("123456"))
     tags = [{"feature": "close", "store": store, "report": "tax"} for store in ("S1", None)]
-    extras = [{}, {"": "x"}, {"@@a": "x"}, {"a@@": None}, {"a.b": ""}, {"k" * 129: "x"}, {"k": "é" * 128}, {"k": "v" * 129}]
+    extras = [{}, {"": "x"}, {"@@a": "x"}, {"a@@": None}, {"a.b": ""}]
+    extras += [{"k" * 129: "x"}, {"k": "é" * 128}, {"k": "v" * 129}]
     extras += [{f"t{n}": "1" for n in range(count)} for count in (17, 18)]
     return {
         "jobs/a.jsonl": log(
@@ -251,7 +257,8 @@ def _logs(pick: random.Random) -> dict[str, str]:
             120,
             statement_id=list("abcdef"),
             produced_rows=[1, 20, -3, 2.0, "7", True, None],
-            tags=[base | extra for base in tags for extra in extras] + [{"feature": "Close"}, {"feature": "close"}, None],
+            tags=[base | extra for base in tags for extra in extras]
+            + [{"feature": "Close"}, {"feature": "close"}, None],
         ),
     }
 
@@ -313,7 +320,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     moments = [datetime(2026, 11, day, 8) for day in (1, 10, 20, 23, 24, 30)]
     coordinates = [0, 1, -1, 1500, 2000, 2500, 2501, -2500, -5000, 512, 4096, 1_000_000_000, None]
     slots = rows(
-        40, sku=[*SKUS[:12], "UNKNOWN", None], kind=["pct", "pct", "off", "PCT", None], amount=[0, 15, 50, 100, 101, -5, None],
+        40, sku=[*SKUS[:12], "UNKNOWN", None], kind=["pct", "pct", "off", "PCT", None],
+        amount=[0, 15, 50, 100, 101, -5, None],
         min_qty=[1, 2, 3, 0, None],
     )
     clock_changes = [datetime(2026, 11, 1), datetime(2026, 3, 8), datetime(2026, 10, 4), datetime(2026, 4, 5)]
@@ -325,7 +333,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "shelf_days": _shelf_days(pick),
         "drop_files": _drop_files(pick),
         "homes": rows(
-            150, "home_id", x_m=coordinates, y_m=coordinates, loyalty_id=[1, 3, 99, 2**40, None], emailed=[True, False, None]
+            150, "home_id", x_m=coordinates, y_m=coordinates, loyalty_id=[1, 3, 99, 2**40, None],
+            emailed=[True, False, None],
         ),
         "flyers": rows(
             60, "flyer_id", x1=coordinates, y1=coordinates, x2=coordinates, y2=coordinates, households=[10, BIG, None],
@@ -352,8 +361,11 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "web_orders": _with_copies(
             pick,
             rows(
-                400, "order_id", store_id=[*STORES[:3] * 3, *STORES[3:8], "UNKNOWN"], promise_hours=[0, 1, 2, 24, -1, None],
-                placed_local=[day + timedelta(minutes=m) for day in clock_changes for m in (-1350, -30, 30, 90, 105, 135)],
+                400, "order_id", store_id=[*STORES[:3] * 3, *STORES[3:8], "UNKNOWN"],
+                promise_hours=[0, 1, 2, 24, -1, None],
+                placed_local=[
+                    day + timedelta(minutes=m) for day in clock_changes for m in (-1350, -30, 30, 90, 105, 135)
+                ],
                 doc=MANIFESTS, voids=[0, 0, 1, 3, 4, -1, None],
                 picks=[None, [], [SKUS[0]], [SKUS[1], None, SKUS[1]], ["UNKNOWN", SKUS[2], SKUS[3], SKUS[3]]],
             ),
@@ -361,7 +373,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "shopper_texts": [
             row | dict(embedding=_vector(pick))
             for row in rows(
-                400, "text_id", kind=["review", "search", "receipt", "list"], store_id=[*STORES, None], written_at=moments,
+                400, "text_id", kind=["review", "search", "receipt", "list"], store_id=[*STORES, None],
+                written_at=moments,
                 body=BODIES, sku=[*SKUS[:9], "UNKNOWN", None], issue=["price", "staff", "none", "Price", None],
                 sentiment=["mixed", "negative", None], problem=[True, False, None],
             )

@@ -51,7 +51,8 @@ def test_sketches_answer_within_their_rank_error(spark, request, source):
     for week, store, _, *estimates in percentiles:
         assert estimates == sorted(estimates)
         for share, estimate in zip((0.5, 0.9, 0.99), estimates):
-            assert (exact[week, store] < estimate).mean() - 0.03 <= share <= (exact[week, store] <= estimate).mean() + 0.03
+            cents = exact[week, store]
+            assert (cents < estimate).mean() - 0.03 <= share <= (cents <= estimate).mean() + 0.03
 
     shares = tuples(values.weekly_shares_above(daily, [0, 3500, 7500]))
     assert len(shares) == 3 * len(exact)

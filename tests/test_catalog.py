@@ -85,7 +85,8 @@ def _half_up(value):
 
 def _pack(label):
     text = (label or "").lower().replace("×", "x")
-    amount, count = (re.compile(p.replace("(?U:", "(?u:"), re.ASCII) for p in (named.AMOUNT_PATTERN, named.COUNT_PATTERN))
+    patterns = (named.AMOUNT_PATTERN, named.COUNT_PATTERN)
+    amount, count = (re.compile(pattern.replace("(?U:", "(?u:"), re.ASCII) for pattern in patterns)
     last = [None, *amount.finditer(text)][-1]
     pieces = count.search(text[: last.start()] if last else text)
     if last is None:
@@ -144,7 +145,8 @@ def test_label_predictions_ignore_case_and_the_new_products_own_labels(spark, sa
         return tuples(flags, "sku", "allergen", "predicted")
 
     products, new = read_table(spark, sample, "products"), F.col("listed_on") >= jobs.NEW_FROM
-    changed = {"ingredients": F.upper("ingredients"), "allergens": F.when(new, F.lit(["soy"])).otherwise(F.col("allergens"))}
+    mislabelled = F.when(new, F.lit(["soy"])).otherwise(F.col("allergens"))
+    changed = {"ingredients": F.upper("ingredients"), "allergens": mislabelled}
     assert predictions(products.withColumns(changed)) == predictions(products)
 
 
@@ -152,7 +154,8 @@ def test_translations_of_unseen_products_match_the_agency(spark, sample):
     products, taught = read_table(spark, sample, "products"), F.col("listed_on") < jobs.NEW_FROM
     sound = translation.check_tags(products.where(~taught)).where("numbers_kept AND product_word AND changed")
     agency = dict(tuples(sound, "sku", "tag_es"))
-    ours = translation.translate_tags(products.where(~taught), translation.learn_phrases(products.where(taught))).collect()
+    phrases = translation.learn_phrases(products.where(taught))
+    ours = translation.translate_tags(products.where(~taught), phrases).collect()
     assert len(agency) >= 20 and all(tag.numbers_kept for tag in ours)
     assert sum(agency.get(tag.sku) == tag.tag_es for tag in ours) >= 0.85 * len(agency)
 

@@ -99,7 +99,8 @@ def test_json_check_agrees_with_a_strict_parser_on_every_cut_of_a_document(spark
 
 def test_of_a_repeated_payload_field_the_last_counts(spark):
     warehouse = open_warehouse(spark)
-    payloads.split_events(warehouse, table(spark, "lane_events", [dict(payload='{"qty": 1, "qty": 4}'), dict(payload="{")]))
+    events = table(spark, "lane_events", [dict(payload='{"qty": 1, "qty": 4}'), dict(payload="{")])
+    payloads.split_events(warehouse, events)
     assert tuples(payloads.payload_report(warehouse), "status", "units") == [("clean", 4), ("quarantined", None)]
     assert tuples(warehouse.read(payloads.QUARANTINE)) == [(2, "S1", "{")]
 

@@ -64,7 +64,8 @@ def test_every_series_with_enough_history_gets_ordered_finite_bounds(spark, fold
 
 def test_the_learned_forecast_never_sees_the_units_it_predicts(spark, awkward):
     def forecast(days):
-        return learned.demand_forecasts(days, jobs.FIRST_DAY, jobs.LAST_DAY).select("store_id", "sku", "sale_date", "forecast")
+        forecasts = learned.demand_forecasts(days, jobs.FIRST_DAY, jobs.LAST_DAY)
+        return forecasts.select("store_id", "sku", "sale_date", "forecast")
 
     days = read_table(spark, awkward, "shelf_days")
     hidden = days.withColumn("units", F.when(F.col("sale_date") < jobs.FIRST_DAY, F.col("units")).otherwise(999))
@@ -84,7 +85,8 @@ def test_new_item_predictions_equal_least_squares_with_a_column_per_class(spark,
 
     found = jobs.new_item_forecast(spark, folder).toPandas().set_index("sku")
     assert set(found.index) == set(products.sku[new]) and (new & determined).any()
-    np.testing.assert_allclose(found.predicted_units[products.sku[new & determined]], fitted[new & determined], rtol=1e-5)
+    judged = new & determined
+    np.testing.assert_allclose(found.predicted_units[products.sku[judged]], fitted[judged], rtol=1e-5)
     np.testing.assert_allclose(found.naive_units, products.weekly_units[training].mean())
 
 
@@ -94,7 +96,8 @@ def test_collinear_training_rows_and_unseen_classes_still_give_predictions(spark
 
     established = [product(str(n), "milk", 1 + n % 2, weekly_units=10.0 * (1 + n % 2)) for n in range(7)]
     new = [product("known", "milk", 2, listed_on=NEW_FROM), product("unseen", "tea", 9, listed_on=NEW_FROM)]
-    found = dict(tuples(new_items.predict_new_items(table(spark, "products", established + new), NEW_FROM), "sku", "predicted_units"))
+    predicted = new_items.predict_new_items(table(spark, "products", established + new), NEW_FROM)
+    found = dict(tuples(predicted, "sku", "predicted_units"))
     assert found["known"] == pytest.approx(20) and 0 < found["unseen"] < math.inf
     untrained = new_items.predict_new_items(table(spark, "products", new), NEW_FROM)
     assert tuples(untrained, "predicted_units", "naive_units") == [(None, None)] * 2

@@ -45,7 +45,8 @@ def test_a_load_that_stops_before_publishing_is_simply_run_again(spark, monkeypa
 
 
 def test_every_record_is_either_accepted_or_refused(spark, folder, tmp_path):
-    judged = [job(spark, folder, warehouse_dir=str(tmp_path)) for job in (jobs.scan_export_append, jobs.refused_export_records)]
+    outcomes = (jobs.scan_export_append, jobs.refused_export_records)
+    judged = [job(spark, folder, warehouse_dir=str(tmp_path)) for job in outcomes]
     expected = [
         (file["path"], number)
         for file in raw_rows(folder, "drop_files")
@@ -66,10 +67,12 @@ def test_a_real_folder_gives_the_same_results_as_the_landing_table(spark, awkwar
     landing, warehouse = str(tmp_path / "landing"), open_warehouse(spark)
     restore_folder(read_table(spark, awkward, "drop_files"), landing)
     files = read_folder(spark, landing)
-    assert_rows(files.drop("modified_at"), [(file["path"], file["content"].encode()) for file in raw_rows(awkward, "drop_files")])
+    originals = [(file["path"], file["content"].encode()) for file in raw_rows(awkward, "drop_files")]
+    assert_rows(files.select("path", "content"), originals)
     loading.append_exports(warehouse, files)
     assert_matches_sql(warehouse.read(loading.SCANS), stated_sql()["scan_export_append"], awkward)
-    assert_matches_sql(jobs.export_drop_audit(spark, awkward, landing_dir=landing), stated_sql()["export_drop_audit"], awkward)
+    audit = jobs.export_drop_audit(spark, awkward, landing_dir=landing)
+    assert_matches_sql(audit, stated_sql()["export_drop_audit"], awkward)
 
 
 def test_a_restore_writes_only_into_a_new_folder(spark, tmp_path):

@@ -41,7 +41,8 @@ def _manifest_row(doc):
 
 def test_manifests_equal_opening_one_level_at_a_time(spark, folder):
     documents = {order["order_id"]: order["doc"] for order in raw_rows(folder, "web_orders")}
-    assert_rows(jobs.tote_manifest_flatten(spark, folder), [(key, *_manifest_row(doc)) for key, doc in documents.items()])
+    expected = [(key, *_manifest_row(doc)) for key, doc in documents.items()]
+    assert_rows(jobs.tote_manifest_flatten(spark, folder), expected)
 
 
 def test_promises_equal_the_standard_library(spark, folder):

@@ -85,7 +85,8 @@ def test_an_incomplete_request_fails(spark, store_id, role):
 def test_other_policies_can_be_audited(spark):
     rows = frame(spark, "store_id string, price_cents int", [("S1", 5), ("S1", 50), ("S2", None)])
     audit = access.audit_policies(rows, {"cheap": "price_cents < 10", "free": "price_cents = 0"})
-    assert_rows(audit, [("cheap", 1, 1, False), ("free", 0, 0, True), ("visible", 1, 1, False), ("uncovered", 2, 2, False)])
+    expected = [("cheap", 1, 1, False), ("free", 0, 0, True), ("visible", 1, 1, False), ("uncovered", 2, 2, False)]
+    assert_rows(audit, expected)
 
 
 def test_the_run_report_takes_a_start_and_a_name_pattern(spark, sample):

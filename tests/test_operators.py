@@ -29,7 +29,8 @@ def test_integer_division_is_exact(spark, pairs):
     expected = []
     for a, b in pairs:
         quotient, half = Fraction(a, b), Fraction(1 if a >= 0 else -1, 2)
-        expected.append((a, b, math.trunc(quotient), math.floor(quotient), math.ceil(quotient), math.trunc(quotient + half)))
+        roundings = (math.trunc(quotient), math.floor(quotient), math.ceil(quotient), math.trunc(quotient + half))
+        expected.append((a, b, *roundings))
     assert_rows(found, expected)
 
 
@@ -87,8 +88,10 @@ def test_macro_scores_average_over_any_number_of_classes(spark):
 
 
 def test_label_set_scores(spark):
-    flags = [(1, "x", True, True), (1, "y", False, False), (2, "x", True, False), (2, "y", False, True), (3, "x", True, None)]
-    mistakes = label_mistakes(frame(spark, "key int, label string, predicted boolean, actual boolean", flags), "key", "label")
+    flags = [(1, "x", True, True), (1, "y", False, False), (2, "x", True, False), (2, "y", False, True)]
+    unlabelled = (3, "x", True, None)
+    rows = frame(spark, "key int, label string, predicted boolean, actual boolean", [*flags, unlabelled])
+    mistakes = label_mistakes(rows, "key", "label")
     assert tuples(mistakes, "key", "missed", "extra") == [(1, [], []), (2, ["y"], ["x"])]
     assert_rows(multi_label_scores(mistakes), [(2, 1, 4, 2, 0.5, 0.5, 0.5)])
 

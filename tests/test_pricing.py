@@ -17,7 +17,8 @@ def _days(**columns):
 def test_a_dip_may_not_start_on_the_last_row_of_the_one_before(spark):
     prices = [10, 8, 8, 9, 11, 7, 12, 6, 5, 9, 9, 4]
     dips = markdowns.price_dips(table(spark, "shelf_days", _days(price_cents=prices)))
-    assert tuples(dips, "dip_no", "days", "before_cents", "promo_cents", "back_cents") == [(1, 5, 10, 8, 11), (2, 4, 12, 5, 9)]
+    found = tuples(dips, "dip_no", "days", "before_cents", "promo_cents", "back_cents")
+    assert found == [(1, 5, 10, 8, 11), (2, 4, 12, 5, 9)]
 
 
 def test_a_past_markdown_run_can_be_repeated(spark):

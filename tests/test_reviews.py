@@ -9,8 +9,10 @@ from tillhouse.reviews import digests, jobs, triage
 def test_keyword_scores_follow_from_the_outcomes(spark, awkward):
     flags = tuples(jobs.review_keyword_triage(spark, awkward))
     flagged, n = Counter(row[1] for row in flags), Counter(row[2] for row in flags)
-    shares = [(n["tp"] + n["tn"]) / (len(flags) - n[None]), n["tp"] / (n["tp"] + n["fp"]), n["tp"] / (n["tp"] + n["fn"])]
-    assert_rows(jobs.review_keyword_triage_scores(spark, awkward), [(len(flags), flagged[True], flagged[None], *shares)])
+    accuracy = (n["tp"] + n["tn"]) / (len(flags) - n[None])
+    precision, recall = n["tp"] / (n["tp"] + n["fp"]), n["tp"] / (n["tp"] + n["fn"])
+    expected = (len(flags), flagged[True], flagged[None], accuracy, precision, recall)
+    assert_rows(jobs.review_keyword_triage_scores(spark, awkward), [expected])
 
 
 def test_the_problem_model_is_accurate_on_later_reviews(spark, sample):
@@ -31,7 +33,9 @@ def test_themes_are_accurate_and_each_store_gets_its_commonest(spark, sample):
         assert row.store_theme == max(sorted(raised), key=raised.count, default="none")
 
 
-@pytest.mark.parametrize("job, column", [(jobs.review_problem_classifier, "predicted"), (jobs.store_feedback_themes, "predicted_issue")])
+@pytest.mark.parametrize(
+    "job, column", [(jobs.review_problem_classifier, "predicted"), (jobs.store_feedback_themes, "predicted_issue")]
+)
 def test_every_new_review_gets_a_prediction_that_depends_on_its_words_alone(spark, awkward, job, column):
     new = {
         text["text_id"]: " ".join(text["body"].lower().split())
@@ -52,7 +56,8 @@ def test_one_sided_training_data_predicts_that_side(spark):
 
 def test_headlines(spark):
     products = [dict(sku=sku, name=name, department="dairy") for sku, name in (("A", "Oat  milk "), ("B", "Kefir"))]
-    reviews = [dict(sku=sku, issue="price", sentiment="negative") for sku in "AAB"] + [dict(sku="B"), dict(issue="staff")]
+    complaints = [dict(sku=sku, issue="price", sentiment="negative") for sku in "AAB"]
+    reviews = [*complaints, dict(sku="B"), dict(issue="staff")]
     written = digests.headlines(table(spark, "shopper_texts", reviews), table(spark, "products", products))
     assert [headline for _, headline in tuples(written, "department", "headline")] == [
         "Unassigned products: the mood is unrated across 1 review, and no complaint recurs.",

@@ -113,13 +113,15 @@ def test_only_new_changed_and_failed_products_are_embedded_again(spark):
     first = dict(same="oat milk", edited="rye loaf", flaky="green tea", bare=None, gone="plums")
     assert [row[1] for row in refresh(first, unreliable)] == ["no description", "ok", "failed", "ok", "ok"]
     second = dict(same="oat milk", edited="seeded loaf", flaky="green tea", bare=None, added="pears")
-    expected = [("added", "ok", 2), ("bare", "no description", 1), ("edited", "ok", 2), ("flaky", "ok", 2), ("same", "ok", 1)]
+    redone = [("added", "ok", 2), ("edited", "ok", 2), ("flaky", "ok", 2)]
+    expected = sorted([*redone, ("bare", "no description", 1), ("same", "ok", 1)])
     assert refresh(second) == refresh(second) == expected
 
 
 def test_texts_that_share_words_get_similar_embeddings(spark):
-    texts = ["Creamy oat milk for coffee", "creamy  OAT milk, for coffee", "Creamy oat milk for tea", "Dish soap", "..."]
-    embedded = frame(spark, "n int, text string", enumerate(texts)).select("n", indexing.hashed_embedding(F.col("text")))
+    milks = ["Creamy oat milk for coffee", "creamy  OAT milk, for coffee", "Creamy oat milk for tea"]
+    texts = frame(spark, "n int, text string", enumerate([*milks, "Dish soap", "..."]))
+    embedded = texts.select("n", indexing.hashed_embedding(F.col("text")))
     *vectors, wordless = [vector for _, vector in tuples(embedded)]
     first, respelled, similar, unrelated = (np.array(vector) / np.linalg.norm(vector) for vector in vectors)
     assert wordless is None and first @ respelled == pytest.approx(1)

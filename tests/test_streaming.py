@@ -4,12 +4,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import NOON, assert_matches_sql, table, tuples
+from tests.support import NOON, assert_matches_sql, table, tuples, write_tables
 from tillhouse.registry import stated_sql
 from tillhouse.sources.filesystem import SharedPath
 from tillhouse.sources.tables import SCHEMAS, read_table
 from tillhouse.sources.warehouse import open_warehouse
-from tillhouse.streaming import inventory, prices, scans
+from tillhouse.streaming import inventory, jobs, prices, scans
 from tillhouse.streaming.sink import follow_folder
 
 
@@ -60,6 +60,20 @@ def test_a_stream_that_dies_around_its_commit_resumes_without_loss_or_repeats(sp
     assert len(applied) == (2 if published else 3)
 
 
+def test_a_live_folder_carries_on_where_a_backfill_ended(spark, tmp_path):
+    history, inbox = write_tables(tmp_path, {"scans": [dict(scan_id=1, qty=1)]}), tmp_path / "inbox"
+    inbox.mkdir()
+
+    def units(**options):
+        slots = jobs.scan_slots_stream(spark, history, warehouse_dir=str(tmp_path / "warehouse"), **options)
+        return tuples(slots, "units")
+
+    assert units(inbox_dir=str(inbox)) == []
+    assert units() == [(1,)]
+    table(spark, "scans", [dict(scan_id=1, qty=1), dict(scan_id=2, qty=10)]).write.mode("append").parquet(str(inbox))
+    assert units(inbox_dir=str(inbox)) == units(inbox_dir=str(inbox)) == [(11,)]
+
+
 def test_a_late_scan_joins_two_trips(spark):
     def batch(*minutes):
         rows = [dict(scan_id=m, loyalty_id=1, scanned_at=NOON + timedelta(minutes=m)) for m in minutes]
@@ -119,7 +133,8 @@ def test_old_beliefs_are_closed_and_a_span_believed_again_gets_a_new_row(spark):
     batches = [table(spark, "price_feed", [dict(feed_batch=n, effective_date=d, price_cents=c)]) for n, d, c in changes]
     warehouse = open_warehouse(spark)
     _apply(warehouse, prices.update_price_history, *batches)
-    assert tuples(warehouse.read(prices.HISTORY), "from_batch", "to_batch", "start_date", "end_date", "price_cents") == [
+    history = warehouse.read(prices.HISTORY)
+    assert tuples(history, "from_batch", "to_batch", "start_date", "end_date", "price_cents") == [
         (1, 2, first, None, 100),
         (2, 5, first, tenth, 100),
         (2, 5, tenth, None, 80),
@@ -136,6 +151,11 @@ def test_feed_batches_may_arrive_backwards(spark, awkward):
 
 def test_snapshots_already_applied_are_skipped_and_stores_advance_on_their_own(spark, awkward):
     days, warehouse = read_table(spark, awkward, "shelf_days"), open_warehouse(spark)
-    cuts = ["sale_date < '2026-11-10'", "store_id = 'S1' AND sale_date < '2026-11-20'", "true", "sale_date = '2026-11-05'"]
+    cuts = [
+        "sale_date < '2026-11-10'",
+        "store_id = 'S1' AND sale_date < '2026-11-20'",
+        "true",
+        "sale_date = '2026-11-05'",
+    ]
     _apply(warehouse, inventory.update_inventory, *map(days.where, cuts))
     assert_matches_sql(warehouse.read(inventory.HISTORY), stated_sql()["inventory_history_stream"], awkward)

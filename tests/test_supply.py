@@ -6,7 +6,6 @@ from html.parser import HTMLParser
 from xml.dom import minidom
 from xml.parsers.expat import ExpatError
 
-from pyspark.sql import functions as F
 
 from tests.awkward import BIG, NOTE_LINES, SHEET, SKUS
 from tests.support import assert_rows, raw_rows, table, tuples
@@ -103,7 +102,8 @@ def test_booking_in_several_runs_books_nothing_twice(spark, awkward):
 
 def test_the_split_equals_unpacking_each_delivery(spark, folder):
     day = date(2026, 11, 30)
-    latest = {d: (store, lines) for file, d, store, lines in _notes(folder) if d and store and file["sent_at"].date() == day}
+    sent = [note for file, *note in _notes(folder) if file["sent_at"].date() == day]
+    latest = {delivery: (store, lines) for delivery, store, lines in sent if delivery and store}
     received = Counter()
     for store, lines in latest.values():
         for sku, qty in lines:

@@ -60,14 +60,14 @@ def shelf_badge_classifier(spark: SparkSession, data_dir: str, *, new_from: date
     return nutrition.labels_from_ingredients(products, new_from, "badges", nutrition.BADGES, "badge")
 
 
-def shelf_badge_mistakes(spark: SparkSession, data_dir: str) -> DataFrame:
+def shelf_badge_mistakes(spark: SparkSession, data_dir: str, *, new_from: date = NEW_FROM) -> DataFrame:
     """For each new product with declared badges, those that the model missed or added."""
-    return label_mistakes(shelf_badge_classifier(spark, data_dir), "sku", "badge")
+    return label_mistakes(shelf_badge_classifier(spark, data_dir, new_from=new_from), "sku", "badge")
 
 
-def shelf_badge_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def shelf_badge_scores(spark: SparkSession, data_dir: str, *, new_from: date = NEW_FROM) -> DataFrame:
     """Pooled precision, recall and F1 of the badge model, and the products that it got entirely right."""
-    return multi_label_scores(shelf_badge_mistakes(spark, data_dir))
+    return multi_label_scores(shelf_badge_mistakes(spark, data_dir, new_from=new_from))
 
 
 def allergen_flag_classifier(spark: SparkSession, data_dir: str, *, new_from: date = NEW_FROM) -> DataFrame:
@@ -76,14 +76,14 @@ def allergen_flag_classifier(spark: SparkSession, data_dir: str, *, new_from: da
     return nutrition.labels_from_ingredients(products, new_from, "allergens", nutrition.ALLERGENS, "allergen")
 
 
-def allergen_flag_mistakes(spark: SparkSession, data_dir: str) -> DataFrame:
+def allergen_flag_mistakes(spark: SparkSession, data_dir: str, *, new_from: date = NEW_FROM) -> DataFrame:
     """For each new product with declared allergens, the model's missed allergens and false alarms."""
-    return label_mistakes(allergen_flag_classifier(spark, data_dir), "sku", "allergen")
+    return label_mistakes(allergen_flag_classifier(spark, data_dir, new_from=new_from), "sku", "allergen")
 
 
-def allergen_flag_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def allergen_flag_scores(spark: SparkSession, data_dir: str, *, new_from: date = NEW_FROM) -> DataFrame:
     """How many allergen flags, and how many whole products, the model got right."""
-    return multi_label_scores(allergen_flag_mistakes(spark, data_dir))
+    return multi_label_scores(allergen_flag_mistakes(spark, data_dir, new_from=new_from))
 
 
 def unit_price_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,9 +96,9 @@ def pack_price_labels(spark: SparkSession, data_dir: str, *, tolerance_pct: int
     return labels.pack_labels(read_table(spark, data_dir, "products"), tolerance_pct)
 
 
-def pack_price_label_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def pack_price_label_scores(spark: SparkSession, data_dir: str, *, tolerance_pct: int = 20) -> DataFrame:
     """How many pack sizes could be read, and how often the reading agrees with the weighed pack."""
-    return labels.pack_label_scores(pack_price_labels(spark, data_dir))
+    return labels.pack_label_scores(pack_price_labels(spark, data_dir, tolerance_pct=tolerance_pct))
 
 
 def pack_size_value_ranks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,7 +49,9 @@ def grade_health_predictors(products: DataFrame) -> DataFrame:
         "macro": macro_scores(scored, organic, healthy),
         "regression": regression_scores(scored, suggested, score),
     }
-    reports = (row.withColumn("task", F.lit(task)).unpivot("task", None, "metric", "value") for task, row in tasks.items())
+    reports = (
+        row.withColumn("task", F.lit(task)).unpivot("task", None, "metric", "value") for task, row in tasks.items()
+    )
     return reduce(DataFrame.unionByName, reports)
 
 

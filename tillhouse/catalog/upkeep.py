@@ -50,7 +50,8 @@ def write_scan_facts(warehouse: Warehouse, scans: DataFrame) -> None:
 
 def master_with_sales(warehouse: Warehouse) -> DataFrame:
     """Return the master with the scans and units that the stored facts hold under each key."""
-    sales = warehouse.read(SCAN_FACTS).groupBy("product_key").agg(F.count("*").alias("scans"), F.sum("qty").alias("units"))
+    facts = warehouse.read(SCAN_FACTS)
+    sales = facts.groupBy("product_key").agg(F.count("*").alias("scans"), F.sum("qty").alias("units"))
     master = warehouse.read(MASTER)
     return master.join(sales, "product_key", "left").select(*master.columns, "scans", "units").fillna(0)
 

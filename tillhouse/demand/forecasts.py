@@ -39,7 +39,9 @@ def store_forecasts(shelf_days: DataFrame, first_day: date, last_day: date) -> D
         "foot_traffic": F.max("foot_traffic").cast("long"),
     }
     store_days = (
-        _through(shelf_days, last_day, "price_cents", "foot_traffic").groupBy("store_id", "sale_date").agg(*named(targets))
+        _through(shelf_days, last_day, "price_cents", "foot_traffic")
+        .groupBy("store_id", "sale_date")
+        .agg(*named(targets))
     )
     recent, value = F.col("age") <= HISTORY_ROWS, F.col("value")
     means = [F.avg(F.when(recent & (iso_weekday("sale_date") == weekday), value)) for weekday in range(1, 8)]
@@ -106,7 +108,8 @@ def holiday_forecasts(
         F.struct(F.when(last_year, day + shift.days).alias("day"), nothing.alias("actual"), units.alias("earlier")),
     )
     compared = (day < first_day) & F.col("actual").isNotNull()
-    growth = F.try_divide(*(F.sum(F.when(compared, F.col(name))).over(whole_series()) for name in ("actual", "earlier")))
+    now, then = (F.sum(F.when(compared, F.col(name))).over(whole_series()) for name in ("actual", "earlier"))
+    growth = F.try_divide(now, then)
     return (
         daily_series(shelf_days.where(this_year | last_year), "units")
         .select(*SERIES, F.inline(roles))

@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from tillhouse.demand import effects, forecasts, learned, new_items, patterns, stockouts
 from tillhouse.operators.scoring import forecast_errors_by
-from tillhouse.plans.scratch import materialize, scratch_folder
+from tillhouse.plans.scratch import scratch_folder
 from tillhouse.sources.tables import read_table, read_tables
 
 FIRST_DAY = date(2026, 11, 17)
 LAST_DAY = date(2026, 11, 30)
 HOLIDAY = date(2026, 11, 26)
+LAST_HOLIDAY = date(2025, 11, 27)
+HOLIDAY_FIRST_DAY = date(2026, 11, 15)
+NEW_FROM = date(2026, 10, 1)
 
 
 def weekly_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,9 +72,12 @@ def multi_target_forecast(
     return forecasts.store_forecasts(read_table(spark, data_dir, "shelf_days"), first_day, last_day)
 
 
-def multi_target_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+def multi_target_forecast_errors(
+    spark: SparkSession, data_dir: str, *, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
+) -> DataFrame:
     """The error of the store forecasts for each target."""
-    return forecast_errors_by(multi_target_forecast(spark, data_dir), F.col("target"))
+    forecast = multi_target_forecast(spark, data_dir, first_day=first_day, last_day=last_day)
+    return forecast_errors_by(forecast, F.col("target"))
 
 
 def promo_aware_forecast(
@@ -81,30 +87,42 @@ def promo_aware_forecast(
     return forecasts.promotion_forecasts(read_table(spark, data_dir, "shelf_days"), first_day, last_day)
 
 
-def promo_aware_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+def promo_aware_forecast_errors(
+    spark: SparkSession, data_dir: str, *, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
+) -> DataFrame:
     """The error of the promotion-aware forecast on all days and on promotion days."""
-    on_promo = F.when(F.col("on_promo"), "promotion")
-    return forecast_errors_by(promo_aware_forecast(spark, data_dir), F.lit("all"), on_promo)
+    forecast = promo_aware_forecast(spark, data_dir, first_day=first_day, last_day=last_day)
+    return forecast_errors_by(forecast, F.lit("all"), F.when(F.col("on_promo"), "promotion"))
 
 
 def holiday_forecast(
     spark: SparkSession,
     data_dir: str,
     *,
-    first_day: date = date(2026, 11, 15),
+    first_day: date = HOLIDAY_FIRST_DAY,
     last_day: date = LAST_DAY,
     holiday: date = HOLIDAY,
-    last_holiday: date = date(2025, 11, 27),
+    last_holiday: date = LAST_HOLIDAY,
 ) -> DataFrame:
     """Daily units around a moving holiday, forecast from last year's and scaled by recent growth."""
     shelf_days = read_table(spark, data_dir, "shelf_days")
     return forecasts.holiday_forecasts(shelf_days, first_day, last_day, holiday, last_holiday)
 
 
-def holiday_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+def holiday_forecast_errors(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    first_day: date = HOLIDAY_FIRST_DAY,
+    last_day: date = LAST_DAY,
+    holiday: date = HOLIDAY,
+    last_holiday: date = LAST_HOLIDAY,
+) -> DataFrame:
     """The error of the holiday forecast overall, in the week up to the holiday, and per sku."""
-    peak = F.when(F.col("sale_date").between(HOLIDAY - timedelta(days=7), HOLIDAY), "holiday week")
-    return forecast_errors_by(holiday_forecast(spark, data_dir), F.lit("all"), peak, F.concat(F.lit("sku:"), "sku"))
+    shelf_days = read_table(spark, data_dir, "shelf_days")
+    forecast = forecasts.holiday_forecasts(shelf_days, first_day, last_day, holiday, last_holiday)
+    peak = F.when(F.col("sale_date").between(holiday - timedelta(days=7), holiday), "holiday week")
+    return forecast_errors_by(forecast, F.lit("all"), peak, F.concat(F.lit("sku:"), "sku"))
 
 
 def learned_demand_forecast(
@@ -122,29 +140,29 @@ def learned_demand_forecast_scores(
     return learned.forecast_scores(learned.demand_forecasts(shelf_days, first_day, last_day))
 
 
-def new_item_forecast(spark: SparkSession, data_dir: str, *, new_from: date = date(2026, 10, 1)) -> DataFrame:
+def new_item_forecast(spark: SparkSession, data_dir: str, *, new_from: date = NEW_FROM) -> DataFrame:
     """The weekly units to expect of newly listed products, judged by the established range."""
     return new_items.predict_new_items(read_table(spark, data_dir, "products"), new_from)
 
 
-def new_item_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+def new_item_forecast_errors(spark: SparkSession, data_dir: str, *, new_from: date = NEW_FROM) -> DataFrame:
     """The error of the new-item model next to that of guessing the range's mean."""
-    return new_items.prediction_errors(new_item_forecast(spark, data_dir))
+    return new_items.prediction_errors(new_item_forecast(spark, data_dir, new_from=new_from))
 
 
 def stockout_classifier(
     spark: SparkSession, data_dir: str, *, first_day: date = FIRST_DAY, model_dir: str | None = None
 ) -> DataFrame:
-    """Each shelf's chance of running out, from a stored model trained on the days before."""
-    cases = materialize(stockouts.shelf_cases(*read_tables(spark, data_dir, "shelf_days", "products")), "shelf-cases")
-    earlier, later = cases.where(F.col("sale_date") < first_day), cases.where(F.col("sale_date") >= first_day)
-    if earlier.isEmpty():
-        return stockouts.score(later, None)
-    model_dir = model_dir or f"{scratch_folder(spark, 'stockouts')}/model"
-    stockouts.train(earlier, model_dir)
-    return stockouts.score(later, model_dir)
+    """Each shelf's chance of running out, from a stored model trained on the days before.
 
+    A model that is already in ``model_dir`` is used as it is; to train again, name a new folder.
+    """
+    cases = stockouts.shelf_cases(*read_tables(spark, data_dir, "shelf_days", "products"))
+    return stockouts.predict(cases, first_day, model_dir or f"{scratch_folder(spark, 'stockouts')}/model")
 
-def stockout_classifier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def stockout_classifier_scores(
+    spark: SparkSession, data_dir: str, *, first_day: date = FIRST_DAY, model_dir: str | None = None
+) -> DataFrame:
     """Accuracy and missed stockouts of the model and of the planner's rule."""
-    return stockouts.compare_with_rule(stockout_classifier(spark, data_dir))
+    return stockouts.compare_with_rule(stockout_classifier(spark, data_dir, first_day=first_day, model_dir=model_dir))

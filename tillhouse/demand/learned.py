@@ -93,7 +93,7 @@ def _features() -> list[Column]:
 def demand_forecasts(shelf_days: DataFrame, first_day: date, last_day: date, coverage: float = 0.9) -> DataFrame:
     """Forecast the reported days from ``first_day`` to ``last_day`` for series with four weeks of earlier rows.
 
-    Of those days only the planned promotion and price are used. ``baseline`` repeats the weekday's latest earlier units.
+    Of those days only the planned promotion and price are used. ``baseline`` repeats the weekday's last known units.
     """
     horizon = (last_day - first_day).days + 1
     if not 0 < horizon <= _YEAR_DAYS:

@@ -28,7 +28,8 @@ def predict_new_items(products: DataFrame, new_from: date) -> DataFrame:
     if len(levels) > MAX_SHELF_LEVELS:
         raise ValueError(f"more than {MAX_SHELF_LEVELS} different shelf levels")
 
-    flags = [F.col("organic"), F.col("promo_cents").isNotNull(), *(F.col("shelf_level") == n for n in sorted(levels)[1:])]
+    on_level = [F.col("shelf_level") == level for level in sorted(levels)[1:]]
+    flags = [F.col("organic"), F.col("promo_cents").isNotNull(), *on_level]
     inputs = [F.log("price_cents"), *(flag.cast("double") for flag in flags)]
     means = F.array(*map(F.avg, [F.log(sold), *inputs]))
     by_category = training.groupBy("category").agg(means.alias("means"))
@@ -54,7 +55,7 @@ def predict_new_items(products: DataFrame, new_from: date) -> DataFrame:
 
 
 def prediction_errors(predictions: DataFrame) -> DataFrame:
-    """The mean absolute error of the model and of the range's plain mean, over the new products with a measured rate."""
+    """The mean absolute error of the model and of the range's mean, over the new products with a measured rate."""
     actual = F.col("actual_units")
     return predictions.where(is_finite(actual)).agg(
         F.count("*").alias("products"),

@@ -7,7 +7,7 @@ windows stay small however large the chain grows, and all of them are served by
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import iso_weekday

@@ -5,6 +5,7 @@ weekends. Boosted trees learn those corrections.
 """
 
 import math
+from datetime import date
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
@@ -13,10 +14,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import is_finite
+from tillhouse.functions.numbers import NEGLIGIBLE, is_finite
 from tillhouse.functions.times import is_weekend
 from tillhouse.operators.joins import lookup
-from tillhouse.plans.scratch import materialize
+from tillhouse.plans.scratch import materialize, staged
+from tillhouse.sources.filesystem import SharedPath
 from tillhouse.sources.tables import distinct_shelf_days
 
 AMOUNTS = ["on_hand", "forecast_units", "cover"]
@@ -31,7 +33,8 @@ def shelf_cases(shelf_days: DataFrame, products: DataFrame) -> DataFrame:
     return (
         lookup(days, products.select("sku", "department"), "sku")
         .fillna({"department": "(unknown)"})
-        .withColumns({"weekend": is_weekend("sale_date"), "cover": F.col("on_hand") / F.greatest(forecast, F.lit(1e-9))})
+        .withColumn("weekend", is_weekend("sale_date"))
+        .withColumn("cover", F.col("on_hand") / F.greatest(forecast, F.lit(NEGLIGIBLE)))
     )
 
 
@@ -83,6 +86,17 @@ def score(cases: DataFrame, model_dir: str | None) -> DataFrame:
     )
 
 
+def predict(cases: DataFrame, first_day: date, model_dir: str) -> DataFrame:
+    """Score the shelf-days from ``first_day`` on, first training on the earlier ones if ``model_dir`` doesn't exist."""
+    later = cases.where(F.col("sale_date") >= first_day)
+    if not SharedPath(cases.sparkSession, model_dir).exists():
+        with staged(cases.where(F.col("sale_date") < first_day), "shelf-cases") as earlier:
+            if earlier.isEmpty():
+                return score(later, None)
+            train(earlier, model_dir)
+    return score(later, model_dir)
+
+
 def compare_with_rule(scored: DataFrame) -> DataFrame:
     """Report the accuracy and the missed stockouts of the model and of the planner's rule."""
     flag, actual = F.col("flag"), F.col("actual")

@@ -11,7 +11,8 @@ from tillhouse.sources.landing import files_in
 from tillhouse.sources.warehouse import Warehouse
 
 SCANS = "export_scans"
-SCANS_SCHEMA = "path string, line_no int, store_id string, sku string, qty bigint, unit_price decimal(10,2), scan_date date"
+SCANS_SCHEMA = """
+    path string, line_no int, store_id string, sku string, qty bigint, unit_price decimal(10,2), scan_date date"""
 REFUSED = "refused_export_records"
 LOADED_FILES = "loaded_exports"
 STORE_DAY_LINES = "store_day_lines"
@@ -63,6 +64,7 @@ def reload_store_days(warehouse: Warehouse, lines: DataFrame, nulls_match: bool
     Only if nulls match is a rerun harmless; otherwise every run adds the undated lines again.
     """
     with warehouse.commit() as commit:
+        commit.create(STORE_DAY_LINES, lines.schema, partition_by="trunc(scan_date, 'week')")
         commit.replace(STORE_DAY_LINES, lines, STORE_DAY, nulls_match)
     return warehouse.read(STORE_DAY_LINES)
 

@@ -7,7 +7,8 @@ from tillhouse.functions.text import find_all, word_table
 
 # Number words that shoppers type.
 COUNTING_WORDS = "one two three four five six seven eight nine ten eleven twelve".split()
-NUMBER_WORDS = {word: float(n) for n, word in enumerate(COUNTING_WORDS, 1)} | {"dozen": 12.0, "couple": 2.0, "half": 0.5}
+AMOUNT_WORDS = {"dozen": 12.0, "couple": 2.0, "half": 0.5}
+NUMBER_WORDS = {word: float(n) for n, word in enumerate(COUNTING_WORDS, 1)} | AMOUNT_WORDS
 # Measures that shoppers type, with their size in grams or in millilitres.
 GRAMS = {"g": 1.0, "kg": 1000.0, "lb": 453.592, "lbs": 453.592, "oz": 28.3495}
 MILLILITRES = {"ml": 1.0, "l": 1000.0}

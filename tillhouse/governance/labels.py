@@ -30,7 +30,8 @@ def validated(labels: DataFrame) -> DataFrame:
 
 def store_labels(stores: DataFrame) -> DataFrame:
     """Return one valid label per store and attribute, and whether it had to be cut to fit."""
-    attributes = stores.select("store_id", *(F.col(name).cast("string").alias(key) for key, name in LABEL_SOURCES.items()))
+    as_text = [F.col(name).cast("string").alias(key) for key, name in LABEL_SOURCES.items()]
+    attributes = stores.select("store_id", *as_text)
     texts = attributes.unpivot("store_id", list(LABEL_SOURCES), "label_key", "text").fillna({"text": ""})
     hyphenated = F.btrim(F.regexp_replace(F.lower(ascii_fold("text")), "[^a-z0-9_]+", "-"), F.lit("-"))
     whole = F.col("whole")

@@ -46,7 +46,8 @@ def _per_policy(rows: DataFrame, policies: Sequence[ScanPolicy]) -> DataFrame:
 
 def scan_scope(files: DataFrame, policies: Sequence[ScanPolicy] = POLICIES) -> DataFrame:
     """Count per policy and folder the CSV files, and their personal-looking columns as scanned or missed."""
-    folders = _catalog(files).groupBy("folder").agg(F.count("*").alias("files"), F.sum(F.size("personal")).alias("found"))
+    counts = [F.count("*").alias("files"), F.sum(F.size("personal")).alias("found")]
+    folders = _catalog(files).groupBy("folder").agg(*counts)
     scanned, found = F.col("scanned"), F.col("found")
     return _per_policy(folders, policies).select(
         "policy",

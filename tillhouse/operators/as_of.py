@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 
 def greatest_as_of(
-    probes: DataFrame, facts: DataFrame, keys: Sequence[str], day: str, value: Column, visible_from: Mapping[str, Column]
+    probes: DataFrame,
+    facts: DataFrame,
+    keys: Sequence[str],
+    day: str,
+    value: Column,
+    visible_from: Mapping[str, Column],
 ) -> DataFrame:
     """Give each probe the greatest ``value`` among its key's facts that are visible on the probe's ``day``.
 
@@ -15,9 +20,9 @@ def greatest_as_of(
     a struct that starts with the order of precedence. Facts are reduced to one row per key and day, laid on one time
     line with the probes, and carried forward; probes should be aggregated per key and day too.
     """
-    sightings = F.array(*(F.struct(F.lit(name).alias("_view"), since.alias(day)) for name, since in visible_from.items()))
+    views = [F.struct(F.lit(name).alias("_view"), since.alias(day)) for name, since in visible_from.items()]
     daily = (
-        facts.select(*keys, value.alias("_value"), F.inline(sightings))
+        facts.select(*keys, value.alias("_value"), F.inline(F.array(*views)))
         .groupBy(*keys, day)
         .agg(*(F.max(F.when(F.col("_view") == name, F.col("_value"))).alias(name) for name in visible_from))
     )

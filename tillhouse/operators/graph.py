@@ -43,7 +43,7 @@ def shortest_paths(
     goal. All starts advance together, and paths that meet are merged at every hop, so they are counted without being
     listed.
     """
-    zero = F.lit(0).cast("long")
+    edges, zero = materialize(edges, "edges"), F.lit(0).cast("long")
     frontier = starts.select(F.col("node").alias("start"), "node", zero.alias("so_far"), (zero + 1).alias("paths"))
     visited, found = frontier.select("start", "node"), []
     for hops in range(1, max_hops + 1):

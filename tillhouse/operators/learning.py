@@ -9,6 +9,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.plans.scratch import staged
+
 # Keeps the normal equations solvable when features are collinear, and is far too small to move a prediction.
 _RIDGE = 1e-10
 # Bounds the size of a text model; it keeps the most frequent terms.
@@ -45,21 +47,23 @@ def classify_terms(training: DataFrame, rows: DataFrame, terms: Column, label: C
     """Learn ``label`` from an array of terms, and add ``predicted``, one of ``classes``, to ``rows``.
 
     The model is a logistic regression on which terms occur, with an elastic-net penalty that leaves out the terms that
-    don't matter. Training rows with another label are ignored; without any, the first class is predicted.
+    don't matter. Equal training rows become one weighted example. Rows with another label are ignored; without any
+    examples, the first class is predicted.
     """
     choices = F.lit(list(classes))
-    examples = training.select(terms.alias("_terms"), (F.array_position(choices, label) - 1).alias("label"))
-    examples = examples.where("label >= 0").persist()
-    try:
+    examples = training.groupBy(
+        F.sort_array(F.array_distinct(terms)).alias("_terms"), (F.array_position(choices, label) - 1).alias("label")
+    ).count()
+    with staged(examples.where("label >= 0"), "examples") as examples:
         lowest, highest, longest = examples.agg(F.min("label"), F.max("label"), F.max(F.size("_terms"))).first()
         if lowest == highest or not longest:
             return rows.withColumn("predicted", choices[lowest or 0])
         vocabulary = CountVectorizer(inputCol="_terms", outputCol="_vector", binary=True, vocabSize=VOCABULARY_SIZE)
         vectorizer = vocabulary.fit(examples)
-        learner = LogisticRegression(featuresCol="_vector", regParam=0.01, elasticNetParam=0.5, maxIter=40, tol=1e-4)
+        learner = LogisticRegression(
+            featuresCol="_vector", weightCol="count", regParam=0.01, elasticNetParam=0.5, maxIter=40, tol=1e-4
+        )
         model = learner.fit(vectorizer.transform(examples))
-    finally:
-        examples.unpersist()
     scored = model.transform(vectorizer.transform(rows.withColumn("_terms", terms)))
     return scored.select(*rows.columns, choices[F.col("prediction").cast("int")].alias("predicted"))
 

@@ -9,6 +9,7 @@ queries and items in memory and emits k rows per query.
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -61,6 +62,7 @@ def _chunks(queries: pd.DataFrame, partners: int) -> Iterator[pd.DataFrame]:
 
 
 def _search_tile(queries: pd.DataFrame, items: pd.DataFrame, metric: Metric, k: int) -> pd.DataFrame:
+    """Return each query's ``k`` nearest of these items, without those beyond its ``reach`` if it has one."""
     if queries.empty or items.empty:
         return pd.DataFrame()
     items = items.sort_values("item")
@@ -81,7 +83,8 @@ def _search_tile(queries: pd.DataFrame, items: pd.DataFrame, metric: Metric, k:
             "position": np.tile(np.arange(1, k + 1, dtype="int32"), len(queries)),
         }
     )
-    return hits[np.isfinite(hits["distance"])]
+    reach = queries["reach"].to_numpy().repeat(k) if "reach" in queries else np.inf
+    return hits[np.isfinite(hits["distance"]) & (hits["distance"] <= reach + TIE)]
 
 
 def _hit_schema(queries: DataFrame, items: DataFrame) -> str:
@@ -114,15 +117,15 @@ def _most_promising(_: pd.DataFrame, bounds: np.ndarray) -> list:
     return bounds.argmin(axis=1, keepdims=True).tolist()
 
 
-def _within_reach(queries: pd.DataFrame, bounds: np.ndarray) -> list:
-    possible = np.isfinite(bounds) & (bounds <= queries[["reach"]].to_numpy() + TIE)
+def _within_reach(queries: pd.DataFrame, bounds: np.ndarray, effort: float) -> list:
+    possible = np.isfinite(bounds) & (bounds <= effort * queries[["reach"]].to_numpy() + TIE)
     possible[np.arange(len(queries)), queries["searched"]] = False
     return [np.flatnonzero(row).tolist() for row in possible]
 
 
 def _search_cells(routed: DataFrame, items: DataFrame, metric: Metric, k: int, tile_items: int) -> DataFrame:
     """Search each query's ``cells``. A cell with many items or many queries is salted into as many tiles as needed."""
-    probes = routed.select("query", *metric.features, F.explode("cells").alias("cell"))
+    probes = routed.withColumn("cell", F.explode("cells")).drop("cells")
 
     def parts(rows: DataFrame, limit: int, name: str) -> DataFrame:
         return rows.groupBy("cell").agg(F.ceil(F.count("*") / limit).alias(name))
@@ -172,9 +175,9 @@ def nearest(
     items, bounds = metric.index(items, count, cells)
     routed = _route(spread(queries), bounds, cells, _most_promising)
     first_hits = materialize(_best(_search_cells(routed, items, metric, k, tile_items), k), "first-hits")
-    reaches = first_hits.where(F.col("position") == k).select("query", (F.col("distance") * effort).alias("reach"))
+    reaches = first_hits.where(F.col("position") == k).select("query", F.col("distance").alias("reach"))
     informed = routed.join(reaches, "query", "left").select(
         *queries.columns, F.coalesce("reach", F.lit(np.inf)).alias("reach"), F.col("cells")[0].alias("searched")
     )
-    further_hits = _search_cells(_route(informed, bounds, cells, _within_reach), items, metric, k, tile_items)
-    return _best(first_hits.unionByName(further_hits), k)
+    rerouted = _route(informed, bounds, cells, partial(_within_reach, effort=effort))
+    return _best(first_hits.unionByName(_search_cells(rerouted, items, metric, k, tile_items)), k)

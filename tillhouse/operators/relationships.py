@@ -58,7 +58,8 @@ def broken_keys(usage: DataFrame) -> DataFrame:
 
 def audit_relationships(source: DataFrame, value: Column, relationships: Sequence[ManyToOne]) -> DataFrame:
     """Say per relationship whether it holds, and how much ``value`` an inner join would drop or count again."""
-    declared = source.sparkSession.range(1).select(F.explode(F.lit([r.key for r in relationships])).alias("relationship"))
+    names = F.explode(F.lit([r.key for r in relationships]))
+    declared = source.sparkSession.range(1).select(names.alias("relationship"))
     return (
         key_usage(source, value, relationships)
         .unionByName(declared, allowMissingColumns=True)

@@ -133,4 +133,5 @@ def multi_label_scores(mistakes: DataFrame) -> DataFrame:
 def forecast_errors_by(forecasts: DataFrame, *scopes: Column) -> DataFrame:
     """Score ``forecast`` against ``actual`` in one pass per ``scope``; a row counts for each scope that isn't null."""
     scoped = forecasts.withColumn("scope", F.explode(F.array_compact(F.array(*scopes))))
-    return scoped.groupBy("scope").agg(*named(forecast_errors(F.col("forecast"), F.col("actual")), "days", "mae", "wape"))
+    errors = forecast_errors(F.col("forecast"), F.col("actual"))
+    return scoped.groupBy("scope").agg(*named(errors, "days", "mae", "wape"))

@@ -91,7 +91,8 @@ class SharedTerms(Metric):
         return np.array([sum(n * n for n in Counter(terms.tolist()).values()) or 1 for terms in rows["terms"]], float)
 
     def distances_to(self, items: pd.DataFrame) -> Measure:
-        terms, holders = np.concatenate(items["terms"].to_numpy()), np.arange(len(items)).repeat(items["terms"].map(len))
+        terms = np.concatenate(items["terms"].to_numpy())
+        holders = np.arange(len(items)).repeat(items["terms"].map(len))
         order = terms.argsort(kind="stable")
         distinct, starts = np.unique(terms[order], return_index=True)
         postings = dict(zip(distinct.tolist(), np.split(holders[order], starts[1:])))

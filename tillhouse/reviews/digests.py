@@ -22,7 +22,7 @@ ISSUE_PHRASES = {
 
 
 def _most_frequent(rows: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
-    """Per group, ``label`` becomes its commonest ``value`` (the first of equals), its ``count``, and whether ``tied``."""
+    """Per group, ``label`` becomes its commonest ``value`` (the first of equals), its ``count``, and ``tied``."""
     counts = rows.dropna(subset=label).groupBy(*keys, label).count()
     figures = F.struct(F.min(label).alias("value"), F.max("count").alias("count"), (F.count("*") > 1).alias("tied"))
     return top_rows(counts, keys, [F.desc("count")], 1, "_rank", ties=True).groupBy(*keys).agg(figures.alias(label))

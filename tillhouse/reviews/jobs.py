@@ -36,14 +36,16 @@ def review_problem_classifier(spark: SparkSession, data_dir: str, *, first_day:
     return triage.flag_faulty_products(*_earlier_and_new(spark, data_dir, first_day))
 
 
-def review_problem_classifier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_problem_classifier_scores(
+    spark: SparkSession, data_dir: str, *, first_day: date = FIRST_NEW_DAY
+) -> DataFrame:
     """Accuracy, precision and recall of the faulty-product model on the new reviews."""
-    return triage.problem_scores(review_problem_classifier(spark, data_dir))
+    return triage.problem_scores(review_problem_classifier(spark, data_dir, first_day=first_day))
 
 
-def misjudged_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def misjudged_reviews(spark: SparkSession, data_dir: str, *, first_day: date = FIRST_NEW_DAY) -> DataFrame:
     """The new reviews on which the faulty-product model and the service desk disagree, with their text."""
-    wrong = review_problem_classifier(spark, data_dir).where("predicted <> actual")
+    wrong = review_problem_classifier(spark, data_dir, first_day=first_day).where("predicted <> actual")
     return wrong.join(_reviews(spark, data_dir).select("text_id", "body"), "text_id")
 
 

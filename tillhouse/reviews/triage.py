@@ -11,7 +11,9 @@ from tillhouse.plans.scratch import materialize
 
 # Complaint words: one that must stand alone, and stems that may have any ending.
 COMPLAINT_WORD = "bad"
-COMPLAINT_STEMS = "broken damage spoil rotten expire mold leak wrong missing stale late rude refund pricey smell".split()
+COMPLAINT_STEMS = (
+    "broken damage spoil rotten expire mold leak wrong missing stale late rude refund pricey smell"
+).split()
 # The service desk's complaint labels.
 NO_ISSUE = "none"
 ISSUES = [NO_ISSUE, "out_of_stock", "price", "wait_time", "quality", "staff"]

@@ -64,7 +64,13 @@ def brand_reach(flyers: DataFrame, products: DataFrame) -> DataFrame:
     by_product = sum_once_per_key(slots, ["brand"], "sku", "units", "products")
     by_flyer = sum_once_per_key(slots, ["brand"], "flyer_id", "households", "flyers").drop("joined_rows")
     return lookup(by_product, by_flyer, "brand", "inner", nulls_match=True).select(
-        "brand", F.col("joined_rows").alias("slots"), "products", "units", "naive_units", "households", "naive_households"
+        "brand",
+        F.col("joined_rows").alias("slots"),
+        "products",
+        "units",
+        "naive_units",
+        "households",
+        "naive_households",
     )
 
 

@@ -58,7 +58,8 @@ def refresh_embeddings(
         status = F.when(F.isnull("text"), "no description").when(F.isnull("embedding"), "failed").otherwise("ok")
         rows = embedded.unionByName(due.where("text IS NULL"), allowMissingColumns=True)
         commit.delete(EMBEDDINGS, stored.select("sku").join(products, "sku", "left_anti"))
-        commit.replace(EMBEDDINGS, rows.withColumns({"status": status, "refresh_no": F.lit(refresh_no)}).drop("text"), ["sku"])
+        stamped = rows.withColumns({"status": status, "refresh_no": F.lit(refresh_no)})
+        commit.replace(EMBEDDINGS, stamped.drop("text"), ["sku"])
     return warehouse.read(EMBEDDINGS)
 
 

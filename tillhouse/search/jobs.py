@@ -11,6 +11,7 @@ from tillhouse.sources.tables import read_table, read_tables
 from tillhouse.sources.warehouse import open_warehouse
 
 CHUNK_SIZES = (100, 500)
+FIRST_NEW_DAY = date(2026, 11, 24)
 
 
 def _texts_and_products(spark: SparkSession, data_dir: str, *kinds: str) -> tuple[DataFrame, DataFrame]:
@@ -59,14 +60,14 @@ def embedding_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return semantic.audit_embeddings(products, "products").unionByName(semantic.audit_embeddings(searches, "searches"))
 
 
-def search_rerank(spark: SparkSession, data_dir: str, *, first_day: date = date(2026, 11, 24)) -> DataFrame:
+def search_rerank(spark: SparkSession, data_dir: str, *, first_day: date = FIRST_NEW_DAY) -> DataFrame:
     """Each search's five nearest products, reordered by a ranker learned from earlier shoppers' choices."""
     return semantic.rerank(*_texts_and_products(spark, data_dir, "search"), first_day)
 
 
-def search_rerank_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_rerank_scores(spark: SparkSession, data_dir: str, *, first_day: date = FIRST_NEW_DAY) -> DataFrame:
     """How often the top pick is the shopper's choice, before and after reordering."""
-    return semantic.rerank_scores(search_rerank(spark, data_dir))
+    return semantic.rerank_scores(search_rerank(spark, data_dir, first_day=first_day))
 
 
 def catalog_embedding_refresh(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:

@@ -45,7 +45,8 @@ def nearest_products(
     def vectors(rows: DataFrame, key: str, name: str) -> DataFrame:
         return rows.where(_is_usable()).select(F.col(key).alias(name), F.col("embedding").alias("vector"))
 
-    hits = nearest(vectors(searches, "text_id", "query"), vectors(products, "sku", "item"), Cosine(), k, effort, tile_items)
+    queries, items = vectors(searches, "text_id", "query"), vectors(products, "sku", "item")
+    hits = nearest(queries, items, Cosine(), k, effort, tile_items)
     return hits.select(F.col("query").alias("text_id"), "position", F.col("item").alias("sku"), "distance")
 
 

@@ -25,6 +25,8 @@ def local_session(cores: int = 8, memory: str = "8g", settings: Mapping[str, str
     local = {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
+        # Batch jobs want throughput from the garbage collector, not short pauses.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.ui.showConsoleProgress": "false",
     }

@@ -34,7 +34,7 @@ def split_cells(line: Column) -> Column:
 
 
 def _blocks(files: DataFrame) -> DataFrame:
-    """Cut each file's records into blocks that carry the ``_heading`` line and the number of their ``_first`` record."""
+    """Cut each file's records into blocks, each with the ``_heading`` line and the number of its ``_first`` record."""
     lines = F.array_remove(F.split(F.col("content").cast("string"), r"\r?\n"), "")
     firsts = F.sequence(F.lit(1), F.greatest(F.size("_lines") - 1, F.lit(1)), F.lit(BLOCK_LINES))
 

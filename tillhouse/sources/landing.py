@@ -80,7 +80,7 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
 def as_drop_files(files: DataFrame) -> DataFrame:
     """Give the result of :func:`read_folder` the shape of the ``drop_files`` table, which the file jobs read.
 
-    A file counts as sent and loaded when it was last modified, and as coming from a store if it is named like an export.
+    A file counts as sent and loaded when it was last modified, and as a store's if it is named like an export.
     """
     sender = F.regexp_extract("path", r"\A(?:exports|corrections)/([^/_]+)_", 1)
     return files.select(

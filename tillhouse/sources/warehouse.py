@@ -26,13 +26,13 @@ _PARTITION = "_partition"
 
 
 class Snapshot:
-    """The tables of a warehouse as of one version."""
+    """The tables of a warehouse as of one version, and the last micro-batch that each stream had applied by then."""
 
     def __init__(self, spark: SparkSession, path: str, record: dict):
         self._spark = spark
         self._path = path
         self._tables: dict[str, dict] = record.get("tables", {})
-        self.batch_id: int = record.get("batch_id", -1)
+        self.last_batches: dict[str, int] = record.get("last_batches", {})
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -119,7 +119,7 @@ class Commit(Snapshot):
         return self.replace(name, differing, keys)
 
     def record(self) -> str:
-        return json.dumps({"batch_id": self.batch_id, "tables": self._tables})
+        return json.dumps({"last_batches": self.last_batches, "tables": self._tables})
 
     def _write(self, name: str, rows: DataFrame) -> list[str]:
         """Write rows to a new folder of the table, and return that folder or the partitions in it."""

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.history import extend_spans
 from tillhouse.sources.warehouse import Commit
+from tillhouse.streaming.sink import Flow
 
-INPUT = ["store_id", "sku", "sale_date", "on_hand"]
 HISTORY = "inventory_history"
 HISTORY_SCHEMA = "store_id string, sku string, on_hand int, start_date date, end_date date"
 APPLIED = "applied_snapshots"
@@ -25,3 +25,13 @@ def update_inventory(commit: Commit, batch: DataFrame) -> None:
     unseen = commit.append(APPLIED, newer.drop("last_applied"))
     open_spans = commit.take(HISTORY, lambda state: state == "open")
     commit.append(HISTORY, extend_spans(open_spans, batch, unseen, "store_id", "sale_date", "sku", "on_hand"))
+
+
+HISTORY_FLOW = Flow(
+    source="shelf_days",
+    arrival="sale_date",
+    columns=("store_id", "sku", "sale_date", "on_hand"),
+    update=update_inventory,
+    target=HISTORY,
+    target_schema=HISTORY_SCHEMA,
+)

@@ -1,59 +1,88 @@
-"""Streaming jobs that replay one of the chain's tables in waves and return the table that results.
+"""Streaming jobs. Each catches up with a feed, stops, and returns the table that it keeps.
 
-The stream stops and resumes between waves. To follow a live folder instead, pass the same update function to
-:func:`tillhouse.streaming.sink.follow_folder`.
+Given an ``inbox_dir``, a job takes the Parquet files that have appeared there since its last run on the same
+warehouse. Otherwise it backfills from the table in ``data_dir``, replayed in ``waves`` in the order of arrival.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.sources.tables import read_table
+from tillhouse.operators.schemas import empty_table
+from tillhouse.sources.tables import SCHEMAS, read_table
 from tillhouse.sources.warehouse import open_warehouse
 from tillhouse.streaming import inventory, prices, scans
-from tillhouse.streaming.replay import arrival_waves, replay
+from tillhouse.streaming.replay import replay
+from tillhouse.streaming.sink import Flow, follow_folder
 
 WAVES = 3
 
 
+def _catch_up(
+    spark: SparkSession, flow: Flow, data_dir: str, waves: int, inbox_dir: str | None, warehouse_dir: str | None
+) -> DataFrame:
+    warehouse = open_warehouse(spark, warehouse_dir)
+    if inbox_dir:
+        schema = empty_table(spark, SCHEMAS[flow.source]).select(*flow.columns).schema
+        follow_folder(inbox_dir, schema, warehouse, flow.update).awaitTermination()
+    else:
+        replay(read_table(spark, data_dir, flow.source), flow, waves, warehouse)
+    return warehouse.read(flow.target, flow.target_schema)
+
+
 def scan_slots_stream(
-    spark: SparkSession, data_dir: str, *, waves: int = WAVES, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    waves: int = WAVES,
+    inbox_dir: str | None = None,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Each store's scans, units and takings per half hour, corrected as late scans arrive."""
-    warehouse, feed = open_warehouse(spark, warehouse_dir), read_table(spark, data_dir, "scans")
-    replay(arrival_waves(feed, "loaded_at", waves), scans.SLOTS_INPUT, warehouse, scans.update_slots)
-    return warehouse.read(scans.SLOTS)
+    return _catch_up(spark, scans.SLOT_FLOW, data_dir, waves, inbox_dir, warehouse_dir)
 
 
 def shopping_trips_stream(
-    spark: SparkSession, data_dir: str, *, waves: int = WAVES, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    waves: int = WAVES,
+    inbox_dir: str | None = None,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Each loyalty card's trips, extended and joined as late scans arrive."""
-    warehouse, feed = open_warehouse(spark, warehouse_dir), read_table(spark, data_dir, "scans")
-    replay(arrival_waves(feed, "loaded_at", waves), scans.TRIPS_INPUT, warehouse, scans.update_trips)
-    return warehouse.read(scans.TRIPS)
+    return _catch_up(spark, scans.TRIP_FLOW, data_dir, waves, inbox_dir, warehouse_dir)
 
 
 def price_files_newest_stream(
-    spark: SparkSession, data_dir: str, *, waves: int = WAVES, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    waves: int = WAVES,
+    inbox_dir: str | None = None,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Each store's current shelf prices: its newest price file as a whole, in whatever order files land."""
-    warehouse, feed = open_warehouse(spark, warehouse_dir), read_table(spark, data_dir, "price_files")
-    replay(arrival_waves(feed, "loaded_at", waves), prices.SHELF_PRICES_INPUT, warehouse, prices.update_shelf_prices)
-    return warehouse.read(prices.SHELF_PRICES)
+    return _catch_up(spark, prices.SHELF_PRICE_FLOW, data_dir, waves, inbox_dir, warehouse_dir)
 
 
 def price_bitemporal_stream(
-    spark: SparkSession, data_dir: str, *, waves: int = WAVES, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    waves: int = WAVES,
+    inbox_dir: str | None = None,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Price history on two time axes: the days a price applied, and the feed batches in which that was believed."""
-    warehouse, feed = open_warehouse(spark, warehouse_dir), read_table(spark, data_dir, "price_feed")
-    replay(arrival_waves(feed, "feed_batch", waves), feed.columns, warehouse, prices.update_price_history)
-    return warehouse.read(prices.HISTORY)
+    return _catch_up(spark, prices.HISTORY_FLOW, data_dir, waves, inbox_dir, warehouse_dir)
 
 
 def inventory_history_stream(
-    spark: SparkSession, data_dir: str, *, waves: int = WAVES, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    waves: int = WAVES,
+    inbox_dir: str | None = None,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """The spans over which each shelf's count stayed the same, built from nightly snapshots."""
-    warehouse, feed = open_warehouse(spark, warehouse_dir), read_table(spark, data_dir, "shelf_days")
-    replay(arrival_waves(feed, "sale_date", waves), inventory.INPUT, warehouse, inventory.update_inventory)
-    return warehouse.read(inventory.HISTORY)
+    return _catch_up(spark, inventory.HISTORY_FLOW, data_dir, waves, inbox_dir, warehouse_dir)

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from tillhouse.operators.history import bitemporal_spans
 from tillhouse.operators.joins import lookup, newest_version
 from tillhouse.sources.warehouse import Commit
+from tillhouse.streaming.sink import Flow
 
 SHELF_PRICES = "shelf_prices"
-SHELF_PRICES_INPUT = ["store_id", "file_version", "sku", "price_cents"]
 SHELF_PRICES_SCHEMA = "store_id string, file_version int, sku string, price_cents int"
 CHANGES = "price_changes"
 HISTORY = "price_history"
@@ -23,7 +23,8 @@ def update_shelf_prices(commit: Commit, batch: DataFrame) -> None:
     Further rows of the stored version join it, and a late older file is ignored. The table holds one list per store,
     so it doesn't grow as the stream runs.
     """
-    known = commit.read(SHELF_PRICES, SHELF_PRICES_SCHEMA).unionByName(batch.select(SHELF_PRICES_INPUT))
+    stored = commit.read(SHELF_PRICES, SHELF_PRICES_SCHEMA)
+    known = stored.unionByName(batch.select(*stored.columns))
     commit.overwrite(SHELF_PRICES, newest_version(known, ["store_id"], "file_version").distinct())
 
 
@@ -59,3 +60,21 @@ def update_price_history(commit: Commit, batch: DataFrame) -> None:
         .withColumn("from_batch", F.coalesce("origin", "from_batch"))
     )
     commit.append(HISTORY, held.where(~affected).drop("since").unionByName(spans.drop("origin")))
+
+
+SHELF_PRICE_FLOW = Flow(
+    source="price_files",
+    arrival="loaded_at",
+    columns=("store_id", "file_version", "sku", "price_cents"),
+    update=update_shelf_prices,
+    target=SHELF_PRICES,
+    target_schema=SHELF_PRICES_SCHEMA,
+)
+HISTORY_FLOW = Flow(
+    source="price_feed",
+    arrival="feed_batch",
+    columns=("feed_batch", "layer", "sku", "price_cents", "effective_date"),
+    update=update_price_history,
+    target=HISTORY,
+    target_schema=HISTORY_SCHEMA,
+)

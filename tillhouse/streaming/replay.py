@@ -1,12 +1,10 @@
 """Replay a stored table in the order in which its rows arrived, to backfill an incremental job."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.sink import Update, follow_folder
+from tillhouse.streaming.sink import Flow, follow_folder
 
 
 def arrival_waves(rows: DataFrame, arrival: str, count: int) -> list[DataFrame]:
@@ -27,10 +25,10 @@ def arrival_waves(rows: DataFrame, arrival: str, count: int) -> list[DataFrame]:
     return [*waves, rest]
 
 
-def replay(waves: Sequence[DataFrame], columns: Sequence[str], warehouse: Warehouse, update: Update) -> None:
-    """Land the ``columns`` of each wave in the warehouse's inbox, and have the stream start, catch up and stop."""
+def replay(rows: DataFrame, flow: Flow, waves: int, warehouse: Warehouse) -> None:
+    """Land the rows wave by wave in the warehouse's inbox. After each, the stream starts, catches up and stops."""
     inbox = f"{warehouse.path}/inbox"
-    for wave in waves:
-        landed = wave.select(*columns)
+    for wave in arrival_waves(rows, flow.arrival, waves):
+        landed = wave.select(*flow.columns)
         landed.write.mode("append").parquet(inbox)
-        follow_folder(inbox, landed.schema, warehouse, update).awaitTermination()
+        follow_folder(inbox, landed.schema, warehouse, flow.update).awaitTermination()

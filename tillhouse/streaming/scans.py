@@ -15,13 +15,12 @@ from tillhouse.functions.times import midnight, slot_start
 from tillhouse.operators.sequences import event_spans, merge_spans
 from tillhouse.plans.partitions import days_of
 from tillhouse.sources.warehouse import Commit
+from tillhouse.streaming.sink import Flow
 
 SEEN = "seen_scans"
 SLOTS = "scan_slots"
-SLOTS_INPUT = ["scan_id", "store_id", "scanned_at", "qty", "unit_cents", "voided"]
 SLOTS_SCHEMA = "store_id string, slot_start timestamp_ntz, scans bigint, units bigint, revenue_cents bigint"
 TRIPS = "shopping_trips"
-TRIPS_INPUT = ["scan_id", "loyalty_id", "scanned_at"]
 TRIPS_SCHEMA = "loyalty_id bigint, first_scan timestamp_ntz, last_scan timestamp_ntz, scans bigint"
 _ID_RUN_BITS = 9
 
@@ -72,3 +71,21 @@ def update_trips(commit: Commit, batch: DataFrame) -> None:
     added = event_spans(_unseen(commit, carded, since, *card), card, "scanned_at", TRIP_GAP)
     stored = commit.take(TRIPS, lambda day: date.fromisoformat(day) >= since)
     commit.append(TRIPS, merge_spans(added.union(stored), card, TRIP_GAP).drop("session_no").toDF(*stored.columns))
+
+
+SLOT_FLOW = Flow(
+    source="scans",
+    arrival="loaded_at",
+    columns=("scan_id", "store_id", "scanned_at", "qty", "unit_cents", "voided"),
+    update=update_slots,
+    target=SLOTS,
+    target_schema=SLOTS_SCHEMA,
+)
+TRIP_FLOW = Flow(
+    source="scans",
+    arrival="loaded_at",
+    columns=("scan_id", "loyalty_id", "scanned_at"),
+    update=update_trips,
+    target=TRIPS,
+    target_schema=TRIPS_SCHEMA,
+)

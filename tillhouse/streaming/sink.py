@@ -4,37 +4,55 @@ No row may be dropped for being late, so there is no watermark that could bound
 tables instead, where it can be queried and where a micro-batch rewrites only the partitions that it touches.
 """
 
+import uuid
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tillhouse.sources.filesystem import SharedPath
 from tillhouse.sources.warehouse import Commit, Warehouse
 
 Update = Callable[[Commit, DataFrame], None]
 
 
-def fold_stream(stream: DataFrame, warehouse: Warehouse, update: Update, every: str | None = None) -> StreamingQuery:
+@dataclass(frozen=True)
+class Flow:
+    """How the ``columns`` of the feed ``source``, which arrives in order of ``arrival``, keep ``target`` current."""
+
+    source: str
+    arrival: str
+    columns: tuple[str, ...]
+    update: Update
+    target: str
+    target_schema: str
+
+
+def fold_stream(
+    stream: DataFrame, name: str, warehouse: Warehouse, update: Update, every: str | None = None
+) -> StreamingQuery:
     """Start applying ``update`` to each micro-batch, at the interval ``every`` or else until the stream has caught up.
 
-    A micro-batch's number is committed together with its changes, so one that Spark delivers again after a failure is
-    skipped. The stream's checkpoint lives in the warehouse, which therefore serves one stream.
+    The warehouse keeps the stream's checkpoint under ``name``. A micro-batch's number is committed together with its
+    changes, so one that Spark delivers again after a failure is skipped.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         target = Warehouse(batch.sparkSession, warehouse.path)
-        if batch_id > target.snapshot().batch_id:
+        if batch_id > target.snapshot().last_batches.get(name, -1):
             with target.commit() as commit:
                 update(commit, batch)
-                commit.batch_id = batch_id
+                commit.last_batches[name] = batch_id
 
-    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{warehouse.path}/_checkpoint")
+    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{warehouse.path}/_streams/{name}")
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
 def follow_folder(
     inbox: str, schema: StructType | str, warehouse: Warehouse, update: Update, every: str | None = None
 ) -> StreamingQuery:
-    """Like :func:`fold_stream`, for the Parquet files that appear in a folder."""
-    return fold_stream(warehouse.spark.readStream.schema(schema).parquet(inbox), warehouse, update, every)
+    """Like :func:`fold_stream`, for the Parquet files that appear in a folder. Each folder is a stream of its own."""
+    name = uuid.uuid5(uuid.NAMESPACE_URL, SharedPath(warehouse.spark, inbox).uri).hex
+    return fold_stream(warehouse.spark.readStream.schema(schema).parquet(inbox), name, warehouse, update, every)

@@ -35,7 +35,8 @@ def _unit_cents() -> Column:
 
 def _sender() -> dict[str, Column]:
     name = r"(?s)\Acosts/(.+)_(0|[1-9][0-9]*)\.csv\z"
-    return {"supplier": F.regexp_extract("path", name, 1), "delivery": F.regexp_extract("path", name, 2).try_cast("int")}
+    supplier, delivery = (F.regexp_extract("path", name, group) for group in (1, 2))
+    return {"supplier": supplier, "delivery": delivery.try_cast("int")}
 
 
 def cost_files(files: DataFrame, age: int = 0) -> DataFrame:
