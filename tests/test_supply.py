@@ -6,7 +6,6 @@ from html.parser import HTMLParser
 from xml.dom import minidom
 from xml.parsers.expat import ExpatError
 
-
 from tests.awkward import BIG, NOTE_LINES, SHEET, SKUS
 from tests.support import assert_rows, raw_rows, table, tuples
 from tillhouse.plans.scratch import shared_root

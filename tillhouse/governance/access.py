@@ -19,8 +19,8 @@ POLICIES = {
 
 
 def _current_lists(price_files: DataFrame, *extra: str) -> DataFrame:
-    newest = newest_version(price_files, ["store_id"], "file_version")
-    return newest.select("store_id", "sku", "price_cents", "on_promo", *extra).distinct()
+    listings = price_files.select("store_id", "file_version", "sku", "price_cents", "on_promo", *extra)
+    return newest_version(listings, ["store_id"], "file_version").drop("file_version")
 
 
 def _required(name: str) -> Column:

@@ -50,8 +50,8 @@ def barcode_join_totals(usage: DataFrame) -> DataFrame:
 
 def orphan_scans(products: DataFrame, scans: DataFrame) -> DataFrame:
     """List the sold scans whose barcode no product lists."""
-    unknown = lookup(scans.dropna(subset="barcode"), products.select("barcode").distinct(), "barcode", "left_anti")
-    return sold_scans(unknown, "barcode")
+    sold = sold_scans(scans.dropna(subset="barcode"), "barcode")
+    return lookup(sold, products.select("barcode").distinct(), "barcode", "left_anti")
 
 
 def refused_products(products: DataFrame) -> DataFrame:

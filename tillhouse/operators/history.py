@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.changes import snapshot_order
 from tillhouse.operators.joins import lookup
 
 
@@ -14,6 +13,17 @@ def covers(start: str, end: str, point: Column) -> Column:
     return (F.col(start) <= point) & (F.col(end).isNull() | (point < F.col(end)))
 
 
+def _run_edges(readings: str, step: int) -> Column:
+    """Of readings (``number``, ``value``) in order, those that the neighbour ``step`` places away doesn't continue."""
+
+    def is_edge(reading: Column, place: Column) -> Column:
+        neighbour = F.get(readings, place + step)
+        continued = (neighbour["number"] == reading["number"] + step) & (neighbour["value"] == reading["value"])
+        return ~continued.eqNullSafe(True)
+
+    return F.filter(readings, is_edge)
+
+
 def extend_spans(
     open_spans: DataFrame, rows: DataFrame, snapshots: DataFrame, group: str, day: str, key: str, value: str
 ) -> DataFrame:
@@ -24,31 +34,33 @@ def extend_spans(
     the next snapshot. The open spans stand in for everything earlier, so closed history is never read, and a key
     gathers at most one reading per snapshot.
     """
-    order, number = snapshot_order(snapshots, [group], day), "snapshot_no"
-    firsts = order.where(F.col(number) == 1).select(group, F.col(day).alias("next_version"))
-    carried = lookup(open_spans.drop("end_date"), firsts, group).withColumn(number, F.lit(0))
-    present = lookup(rows.select(group, key, value, day).dropna(subset=value), order, [group, day], "inner")
-    series = (
-        carried.unionByName(present.withColumnRenamed(day, "start_date"))
-        .groupBy(group, key)
-        .agg(F.sort_array(F.collect_set(F.struct(number, value, "start_date", "next_version"))).alias("readings"))
-    )
 
-    def run_edges(step: int) -> Column:
-        """The readings that the neighbour ``step`` places away doesn't continue."""
+    def as_readings(table: DataFrame, date: str, carried: bool) -> DataFrame:
+        reading = F.struct(F.col(date).alias("date"), F.col(value).alias("value"), F.lit(carried).alias("carried"))
+        return table.where(F.col(value).isNotNull()).select(group, key, reading.alias("reading"))
 
-        def is_edge(reading: Column, place: Column) -> Column:
-            neighbour = F.get("readings", place + step)
-            continued = (neighbour[number] == reading[number] + step) & (neighbour[value] == reading[value])
-            return ~continued.eqNullSafe(True)
-
-        return F.filter("readings", is_edge)
+    def numbered(reading: Column) -> Column:
+        """Snapshots count from 1 and an open span is 0. A row of a snapshot that isn't listed has no number."""
+        number = F.when(reading["carried"], 0).otherwise(F.nullifzero(F.array_position("days", reading["date"])))
+        return F.struct(number.cast("int").alias("number"), *(reading[name].alias(name) for name in ("date", "value")))
 
     def span(first: Column, last: Column) -> Column:
-        ends = first["start_date"].alias("start_date"), last["next_version"].alias("end_date")
-        return F.struct(first[value].alias(value), *ends)
+        end = F.get("days", last["number"])
+        return F.struct(first["value"].alias(value), first["date"].alias("start_date"), end.alias("end_date"))
 
-    return series.select(group, key, F.inline(F.zip_with(run_edges(-1), run_edges(1), span)))
+    series = (
+        as_readings(open_spans, "start_date", carried=True)
+        .unionByName(as_readings(rows, day, carried=False))
+        .groupBy(group, key)
+        .agg(F.collect_set("reading").alias("readings"))
+    )
+    calendars = snapshots.groupBy(group).agg(F.sort_array(F.collect_set(day)).alias("days"))
+    listed = F.filter(F.transform("readings", numbered), lambda reading: reading["number"].isNotNull())
+    return (
+        lookup(series, calendars, group)
+        .withColumn("readings", F.sort_array(listed))
+        .select(group, key, F.inline(F.zip_with(_run_edges("readings", -1), _run_edges("readings", 1), span)))
+    )
 
 
 def bitemporal_spans(changes: DataFrame, keys: Sequence[str], batch: str, day: str, value: str) -> DataFrame:

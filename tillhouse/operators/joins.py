@@ -1,6 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,18 +35,21 @@ def with_group_figures(rows: DataFrame, keys: Sequence[str], *figures: Column) -
     return lookup(rows, rows.groupBy(*keys).agg(*figures), keys, "inner", nulls_match=True)
 
 
-def _rows_like(rows: DataFrame, chosen: DataFrame) -> DataFrame:
-    return lookup(rows, chosen, chosen.columns, "left_semi", nulls_match=True)
+def _at_version(rows: DataFrame, keys: Sequence[str], version: str, end: Callable[[str], Column]) -> DataFrame:
+    """Rows that differ only in their version are merged before the join, which removes copies and unchanged rows."""
+    merged = rows.groupBy(*rows.drop(version).columns).agg(end(version).alias(version))
+    chosen = rows.groupBy(*keys).agg(end(version).alias(version))
+    return lookup(merged, chosen, chosen.columns, "left_semi", nulls_match=True).select(*rows.columns)
 
 
 def newest_version(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
-    """Keep all rows that carry the highest ``version`` of their group."""
-    return _rows_like(rows, rows.groupBy(*keys).agg(F.max(version).alias(version)))
+    """Keep the distinct rows that carry the highest ``version`` of their group."""
+    return _at_version(rows, keys, version, F.max)
 
 
 def oldest_version(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
-    """Keep all rows that carry the lowest ``version`` of their group."""
-    return _rows_like(rows, rows.groupBy(*keys).agg(F.min(version).alias(version)))
+    """Keep the distinct rows that carry the lowest ``version`` of their group."""
+    return _at_version(rows, keys, version, F.min)
 
 
 def flatten_star(name: str, facts: DataFrame, dimensions: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:

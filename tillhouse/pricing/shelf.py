@@ -11,6 +11,7 @@ from tillhouse.operators.joins import lookup, newest_version, oldest_version
 from tillhouse.sources.warehouse import Warehouse
 
 KEYS = ["store_id", "sku"]
+LISTING = [*KEYS, "file_version", "price_cents"]
 LISTINGS = "price_listings"
 LATEST_PRICES = "latest_shelf_prices"
 TAGS = "shelf_tags"
@@ -60,14 +61,14 @@ def merge_price_files(warehouse: Warehouse, price_files: DataFrame) -> None:
 def latest_prices(warehouse: Warehouse) -> DataFrame:
     """Return the stored prices, flagged ``delisted`` where the store's newest file lacks the sku."""
     stored = warehouse.snapshot()
-    current = newest_version(stored.read(LISTINGS), ["store_id"], "file_version").select(*KEYS).distinct()
+    current = newest_version(stored.read(LISTINGS).drop("price_cents"), ["store_id"], "file_version").select(*KEYS)
     flagged = stored.read(LATEST_PRICES).join(current.withColumn("delisted", F.lit(False)), KEYS, "left")
     return flagged.fillna({"delisted": True})
 
 
 def load_tags(warehouse: Warehouse, price_files: DataFrame) -> None:
     """Start the table of printed tags from each store's first price file."""
-    first = oldest_version(listed_prices(price_files), ["store_id"], "file_version")
+    first = listed_prices(oldest_version(price_files.select(*LISTING), ["store_id"], "file_version"))
     with warehouse.commit() as commit:
         commit.overwrite(TAGS, first.select(*KEYS, wide("price_cents").alias("price_cents")))
 
@@ -88,7 +89,7 @@ def withdraw_tags(warehouse: Warehouse, stores: DataFrame, products: DataFrame)
 
 def merge_tags(warehouse: Warehouse, price_files: DataFrame) -> None:
     """Add and correct tags from each store's newest price file; none is deleted."""
-    newest = newest_version(listed_prices(price_files), ["store_id"], "file_version")
+    newest = listed_prices(newest_version(price_files.select(*LISTING), ["store_id"], "file_version"))
     with warehouse.commit() as commit:
         commit.merge(TAGS, newest.select(*KEYS, "price_cents"), KEYS)
 

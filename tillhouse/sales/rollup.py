@@ -33,9 +33,9 @@ def refresh(warehouse: Warehouse) -> DataFrame:
     with warehouse.commit() as commit:
         stale = commit.take(STALE)
         on_stale_days = commit.read(SOURCE).where(F.col("sale_date").isin(days_of(stale, "sale_date")))
-        touched = lookup(on_stale_days, stale, KEYS, "left_semi")
+        sold = sold_scans(on_stale_days, *KEYS, "basket_id", "qty", "unit_cents")
         figures = (
-            sold_scans(touched, *KEYS, "basket_id", "qty", "unit_cents")
+            lookup(sold, stale, KEYS, "left_semi")
             .groupBy(*KEYS)
             .agg(
                 F.count_distinct("basket_id").alias("receipts"),

@@ -25,7 +25,7 @@ def update_shelf_prices(commit: Commit, batch: DataFrame) -> None:
     """
     stored = commit.read(SHELF_PRICES, SHELF_PRICES_SCHEMA)
     known = stored.unionByName(batch.select(*stored.columns))
-    commit.overwrite(SHELF_PRICES, newest_version(known, ["store_id"], "file_version").distinct())
+    commit.overwrite(SHELF_PRICES, newest_version(known, ["store_id"], "file_version"))
 
 
 def _first_batch(changes: DataFrame) -> Column:

@@ -11,7 +11,6 @@ from tillhouse.functions.times import during
 from tillhouse.operators.joins import lookup, newest_version
 from tillhouse.operators.ranking import top_rows
 from tillhouse.plans.scratch import staged
-from tillhouse.sources.tables import distinct_shelf_days
 from tillhouse.sources.warehouse import Commit, Warehouse
 from tillhouse.supply.notes import LINE_SCHEMA, read_notes
 
@@ -121,7 +120,9 @@ def split_received(files: DataFrame, shelf_days: DataFrame, day: date) -> DataFr
 
 def pick_list(shelf_days: DataFrame, products: DataFrame) -> DataFrame:
     """Return one line, with the product's aisle, per case needed to fill each shelf after its store's last report."""
-    latest = distinct_shelf_days(newest_version(shelf_days, ["store_id"], "sale_date"), "on_hand", "par", "pack")
+    last_counts = [F.max_by(name, "sale_date").alias(name) for name in ("on_hand", "par", "pack")]
+    shelves = shelf_days.groupBy(*SHELF).agg(F.max("sale_date").alias("sale_date"), *last_counts)
+    latest = newest_version(shelves, ["store_id"], "sale_date")
     cases = CASES_TO_PICK.call(shelf_days.sparkSession, "on_hand", "par", "pack").cast("int")
     short = latest.withColumn("cases", cases).where("cases > 0")
     return lookup(short, products.select("sku", "aisle"), "sku").select(
