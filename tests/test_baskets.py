@@ -80,6 +80,15 @@ def test_reach_stays_close_beyond_the_sketch_size_and_spend_stays_exact(spark, b
         assert row.touched == pytest.approx(50_000 + missed.loyalty_id.nunique(), rel=0.03)
 
 
+def test_overlap_with_a_later_list_stays_close_beyond_the_sketch_size(spark, busy_scans):
+    sketches, listed = reach.store_buyer_sketches(open_warehouse(spark), busy_scans), set(range(0, 100_000, 2))
+    overlap = reach.audience_overlap(sketches, spark.range(0, 100_000, 2).toDF("loyalty_id"))
+    cards = {card for (card,) in tuples(busy_scans.select("loyalty_id").distinct())}
+    [(_, *estimates)] = tuples(overlap.where("store_id IS NULL"))
+    exact = [len(cards), len(cards & listed), len(cards - listed), len(cards | listed)]
+    assert estimates == pytest.approx(exact, rel=0.04)
+
+
 def test_a_pause_of_exactly_the_gap_stays_in_the_trip(spark):
     offsets = [timedelta(), timedelta(minutes=45), timedelta(minutes=90, microseconds=1)]
     scans = table(spark, "scans", [dict(loyalty_id=7, scanned_at=NOON + offset) for offset in offsets])

@@ -37,6 +37,13 @@ def coupon_reach_sketches(spark: SparkSession, data_dir: str, *, warehouse_dir:
     return reach.reach_report(reach.store_summaries(open_warehouse(spark, warehouse_dir), scans, mailed), mailed)
 
 
+def mailing_overlap_sketches(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
+    """How each store's buyers overlap with the mailing list, from stored sketches and without joining any cards."""
+    scans, homes = read_tables(spark, data_dir, "scans", "homes")
+    sketches = reach.store_buyer_sketches(open_warehouse(spark, warehouse_dir), scans)
+    return reach.audience_overlap(sketches, homes.where("emailed"))
+
+
 def shopping_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loyalty card's trips; a pause of more than 45 minutes starts a new one."""
     return trips.cut_trips(read_table(spark, data_dir, "scans"))

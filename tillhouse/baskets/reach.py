@@ -9,6 +9,7 @@ from tillhouse.sources.tables import sold_scans
 from tillhouse.sources.warehouse import Warehouse
 
 SUMMARIES = "coupon_reach_summaries"
+BUYER_SKETCHES = "buyer_sketches"
 # A theta sketch of 2^14 entries is exact up to that many cards, and within about 1% beyond.
 LOG_SKETCH_SIZE = 14
 
@@ -64,3 +65,31 @@ def reach_report(summaries: DataFrame, mailed: DataFrame) -> DataFrame:
         "missed_spend_cents",
         (missed + mailed.agg(F.count("*")).scalar()).alias("touched"),
     )
+
+
+def store_buyer_sketches(warehouse: Warehouse, scans: DataFrame) -> DataFrame:
+    """Store one sketch of each store's ``buyers``. A sketch ignores repeats, so no scan is shuffled to remove them."""
+    carded = scans.where(~F.col("voided") & F.col("loyalty_id").isNotNull())
+    sketches = carded.groupBy("store_id").agg(F.theta_sketch_agg("loyalty_id", LOG_SKETCH_SIZE).alias("buyers"))
+    with warehouse.commit() as commit:
+        return commit.overwrite(BUYER_SKETCHES, sketches)
+
+
+def audience_overlap(sketches: DataFrame, audience: DataFrame) -> DataFrame:
+    """Estimate how the buyers of each store and the chain (null store) overlap with any list of cards.
+
+    The list needn't have existed when the sketches were stored, and meets them only as a sketch of its own. Unlike
+    :func:`reach_report` this tells nothing of spend, and is rough for a store that is tiny next to the list.
+    """
+    chain = sketches.groupBy(F.lit(None).cast("string").alias("store_id")).agg(
+        F.theta_union_agg("buyers", LOG_SKETCH_SIZE).alias("buyers")
+    )
+    listed = audience.agg(F.theta_sketch_agg("loyalty_id", LOG_SKETCH_SIZE)).scalar()
+    sets = {
+        "buyers": F.col("buyers"),
+        "reached_buyers": F.theta_intersection("buyers", "listed"),
+        "missed_buyers": F.theta_difference("buyers", "listed"),
+        "touched": F.theta_union("buyers", "listed", LOG_SKETCH_SIZE),
+    }
+    estimates = [F.theta_sketch_estimate(sketch).alias(name) for name, sketch in sets.items()]
+    return sketches.unionByName(chain).withColumn("listed", listed).select("store_id", *estimates)

@@ -23,6 +23,11 @@ def weekly_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
     return patterns.weekday_effects(read_table(spark, data_dir, "shelf_days"))
 
 
+def sales_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's units split into the week's level, the weekday's effect and what is left, for charting a series."""
+    return patterns.decompose(read_table(spark, data_dir, "shelf_days"))
+
+
 def sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each product is growing, declining or flat in each store."""
     return patterns.trends(read_table(spark, data_dir, "shelf_days"))

@@ -36,6 +36,26 @@ def weekday_effects(shelf_days: DataFrame) -> DataFrame:
     )
 
 
+def decompose(shelf_days: DataFrame) -> DataFrame:
+    """Split each day's units into the week's ``level``, its ``weekday_effect`` and the ``remainder``.
+
+    A series' first and last three rows have no level and are left out. Where a series has all seven weekdays, the
+    effects are those of :func:`weekday_effects`.
+    """
+    excess, usual = F.col("units") - F.col("level"), F.col("usual_excess")
+    # Weighing a row by one over its weekday's rows makes every weekday count equally.
+    weight = 1 / F.col("weekday_rows")
+    centre = F.sum(usual * weight).over(whole_series()) / F.sum(weight).over(whole_series())
+    return (
+        with_level(daily_series(shelf_days, "units"))
+        .withColumn("usual_excess", F.avg(excess).over(same_weekday()))
+        .withColumn("weekday_rows", F.count("*").over(same_weekday()))
+        .withColumn("weekday_effect", usual - centre)
+        .withColumn("remainder", excess - F.col("weekday_effect"))
+        .drop("usual_excess", "weekday_rows")
+    )
+
+
 def trends(shelf_days: DataFrame, units_per_week: float = 1.5) -> DataFrame:
     """Call a series growing or declining if the line through its weekly levels moves ``units_per_week`` or more."""
     slope, place, level = F.col("slope_per_week"), F.col("place"), F.col("level")
