@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame, tuples
 from tillhouse.functions import numbers
-from tillhouse.operators.digests import fingerprint, ordered_sha256
+from tillhouse.operators.digests import count_distinct_ids, fingerprint, ordered_sha256
 from tillhouse.operators.ranking import medians, number_rows
 from tillhouse.operators.schemas import require_schema
 from tillhouse.operators.scoring import label_mistakes, macro_scores, multi_label_scores
@@ -66,6 +66,11 @@ def test_a_hash_relayed_through_blocks_equals_hashing_the_whole_text(spark, many
     assert found == hashlib.sha256("".join(sorted(lines)).encode()).hexdigest()
 
 
+@pytest.mark.parametrize("ids", [[], [*range(-130, 130), 5, 63, -64, 2**63 - 1, -(2**63), 2**32 + 5, None]])
+def test_distinct_ids_are_counted_exactly(spark, ids):
+    assert count_distinct_ids(frame(spark, "id bigint", [(n,) for n in ids]), "id") == len(set(ids) - {None})
+
+
 def test_a_fingerprint_ignores_order_but_not_moved_values_or_paired_copies(spark):
     def of(*rows):
         pairs = frame(spark, "a string, b string", rows)

@@ -6,7 +6,7 @@ import pytest
 from tests.support import assert_rows, table, tuples
 from tillhouse.sales import jobs, products, rollup, stores
 from tillhouse.sources.tables import read_table
-from tillhouse.sources.warehouse import Warehouse, open_warehouse
+from tillhouse.sources.warehouse import Commit, Warehouse, open_warehouse
 
 
 def test_a_narrower_daily_run_gives_the_matching_rows_and_replaces_the_table(spark, awkward, tmp_path):
@@ -49,6 +49,14 @@ def test_the_stored_lines_are_sorted_across_their_files(spark, awkward, many_par
     assert len(files) > 1 and skus == sorted(skus)
 
 
+def test_a_sort_that_loses_a_line_is_not_published(spark, monkeypatch):
+    overwrite, warehouse = Commit.overwrite, open_warehouse(spark)
+    monkeypatch.setattr(Commit, "overwrite", lambda commit, name, rows: overwrite(commit, name, rows.limit(1)))
+    with pytest.raises(RuntimeError, match="1 lines for 2 scans"):
+        products.write_sorted_lines(warehouse, table(spark, "scans", [dict(sku="A"), dict(sku="B")]))
+    assert warehouse.version == 0
+
+
 def test_missing_fiscal_weeks_are_reported(spark, tmp_path, caplog):
     days = [dict(sale_date=date(2025, 9, 28)), dict(sale_date=date(2025, 10, 13))]
     table(spark, "shelf_days", days).write.parquet(str(tmp_path / "shelf_days.parquet"))

@@ -56,10 +56,16 @@ def words(text: Column | str) -> Column:
     return find_all(F.lower(text), r"[\p{L}\p{N}]+")
 
 
-def word_pairs(tokens: Column) -> Column:
-    """Each two neighbouring tokens, joined by a space."""
-    count = F.greatest(F.size(tokens) - 1, F.lit(0))
-    return F.zip_with(F.slice(tokens, 1, count), F.slice(tokens, 2, count), lambda a, b: F.concat_ws(" ", a, b))
+def words_and_pairs(text: Column | str) -> Column:
+    """The :func:`words` of a text, followed by each two neighbouring ones joined by a space."""
+
+    def with_pairs(tokens: Column) -> Column:
+        count = F.greatest(F.size(tokens) - 1, F.lit(0))
+        pairs = F.zip_with(F.slice(tokens, 1, count), F.slice(tokens, 2, count), lambda a, b: F.concat_ws(" ", a, b))
+        return F.concat(tokens, pairs)
+
+    # Passing the words through a one-element array cuts the text once, not at every mention of them.
+    return F.transform(F.array(words(text)), with_pairs)[0]
 
 
 def word_table(entries: Mapping[str, object]) -> Column:

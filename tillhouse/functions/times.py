@@ -6,15 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import divide_down, divide_toward_zero
-
-
-def _epoch() -> Column:
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-
-
-def _seconds(count: Column) -> Column:
-    return F.expr("INTERVAL '1' SECOND") * count
+from tillhouse.functions.numbers import divide_toward_zero
 
 
 def midnight(day: date) -> Column:
@@ -37,16 +29,13 @@ def minutes_between(start: Column, end: Column) -> Column:
     return divide_toward_zero(seconds_between(start, end), 60)
 
 
-def epoch_seconds(time: Column) -> Column:
-    """Whole seconds since 1970, rounded down."""
-    cut = seconds_between(_epoch(), time)
-    return F.when(_epoch() + _seconds(cut) > time, cut - 1).otherwise(cut)
-
-
 def slot_start(time: Column, length: timedelta, offset: timedelta = timedelta()) -> Column:
-    """The start of the slot that holds ``time``, for slots of one ``length`` that begin ``offset`` after midnight."""
-    size, shift = int(length.total_seconds()), int(offset.total_seconds())
-    return _epoch() + _seconds(divide_down(epoch_seconds(time) - shift, size) * size + shift)
+    """The start of the slot that holds ``time``, for slots of one ``length`` that begin ``offset`` after midnight.
+
+    As with any tumbling window, Spark leaves out the rows whose ``time`` is null.
+    """
+    size, shift = (f"{span // timedelta(microseconds=1)} microseconds" for span in (length, offset))
+    return F.window(time, size, startTime=shift)["start"]
 
 
 def iso_weekday(day: Column | str) -> Column:

@@ -1,4 +1,4 @@
-"""Checksums of whole tables."""
+"""Counts and checksums of whole tables."""
 
 import ctypes
 import ctypes.util
@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
+from tillhouse.functions.numbers import total, wide
 from tillhouse.plans.partitions import BLOCK, sorted_blocks
 from tillhouse.plans.scratch import materialize
 
@@ -28,6 +29,16 @@ def fingerprint(rows: DataFrame) -> Column:
     return F.struct(F.count("*").alias("rows"), F.sum(F.xxhash64(*parts).cast("decimal(38,0)")).alias("hashes"))
 
 
+def count_distinct_ids(rows: DataFrame, key: str) -> int:
+    """Count the different values of an integer column exactly.
+
+    Each 64 neighbouring ids share one word of bits, so ids handed out in sequence need only a tiny shuffle.
+    """
+    bit = F.call_function("shiftleft", wide(1), F.pmod(key, F.lit(64)).cast("int"))
+    words = rows.groupBy(F.shiftright(key, 6)).agg(F.bit_or(bit).alias("bits"))
+    return words.agg(total(F.bit_count("bits"))).first()[0]
+
+
 class _Sha256:
     """OpenSSL's SHA-256, called directly because ``hashlib`` can't hand an unfinished hash to another process."""
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.text import word_pairs, words
+from tillhouse.functions.text import words_and_pairs
 from tillhouse.operators.joins import with_group_figures
 from tillhouse.operators.learning import classify_terms
 from tillhouse.operators.scoring import binary_scores, named
@@ -47,13 +47,9 @@ def keyword_scores(flags: DataFrame) -> DataFrame:
     )
 
 
-def _terms() -> Column:
-    return F.concat(words("body"), word_pairs(words("body")))
-
-
 def flag_faulty_products(labelled: DataFrame, new: DataFrame) -> DataFrame:
     """Learn from ``labelled`` reviews to tell, for each ``new`` one, whether it reports a faulty product."""
-    flagged = classify_terms(labelled, new, _terms(), F.col("problem"), [False, True])
+    flagged = classify_terms(labelled, new, words_and_pairs("body"), F.col("problem"), [False, True])
     return flagged.select("text_id", "predicted", F.col("problem").alias("actual"))
 
 
@@ -68,7 +64,7 @@ def problem_scores(flags: DataFrame) -> DataFrame:
 
 def store_themes(labelled: DataFrame, new: DataFrame) -> DataFrame:
     """Learn the complaint of each ``new`` review, and give it its store's most frequent one as ``store_theme``."""
-    read = classify_terms(labelled, new, _terms(), F.col("issue"), ISSUES).select(
+    read = classify_terms(labelled, new, words_and_pairs("body"), F.col("issue"), ISSUES).select(
         "text_id", "store_id", F.col("predicted").alias("predicted_issue"), F.col("issue").alias("actual_issue")
     )
     complaint = F.nullif("predicted_issue", F.lit(NO_ISSUE))

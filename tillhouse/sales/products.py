@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import line_cents
-from tillhouse.operators.digests import fingerprint, ordered_sha256
+from tillhouse.operators.digests import count_distinct_ids, ordered_sha256
 from tillhouse.operators.joins import flatten_star, lookup
 from tillhouse.operators.measures import sum_once_per_key
 from tillhouse.operators.ranking import top_rows
 from tillhouse.operators.schemas import require_schema
 from tillhouse.plans.scratch import materialize
-from tillhouse.sources.tables import sold_scans
+from tillhouse.sources.tables import distinct_scans, sold_scans
 from tillhouse.sources.warehouse import Warehouse
 
 SORTED_LINES = "scan_lines_by_sku"
@@ -75,15 +75,17 @@ def brand_reach(flyers: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def write_sorted_lines(warehouse: Warehouse, scans: DataFrame) -> DataFrame:
-    """Store the sold lines in sku order, publishing them only if their fingerprint equals that of the input.
+    """Store the sold lines in sku order, publishing them only if there is one for every scan of the input.
 
     The scan id is the second sort key, so that a best seller spreads over as many files as it needs.
     """
-    lines = sold_scans(scans.where(F.col("sku").isNotNull()), "sku", "qty", "unit_cents")
+    sold = scans.where(~F.col("voided") & F.col("sku").isNotNull())
+    lines = distinct_scans(sold, "sku", "qty", "unit_cents")
     with warehouse.commit() as commit:
         stored = commit.overwrite(SORTED_LINES, lines.orderBy("sku", "scan_id"))
-        if stored.agg(fingerprint(stored)).first() != lines.agg(fingerprint(lines)).first():
-            raise RuntimeError("the sorted lines differ from the scans")
+        written, expected = stored.count(), count_distinct_ids(sold, "scan_id")
+        if written != expected:
+            raise RuntimeError(f"the sort wrote {written} lines for {expected} scans")
     return stored
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
-from tillhouse.functions.text import word_pairs, words
+from tillhouse.functions.text import words_and_pairs
 from tillhouse.operators.similarity import term_ids
 from tillhouse.plans.expressions import with_columns_once
 from tillhouse.plans.partitions import spread
@@ -34,8 +34,7 @@ def hashed_embedding(text: Column) -> Column:
     Each word and word pair is a pattern of signs taken from its hash, and the embedding is the direction of their sum:
     a random projection under which texts with shared words have a high cosine.
     """
-    tokens = words(text)
-    return _mean_direction(term_ids(F.concat(tokens, word_pairs(tokens))))
+    return _mean_direction(term_ids(words_and_pairs(text)))
 
 
 def refresh_embeddings(
