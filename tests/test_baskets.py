@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import NOON, table, tuples
+from tests.support import NOON, assert_rows, table, tuples
 from tillhouse.baskets import jobs, reach, trips, values
 from tillhouse.sources.tables import read_table
 from tillhouse.sources.warehouse import open_warehouse
@@ -60,6 +60,17 @@ def test_sketches_answer_within_their_rank_error(spark, request, source):
         assert share == pytest.approx((exact[week, store] > threshold).mean(), abs=0.03)
 
 
+def test_sketches_that_hold_every_basket_are_exact(spark, awkward):
+    exact = _weekly_values(read_table(spark, awkward, "scans")).items()
+    quantiles = [
+        (*group, len(cents), *np.quantile(cents, [0.5, 0.9, 0.99], method="inverted_cdf")) for group, cents in exact
+    ]
+    assert_rows(jobs.basket_quantile_sketches(spark, awkward), quantiles)
+    limits = (3500, 5000, 7500)
+    shares = [(*group, limit, len(cents), (cents > limit).mean()) for group, cents in exact for limit in limits]
+    assert_rows(jobs.delivery_threshold_shares(spark, awkward), shares)
+
+
 def test_storing_a_day_again_replaces_its_sketch(spark):
     warehouse, scans = open_warehouse(spark), table(spark, "scans", [dict(unit_cents=5)])
     values.store_daily_sketches(warehouse, scans)

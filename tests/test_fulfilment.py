@@ -3,6 +3,7 @@ import re
 from datetime import UTC, datetime, time, timedelta
 from zoneinfo import ZoneInfo, available_timezones
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_rows, raw_rows, table, tuples
@@ -81,3 +82,14 @@ def test_moving_every_point_equally_leaves_coverage_unchanged(spark, awkward):
 def test_substitutes_found_through_cells_equal_comparing_all_pairs(spark, folder):
     found = substitutes.closest_in_stock(read_table(spark, folder, "products"), tile_items=5)
     assert_matches_sql(found, stated_sql()["nearest_substitutes"], folder)
+
+
+@pytest.mark.parametrize("max_hops", [1, 3])
+def test_many_products_that_lead_to_one_long_list_each_get_the_closest_price(spark, max_hops):
+    prices = range(0, 30_000, 10)
+    stocked = [dict(sku=f"S{cents:05d}", price_cents=cents, in_stock=True) for cents in prices]
+    hub = dict(sku="hub", price_cents=15, in_stock=False, substitutes=[product["sku"] for product in stocked])
+    wanted = [dict(sku=f"W{cents:05d}", price_cents=cents - 4, in_stock=False, substitutes=["hub"]) for cents in prices]
+    offers = substitutes.chain_offers(table(spark, "products", [*stocked, hub, *wanted]), max_hops)
+    by_hub = [(f"W{cents:05d}", *((f"S{cents:05d}", 2, 4) if max_hops > 1 else [None] * 3)) for cents in prices]
+    assert_rows(offers, [("hub", "S00010", 1, 5), *by_hub])

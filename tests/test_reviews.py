@@ -64,3 +64,11 @@ def test_headlines(spark):
         "Dairy: the mood is mainly negative across 4 reviews, and the top complaint is prices (3 mentions),"
         " most often about Oat milk.",
     ]
+
+
+def test_each_headline_states_the_figures_of_its_departments_digest(spark, awkward):
+    figures = ["comments", "sentiment", "top_issue", "mentions"]
+    digest = jobs.feedback_digest(spark, awkward).where("level = 'department'")
+    written = jobs.feedback_headlines(spark, awkward).toArrow()
+    assert tuples(written, "department", *figures) == tuples(digest, "group_key", *figures)
+    assert all(f" {comments} review" in headline for comments, headline in tuples(written, "comments", "headline"))

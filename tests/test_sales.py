@@ -1,9 +1,9 @@
-from datetime import date
+from datetime import date, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_rows, table, tuples
+from tests.support import NOON, assert_rows, table, tuples, write_tables
 from tillhouse.sales import jobs, products, rollup, stores
 from tillhouse.sources.tables import read_table
 from tillhouse.sources.warehouse import Commit, Warehouse, open_warehouse
@@ -42,6 +42,15 @@ def test_the_rollup_keeps_its_answer_until_it_is_refreshed(spark):
     assert set(tuples(rollup.refresh(warehouse), "change")) == {("same",)}
 
 
+def test_a_second_rollup_run_reads_on_from_the_last_load(spark, tmp_path):
+    loads = [dict(loaded_at=NOON - timedelta(days=days)) for days in (9, 8, 1, 0)]
+    data_dir, warehouse = write_tables(tmp_path, {"scans": loads}), open_warehouse(spark)
+    for change in ("changed", "same"):
+        refreshed = jobs.store_day_rollup_refresh(spark, data_dir, warehouse_dir=warehouse.path)
+        assert tuples(refreshed, "units", "change") == [(4, change)]
+    assert warehouse.read(rollup.SOURCE).where("scan_id IN (1, 3)").count() == 2
+
+
 def test_the_stored_lines_are_sorted_across_their_files(spark, awkward, many_partitions):
     stored = products.write_sorted_lines(open_warehouse(spark), read_table(spark, awkward, "scans"))
     files = sorted(stored.inputFiles())

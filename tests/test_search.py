@@ -31,6 +31,19 @@ def test_vectors_found_through_cells_equal_comparing_all_pairs(spark, folder):
     assert_matches_sql(found, f"SELECT * EXCLUDE (aisle) FROM ({stated_sql()['vector_product_search']})", folder)
 
 
+def test_the_approximate_search_of_a_catalog_that_fits_one_tile_is_exact(spark, awkward):
+    exact = f"SELECT * EXCLUDE (aisle) FROM ({stated_sql()['vector_product_search']})"
+    assert_matches_sql(jobs.vector_product_search_approx(spark, awkward), exact, awkward)
+
+
+def test_matcher_scores_follow_from_the_matches(spark, awkward):
+    scores = f"""
+        SELECT kind, count(*) AS texts, avg(score - runner_up) AS mean_margin, count(sku) AS labelled,
+               count(*) FILTER (match_sku = sku) / nullif(count(sku), 0) AS accuracy
+        FROM ({stated_sql()["catalog_text_matcher"]}) JOIN shopper_texts USING (text_id) GROUP BY kind"""
+    assert_matches_sql(jobs.catalog_text_matcher_scores(spark, awkward), scores, awkward)
+
+
 @pytest.mark.parametrize("effort, least_recall", [(1.0, 1.0), (semantic.APPROXIMATE_EFFORT, 0.95)])
 def test_recall_among_vectors_without_clusters(spark, effort, least_recall):
     vectors = np.random.default_rng(1).normal(size=(21_000, 16)).astype(np.float32)

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import divide_down, wide
+from tillhouse.operators.as_of import neighbours_by_value
 from tillhouse.operators.graph import shortest_paths, walks
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.nearest import TILE_ITEMS, Measure, Metric, nearest, sorted_cells
 from tillhouse.operators.ranking import top_rows
+from tillhouse.plans.scratch import materialize
 
 OTHER_CATEGORY_PENALTY = 1000
 ORGANIC_MISMATCH_PENALTY = 50
@@ -109,14 +111,14 @@ def _substitute_edges(products: DataFrame) -> DataFrame:
     return lookup(listed, products.select(F.col("sku").alias("dst")), "dst", "left_semi")
 
 
-def _nodes(products: DataFrame, in_stock: bool) -> DataFrame:
-    return products.where(F.col("in_stock") == in_stock).select(F.col("sku").alias("node"))
+def _out_of_stock(products: DataFrame) -> DataFrame:
+    return products.where("NOT in_stock").select(F.col("sku").alias("node"))
 
 
 def count_chains(products: DataFrame, max_hops: int = 3) -> DataFrame:
     """Count the chains of substitutes from each out-of-stock product, telling apart those that run in circles."""
     counted = (
-        walks(_substitute_edges(products), _nodes(products, in_stock=False), max_hops)
+        walks(_substitute_edges(products), _out_of_stock(products), max_hops)
         .groupBy(F.col("start").alias("src_sku"), F.col("node").alias("dst_sku"), "hops", "acyclic", "trail")
         .agg(F.count("*").alias("walks"))
     )
@@ -124,16 +126,24 @@ def count_chains(products: DataFrame, max_hops: int = 3) -> DataFrame:
 
 
 def chain_offers(products: DataFrame, max_hops: int = 3) -> DataFrame:
-    """Offer for each out-of-stock product the in-stock one fewest substitutions away, and then closest in price."""
-    wanted, stocked = _nodes(products, in_stock=False), _nodes(products, in_stock=True)
-    edges = _substitute_edges(products).withColumn("weight", F.lit(0))
-    reached = shortest_paths(edges, wanted, stocked, max_hops, nearest_only=True)
-    priced = lookup(reached, products.selectExpr("sku AS start", "price_cents AS wanted_cents"), "start")
-    candidates = lookup(priced, products.selectExpr("sku AS node", "price_cents"), "node").select(
+    """Offer for each out-of-stock product the in-stock one fewest substitutions away, and then closest in price.
+
+    The search stops at the nearest products that list something in stock. Their lists are then looked up by price,
+    not followed, so a long list that many products lead to is read once.
+    """
+    wanted, edges = _out_of_stock(products), _substitute_edges(products)
+    stocked = products.where("in_stock").selectExpr("sku AS dst", "price_cents")
+    listed = lookup(edges, stocked, "dst", "inner").selectExpr("src AS node", "dst AS offer_sku", "price_cents")
+    listed = materialize(listed, "stocked-substitutes")
+    listers = listed.select("node").distinct()
+    reached = shortest_paths(edges.withColumn("weight", F.lit(0)), wanted, listers, max_hops - 1, nearest_only=True)
+    asking = lookup(reached, products.selectExpr("sku AS start", "price_cents"), "start")
+    closest = neighbours_by_value(asking, listed, ["node"], "price_cents", "offer_sku")
+    candidates = lookup(asking, closest, ["node", "price_cents"], "inner").select(
         F.col("start").alias("sku"),
-        F.col("node").alias("offer_sku"),
-        "hops",
-        F.abs(wide("price_cents") - F.col("wanted_cents")).alias("price_gap_cents"),
+        "neighbour.offer_sku",
+        (F.col("hops") + 1).alias("hops"),
+        F.abs(wide("price_cents") - F.col("neighbour.price_cents")).alias("price_gap_cents"),
     )
     offers = top_rows(candidates, ["sku"], ["price_gap_cents", "offer_sku"], 1, "_best").drop("_best")
     return wanted.toDF("sku").join(offers, "sku", "left")

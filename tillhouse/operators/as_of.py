@@ -1,4 +1,4 @@
-"""As-of lookups without a range join."""
+"""As-of and nearest-value lookups without a range join."""
 
 from collections.abc import Mapping, Sequence
 
@@ -34,3 +34,20 @@ def greatest_as_of(
         .where("_probe")
         .drop("_probe")
     )
+
+
+def neighbours_by_value(probes: DataFrame, facts: DataFrame, keys: Sequence[str], value: str, item: str) -> DataFrame:
+    """For each distinct key and ``value`` of the probes, find the key's closest fact at or below it and at or above it.
+
+    Each is a row with ``neighbour``, a struct of the fact's ``value`` and ``item``; of equal values the lowest item
+    counts. Both sides are reduced to their distinct values and sorted together, so probes and facts are never paired.
+    """
+    offered = facts.groupBy(*keys, value).agg(F.min(item).alias(item))
+    fact, of_key = F.when(F.col(item).isNotNull(), F.struct(value, item)), Window.partitionBy(*keys)
+    below, above = F.max(fact).over(of_key.orderBy(value)), F.min(fact).over(of_key.orderBy(F.desc(value)))
+    return (
+        offered.unionByName(probes.select(*keys, value).distinct(), allowMissingColumns=True)
+        .withColumn("_around", F.array_compact(F.array(below, above)))
+        .where(F.col(item).isNull())
+        .select(*keys, value, F.explode("_around").alias("neighbour"))
+    )

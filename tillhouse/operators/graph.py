@@ -36,17 +36,20 @@ def walks(edges: DataFrame, starts: DataFrame, max_hops: int) -> DataFrame:
 def shortest_paths(
     edges: DataFrame, starts: DataFrame, goals: DataFrame, max_hops: int, nearest_only: bool = False
 ) -> DataFrame:
-    """Find the fewest-hop connections from ``starts`` to other nodes among ``goals`` (both with the column ``node``).
+    """Find the fewest-hop connections from ``starts`` to ``goals`` (both with the column ``node``).
 
-    Returns ``start``, ``node``, ``hops``, ``paths`` (how many paths have that length) and ``weight`` (the lowest sum of
-    the edges' ``weight`` among them). With ``nearest_only`` a start stops searching at the first hop that reaches a
-    goal. All starts advance together, and paths that meet are merged at every hop, so they are counted without being
-    listed.
+    Returns ``start``, ``node``, ``hops`` (0 for a start that is a goal), ``paths`` (how many paths have that length)
+    and ``weight`` (the lowest sum of the edges' ``weight`` among them). With ``nearest_only`` a start stops searching
+    once it has reached a goal. All starts advance together, and paths that meet are merged at every hop, so they are
+    counted without being listed.
     """
     edges, zero = materialize(edges, "edges"), F.lit(0).cast("long")
     frontier = starts.select(F.col("node").alias("start"), "node", zero.alias("so_far"), (zero + 1).alias("paths"))
-    visited, found = frontier.select("start", "node"), []
+    visited = frontier.select("start", "node")
+    found = [lookup(frontier, goals, "node", "left_semi")]
     for hops in range(1, max_hops + 1):
+        if nearest_only:
+            frontier = lookup(frontier, found[-1].select("start").distinct(), "start", "left_anti")
         last_hop = hops == max_hops
         usable = lookup(edges, goals.withColumnRenamed("node", "dst"), "dst", "left_semi") if last_hop else edges
         frontier = (
@@ -57,8 +60,6 @@ def shortest_paths(
         )
         frontier = materialize(frontier, f"hop-{hops}")
         visited = visited.unionByName(frontier.select("start", "node"))
-        arrived = lookup(frontier, goals, "node", "left_semi")
-        found.append(arrived.withColumn("hops", F.lit(hops)))
-        if nearest_only:
-            frontier = lookup(frontier, arrived.select("start").distinct(), "start", "left_anti")
-    return reduce(DataFrame.unionByName, found).withColumnRenamed("so_far", "weight")
+        found.append(lookup(frontier, goals, "node", "left_semi"))
+    numbered = (arrived.withColumn("hops", F.lit(hops)) for hops, arrived in enumerate(found))
+    return reduce(DataFrame.unionByName, numbered).withColumnRenamed("so_far", "weight")

@@ -48,13 +48,15 @@ def sales_key_drivers(spark: SparkSession, data_dir: str, *, week_start: date =
 def store_day_rollup_refresh(
     spark: SparkSession, data_dir: str, *, built_on: date = date(2026, 11, 24), warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Build the store-day rollup as it stood on one day, then add the later loads and show what a refresh changes."""
-    warehouse = open_warehouse(spark, warehouse_dir)
-    scans = read_table(spark, data_dir, "scans")
-    arrived = F.col("loaded_at") < midnight(built_on)
-    rollup.add_scans(warehouse, scans.where(arrived))
-    rollup.refresh(warehouse)
-    rollup.add_scans(warehouse, scans.where(~arrived))
+    """The stored store-day rollup after a refresh with the scans loaded since the last, and which days that changed.
+
+    A new warehouse first gets the rollup as it stood at the start of ``built_on``.
+    """
+    warehouse, scans = open_warehouse(spark, warehouse_dir), read_table(spark, data_dir, "scans")
+    if rollup.ROLLUP not in warehouse.snapshot():
+        rollup.add_scans(warehouse, scans.where(F.col("loaded_at") < midnight(built_on)))
+        rollup.refresh(warehouse)
+    rollup.add_newer_scans(warehouse, scans)
     return rollup.refresh(warehouse)
 
 

@@ -22,12 +22,19 @@ KEYS = ["store_id", "sale_date"]
 
 def add_scans(warehouse: Warehouse, scans: DataFrame) -> None:
     """Append scans to the source table. The rollup keeps its answer until :func:`refresh` is called."""
-    columns = ["scan_id", "store_id", "basket_id", "qty", "unit_cents", "voided"]
+    columns = ["scan_id", "store_id", "basket_id", "qty", "unit_cents", "voided", "loaded_at"]
     with warehouse.commit() as commit:
         added = commit.append(SOURCE, scans.select(*columns, F.to_date("scanned_at").alias("sale_date")))
         commit.append(STALE, added.where(~F.col("voided")).select(*KEYS).distinct())
 
 
+def add_newer_scans(warehouse: Warehouse, scans: DataFrame) -> None:
+    """Append the scans loaded since the last one in the source table. Those of that very moment are added again."""
+    last_load = warehouse.read(SOURCE).agg(F.max("loaded_at").cast("string")).first()[0]
+    newer = F.col("loaded_at") >= F.lit(last_load).cast("timestamp_ntz")
+    add_scans(warehouse, scans if last_load is None else scans.where(newer))
+
+
 def refresh(warehouse: Warehouse) -> DataFrame:
     """Bring the rollup up to date in one commit, and return it with each day marked new, changed or same."""
     with warehouse.commit() as commit:

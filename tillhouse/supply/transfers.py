@@ -23,7 +23,8 @@ def transfer_routes(stores: DataFrame, max_roads: int = 3) -> DataFrame:
     """
     nodes = stores.withColumnRenamed("store_id", "node")
     short, surplus = nodes.where("short_cases > 0").select("node"), nodes.where("surplus_cases > 0").select("node")
-    routes = shortest_paths(road_network(stores), short, surplus, max_roads).select(
+    paths = shortest_paths(road_network(stores), short, surplus, max_roads)
+    routes = paths.where("hops > 0").select(
         F.col("start").alias("to_store"),
         F.col("node").alias("from_store"),
         "hops",
