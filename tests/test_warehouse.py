@@ -85,6 +85,13 @@ def test_an_append_that_does_not_fit_is_refused(spark, warehouse, schema, row, e
     assert warehouse.version == 1
 
 
+def test_every_commit_is_the_next_version(warehouse):
+    for version in range(2, 20):
+        with warehouse.commit():
+            pass
+        assert warehouse.version == version
+
+
 def test_the_second_of_two_overlapping_commits_fails(warehouse):
     with pytest.raises(FileExistsError), warehouse.commit() as slow:
         slow.take("t")

@@ -39,6 +39,7 @@ def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """Make one command per job, with the job's docstring as its help."""
     parser = argparse.ArgumentParser(prog="tillhouse", description="Run one of the grocery chain's data jobs.")
     commands = parser.add_subparsers(title="jobs", metavar="job", required=True)
 
@@ -62,6 +63,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run a command, and write its result to a new folder or show its first rows."""
     options = vars(build_parser().parse_args(arguments))
     job, data_dir, output, file_format = (options.pop(name) for name in ("job", "data_dir", "output", "format"))
     result = job(get_session(job.__name__), data_dir, **options)

@@ -8,6 +8,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.plans.scratch import materialize
 from tillhouse.sources.tables import sold_scans
 
+# The allergens that rule out being free of nuts.
 NUTS = ["peanuts", "tree_nuts"]
 
 

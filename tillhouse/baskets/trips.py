@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.sequences import event_spans, merge_spans
 from tillhouse.sources.tables import distinct_scans
 
+# The longest pause within one trip.
 TRIP_GAP = timedelta(minutes=45)
 
 

@@ -17,6 +17,7 @@ from tillhouse.plans.partitions import spread
 # The health score that each nutrition grade suggests, and the one assumed for any other grade.
 GRADE_SCORES = {"a": 90, "b": 75, "c": 55, "d": 38}
 OTHER_GRADE_SCORE = 22
+# The diet badges and the allergens that a product can declare.
 BADGES = ("contains_nuts", "dairy_free", "gluten_free", "vegan", "vegetarian")
 ALLERGENS = ("egg", "milk", "peanuts", "soy", "tree_nuts", "wheat")
 

@@ -17,6 +17,7 @@ CATALOG = "catalog"
 MASTER = "product_master"
 MASTER_SCHEMA = "barcode string, product_key bigint, name string, load_no int"
 SCAN_FACTS = "scan_facts"
+# Where product keys start, and the step between them.
 FIRST_KEY = 1000
 KEY_STEP = 10
 _PAYLOAD_FIELDS = "nutriments variant, labels variant, packaging string"

@@ -15,6 +15,7 @@ from tillhouse.sources.tables import distinct_scans, sold_scans
 # Stores open at a quarter past, so slots start at 15 and 45 minutes past the hour.
 SLOT_LENGTH = timedelta(minutes=30)
 SLOT_OFFSET = timedelta(minutes=15)
+# The lowest health score that counts as healthy.
 HEALTHY_SCORE = 70
 BARCODE_FAULTS = ("bad_check_digit", "bad_length", "not_numeric")
 

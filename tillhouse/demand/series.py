@@ -24,6 +24,7 @@ def in_date_order() -> WindowSpec:
 
 
 def same_weekday() -> WindowSpec:
+    """The rows of a series that fall on the current row's day of the week."""
     return Window.partitionBy(*SERIES, iso_weekday("sale_date"))
 
 

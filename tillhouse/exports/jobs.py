@@ -12,6 +12,7 @@ from tillhouse.sources.landing import files_in, list_folder, listing
 from tillhouse.sources.tables import read_table, read_tables
 from tillhouse.sources.warehouse import open_warehouse
 
+# Zstandard levels, from fastest to smallest.
 LEVELS = (-5, 1, 3, 19)
 
 

@@ -70,4 +70,5 @@ def reload_store_days(warehouse: Warehouse, lines: DataFrame, nulls_match: bool
 
 
 def store_day_totals(lines: DataFrame) -> DataFrame:
+    """Count lines and units per store and day; undated lines form a day of their own."""
     return lines.groupBy(*STORE_DAY).agg(F.count("*").alias("lines"), total("qty").alias("units"))

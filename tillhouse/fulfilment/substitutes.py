@@ -13,6 +13,7 @@ from tillhouse.operators.nearest import TILE_ITEMS, Measure, Metric, nearest, so
 from tillhouse.operators.ranking import top_rows
 from tillhouse.plans.scratch import materialize
 
+# Points of unlikeness, next to one for each cent of difference in the price per 100 g.
 OTHER_CATEGORY_PENALTY = 1000
 ORGANIC_MISMATCH_PENALTY = 50
 GRAMS_PER_POINT = 10

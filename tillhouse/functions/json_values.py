@@ -27,6 +27,7 @@ def is_json(text: Column) -> Column:
 
 
 def is_json_object(text: Column) -> Column:
+    """Whether the text is exactly one JSON object."""
     return text.rlike(r"\A\s*\{") & is_json(text)
 
 

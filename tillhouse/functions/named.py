@@ -19,6 +19,8 @@ from tillhouse.functions.text import ascii_fold
 
 @dataclass(frozen=True)
 class NamedFunction:
+    """A SQL function, given by the parts of its CREATE FUNCTION statement."""
+
     name: str
     parameters: str
     returns: str
@@ -31,6 +33,7 @@ class NamedFunction:
         )
 
     def call(self, spark: SparkSession, *arguments: Column | str) -> Column:
+        """Register the function and apply it to columns."""
         self.register(spark)
         return F.call_function(self.name, *arguments)
 

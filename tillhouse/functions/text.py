@@ -20,6 +20,7 @@ def matches_wildcard(text: Column, pattern: str) -> Column:
 
 
 def find_all(text: Column | str, pattern: str, group: int = 0) -> Column:
+    """Every match of a pattern, or one group of each."""
     return F.regexp_extract_all(text, F.lit(pattern), group)
 
 

@@ -61,4 +61,5 @@ def to_utc(wall_clock: Column, zone: Column) -> Column:
 
 
 def to_wall_clock(utc: Column, zone: Column) -> Column:
+    """What the clocks of ``zone`` show at an instant."""
     return F.convert_timezone(F.lit("UTC"), zone, utc)

@@ -91,6 +91,7 @@ def run_report(files: DataFrame, since: date, name_pattern: str) -> DataFrame:
 
 
 def breaks_tag_limits(tags: Column) -> Column:
+    """Whether a map of tags has too many entries, a forbidden key, or a key or value that is too long."""
     bad_key = F.exists(F.map_keys(tags), lambda key: key.rlike(FORBIDDEN_TAG_KEY) | (F.length(key) > MAX_TAG_LENGTH))
     long_value = F.exists(F.map_values(tags), lambda value: F.zeroifnull(F.length(value)) > MAX_TAG_LENGTH)
     return (F.size(tags) > MAX_TAGS) | bad_key | long_value

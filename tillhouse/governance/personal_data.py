@@ -19,6 +19,7 @@ class ScanPolicy:
     exclude: tuple[str, ...] = ()
 
     def scans(self, folder: Column) -> Column:
+        """Whether the policy covers a folder."""
         included = F.lit(True) if self.include is None else folder.isin(list(self.include))
         return included & ~folder.isin(list(self.exclude))
 

@@ -29,10 +29,10 @@ def extend_spans(
 ) -> DataFrame:
     """Apply further complete snapshots to the open spans, and return those spans with the ones that followed them.
 
-    ``snapshots`` lists the ``group`` and ``day`` of each snapshot to apply, and ``rows`` holds their contents. A span
-    (``start_date``, ``end_date``) is a run of consecutive snapshots that hold a key with one non-null value; it ends at
-    the next snapshot. The open spans stand in for everything earlier, so closed history is never read, and a key
-    gathers at most one reading per snapshot.
+    ``snapshots`` gives each ``group`` the sorted ``days`` of the snapshots to apply, and ``rows`` holds their contents.
+    A span (``start_date``, ``end_date``) is a run of consecutive snapshots that hold a key with one non-null value; it
+    ends at the next snapshot. The open spans stand in for everything earlier, so closed history is never read, and a
+    key gathers at most one reading per snapshot.
     """
 
     def as_readings(table: DataFrame, date: str, carried: bool) -> DataFrame:
@@ -54,10 +54,9 @@ def extend_spans(
         .groupBy(group, key)
         .agg(F.collect_set("reading").alias("readings"))
     )
-    calendars = snapshots.groupBy(group).agg(F.sort_array(F.collect_set(day)).alias("days"))
     listed = F.filter(F.transform("readings", numbered), lambda reading: reading["number"].isNotNull())
     return (
-        lookup(series, calendars, group)
+        lookup(series, snapshots, group)
         .withColumn("readings", F.sort_array(listed))
         .select(group, key, F.inline(F.zip_with(_run_edges("readings", -1), _run_edges("readings", 1), span)))
     )

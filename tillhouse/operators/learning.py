@@ -18,6 +18,7 @@ VOCABULARY_SIZE = 1 << 18
 
 
 def feature_vector(features: Sequence[Column]) -> Column:
+    """Pack numeric columns into the ``features`` vector that Spark ML expects."""
     return array_to_vector(F.array(*(feature.cast("double") for feature in features))).alias("features")
 
 

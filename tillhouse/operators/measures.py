@@ -30,6 +30,7 @@ class WindowMeasure:
     restart: str | None = None
 
     def column(self, dimensions: Sequence[str], index: Column) -> Column:
+        """The measure as a window over each group's periods, which ``index`` numbers."""
         groups = [*dimensions, F.expr(self.restart)] if self.restart else dimensions
         frame = Window.partitionBy(*groups).orderBy(index).rangeBetween(self.start, self.end)
         return F.expr(self.aggregate).over(frame).alias(self.name)

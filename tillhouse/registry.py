@@ -28,6 +28,7 @@ def all_jobs() -> dict[str, Job]:
 
 
 def subject_of(job: Job) -> str:
+    """The name of the package that a job belongs to."""
     return job.__module__.split(".")[-2]
 
 

@@ -12,6 +12,7 @@ from tillhouse.reviews.triage import NO_ISSUE
 
 # A single complaint is not yet a theme.
 MIN_MENTIONS = 2
+# How a headline words each of the service desk's complaint labels.
 ISSUE_PHRASES = {
     "out_of_stock": "empty shelves",
     "price": "prices",

@@ -54,6 +54,7 @@ def flag_faulty_products(labelled: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def problem_scores(flags: DataFrame) -> DataFrame:
+    """Score :func:`flag_faulty_products` over the reviews that the service desk labelled."""
     predicted, actual = F.col("predicted"), F.col("actual")
     return flags.agg(
         F.count(actual).alias("labelled"),

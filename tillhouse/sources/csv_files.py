@@ -19,6 +19,7 @@ BLOCK_LINES = 5000
 
 
 def as_text(cell: Column) -> Column:
+    """The reader for a cell that may hold anything."""
     return cell
 
 

@@ -58,6 +58,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Read several tables, in the order named."""
     return [read_table(spark, data_dir, name) for name in names]
 
 

@@ -10,6 +10,7 @@ that a change leaves the rest of the history alone.
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -24,6 +25,9 @@ from tillhouse.sources.filesystem import SharedPath
 
 _PARTITION = "_partition"
 
+# Tells from a partition's value, as text, whether it is wanted.
+PartitionTest = Callable[[str], bool]
+
 
 class Snapshot:
     """The tables of a warehouse as of one version, and the last micro-batch that each stream had applied by then."""
@@ -43,11 +47,17 @@ class Snapshot:
     def comment(self, name: str) -> str | None:
         return self._tables[name]["comment"]
 
-    def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
-        """Scan a table. One that doesn't exist yet is empty if ``schema`` is given, and an error otherwise."""
+    def read(
+        self, name: str, schema: StructType | str | None = None, partitions: PartitionTest | None = None
+    ) -> DataFrame:
+        """Scan a table or some of its partitions. A table that doesn't exist yet is empty if ``schema`` is given."""
         if name not in self and schema is not None:
             return empty_table(self._spark, schema)
-        return self._scan(name, self._tables[name]["folders"])
+        return self._scan(name, self._folders(name, partitions))
+
+    def _folders(self, name: str, partitions: PartitionTest | None) -> list[str]:
+        folders = self._tables[name]["folders"]
+        return [folder for folder in folders if partitions is None or partitions(folder.partition("=")[2])]
 
     def _scan(self, name: str, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -84,10 +94,9 @@ class Commit(Snapshot):
         self.create(name, StructType(fields), earlier.get("comment"), earlier.get("partition_by"))
         return self.append(name, rows)
 
-    def take(self, name: str, partitions: Callable[[str], bool] = lambda value: True) -> DataFrame:
-        """Empty a table, or the partitions whose value passes a test, and return the rows that they held."""
-        folders = self._tables[name]["folders"]
-        return self._detach(name, [folder for folder in folders if partitions(folder.partition("=")[2])])
+    def take(self, name: str, partitions: PartitionTest | None = None) -> DataFrame:
+        """Empty a table or some of its partitions, and return the rows that they held."""
+        return self._detach(name, self._folders(name, partitions))
 
     def delete(self, name: str, keys: DataFrame, nulls_match: bool = True) -> None:
         """Delete the rows that equal a row of ``keys`` in its columns. Only folders that hold one are rewritten."""
@@ -119,6 +128,7 @@ class Commit(Snapshot):
         return self.replace(name, differing, keys)
 
     def record(self) -> str:
+        """The text that publishes these changes."""
         return json.dumps({"last_batches": self.last_batches, "tables": self._tables})
 
     def _write(self, name: str, rows: DataFrame) -> list[str]:
@@ -150,10 +160,14 @@ class Warehouse:
 
     @property
     def version(self) -> int:
-        records = SharedPath(self.spark, f"{self.path}/_commits").names(".json")
-        return max((int(name.removesuffix(".json")) for name in records), default=0)
+        """The newest version. Versions have no gaps, so it is found by probing, however long the history is."""
+        beyond = 1
+        while self._record_path(beyond).exists():
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, beyond // 2, key=lambda n: not self._record_path(n).exists())
 
     def snapshot(self, version: int | None = None) -> Snapshot:
+        """The tables as of a version, by default the newest."""
         return Snapshot(self.spark, self.path, self._record(self.version if version is None else version))
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:

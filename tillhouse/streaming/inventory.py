@@ -9,7 +9,21 @@ from tillhouse.streaming.sink import Flow
 
 HISTORY = "inventory_history"
 HISTORY_SCHEMA = "store_id string, sku string, on_hand int, start_date date, end_date date"
-APPLIED = "applied_snapshots"
+PROGRESS = "snapshot_progress"
+PROGRESS_SCHEMA = "store_id string, last_applied date"
+
+
+def _advance(commit: Commit, batch: DataFrame) -> DataFrame:
+    """Move each store's mark on to its newest snapshot, and return the ``days`` of those that were beyond it."""
+    marks = commit.read(PROGRESS, PROGRESS_SCHEMA).select("store_id", F.col("last_applied").alias("mark"))
+    arrived = batch.groupBy("store_id").agg(F.collect_set("sale_date").alias("days"))
+    mark = F.col("mark")
+    progress = marks.join(arrived, "store_id", "full").select(
+        "store_id",
+        F.greatest(mark, F.array_max("days")).alias("last_applied"),
+        F.sort_array(F.filter("days", lambda day: mark.isNull() | (day > mark))).alias("days"),
+    )
+    return commit.overwrite(PROGRESS, progress).select("store_id", "days")
 
 
 def update_inventory(commit: Commit, batch: DataFrame) -> None:
@@ -19,10 +33,7 @@ def update_inventory(commit: Commit, batch: DataFrame) -> None:
     once and never read again.
     """
     commit.create(HISTORY, HISTORY_SCHEMA, partition_by="IF(end_date IS NULL, 'open', 'closed')")
-    arrived = batch.select("store_id", "sale_date").distinct()
-    progress = commit.read(APPLIED, arrived.schema).groupBy("store_id").agg(F.max("sale_date").alias("last_applied"))
-    newer = arrived.join(progress, "store_id", "left").where("last_applied IS NULL OR sale_date > last_applied")
-    unseen = commit.append(APPLIED, newer.drop("last_applied"))
+    unseen = _advance(commit, batch)
     open_spans = commit.take(HISTORY, lambda state: state == "open")
     commit.append(HISTORY, extend_spans(open_spans, batch, unseen, "store_id", "sale_date", "sku", "on_hand"))
 

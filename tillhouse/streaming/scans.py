@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.baskets.trips import TRIP_GAP
 from tillhouse.checkout.lanes import SLOT_LENGTH, SLOT_OFFSET
 from tillhouse.functions.numbers import line_cents, wide
-from tillhouse.functions.times import midnight, slot_start
+from tillhouse.functions.times import slot_start
 from tillhouse.operators.sequences import event_spans, merge_spans
 from tillhouse.plans.partitions import days_of
 from tillhouse.sources.warehouse import Commit
@@ -25,8 +25,8 @@ TRIPS_SCHEMA = "loyalty_id bigint, first_scan timestamp_ntz, last_scan timestamp
 _ID_RUN_BITS = 9
 
 
-def _unseen(commit: Commit, batch: DataFrame, since: date, *columns: str) -> DataFrame:
-    """Record and return the scans not seen before. None is older than ``since``, so older records aren't read.
+def _unseen(commit: Commit, batch: DataFrame, days: set[date], *columns: str) -> DataFrame:
+    """Record and return the scans not seen before. Records of batches that ended before these ``days`` aren't read.
 
     Scans are bundled into sets of up to 512 neighbouring ids. One shuffle then both removes the batch's own copies and
     meets the ids on record.
@@ -34,11 +34,13 @@ def _unseen(commit: Commit, batch: DataFrame, since: date, *columns: str) -> Dat
     bundle = F.collect_set(F.struct("scan_id", "scanned_at", *columns)).alias("scans")
     runs = batch.groupBy(F.shiftright("scan_id", _ID_RUN_BITS).alias("id_run")).agg(bundle)
     if SEEN in commit:
-        recent = commit.read(SEEN).where(F.col("latest") >= midnight(since))
+        recent = commit.read(SEEN, partitions=lambda last_day: date.fromisoformat(last_day) >= min(days))
         seen = recent.groupBy("id_run").agg(F.flatten(F.collect_list("scans.scan_id")).alias("seen"))
         new = F.filter("scans", lambda scan: ~F.array_contains("seen", scan["scan_id"]).eqNullSafe(True))
         runs = runs.join(seen, "id_run", "left").select("id_run", new.alias("scans"))
-    return commit.append(SEEN, runs.withColumn("latest", F.array_max("scans.scanned_at"))).select(F.inline("scans"))
+    record = runs.withColumn("last_day", F.lit(max(days)))
+    commit.create(SEEN, record.schema, partition_by="last_day")
+    return commit.append(SEEN, record).select(F.inline("scans"))
 
 
 def update_slots(commit: Commit, batch: DataFrame) -> None:
@@ -48,7 +50,7 @@ def update_slots(commit: Commit, batch: DataFrame) -> None:
     days = days_of(sold, slot)
     if not days:
         return
-    added = _unseen(commit, sold, min(days), "store_id", "qty", "unit_cents").select(
+    added = _unseen(commit, sold, days, "store_id", "qty", "unit_cents").select(
         "store_id",
         slot.alias("slot_start"),
         wide(1).alias("scans"),
@@ -65,11 +67,11 @@ def update_trips(commit: Commit, batch: DataFrame) -> None:
     commit.create(TRIPS, TRIPS_SCHEMA, partition_by="date(last_scan)")
     card = ["loyalty_id"]
     carded = batch.dropna(subset=card)
-    since = min(days_of(carded, F.col("scanned_at") - F.lit(TRIP_GAP)), default=None)
-    if since is None:
+    days = days_of(carded, F.col("scanned_at") - F.lit(TRIP_GAP))
+    if not days:
         return
-    added = event_spans(_unseen(commit, carded, since, *card), card, "scanned_at", TRIP_GAP)
-    stored = commit.take(TRIPS, lambda day: date.fromisoformat(day) >= since)
+    added = event_spans(_unseen(commit, carded, days, *card), card, "scanned_at", TRIP_GAP)
+    stored = commit.take(TRIPS, lambda day: date.fromisoformat(day) >= min(days))
     commit.append(TRIPS, merge_spans(added.union(stored), card, TRIP_GAP).drop("session_no").toDF(*stored.columns))
 
 

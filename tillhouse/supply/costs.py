@@ -100,6 +100,7 @@ def store_costs(warehouse: Warehouse, costs: DataFrame, view: str = "supplier_pr
 
 
 def with_unit_cost(records: DataFrame) -> DataFrame:
+    """Add the cost of one unit, rounded half up to the cent, with its column comment."""
     return records.select("*", scaled(_unit_cents(), 10).alias("unit_cost", metadata={"comment": "Dollars per unit"}))
 
 
