@@ -36,11 +36,15 @@ class Unlikeness(Metric):
         ends = [F.struct(*(end(name).alias(name) for name in self.features)) for end in (F.min, F.max)]
         ranges = placed.groupBy("cell").agg(*ends).toArrow()
         filled = ranges["cell"].to_numpy()
-        measure = self._to_ranges(*(pd.DataFrame(end.to_pylist()) for end in ranges.columns[1:]))
+        low, high = (pd.DataFrame(end.to_pylist()) for end in ranges.columns[1:])
+        measure = self._to_ranges(low, high)
+        # A cell that straddles two kinds of product spans all prices and seems near to everything. Scores are whole
+        # numbers, so half a point off the other cells puts them first without widening any search.
+        head_start = 0.5 * (low == high)[["category", "organic"]].all(axis=1).to_numpy()
 
         def bounds(queries: pd.DataFrame) -> np.ndarray:
             lowest = np.full((len(queries), cells), np.inf)
-            lowest[:, filled] = measure(queries)
+            lowest[:, filled] = measure(queries) - head_start
             return lowest
 
         return placed, bounds
@@ -54,11 +58,13 @@ class Unlikeness(Metric):
             place = np.searchsorted(names, rows["category"], "left") + np.searchsorted(names, rows["category"], "right")
             return np.array([place, rows["organic"], rows["unit_price"], rows["pack_g"]], dtype=np.int64)
 
-        lowest, highest = coordinates(low)[:, None, :], coordinates(high)[:, None, :]
+        lowest, highest = coordinates(low), coordinates(high)
 
         def measure(queries: pd.DataFrame) -> np.ndarray:
-            wanted = coordinates(queries)[:, :, None]
-            category, organic, price, grams = np.maximum(np.maximum(lowest - wanted, wanted - highest), 0)
+            category, organic, price, grams = (
+                np.abs(wanted.clip(start, end) - wanted)
+                for wanted, start, end in zip(coordinates(queries)[:, :, None], lowest, highest)
+            )
             penalties = OTHER_CATEGORY_PENALTY * (category > 0) + ORGANIC_MISMATCH_PENALTY * organic
             return (penalties + price + grams // GRAMS_PER_POINT).astype(float)
 

@@ -19,7 +19,7 @@ def as_regex(pattern: Column) -> Column:
     braces_escaped = F.regexp_replace(pattern, r"(?<!\\)(?<!\\[pPx])\{(?![0-9]+(?:,[0-9]*)?\})", r"\\{")
     prepared = F.concat(F.lit("(?dU)"), braces_escaped)
     compiles = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("matches"), prepared, F.lit(""))
-    return F.when(compiles.isNotNull(), prepared)
+    return F.when(~pattern.rlike(SPECIAL) | compiles.isNotNull(), prepared)
 
 
 def required_literals(pattern: Column) -> Column:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
 from tillhouse.functions.numbers import total, wide
-from tillhouse.plans.partitions import BLOCK, sorted_blocks
-from tillhouse.plans.scratch import materialize
+from tillhouse.plans.scratch import staging_folder
+from tillhouse.sources.filesystem import SharedPath
 
 _SHA256_STATE_BYTES = 112
 
@@ -74,9 +74,11 @@ def ordered_sha256(rows: DataFrame, order: Sequence[str], text: Column) -> str:
     task that takes over the 112-byte state of the one before, so the whole text is never in one place. Where no
     outside system has to reproduce the value, :func:`fingerprint` is faster.
     """
-    blocks = materialize(sorted_blocks(rows.select(*order, text.cast("binary").alias("_text")), order), "checksum")
-    state = None
-    for block in sorted(row[BLOCK] for row in blocks.select(BLOCK).distinct().collect()):
-        texts = blocks.where(F.col(BLOCK) == block).coalesce(1).sortWithinPartitions(*order).select("_text")
-        state = _absorb_block(texts, state)
+    spark, lines, state = rows.sparkSession, rows.select(*order, text.cast("binary").alias("_text")), None
+    with staging_folder(spark, "checksum") as folder:
+        lines.orderBy(*order).write.parquet(f"{folder}/lines")
+        # A file's name starts with the number of its block, which may outgrow its padding.
+        for name in sorted(SharedPath(spark, f"{folder}/lines").names(".parquet"), key=lambda name: (len(name), name)):
+            block = spark.read.schema(lines.schema).parquet(f"{folder}/lines/{name}")
+            state = _absorb_block(block.coalesce(1).sortWithinPartitions(*order).select("_text"), state)
     return _Sha256(state).hexdigest()

@@ -136,6 +136,7 @@ def _search_cells(routed: DataFrame, items: DataFrame, metric: Metric, k: int, t
     def every_part(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
+    # One row per cell, of which the metric allows only so many.
     layout = F.broadcast(parts(items, tile_items, "shards").join(parts(probes, TILE_QUERIES, "slices"), "cell"))
     tile = ["cell", "shard", "slice"]
     asking = probes.join(layout, "cell").select(

@@ -47,6 +47,7 @@ class Cosine(Metric):
         model = clustering.fit(directed.sample(min(1.0, cells * _ITEMS_PER_CENTRE / count), seed=1))
         centres = np.array(model.clusterCenters())
 
+        # There are at most ``max_cells`` centres, and as many radii below.
         listed = items.sparkSession.createDataFrame(enumerate(centres.tolist()), "cell int, centre array<double>")
         squares = F.zip_with("direction", "centre", lambda x, y: (x - y) * (x - y))
         offset = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda sum_, square: sum_ + square))
