@@ -73,6 +73,22 @@ def test_filters_reach_the_scan_and_unused_columns_are_not_read(spark, sample, c
     assert pushed in scans and unread not in scans
 
 
+@pytest.mark.parametrize(
+    "name, source",
+    [
+        ("feedback_digest", "shopper_texts"),
+        ("flyer_brand_reach", "flyers"),
+        ("join_contract_audit", "scans"),
+        ("price_book_switch", "scans"),
+        ("rolling_store_sales", "shelf_days"),
+        ("store_kpis", "scans"),
+    ],
+)
+def test_reports_at_several_grains_read_their_facts_once(spark, sample, configure, name, source):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    assert _plan(all_jobs()[name](spark, sample)).count(f"/{source}.parquet") == 1
+
+
 @pytest.mark.parametrize("name", ["delivery_note_ingest", "tote_manifest_flatten", "store_label_cleanup"])
 def test_python_helpers_run_once_per_row(spark, sample, name):
     assert _plan(all_jobs()[name](spark, sample)).count("ArrowEvalPython") == 1

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import wide
 from tillhouse.operators.spatial import strictly_inside, within_distance
+from tillhouse.plans.scratch import materialize
 
 
 def delivery_coverage(homes: DataFrame, stores: DataFrame, radius_m: int) -> DataFrame:
@@ -45,6 +46,7 @@ def zone_homes(flyers: DataFrame, homes: DataFrame) -> DataFrame:
         *(F.least(f"{axis}1", f"{axis}2").alias(f"{axis}_min") for axis in "xy"),
         *(F.greatest(f"{axis}1", f"{axis}2").alias(f"{axis}_max") for axis in "xy"),
     )
-    reached = strictly_inside(homes.select("home_id", "x_m", "y_m"), zones)
+    inside = strictly_inside(homes.select("home_id", "x_m", "y_m"), zones)
+    reached = materialize(inside.select("flyer_id", "home_id", "npoints", "area_m2"), "zone-homes")
     empty = zones.join(reached.select("flyer_id").distinct(), "flyer_id", "left_anti")
-    return reached.unionByName(empty, allowMissingColumns=True).select("flyer_id", "home_id", "npoints", "area_m2")
+    return reached.unionByName(empty, allowMissingColumns=True).select(*reached.columns)

@@ -9,7 +9,6 @@ from tillhouse.functions.json_values import json_integer
 from tillhouse.functions.numbers import divide_half_up, total
 from tillhouse.functions.text import matches_wildcard
 from tillhouse.functions.times import midnight, minutes_between, seconds_between
-from tillhouse.operators.joins import lookup
 from tillhouse.sources.json_lines import log_time, read_json_lines
 from tillhouse.sources.landing import files_in
 
@@ -71,21 +70,35 @@ def job_updates(files: DataFrame, since: date) -> DataFrame:
 def run_report(files: DataFrame, since: date, name_pattern: str) -> DataFrame:
     """Report outcomes and durations by job name, since a job that is deleted and made again keeps only its name."""
     jobs = job_definitions(files).where(matches_wildcard(F.col("name"), name_pattern))
-    job, state = F.struct(*JOB), F.col("result_state")
-    ending = F.struct("period_end", F.coalesce(state, F.lit("RUNNING")).alias("state"))
+    state = F.col("result_state")
+    counts = {
+        "updates": F.count("*"),
+        "completed": F.count_if(state == "COMPLETED"),
+        "failed": F.count_if(state == "FAILED"),
+        "canceled": F.count_if(state == "CANCELED"),
+        "running": F.count_if(state.isNull()),
+        "full_refreshes": F.count_if(F.col("update_type") == "FULL_REFRESH"),
+    }
+    per_job = (
+        job_updates(files, since)
+        .groupBy(*JOB)
+        .agg(
+            *(count.alias(name) for name, count in counts.items()),
+            F.sum("seconds").alias("total_seconds"),
+            F.max("seconds").alias("max_seconds"),
+            F.max(F.struct("period_end", F.coalesce(state, F.lit("RUNNING")).alias("state"))).alias("ending"),
+        )
+    )
     return (
-        lookup(job_updates(files, since), jobs, JOB, "inner")
+        per_job.join(jobs, JOB)
         .groupBy("name")
         .agg(
-            F.count_distinct(job).alias("job_ids"),
-            F.count_distinct(F.when(F.col("deleted"), job)).alias("deleted_ids"),
-            F.count("*").alias("updates"),
-            *(F.count_if(state == name.upper()).alias(name) for name in ("completed", "failed", "canceled")),
-            F.count_if(state.isNull()).alias("running"),
-            F.count_if(F.col("update_type") == "FULL_REFRESH").alias("full_refreshes"),
-            divide_half_up(F.sum("seconds"), F.count("*")).alias("avg_seconds"),
-            F.max("seconds").alias("max_seconds"),
-            F.max(ending)["state"].alias("last_result"),
+            F.count("*").alias("job_ids"),
+            F.count_if("deleted").alias("deleted_ids"),
+            *(F.sum(name).alias(name) for name in counts),
+            divide_half_up(F.sum("total_seconds"), F.sum("updates")).alias("avg_seconds"),
+            F.max("max_seconds").alias("max_seconds"),
+            F.max("ending")["state"].alias("last_result"),
         )
     )
 

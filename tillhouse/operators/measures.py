@@ -1,6 +1,6 @@
 """Measures that are defined once and evaluated at any grain."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -60,16 +60,20 @@ def evaluate(
     )
 
 
-def sum_once_per_key(rows: DataFrame, group: Sequence[str], key: str, value: str, count: str) -> DataFrame:
-    """Sum a value that a join has repeated, counting it once per ``key`` of the table it came from.
+def sum_once_per_key(rows: DataFrame, group: Sequence[str], values: Mapping[str, str]) -> DataFrame:
+    """Sum values that a join has repeated, each once per row of the table it came from, in one pass.
 
-    Returns per group ``count`` (distinct keys), ``value`` (the true sum), ``naive_<value>`` (the sum over all rows)
-    and ``joined_rows``.
+    ``values`` maps each table's key, which is never null, to its value. Returns per group ``joined_rows`` and, for each
+    table, ``<key>_count``, the true sum under the value's name, and ``naive_<value>``, the sum over all joined rows.
     """
-    per_key = rows.groupBy(*group, key, value).agg(F.count("*").alias("joined_rows"))
-    return per_key.groupBy(*group).agg(
-        F.count("*").alias(count),
-        F.sum(value).alias(value),
-        F.sum(F.col(value) * F.col("joined_rows")).alias(f"naive_{value}"),
-        F.sum("joined_rows").alias("joined_rows"),
-    )
+    grains = [[*group, key, value] for key, value in values.items()]
+    per_key = rows.groupingSets(grains, *group, *values, *values.values()).agg(F.count("*").alias("_repeats"))
+    repeats, any_key = F.col("_repeats"), next(iter(values))
+    figures = [F.sum(F.when(F.col(any_key).isNotNull(), repeats)).alias("joined_rows")]
+    for key, value in values.items():
+        figures += [
+            F.count(key).alias(f"{key}_count"),
+            F.sum(value).alias(value),
+            F.sum(F.col(value) * repeats).alias(f"naive_{value}"),
+        ]
+    return per_key.groupBy(*group).agg(*figures)

@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.numbers import total
 from tillhouse.functions.text import word_table
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import top_rows
@@ -22,27 +23,45 @@ ISSUE_PHRASES = {
 }
 
 
-def _most_frequent(rows: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
-    """Per group, ``label`` becomes its commonest ``value`` (the first of equals), its ``count``, and ``tied``."""
-    counts = rows.dropna(subset=label).groupBy(*keys, label).count()
-    figures = F.struct(F.min(label).alias("value"), F.max("count").alias("count"), (F.count("*") > 1).alias("tied"))
-    return top_rows(counts, keys, [F.desc("count")], 1, "_rank", ties=True).groupBy(*keys).agg(figures.alias(label))
+def _label_tiers(reviews: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Count each group's labels, and put those of a ``field`` with equally many ``votes`` in one row.
+
+    Missing labels, and the issue label for no complaint, have null votes.
+    """
+    label = F.col("label")
+    is_vote = label.isNotNull() & ((F.col("field") != "issue") | (label != NO_ISSUE))
+    return (
+        reviews.unpivot(list(keys), ["issue", "sentiment"], "field", "label")
+        .groupBy(*keys, "field", label)
+        .count()
+        .groupBy(*keys, "field", F.when(is_vote, F.col("count")).alias("votes"))
+        .agg(
+            F.min(label).alias("first_label"),
+            (F.count("*") > 1).alias("tied"),
+            F.sum("count").alias("reviews"),
+            F.bool_or(label.eqNullSafe("out_of_stock")).alias("out_of_stock"),
+        )
+    )
 
 
 def _digest(reviews: DataFrame, keys: Sequence[str]) -> DataFrame:
-    totals = reviews.groupBy(*keys).agg(
-        F.count("*").alias("comments"), F.bool_or(F.col("issue").eqNullSafe("out_of_stock")).alias("any_out_of_stock")
-    )
-    issues = _most_frequent(reviews.where(F.col("issue") != NO_ISSUE), keys, "issue")
-    moods = _most_frequent(reviews, keys, "sentiment")
-    return lookup(lookup(totals, issues, keys, nulls_match=True), moods, keys, nulls_match=True).select(
-        *keys,
-        "comments",
-        F.when(F.col("issue.count") >= MIN_MENTIONS, F.col("issue.value")).otherwise(NO_ISSUE).alias("top_issue"),
-        F.zeroifnull("issue.count").alias("mentions"),
-        F.col("issue.tied").eqNullSafe(True).alias("tied"),
-        F.col("sentiment.value").alias("sentiment"),
-        "any_out_of_stock",
+    is_issue = F.col("field") == "issue"
+
+    def leader(of_field: Column) -> Column:
+        return F.max(F.when(of_field & F.col("votes").isNotNull(), F.struct("votes", "first_label", "tied")))
+
+    issue, mood = leader(is_issue), leader(~is_issue)
+    return (
+        _label_tiers(reviews, keys)
+        .groupBy(*keys)
+        .agg(
+            total("reviews", is_issue).alias("comments"),
+            F.when(issue["votes"] >= MIN_MENTIONS, issue["first_label"]).otherwise(NO_ISSUE).alias("top_issue"),
+            F.coalesce(issue["votes"], F.lit(0)).alias("mentions"),
+            issue["tied"].eqNullSafe(True).alias("tied"),
+            mood["first_label"].alias("sentiment"),
+            F.bool_or(is_issue & F.col("out_of_stock")).alias("any_out_of_stock"),
+        )
     )
 
 
@@ -60,11 +79,13 @@ def headlines(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """
     keys = ["department"]
     placed = lookup(reviews.select("sku", "issue", "sentiment"), products.select("sku", "name", *keys), "sku")
-    culprits = _most_frequent(placed.withColumnRenamed("issue", "top_issue"), [*keys, "top_issue"], "name")
-    digest = lookup(_digest(placed, keys), culprits, [*keys, "top_issue"], nulls_match=True)
+    complaint_keys = [*keys, "top_issue"]
+    per_name = placed.withColumnRenamed("issue", "top_issue").groupBy(*complaint_keys, "name").count()
+    culprits = top_rows(per_name.dropna(subset="name"), complaint_keys, [F.desc("count"), "name"], 1, "_place")
+    digest = lookup(_digest(placed, keys), culprits, complaint_keys, nulls_match=True)
 
     issue, comments = F.col("top_issue"), F.col("comments")
-    product = F.when(issue != NO_ISSUE, F.trim(F.regexp_replace("name.value", r"\s+", " ")))
+    product = F.when(issue != NO_ISSUE, F.trim(F.regexp_replace("name", r"\s+", " ")))
     subject = F.coalesce(F.initcap("department"), F.lit("Unassigned products"))
     mood = F.coalesce(F.concat(F.lit("the mood is mainly "), "sentiment"), F.lit("the mood is unrated"))
     extent = F.concat(comments, F.when(comments == 1, " review").otherwise(" reviews"))

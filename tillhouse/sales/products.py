@@ -61,12 +61,10 @@ def brand_reach(flyers: DataFrame, products: DataFrame) -> DataFrame:
     """
     advertised = flyers.select("flyer_id", "households", F.explode("slots.sku").alias("sku"))
     slots = lookup(advertised, products.select("sku", "brand", F.col("weekly_units").alias("units")), "sku", "inner")
-    by_product = sum_once_per_key(slots, ["brand"], "sku", "units", "products")
-    by_flyer = sum_once_per_key(slots, ["brand"], "flyer_id", "households", "flyers").drop("joined_rows")
-    return lookup(by_product, by_flyer, "brand", "inner", nulls_match=True).select(
+    return sum_once_per_key(slots, ["brand"], {"sku": "units", "flyer_id": "households"}).select(
         "brand",
         F.col("joined_rows").alias("slots"),
-        "products",
+        F.col("sku_count").alias("products"),
         "units",
         "naive_units",
         "households",
