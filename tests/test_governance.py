@@ -96,3 +96,18 @@ def test_the_run_report_takes_a_start_and_a_name_pattern(spark, sample):
     everything, recent = updates(name_pattern="%"), updates(since=date(2026, 11, 20))
     assert set(recent) < set(everything)
     assert all(name.startswith("store") and recent[name] < everything[name] for name in recent)
+
+
+def test_policies_can_be_kept_in_a_file(spark, awkward, tmp_path):
+    stored = tmp_path / "policies.json"
+    stored.write_text('{"paid": "price_cents > 0"}')
+    audit = dict(tuples(jobs.price_policy_audit(spark, awkward, policy_file=str(stored)), "scope", "n_rows"))
+    hidden = tuples(jobs.uncovered_price_rows(spark, awkward, policy_file=str(stored)), "price_cents")
+    assert audit["paid"] == audit["visible"] > 0 and audit["uncovered"] == len(hidden) and max(hidden) == (0,)
+
+
+def test_one_request_sees_its_own_part_of_the_view_and_half_a_request_nothing(spark, awkward):
+    own = jobs.store_scoped_prices(spark, awkward).where("store_id = 'S1' AND role = 'clerk'")
+    assert tuples(jobs.store_scoped_prices(spark, awkward, store_id="S1", role="clerk")) == tuples(own) != []
+    with pytest.raises(ValueError, match="a store and a role"):
+        jobs.store_scoped_prices(spark, awkward, store_id="S1")

@@ -9,6 +9,8 @@ from tillhouse.operators.joins import lookup, with_group_figures
 from tillhouse.operators.ranking import top_rows
 from tillhouse.plans.partitions import BLOCK, sorted_blocks
 from tillhouse.registry import all_jobs
+from tillhouse.sources.warehouse import open_warehouse
+from tillhouse.streaming.sink import follow_folder
 
 
 def _plan(rows):
@@ -44,6 +46,19 @@ def test_group_figures_split_a_hot_group(skewed):
     assert "skew=true" in _plan(result) and "Window" not in _plan(result)
 
 
+def test_a_hot_key_is_split_inside_a_micro_batch_too(spark, skewed, tmp_path):
+    inbox, plans = str(tmp_path / "inbox"), []
+
+    def update(commit, batch):
+        result = with_group_figures(batch, ["key"], F.count("*").alias("size")).where("id < size")
+        result.collect()
+        plans.append(_plan(result))
+
+    skewed.write.parquet(inbox)
+    follow_folder(inbox, skewed.schema, open_warehouse(spark), update).awaitTermination()
+    assert ["skew=true" in plan for plan in plans] == [True]
+
+
 def test_a_hot_group_spans_many_sorted_blocks(skewed):
     sizes = sorted_blocks(skewed, ["key", "id"]).groupBy(BLOCK).count()
     assert sizes.agg(F.max("count")).first()[0] < 9000

@@ -1,5 +1,7 @@
 """Basket jobs over a folder of the chain's tables."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.baskets import contents, reach, trips, values
@@ -44,9 +46,9 @@ def mailing_overlap_sketches(spark: SparkSession, data_dir: str, *, warehouse_di
     return reach.audience_overlap(sketches, homes.where("emailed"))
 
 
-def shopping_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each loyalty card's trips; a pause of more than 45 minutes starts a new one."""
-    return trips.cut_trips(read_table(spark, data_dir, "scans"))
+def shopping_trips(spark: SparkSession, data_dir: str, *, gap_minutes: int = trips.GAP_MINUTES) -> DataFrame:
+    """Each loyalty card's trips; a pause longer than the gap starts a new one."""
+    return trips.cut_trips(read_table(spark, data_dir, "scans"), timedelta(minutes=gap_minutes))
 
 
 def basket_reports(spark: SparkSession, data_dir: str) -> DataFrame:

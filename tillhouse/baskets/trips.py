@@ -9,7 +9,8 @@ from tillhouse.operators.sequences import event_spans, merge_spans
 from tillhouse.sources.tables import distinct_scans
 
 # The longest pause within one trip.
-TRIP_GAP = timedelta(minutes=45)
+GAP_MINUTES = 45
+TRIP_GAP = timedelta(minutes=GAP_MINUTES)
 
 
 def cut_trips(scans: DataFrame, gap: timedelta = TRIP_GAP) -> DataFrame:

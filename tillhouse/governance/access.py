@@ -1,12 +1,14 @@
 """Who may see which shelf prices."""
 
+import json
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import rounded_ratio, total, wide
 from tillhouse.operators.joins import lookup, newest_version
+from tillhouse.sources.filesystem import SharedPath
 
 BUYER = "buyer"
 ROLES = (BUYER, "clerk")
@@ -58,6 +60,11 @@ def regional_prices(price_files: DataFrame, stores: DataFrame) -> DataFrame:
     return lookup(_current_lists(price_files), stores.select("store_id", "region"), "store_id")
 
 
+def read_policies(spark: SparkSession, path: str | None) -> Mapping[str, str]:
+    """Read policies stored as a JSON object of names and SQL conditions; without a file, the chain's standing ones."""
+    return json.loads(SharedPath(spark, path).read_text()) if path else POLICIES
+
+
 def _opened_by_any(policies: Mapping[str, str]) -> Column:
     return F.array_max(F.array(F.lit(False), *map(F.expr, policies.values())))
 

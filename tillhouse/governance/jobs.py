@@ -43,13 +43,15 @@ def broken_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.broken_scan_keys(scans, keys.scan_relationships(*targets))
 
 
-def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_freshness(
+    spark: SparkSession, data_dir: str, *, scan_minutes: int = 15, delivery_minutes: int = 120, price_minutes: int = 30
+) -> DataFrame:
     """Late rows per store in the scan, delivery and price feeds, each against its own time limit."""
     scans, files, price_files = read_tables(spark, data_dir, "scans", "drop_files", "price_files")
     return (
-        operations.freshness(scans, "scans", "scanned_at", 15)
-        .unionByName(operations.freshness(files_in(files, "asn"), "deliveries", "sent_at", 120))
-        .unionByName(operations.freshness(price_files, "price_tags", "sent_at", 30))
+        operations.freshness(scans, "scans", "scanned_at", scan_minutes)
+        .unionByName(operations.freshness(files_in(files, "asn"), "deliveries", "sent_at", delivery_minutes))
+        .unionByName(operations.freshness(price_files, "price_tags", "sent_at", price_minutes))
     )
 
 
@@ -95,18 +97,24 @@ def price_book_copy(
     return copies.compare_price_books(source, copy)
 
 
-def store_scoped_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a buyer and a clerk of each store see in the price view."""
+def store_scoped_prices(
+    spark: SparkSession, data_dir: str, *, store_id: str | None = None, role: str | None = None
+) -> DataFrame:
+    """What a buyer and a clerk of each store see in the price view, or what one request with a store and role sees."""
     price_files, stores = read_tables(spark, data_dir, "price_files", "stores")
+    if store_id is not None or role is not None:
+        return access.price_view(price_files, store_id, role)
     requests = stores.select("store_id", F.explode(F.lit(list(access.ROLES))).alias("role"))
     return access.serve_requests(price_files, requests)
 
 
-def price_policy_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_policy_audit(spark: SparkSession, data_dir: str, *, policy_file: str | None = None) -> DataFrame:
     """The price rows that each access policy opens, dead policies, and rows that nobody can see."""
-    return access.audit_policies(access.regional_prices(*read_tables(spark, data_dir, "price_files", "stores")))
+    prices = access.regional_prices(*read_tables(spark, data_dir, "price_files", "stores"))
+    return access.audit_policies(prices, access.read_policies(spark, policy_file))
 
 
-def uncovered_price_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def uncovered_price_rows(spark: SparkSession, data_dir: str, *, policy_file: str | None = None) -> DataFrame:
     """The price rows that no access policy opens."""
-    return access.uncovered_rows(access.regional_prices(*read_tables(spark, data_dir, "price_files", "stores")))
+    prices = access.regional_prices(*read_tables(spark, data_dir, "price_files", "stores"))
+    return access.uncovered_rows(prices, access.read_policies(spark, policy_file))

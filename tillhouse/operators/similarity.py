@@ -43,6 +43,7 @@ class Cosine(Metric):
         directed = items.withColumn("length", F.sqrt(F.aggregate(vector, F.lit(0.0), lambda sum_, x: sum_ + x * x)))
         directed = directed.withColumn("direction", F.transform(vector, lambda x: x / F.col("length")))
         directed = directed.withColumn("features", array_to_vector("direction"))
+        # A sample is enough to choose centres. Every item is then placed in a cell, so none is lost to the search.
         clustering = KMeans(k=cells, predictionCol="cell", initMode="random", maxIter=5, seed=1)
         model = clustering.fit(directed.sample(min(1.0, cells * _ITEMS_PER_CENTRE / count), seed=1))
         centres = np.array(model.clusterCenters())
