@@ -127,6 +127,14 @@ def test_a_micro_batch_does_not_rewrite_settled_history(spark, source, row_of, u
     assert len(placed[0] & placed[1]) == 2 and len(placed[1]) == 4
 
 
+def test_one_stores_price_file_rewrites_one_bucket(spark):
+    warehouse, folders = open_warehouse(spark), []
+    for files in ([dict(store_id=f"S{n}") for n in range(200)], [dict(store_id="S1", file_version=2)]):
+        _apply(warehouse, prices.update_shelf_prices, table(spark, "price_files", files))
+        folders.append({file.rpartition("/")[0] for file in warehouse.read(prices.SHELF_PRICES).inputFiles()})
+    assert len(folders[0]) == len(folders[1]) == 16 and len(folders[0] - folders[1]) == 1
+
+
 def test_old_beliefs_are_closed_and_a_span_believed_again_gets_a_new_row(spark):
     first, tenth = date(2026, 10, 1), date(2026, 10, 10)
     changes = [(1, first, 100), (2, tenth, 80), (5, tenth, 100), (6, first, 100)]

@@ -1,7 +1,6 @@
 """Partition layouts that keep every task's share of the rows bounded."""
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +29,9 @@ def sorted_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return rows.repartitionByRange(*order).withColumn(BLOCK, F.spark_partition_id())
 
 
-def days_of(rows: DataFrame, time: Column | str) -> set[date]:
-    """The days that some rows fall on. As literals, they let a scan of a long history skip all other days."""
-    return set(rows.agg(F.collect_set(F.to_date(time))).first()[0])
+def partitions_of(rows: DataFrame, partition: Column | str) -> set:
+    """The values that some rows have for a partitioning expression with few values, such as a day or a bucket.
+
+    Knowing them beforehand lets a job skip all other partitions of a large table.
+    """
+    return set(rows.agg(F.collect_set(partition)).first()[0])

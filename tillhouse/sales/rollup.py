@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import line_cents
 from tillhouse.operators.changes import compare_tables
 from tillhouse.operators.joins import lookup
-from tillhouse.plans.partitions import days_of
+from tillhouse.plans.partitions import partitions_of
 from tillhouse.sources.tables import sold_scans
 from tillhouse.sources.warehouse import Warehouse
 
@@ -39,7 +39,7 @@ def refresh(warehouse: Warehouse) -> DataFrame:
     """Bring the rollup up to date in one commit, and return it with each day marked new, changed or same."""
     with warehouse.commit() as commit:
         stale = commit.take(STALE)
-        on_stale_days = commit.read(SOURCE).where(F.col("sale_date").isin(days_of(stale, "sale_date")))
+        on_stale_days = commit.read(SOURCE).where(F.col("sale_date").isin(partitions_of(stale, "sale_date")))
         sold = sold_scans(on_stale_days, *KEYS, "basket_id", "qty", "unit_cents")
         figures = (
             lookup(sold, stale, KEYS, "left_semi")

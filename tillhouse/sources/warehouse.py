@@ -20,6 +20,7 @@ from pyspark.sql.types import StructField, StructType
 
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.schemas import conform, empty_table
+from tillhouse.plans.partitions import partitions_of
 from tillhouse.plans.scratch import scratch_folder
 from tillhouse.sources.filesystem import SharedPath
 
@@ -103,10 +104,9 @@ class Commit(Snapshot):
         if not self._tables[name]["folders"]:
             return
         keys = keys.distinct()
-        folder = F.regexp_extract("_file", rf"([^/]+(?:/{_PARTITION}=[^/]+)?)/[^/]+\z", 1)
-        stored = self.read(name).select(*keys.columns, F.col("_metadata.file_path").alias("_file"))
-        files = lookup(stored, keys, keys.columns, "left_semi", nulls_match).select("_file").distinct()
-        if touched := files.agg(F.collect_set(folder)).first()[0]:
+        folder = F.substring_index(F.substring_index("_metadata.file_path", f"/{name}/", -1), "/part-", 1)
+        stored = self.read(name).select(*keys.columns, folder.alias("_folder"))
+        if touched := sorted(partitions_of(lookup(stored, keys, keys.columns, "left_semi", nulls_match), "_folder")):
             self.append(name, lookup(self._detach(name, touched), keys, keys.columns, "left_anti", nulls_match))
 
     def replace(self, name: str, rows: DataFrame, keys: Sequence[str], nulls_match: bool = True) -> DataFrame:

@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.history import bitemporal_spans
 from tillhouse.operators.joins import lookup, newest_version
+from tillhouse.plans.partitions import partitions_of
 from tillhouse.sources.warehouse import Commit
 from tillhouse.streaming.sink import Flow
 
 SHELF_PRICES = "shelf_prices"
 SHELF_PRICES_SCHEMA = "store_id string, file_version int, sku string, price_cents int"
+STORE_BUCKET = "pmod(xxhash64(store_id), 16)"
 CHANGES = "price_changes"
 HISTORY = "price_history"
 HISTORY_SCHEMA = """
@@ -20,12 +22,14 @@ PRICE = ["layer", "sku"]
 def update_shelf_prices(commit: Commit, batch: DataFrame) -> None:
     """Let each store's highest file version replace all of its prices.
 
-    Further rows of the stored version join it, and a late older file is ignored. The table holds one list per store,
-    so it doesn't grow as the stream runs.
+    Further rows of the stored version join it, and a late older file is ignored. Stores are kept in buckets, and only
+    the buckets of the stores that sent something are rewritten.
     """
-    stored = commit.read(SHELF_PRICES, SHELF_PRICES_SCHEMA)
+    commit.create(SHELF_PRICES, SHELF_PRICES_SCHEMA, partition_by=STORE_BUCKET)
+    buckets = partitions_of(batch, F.expr(STORE_BUCKET))
+    stored = commit.take(SHELF_PRICES, lambda bucket: int(bucket) in buckets)
     known = stored.unionByName(batch.select(*stored.columns))
-    commit.overwrite(SHELF_PRICES, newest_version(known, ["store_id"], "file_version"))
+    commit.append(SHELF_PRICES, newest_version(known, ["store_id"], "file_version"))
 
 
 def _first_batch(changes: DataFrame) -> Column:

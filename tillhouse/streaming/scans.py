@@ -13,7 +13,7 @@ from tillhouse.checkout.lanes import SLOT_LENGTH, SLOT_OFFSET
 from tillhouse.functions.numbers import line_cents, wide
 from tillhouse.functions.times import slot_start
 from tillhouse.operators.sequences import event_spans, merge_spans
-from tillhouse.plans.partitions import days_of
+from tillhouse.plans.partitions import partitions_of
 from tillhouse.sources.warehouse import Commit
 from tillhouse.streaming.sink import Flow
 
@@ -47,7 +47,7 @@ def update_slots(commit: Commit, batch: DataFrame) -> None:
     """Add the batch's new unvoided scans to their store's half-hour slots, however late they are."""
     commit.create(SLOTS, SLOTS_SCHEMA, partition_by="date(slot_start)")
     sold, slot = batch.where(~F.col("voided")), slot_start(F.col("scanned_at"), SLOT_LENGTH, SLOT_OFFSET)
-    days = days_of(sold, slot)
+    days = partitions_of(sold, F.to_date(slot))
     if not days:
         return
     added = _unseen(commit, sold, days, "store_id", "qty", "unit_cents").select(
@@ -67,7 +67,7 @@ def update_trips(commit: Commit, batch: DataFrame) -> None:
     commit.create(TRIPS, TRIPS_SCHEMA, partition_by="date(last_scan)")
     card = ["loyalty_id"]
     carded = batch.dropna(subset=card)
-    days = days_of(carded, F.col("scanned_at") - F.lit(TRIP_GAP))
+    days = partitions_of(carded, F.to_date(F.col("scanned_at") - F.lit(TRIP_GAP)))
     if not days:
         return
     added = event_spans(_unseen(commit, carded, days, *card), card, "scanned_at", TRIP_GAP)
