@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources.filesystem import SharedPath
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_root(spark: SparkSession) -> str:
     """Return the cluster's shared checkpoint folder; only a single-machine session may do without one."""
@@ -49,7 +51,14 @@ def staging_folder(spark: SparkSession, label: str) -> Iterator[str]:
 
 
 def _written(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows")
+    """Nothing reads the shuffles behind a stored result again, so Spark is told to free their disk space at once."""
+    settings = rows.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP)
+    settings.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        rows.write.parquet(f"{folder}/rows")
+    finally:
+        settings.set(_SHUFFLE_CLEANUP, before)
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 

@@ -22,6 +22,7 @@ SCHEMAS = {
         high_risk_additives int, in_stock boolean, shelf_level int, facings int, listed_on date, weekly_units double,
         ingredients string, allergens array<string>, badges array<string>, substitutes array<string>, payload string,
         tag_en string, tag_es string, es_keywords string, embedding array<float>""",
+    "products_next": "sku string, name string, aisle string, description string, price_cents int",
     "stores": """
         store_id string, name string, region string, time_zone string, x_m int, y_m int, owner string,
         cost_center string, retention_days int, surplus_cases int, short_cases int, subnets array<string>,
@@ -49,6 +50,7 @@ SCHEMAS = {
         text_id bigint, kind string, store_id string, written_at timestamp_ntz, body string, sku string, issue string,
         sentiment string, problem boolean, embedding array<float>""",
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
+    "benchmark": "item_id bigint, text string",
 }
 
 
