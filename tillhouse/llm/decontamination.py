@@ -43,7 +43,7 @@ class _Page:
         """Text number, first byte and end byte of each text's distinct windows, with the spaces around them."""
         for text, spaces in enumerate(np.split(self.spaces, self.first_space[1:-1])):
             if len(spaces) > 1:
-                bounds = zip(spaces.tolist(), spaces[min(window_words, len(spaces) - 1) :].tolist())
+                bounds = zip(spaces.tolist(), (spaces[min(window_words, len(spaces) - 1) :] + 1).tolist())
                 yield from {self.data[start:end]: (text, start, end) for start, end in bounds}.values()
 
 
@@ -110,7 +110,7 @@ class _Searcher:
         hit, spans = np.zeros(len(page.spaces), dtype=bool), [[] for _ in items]
         for table in self.tables:
             for start, end, found in table.occurrences(page.data):
-                first, last = page.spaces.searchsorted((start, end))
+                first, last = page.spaces.searchsorted((start, end - 1))
                 hit[first:last] = True
                 items[page.first_space.searchsorted(first, "right") - 1].update(found)
         for span in np.flatnonzero(np.diff(hit, prepend=False)).reshape(-1, 2):
