@@ -32,6 +32,7 @@ _NUMBER_START, _NUMBER_END = r"(?<![0-9][.,-])", rf"{_WORD_END}(?![.-][0-9])"
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 _HEXTET = "[0-9a-fA-F]{1,4}"
 _CAPITALIZED = rf"(?:\p{{Lu}}')?\p{{Lu}}\p{{Ll}}{{1,30}}+(?:-?\p{{Lu}}\p{{Ll}}{{1,30}}+)?{_WORD_END}(?![.\w]{{0,64}}@)"
+_NEXT_PART = rf" (?:\p{{Lu}}\. )?{_CAPITALIZED}"
 _GIVEN_NAME = "|".join(" ".join(GIVEN_NAMES.values()).split())
 _TITLE = rf"(?:{'|'.join(TITLES)})\.? "
 
@@ -77,8 +78,8 @@ KINDS = (
     Kind("phone", r"\+(?:[17]|[0-9]{3}(?=[ .-])|[0-9]{2})[ .-]?", rf"\(?[0-9](?:\)?[ .-]?[0-9]){{6,11}}{_WORD_END}"),
 )
 # A name follows a title, or is a known given name before another capitalized word, or continues the name just matched.
-_NAME = rf"(?=\p{{Lu}})(?:(?:{_TITLE}){{1,3}}+{_CAPITALIZED}|(?=\p{{L}}++ {_CAPITALIZED})(?:{_GIVEN_NAME})(?= ))"
-_REST_OF_NAME = rf"\G(?<={_WORD_START}\p{{Lu}}\p{{Ll}}{{1,30}}) (?:\p{{Lu}}\. )?{_CAPITALIZED}"
+_NAME = rf"(?=\p{{Lu}})(?:(?:{_TITLE}){{1,3}}+{_CAPITALIZED}|(?=\p{{L}}++{_NEXT_PART})(?:{_GIVEN_NAME})(?= ))"
+_REST_OF_NAME = rf"\G(?<={_WORD_START}\p{{Lu}}\p{{Ll}}{{1,30}}){_NEXT_PART}"
 MENTION = rf"{_WORD_START}(?:{'|'.join(f'(?:{kind.cue}){kind.value}' for kind in KINDS)}|{_NAME})|{_REST_OF_NAME}"
 
 
