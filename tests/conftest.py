@@ -1,7 +1,7 @@
 import pytest
 
 from tests.awkward import awkward_tables
-from tests.support import data_folder, write_tables
+from tests.support import PlanLog, data_folder, write_tables
 from tillhouse.session import local_session
 
 
@@ -38,6 +38,11 @@ def many_partitions(configure):
     )
 
 
+@pytest.fixture
+def plans(spark):
+    return PlanLog(spark)
+
+
 @pytest.fixture(scope="session")
 def sample():
     return data_folder("sf0.01")

@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 from collections.abc import Iterable
 from datetime import date, datetime
 from pathlib import Path
@@ -106,3 +107,30 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     declared = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True).simpleString()
     assert result.schema.simpleString() == declared, f"{result.schema.simpleString()} is not {declared}"
     assert_rows(result, tuples(expected))
+
+
+class PlanLog:
+    """The physical plans of everything that Spark runs from now on, intermediate writes and stream batches included."""
+
+    def __init__(self, spark: SparkSession):
+        self._events = spark._jsc.sc().listenerBus()
+        self._store = spark._jsparkSession.sharedState().statusStore()
+        self._first = self._latest() + 1
+
+    def _latest(self) -> int:
+        self._events.waitUntilEmpty()
+        latest = self._store.executionsList().lastOption()
+        return latest.get().executionId() if latest.isDefined() else -1
+
+    def steps(self, pattern: str) -> set[str]:
+        """The names of the plan nodes that match a pattern."""
+        runs = (self._store.execution(number) for number in range(self._first, self._latest() + 1))
+        plans = "\n".join(run.get().physicalPlanDescription() for run in runs if run.isDefined())
+        return {step for step in re.findall(r"^\(\d+\) (\w+)", plans, re.MULTILINE) if re.search(pattern, step)}
+
+    def python_steps(self) -> set[str]:
+        return self.steps("Python|Pandas|Arrow")
+
+    def unscalable_steps(self) -> set[str]:
+        """Steps that pair all rows or call Python once per row."""
+        return self.steps("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
