@@ -14,12 +14,12 @@ import re
 import unicodedata
 from array import array
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import pairwise, repeat
+from itertools import groupby, pairwise, repeat
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -32,7 +32,7 @@ _WORDS_WITHOUT_SPACES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N
 _FOLDING = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
 _NO_MERGE = 1 << 29
 _PIECE_CHARACTERS = 4096
-_IDS_AT_ONCE = 1 << 14
+_BYTES_AT_ONCE = 1 << 16
 _REMEMBERED_WORDS = 1 << 19
 
 
@@ -42,6 +42,12 @@ def _byte_spellings() -> list[str]:
     return [chr(256 + hidden.index(byte)) if byte in hidden else chr(byte) for byte in range(256)]
 
 
+def _character_class(characters: Iterable[str]) -> str:
+    """Characters in rising order as the ranges of a regular expression's class."""
+    runs = (list(run) for _, run in groupby(enumerate(characters), lambda each: ord(each[1]) - each[0]))
+    return "".join(f"{re.escape(run[0][1])}-{re.escape(run[-1][1])}" for run in runs)
+
+
 def sufficient_lookahead(merges: Iterable[Sequence[str]]) -> int:
     """How many bytes back from the end of a word's beginning the rest of the word can change its tokens.
 
@@ -121,10 +127,18 @@ class _WordSplitter:
             raise ValueError("only plain byte-level BPE and lower-cased BPE with word ends are supported")
         library = Tokenizer.from_str(json.dumps(settings))
         self.normalizer, self.pre_tokenizer = library.normalizer, library.pre_tokenizer
-        self.word, self.safe_cut = regex.compile(patterns[0]), regex.compile(r"(?<=\S)[ \n]")
         old_class = unicodedata.ucd_3_2_0.category
-        settled = (c for c in map(chr, range(0xD800)) if old_class(c) == unicodedata.category(c) != "Cn")
-        self.unsettled = re.compile(f"[^{re.escape(''.join(settled))}]")
+        unchanged = {c for c in map(chr, range(0x10000)) if old_class(c) == unicodedata.category(c) != "Cn"}
+        settled = sorted(c for c in unchanged if unchanged.issuperset(c.lower()))
+        letter, number, blank = (_character_class(c for c in settled if old_class(c)[0] == major) for major in "LNZ")
+        blank += r"\t-\r\x85"
+        other, contraction = f"[^{blank}{letter}{number}]+", "'(?:[stmd]|re|ve|ll)"
+        self.word = re.compile(
+            f"[{letter}]+|{contraction}|[{number}]|{other}"
+            if steps
+            else f" ?[{letter}]+|{contraction}| ?[{number}]+| ?{other}|[{blank}]+(?![^{blank}])|[{blank}]+"
+        )
+        self.safe_cut, self.unsettled = re.compile(f"(?<![{blank}])[ \n]"), re.compile(f"[^{_character_class(settled)}]")
 
     def _words(self, piece: str) -> list[str]:
         if not piece.isascii() and self.unsettled.search(piece):
@@ -144,6 +158,13 @@ class _WordSplitter:
         yield self._words(text[start:])
 
 
+def decode_stream(runs: Iterable[bytes]) -> Iterator[str]:
+    """Yield the text that each run of bytes completes. The state is the up to three bytes of an open character."""
+    machine = codecs.getincrementaldecoder("utf-8")("replace")
+    yield from map(machine.decode, runs)
+    yield machine.decode(b"", final=True)
+
+
 class BytePairTokenizer:
     """A tokenizer file, prepared for use inside tasks. Its size is that of the vocabulary, whatever the corpus."""
 
@@ -162,10 +183,12 @@ class BytePairTokenizer:
         # Without a decoder, tokens are written as the vocabulary spells them, with a space between.
         self.gap = b"" if decoder else b" "
         byte_of = {spelling: byte for byte, spelling in enumerate(_byte_spellings())}
-        self.bytes_of = {
+        bytes_of = {
             number: bytes(map(byte_of.get, token)) if decoder and set(token) <= byte_of.keys() else token.encode()
             for token, number in (model["vocab"] | self.special_ids).items()
         }
+        self.token_bytes = pa.array([*map(bytes_of.get, range(max(bytes_of) + 1)), None], pa.large_binary())
+        self.is_token = self.token_bytes.is_valid().to_numpy(zero_copy_only=False)
 
     def _ordinary(self, text: str) -> Iterator[bytes]:
         return (b"".join(map(self.transducer.__getitem__, words)) for words in self.splitter.pieces(text))
@@ -179,26 +202,19 @@ class BytePairTokenizer:
             start = special.end()
         yield from self._ordinary(text[start:])
 
-    def decode_stream(self, runs: Iterable[Iterable[int]]) -> Iterator[str]:
-        """Yield the text that each run of ids completes. The state is the up to three bytes of an open character."""
-        machine, gap = codecs.getincrementaldecoder("utf-8")("replace"), b""
-        for run in runs:
-            if tokens := list(filter(None, map(self.bytes_of.get, run))):
-                yield machine.decode(gap + self.gap.join(tokens))
-                gap = self.gap
-        yield machine.decode(b"", final=True)
-
     def encode_all(self, texts: pa.Array) -> pa.ListArray:
         packed = [b"".join(self.encode_stream(text or "")) for text in texts.to_pylist()]
         return list_array([len(ids) // 4 for ids in packed], np.frombuffer(b"".join(packed), np.int32))
 
     def decode_all(self, lists: pa.ListArray) -> list[str]:
-        ids, ends = lists.flatten().fill_null(-1).to_numpy(), np.cumsum(lists.value_lengths().fill_null(0)).tolist()
-
-        def runs(start: int, end: int) -> Iterator[list[int]]:
-            return (ids[at : min(at + _IDS_AT_ONCE, end)].tolist() for at in range(start, end, _IDS_AT_ONCE))
-
-        return ["".join(self.decode_stream(runs(start, end))) for start, end in pairwise([0, *ends])]
+        ids = lists.flatten().fill_null(-1).to_numpy()
+        known = self.is_token[ids.clip(-1, len(self.is_token) - 1)]
+        counts = np.bincount(lists.value_parent_indices().to_numpy()[known], minlength=len(lists))
+        tokens = list_array(counts, self.token_bytes.take(ids[known]))
+        return [
+            "".join(decode_stream(data[at : at + _BYTES_AT_ONCE] for at in range(0, len(data), _BYTES_AT_ONCE)))
+            for data in pc.binary_join(tokens, pa.scalar(self.gap, pa.large_binary())).to_pylist()
+        ]
 
 
 def encode(docs: DataFrame, tokenizer: BytePairTokenizer, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
