@@ -27,7 +27,8 @@ LONGEST_GRAM = 3
 UNDETERMINED = "und"
 # A centroid takes 256 KB, so the broadcast model stays within 256 MB.
 MOST_CENTROIDS = 1024
-_SLICE_BYTES = 1 << 20
+# Small slices keep the arrays of n-grams in the processor's cache, and row numbers within 16 bits.
+_SLICE_BYTES = 1 << 17
 _STEPS_OF_K_MEANS = 10
 _MULTIPLIER = np.uint32(2654435761)
 
