@@ -2,9 +2,18 @@
 
 import uuid
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
+def open_in_task(uri: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system and path for a Hadoop path, since Python code in tasks has no access to Hadoop."""
+    scheme, _, location = uri.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), location
+    return fs.FileSystem.from_uri(f"s3:{location}" if scheme == "s3a" else uri)
+
+
 class SharedPath:
     """A local, HDFS or object-store path, reached through the session's Hadoop configuration."""
 

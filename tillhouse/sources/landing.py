@@ -13,7 +13,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.sources.filesystem import SharedPath
+from tillhouse.sources.filesystem import SharedPath, open_in_task
 
 _BATCH_BYTES = 32 << 20
 
@@ -28,13 +28,6 @@ def listing(files: DataFrame) -> DataFrame:
     return files.select("path", F.octet_length("content").cast("long").alias("bytes"))
 
 
-def _open(uri: str) -> tuple[fs.FileSystem, str]:
-    scheme, _, location = uri.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), location
-    return fs.FileSystem.from_uri(f"s3:{location}" if scheme == "s3a" else uri)
-
-
 def _describe(file: fs.FileInfo, base: str) -> dict:
     return {"path": file.path[len(base) + 1 :], "bytes": file.size, "modified_at": file.mtime.replace(tzinfo=None)}
 
@@ -45,7 +38,7 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     uri = root.uri
 
     def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = _open(uri)
+        system, base = open_in_task(uri)
         for batch in batches:
             for entry in system.get_file_info([f"{base}/{name}" for name in batch["name"].to_pylist()]):
                 below = [entry] if entry.is_file else system.get_file_info(fs.FileSelector(entry.path, recursive=True))
@@ -61,7 +54,7 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     uri = SharedPath(spark, folder).uri
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = _open(uri)
+        system, base = open_in_task(uri)
         held, size = [], 0
         for entry in (entry for batch in batches for entry in batch.to_pylist()):
             with system.open_input_file(f"{base}/{entry['path']}") as file:
@@ -100,7 +93,7 @@ def restore_folder(files: DataFrame, folder: str) -> None:
     uri = root.uri
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = _open(uri)
+        system, base = open_in_task(uri)
         for batch in batches:
             for file in batch.to_pylist():
                 target = posixpath.normpath(f"{base}/{file['path']}")
