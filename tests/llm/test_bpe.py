@@ -13,7 +13,7 @@ from tests.support import assert_rows, frame, raw_rows, tuples
 from tillhouse.llm.bpe import BytePairTokenizer, decode, decode_stream, encode, sufficient_lookahead
 from tillhouse.llm.queries import token_digests
 
-FRAGMENTS = ["<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>", "'s", "'LL", " ", "  ", "\n", "ΟΔΟΣ", "e\u0301", "</w>"]
+FRAGMENTS = [*"<|endoftext|> <|ENDOFTEXT|> <|startoftext|> 's 'LL ΟΔΟΣ e\u0301 </w>".split(), " ", "  ", "\n"]
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])

@@ -45,7 +45,8 @@ def test_shards_and_query_blocks_are_merged(spark, many_partitions):
 @pytest.mark.parametrize("spread", [100, 0.3, 0.001])
 def test_a_full_shard_is_navigable_however_clustered(spread):
     chance = np.random.default_rng(2)
-    points = unit(chance.normal(size=(12, 64))[chance.integers(12, size=8392)] + spread * chance.normal(size=(8392, 64)))
+    centres = chance.normal(size=(12, 64))[chance.integers(12, size=8392)]
+    points = unit(centres + spread * chance.normal(size=centres.shape))
     queries, nodes = points[:200], points[200:]
     found = SmallWorld.build(nodes.astype(np.float32), degree=16, beam=80).search(queries.astype(np.float32), beam=96)
     truth = np.argsort(-queries @ nodes.T)[:, :5]
@@ -64,6 +65,7 @@ def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("inf"), 1.0]]
     usable = [(10, [1e300, 0.0]), (11, [3e-300, 4e-300]), (11, [3e-300, 4e-300]), (12, [-1.0, 0.0]), (13, [1.0] * 5000)]
     rows = with_clashing(frame(spark, VECTORS, [*enumerate(unusable), (None, [1.0, 0.0]), *usable]), "shard", "score")
-    expected = [(10, 1, 11, 0.6), (10, 2, 12, -1), (11, 1, 10, 0.6), (11, 2, 12, -0.6), (12, 1, 11, -0.6), (12, 2, 10, -1)]
+    expected = [(10, 1, 11, 0.6), (10, 2, 12, -1), (11, 1, 10, 0.6), (11, 2, 12, -0.6)]
+    expected += [(12, 1, 11, -0.6), (12, 2, 10, -1)]
     assert_rows(nearest_neighbours(rows, rows), expected)
     assert nearest_neighbours(frame(spark, VECTORS, []), rows).count() == 0

@@ -47,7 +47,7 @@ def test_every_stage_takes_effect(spark, corpus, plans):
     ],
 )
 def test_each_stage_takes_odd_rows_and_no_rows(spark, corpus, number, kept):
-    texts = [*enumerate(ODD_TEXTS[:3]), (10, prose(1, 50)), (10, prose(1, 50)), (11, prose(2, 200_000)), (None, prose(3, 50))]
+    texts = [*enumerate(ODD_TEXTS[:3]), *[(10, prose(1, 50))] * 2, (11, prose(2, 200_000)), (None, prose(3, 50))]
     docs = table(spark, "documents", [dict(doc_id=doc, text=text, lang="aa" if doc else None) for doc, text in texts])
     stage = STAGES[number][1]
     result = stage(spark, with_clashing(docs, "rejected", "component_id", "contaminated", "n_replaced", "ids"), corpus)

@@ -28,7 +28,8 @@ def loads(rows):
 def test_sample_shards_are_even(spark, sample):
     texts = {row["doc_id"]: row["text"].encode() for row in raw_rows(sample, "documents")}
     found = document_shards(spark, sample).collect()
-    assert sorted(row[:4] for row in found) == [(n, len(text) + 1, zlib.crc32(text), "bytes") for n, text in texts.items()]
+    expected = [(doc, len(text) + 1, zlib.crc32(text), "bytes") for doc, text in texts.items()]
+    assert sorted(row[:4] for row in found) == expected
     sizes = loads(found)
     assert set(sizes) == set(range(16)) and max(sizes.values()) - min(sizes.values()) < max(map(len, texts.values()))
 

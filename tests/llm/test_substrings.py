@@ -1,6 +1,7 @@
 import hashlib
 import random
 import re
+from itertools import product
 
 import pytest
 
@@ -31,7 +32,8 @@ def summary(result):
 @pytest.mark.parametrize("period", range(1, 14))
 def test_any_two_positions_reach_the_cover_together(period):
     cover, residues = difference_cover(period), range(period)
-    assert all(any({(a + d) % period, (b + d) % period} <= {*cover} for d in residues) for a in residues for b in residues)
+    for a, b in product(residues, repeat=2):
+        assert any((a + step) % period in cover and (b + step) % period in cover for step in residues)
 
 
 def test_sample_equals_a_set_of_all_windows(spark, sample):

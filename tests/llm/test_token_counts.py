@@ -33,7 +33,7 @@ def test_documents_are_stitched_across_blocks(spark, tmp_path, dtype, block_toke
         np.array(tokens, dtype).tofile(tmp_path / name)
     found = tuples(count_tokens(list_token_files(spark, str(tmp_path)), SEPARATOR, dtype, block_tokens))
     expected = [(name, n, *doc) for name, tokens in files.items() for n, doc in enumerate(plain_documents(tokens))]
-    assert [(path.rpartition("/")[2].replace("%20", " "), *rest) for path, *rest in found] == sorted(expected)
+    assert [(path.rpartition("/")[2], *rest) for path, *rest in found] == sorted(expected)
 
 
 def test_odd_listings(spark, tmp_path):

@@ -70,8 +70,9 @@ def test_unruled_urls_follow_the_ruled_ones_that_they_resemble(spark, many_parti
 
 
 def test_odd_rows(spark):
-    urls = [None, "", "http://a.org/", "http://b.org/x", "http://a.com/de/", "no scheme", "http://a.net/" + "xy" * 50_000]
-    pages = with_clashing(frame(spark, PAGES, [*enumerate(urls), (None, urls[2]), (2, urls[2])]), "verdict", "ratio", "gram")
+    urls = [None, "", "http://a.org/", "http://b.org/x", "http://a.com/de/", "no scheme", "x://a.net/" + "xy" * 50_000]
+    rows = [*enumerate(urls), (None, urls[2]), (2, urls[2])]
+    pages = with_clashing(frame(spark, PAGES, rows), "verdict", "ratio", "gram")
     found = tuples(filter_urls(pages, URL_RULES), "page_id", "verdict", "gram", "allow_probability")
     assert [row[1] for row in found[:7]] == ["allow", "block", "block", "allow", "allow", "allow", "block"]
     assert [(row[2], 0 <= row[3] <= 1) for row in found[7:]] == [("other", True)] * 2

@@ -138,7 +138,8 @@ class _WordSplitter:
             if steps
             else f" ?[{letter}]+|{contraction}| ?[{number}]+| ?{other}|[{blank}]+(?![^{blank}])|[{blank}]+"
         )
-        self.safe_cut, self.unsettled = re.compile(f"(?<![{blank}])[ \n]"), re.compile(f"[^{_character_class(settled)}]")
+        self.safe_cut = re.compile(f"(?<![{blank}])[ \n]")
+        self.unsettled = re.compile(f"[^{_character_class(settled)}]")
 
     def _words(self, piece: str) -> list[str]:
         if not piece.isascii() and self.unsettled.search(piece):

@@ -95,7 +95,7 @@ class _WuManber:
 
 
 class _Searcher:
-    """Searches texts for the windows of some items. Short windows get tables of their own, or no shift could be long."""
+    """Searches texts for the windows of some items. Short windows get their own tables, or no shift could be long."""
 
     def __init__(self, items: pa.Table, window_words: int):
         page = _Page(utf8(items["text"]))

@@ -16,7 +16,8 @@ GIVEN_NAMES = {
         Laura Linda Lucía Margaret Maria María Marie Mary Monika Olivia Patricia Priya Sarah Sophie Susan Ursula""",
     ("latin", "male"): """
         Ahmed Andrew Antonio Carlos Charles Daniel David François Giovanni Hans Jacques James Javier John José Joseph
-        Juan Jürgen Klaus Luis Manuel Matthew Michael Paul Peter Pierre Richard Robert Stefan Thomas William Wolfgang""",
+        Juan Jürgen Klaus Luis Manuel Matthew Michael Paul Peter Pierre Richard Robert Stefan Thomas William
+        Wolfgang""",
     ("cyrillic", "female"): "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна Юлия",
     ("cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Павел Сергей",
     ("greek", "female"): "Αγγελική Βασιλική Δήμητρα Ελένη Κατερίνα Μαρία",
@@ -29,6 +30,7 @@ TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sr
 _CASED_OR_DIGIT = r"\p{LC}0-9"
 _WORD_START, _WORD_END = f"(?<![{_CASED_OR_DIGIT}])", f"(?![{_CASED_OR_DIGIT}])"
 _NUMBER_START, _NUMBER_END = r"(?<![0-9][.,-])", rf"{_WORD_END}(?![.-][0-9])"
+_MAILBOX = f"[{_CASED_OR_DIGIT}][{_CASED_OR_DIGIT}._%+-]{{0,127}}+"
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 _HEXTET = "[0-9a-fA-F]{1,4}"
 _CAPITALIZED = rf"(?:\p{{Lu}}')?\p{{Lu}}\p{{Ll}}{{1,30}}+(?:-?\p{{Lu}}\p{{Ll}}{{1,30}}+)?{_WORD_END}(?![.\w]{{0,64}}@)"
@@ -46,11 +48,7 @@ class Kind(NamedTuple):
 
 
 KINDS = (
-    Kind(
-        "email",
-        "",
-        rf"[{_CASED_OR_DIGIT}][{_CASED_OR_DIGIT}._%+-]{{0,127}}+@(?:[{_CASED_OR_DIGIT}-]{{1,63}}+\.){{1,8}}\p{{LC}}{{2,24}}+",
-    ),
+    Kind("email", "", rf"{_MAILBOX}@(?:[{_CASED_OR_DIGIT}-]{{1,63}}+\.){{1,8}}\p{{LC}}{{2,24}}+"),
     Kind(
         "secret",
         r"""(?=[tspaTSPA])(?i:token|secret|password|passwd|api[_-]?key|access[_-]?key)["']? ?[=:] ?["']?""",
@@ -61,13 +59,14 @@ KINDS = (
     Kind(
         "ipv6",
         f"(?={_HEXTET}:)(?<!:)",
-        f"(?:(?:{_HEXTET}:){{7}}|(?=[a-fA-F]{{0,3}}[0-9])(?:{_HEXTET}:){{2,6}}:(?:{_HEXTET}:){{0,4}}){_HEXTET}{_WORD_END}",
+        f"(?:(?:{_HEXTET}:){{7}}|(?=[a-fA-F]{{0,3}}[0-9])(?:{_HEXTET}:){{2,6}}:(?:{_HEXTET}:){{0,4}})"
+        f"{_HEXTET}{_WORD_END}",
     ),
     Kind("iban", "[A-Z]{2}", f"[0-9]{{2}} ?[A-Z0-9]{{4}}(?: ?[0-9]{{4}}){{2,6}}(?: ?[0-9]{{1,3}})?{_WORD_END}"),
     Kind(
         "card",
         _NUMBER_START,
-        f"(?:[0-9]{{16}}|[2-6][0-9]{{3}}(?:[ -][0-9]{{4}}){{3}}|3[47][0-9]{{2}}[ -]?[0-9]{{6}}[ -]?[0-9]{{5}}){_NUMBER_END}",
+        "(?:[0-9]{16}|[2-6][0-9]{3}(?:[ -][0-9]{4}){3}|3[47][0-9]{2}[ -]?[0-9]{6}[ -]?[0-9]{5})" + _NUMBER_END,
     ),
     Kind("national_id", _NUMBER_START, f"[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}}{_NUMBER_END}"),
     Kind(
@@ -90,7 +89,9 @@ def describe(mention: Column) -> Column:
         return F.struct(F.lit(kind).alias("kind"), value.alias("value"))
 
     patterns = [(kind.name, rf"\A(?:{kind.cue})({kind.value})\z") for kind in KINDS]
-    fitting = [F.when(mention.rlike(whole), described(name, F.regexp_extract(mention, whole, 1))) for name, whole in patterns]
+    fitting = [
+        F.when(mention.rlike(whole), described(name, F.regexp_extract(mention, whole, 1))) for name, whole in patterns
+    ]
     return F.coalesce(*fitting, described("name", F.substring_index(mention, " ", -1)))
 
 
@@ -111,4 +112,5 @@ def names_in(mentions: Column) -> Column:
 
 def mention_pattern(names: Column) -> Column:
     """The pattern of all mentions in a text: once it has given a name, that name counts even where it stands alone."""
-    return F.concat(F.lit(f"{MENTION}|{_WORD_START}(?:"), F.concat_ws("|", names, F.lit("(?!)")), F.lit(f"){_WORD_END}"))
+    any_name = F.concat_ws("|", names, F.lit("(?!)"))
+    return F.concat(F.lit(f"{MENTION}|{_WORD_START}(?:"), any_name, F.lit(f"){_WORD_END}"))

@@ -137,7 +137,8 @@ def _centroids(labelled: DataFrame, sizes: DataFrame, idf: np.ndarray, clusters:
     drawn = labelled.withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5).join(F.broadcast(sizes), "lang")
     likely = drawn.where(F.col("draw") <= 2 * sample_size / F.col("distinct")).select("lang", "draw", "text").distinct()
     sample = top_rows(likely, ["lang"], ["draw"], sample_size, "place")
-    vectors = map_column(sample, F.col("text"), vectorize, "features array<long>, weights array<double>", ["lang", "draw"])
+    schema = "features array<long>, weights array<double>"
+    vectors = map_column(sample, F.col("text"), vectorize, schema, keep=["lang", "draw"])
     by_language = vectors.where(F.size("features") > 0).groupBy("lang")
     fitted = by_language.applyInArrow(lambda rows: _cluster(rows, clusters), "lang string, centroid array<float>")
     return fitted.toArrow().sort_by("lang")

@@ -106,8 +106,8 @@ def _each_below(count: int) -> Column:
 def build_index(vectors: DataFrame, shard_rows: int = 8192, degree: int = 16, beam: int = 80) -> DataFrame:
     """Index all usable rows of ``vectors`` (vec_id, embedding), in shards of about ``shard_rows`` at most.
 
-    A node has its ``vector``, the ``ids`` of the shard's rows with that vector, and its ``neighbours`` on all its layers
-    as one flat array: twice ``degree`` places for the bottom layer, then ``degree`` for each above. Rows take no part if
+    A node has its ``vector``, the ``ids`` of the shard's rows with that vector, and its ``neighbours`` on all layers
+    as one flat array: twice ``degree`` places for the bottom one, then ``degree`` for each above. Rows take no part if
     their id is null, or their vector is null, empty, zero or holds a null or non-finite number. Vectors of different
     lengths go into separate graphs. A repeated row counts once, other columns are ignored, and no rows give no rows.
     """
@@ -119,7 +119,9 @@ def build_index(vectors: DataFrame, shard_rows: int = 8192, degree: int = 16, be
     return dealt.groupBy("length", "shard").applyInArrow(lambda shard: _index_shard(shard, degree, beam), _INDEX)
 
 
-def search_index(index: DataFrame, queries: DataFrame, k: int = 5, beam: int = 96, block_rows: int = 16384) -> DataFrame:
+def search_index(
+    index: DataFrame, queries: DataFrame, k: int = 5, beam: int = 96, block_rows: int = 16384
+) -> DataFrame:
     """Find the ``k`` nearest rows of a stored index for each of ``queries`` (vec_id, embedding).
 
     The result has ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the cosine in double precision. Ties go to
@@ -129,7 +131,7 @@ def search_index(index: DataFrame, queries: DataFrame, k: int = 5, beam: int = 9
     """
     asked = _usable(queries)
     shards, blocks = index.agg(F.zeroifnull(F.max("shard")) + 1).first()[0], asked.count() // block_rows + 1
-    asked = asked.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks))).withColumn("shard", _each_below(shards))
+    asked = asked.select("*", F.pmod(F.xxhash64("vec_id"), blocks).alias("block"), _each_below(shards).alias("shard"))
     tile = ["length", "shard", "block"]
     tiles = index.withColumn("block", _each_below(blocks)).groupBy(*tile).cogroup(asked.groupBy(*tile))
     found = tiles.applyInArrow(

@@ -4,7 +4,7 @@ Each node is split along the dimension in which its rows lie farthest apart, at
 leaves have the target size. All nodes of a level are split at once, and the medians are exact: they come from a running
 total over range-partitioned rows, so no node is ever in one task. Only ids, sizes and coordinates are shuffled.
 
-Rows with equal coordinates are ordered by their group, so a group at one point stays in one shard. A group too heavy for
+Rows with equal coordinates are ordered by group, so a group at one point stays in one shard. A group too heavy for
 that is ordered by id instead and may be cut anywhere: balance comes first.
 """
 

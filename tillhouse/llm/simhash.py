@@ -63,7 +63,8 @@ def _shards(lead_bytes: int, max_distance: int) -> Column:
 
     def shard(choice: int, positions: tuple[int, ...]) -> Column:
         lead = (F.shiftright("fingerprint", 8 * position).bitwiseAND(255) for position in positions)
-        return reduce(lambda packed, byte: packed * 256 + byte, lead, F.lit(choice).cast("long")) * BYTES + positions[-1]
+        packed = reduce(lambda so_far, byte: so_far * 256 + byte, lead, F.lit(choice).cast("long"))
+        return packed * BYTES + positions[-1]
 
     choices = combinations(range(lead_bytes + max_distance), lead_bytes)
     return F.array(*(shard(choice, positions) for choice, positions in enumerate(choices)))

@@ -85,7 +85,8 @@ def given_name_surrogate(entity: Column, key: str) -> Column:
     for names in GIVEN_NAMES.values():
         cycle = sorted(names.lower().split(), key=lambda name: hashlib.sha256(f"{key}:{name}".encode()).digest())
         real, drawn = real + cycle, drawn + cycle[1:] + cycle[:1]
-    return F.try_element_at(F.map_from_arrays(*(F.split(F.lit(" ".join(names)), " ") for names in (real, drawn))), entity)
+    successors = F.map_from_arrays(*(F.split(F.lit(" ".join(names)), " ") for names in (real, drawn)))
+    return F.try_element_at(successors, entity)
 
 
 def drawing_steps(key: str) -> list[dict[str, Column]]:

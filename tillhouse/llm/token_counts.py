@@ -9,12 +9,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import list_array
 from tillhouse.plans.scratch import materialize
+from tillhouse.sources.filesystem import open_in_task
 
 _BLOCKS_PER_TASK = 32
 _BLOCKS_PER_SECTION = 1024
@@ -23,14 +23,15 @@ _BLOCKS_PER_SECTION = 1024
 def list_token_files(spark: SparkSession, folder: str, pattern: str = "*.bin") -> DataFrame:
     """The ``path`` and ``length`` in bytes of the files under a folder. No file is opened."""
     reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)
-    return reader.load(folder).select(F.col("_metadata.file_path").alias("path"), "length")
+    return reader.load(folder).select("path", "length")
 
 
 def _blocks(files: DataFrame, token_bytes: int, block_tokens: int) -> DataFrame:
     """One row per block, dealt evenly over tasks however uneven the files are."""
     torn = F.raise_error(F.format_string(f"%s doesn't hold a whole number of {token_bytes}-byte tokens", "path"))
     tokens = F.when(F.col("length") % token_bytes == 0, F.expr(f"length div {token_bytes}")).otherwise(torn)
-    sized = files.select("path", "length").dropna().where("length > 0").distinct().select("path", tokens.alias("tokens"))
+    filled = files.select("path", "length").dropna().where("length > 0").distinct()
+    sized = filled.select("path", tokens.alias("tokens"))
     blocks = sized.withColumn("block", F.explode(F.expr(f"sequence(0L, (tokens - 1) div {block_tokens})")))
     return blocks.repartition(blocks.count() // _BLOCKS_PER_TASK + files.sparkSession.sparkContext.defaultParallelism)
 
@@ -41,7 +42,7 @@ def _document_ends(blocks: DataFrame, separator: int, dtype: np.dtype, block_tok
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, tokens, block in zip(*batch.to_pydict().values()):
-                files, name = FileSystem.from_uri(path)
+                files, name = open_in_task(path)
                 start, stop = block * block_tokens, min((block + 1) * block_tokens, tokens)
                 with files.open_input_file(name) as file:
                     data = file.read_at((stop - start) * dtype.itemsize, start * dtype.itemsize)

@@ -77,7 +77,8 @@ def gram_ratios(urls: DataFrame, order: int, least_count: int) -> DataFrame:
     verdicts = (ALLOW, BLOCK)
     grams = urls.select("label", _grams(order).alias("gram")).groupBy("gram")
     counts = materialize(grams.agg(*(F.count_if(F.col("label") == v).alias(v) for v in verdicts)), "url-grams")
-    suffixes = counts.withColumn("suffix", F.explode(F.array(*(F.right("gram", F.lit(n + 1)) for n in range(order + 1)))))
+    endings = F.array(*(F.right("gram", F.lit(length + 1)) for length in range(order + 1)))
+    suffixes = counts.withColumn("suffix", F.explode(endings))
     followers = suffixes.groupBy("suffix").agg(*(F.sum(v).alias(v) for v in verdicts))
     followers = followers.withColumn("context", F.left("suffix", F.length("suffix") - 1))
     contexts = followers.groupBy("context").agg(
@@ -100,7 +101,8 @@ def _calibrated(scored: DataFrame) -> Column:
     """
     moments = scored.where("held_out").groupBy("verdict").agg(F.count("*"), F.avg("ratio"), F.var_pop("ratio"))
     found = {verdict: rest for verdict, *rest in moments.collect()}
-    (allowed, high, high_variance), (blocked, low, low_variance) = (found.get(v, [0, math.nan, 0]) for v in (ALLOW, BLOCK))
+    allowed, high, high_variance = found.get(ALLOW, [0, math.nan, 0])
+    blocked, low, low_variance = found.get(BLOCK, [0, math.nan, 0])
     log_odds = F.col("ratio")
     if high > low:
         variance = max((allowed * high_variance + blocked * low_variance) / (allowed + blocked), 1e-6)
