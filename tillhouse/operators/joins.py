@@ -5,6 +5,10 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.plans.partitions import spread
+
+TILE_ROWS = 1024
+
 
 def _with_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
@@ -30,6 +34,26 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def join_in_tiles(left: DataFrame, right: DataFrame, key: str, tile_rows: int = TILE_ROWS) -> DataFrame:
+    """An inner join in which a key may have many different rows on both sides.
+
+    Such a key yields the product of its rows from an input too small for adaptive execution to split. Here each side of
+    a key is cut into parts of about ``tile_rows``, and each two parts meet in a partition of their own. Both sides are
+    read twice, so they should be stored or cheap.
+    """
+
+    def parts(rows: DataFrame, side: str) -> DataFrame:
+        return rows.groupBy(key).agg(F.ceil(F.count("*") / tile_rows).alias(f"{side}_parts"))
+
+    def tiled(rows: DataFrame, side: str, other: str) -> DataFrame:
+        own_part = F.pmod(F.xxhash64(*rows.columns), F.col(f"{side}_parts")).alias(side)
+        every_part = F.explode(F.sequence(F.lit(0), F.col(f"{other}_parts") - 1)).alias(other)
+        return spread(lookup(rows, layout, key, "inner").select(*rows.columns, own_part, every_part), *tile)
+
+    tile, layout = [key, "_left", "_right"], parts(left, "_left").join(parts(right, "_right"), key)
+    return tiled(left, "_left", "_right").join(tiled(right, "_right", "_left"), tile).drop("_left", "_right")
+
+
 def with_group_figures(rows: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:
     """Put aggregates of each group on its rows, as a window would, without gathering the group in one task."""
     return lookup(rows, rows.groupBy(*keys).agg(*figures), keys, "inner", nulls_match=True)

@@ -12,7 +12,7 @@ def _fields(schema: StructType | str) -> StructType:
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """Return a table without rows, in a form that the optimizer prunes from joins and unions."""
     columns = [F.lit(None).cast(f.dataType).alias(f.name, metadata=f.metadata) for f in _fields(schema)]
-    return spark.range(0).select(*columns).limit(0)
+    return spark.range(1).select(*columns).where(F.lit(False))
 
 
 def _lossless_cast(source: DataType, target: StructField) -> Column:

@@ -6,18 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLOCK = "_block"
-_ONE_TASK_BYTES = 128 << 10
-_FULL_TASK_BYTES = 64 << 20
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that is too small to be split by itself, ahead of costly per-row parsing.
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows over all shuffle partitions, by ``keys`` or in turn, before work that costs more than their size shows.
 
-    Inputs that already fill the cluster, and those not worth a second task, are returned as they are.
+    The number is stated so that adaptive execution, which sees only bytes, doesn't merge the partitions again.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return rows.repartition(cores) if _ONE_TASK_BYTES < size < cores * _FULL_TASK_BYTES else rows
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 def sorted_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -54,7 +54,7 @@ def read_csv(files: DataFrame, schema: Mapping[str, CellReader]) -> DataFrame:
     counted from 1), ``cells``, ``complete`` (as many cells as the header) and ``misfits`` (the names of the columns
     whose cell didn't fit).
     """
-    headed = with_columns_once(spread(_blocks(files)), _header=split_cells(F.col("_heading")))
+    headed = with_columns_once(spread(_blocks(files), "path", "_first"), _header=split_cells(F.col("_heading")))
     records = headed.select(
         "path",
         "_first",
