@@ -379,6 +379,11 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
                 sentiment=["mixed", "negative", None], problem=[True, False, None],
             )
         ],
+        "products_next": [dict(sku=sku, description=body, aisle="A1") for sku, body in zip(SKUS[2:], BODIES)],
+        "benchmark": [
+            dict(text=text)
+            for text in [None, " ", "in no document", *(" ".join(words[:n]).upper()[1:] for n in (1, 2, 3, 3))]
+        ],
         "documents": [
             dict(text=text)
             for text in [None, "", " \n", *(" ".join(pick.choices(words, k=n)) for n in (1, 100, 101, 500, 2345))]

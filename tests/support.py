@@ -128,6 +128,16 @@ class PlanLog:
         plans = "\n".join(run.get().physicalPlanDescription() for run in runs if run.isDefined())
         return {step for step in re.findall(r"^\(\d+\) (\w+)", plans, re.MULTILINE) if re.search(pattern, step)}
 
+    def most_joined_rows(self) -> int:
+        """The most rows that any one join put out."""
+        most = 0
+        for number in range(self._first, self._latest() + 1):
+            drawing = self._store.planGraph(number).makeDotFile(self._store.executionMetrics(number))
+            counts = re.findall(r"Join</b>[^\n]*?number of output rows: ([\d,]+)", drawing)
+            most = max([most, *(int(count.replace(",", "")) for count in counts)])
+        assert most, "no join was measured"
+        return most
+
     def python_steps(self) -> set[str]:
         return self.steps("Python|Pandas|Arrow")
 

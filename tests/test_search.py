@@ -6,22 +6,24 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_rows, data_folder, frame, raw_rows, table, tuples
+from tests.support import PlanLog, assert_matches_sql, assert_rows, data_folder, frame, raw_rows, run_sql, table, tuples
+from tillhouse.operators.containment import candidate_pairs, required_literals
 from tillhouse.registry import stated_sql
 from tillhouse.search import indexing, jobs, lexical, semantic
+from tillhouse.search.chunks import audit_chunks, audit_terms, chunk_documents
 from tillhouse.sources.tables import read_table, read_tables
 from tillhouse.sources.warehouse import open_warehouse
 
 
-def test_spelling_matches_found_through_cells_equal_comparing_all_pairs(spark, folder):
+def test_spelling_matches_found_in_small_tiles_equal_comparing_all_pairs(spark, folder):
     texts, products = read_tables(spark, folder, "shopper_texts", "products")
-    found = lexical.match_by_spelling(texts.where("kind IN ('receipt', 'search')"), products, tile_items=12)
+    found = lexical.match_by_spelling(texts.where("kind IN ('receipt', 'search')"), products, tile_rows=12)
     assert_matches_sql(found, stated_sql()["catalog_text_matcher"], folder)
 
 
-def test_keyword_matches_found_through_cells_equal_comparing_all_pairs(spark, folder):
+def test_keyword_matches_found_in_small_tiles_equal_comparing_all_pairs(spark, folder):
     texts, products = read_tables(spark, folder, "shopper_texts", "products")
-    found = lexical.match_by_keywords(texts.where("kind = 'search'"), products, tile_items=12)
+    found = lexical.match_by_keywords(texts.where("kind = 'search'"), products, tile_rows=12)
     assert_matches_sql(found, stated_sql()["keyword_product_search"], folder)
 
 
@@ -31,9 +33,25 @@ def test_vectors_found_through_cells_equal_comparing_all_pairs(spark, folder):
     assert_matches_sql(found, f"SELECT * EXCLUDE (aisle) FROM ({stated_sql()['vector_product_search']})", folder)
 
 
-def test_the_approximate_search_of_a_catalog_that_fits_one_tile_is_exact(spark, awkward):
-    exact = f"SELECT * EXCLUDE (aisle) FROM ({stated_sql()['vector_product_search']})"
-    assert_matches_sql(jobs.vector_product_search_approx(spark, awkward), exact, awkward)
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.1"])
+def test_the_approximate_search_job_finds_nearly_all_true_neighbours(spark, scale):
+    found = jobs.vector_product_search_approx(spark, data_folder(scale)).toPandas()
+    exact = run_sql(stated_sql()["vector_product_search"], data_folder(scale)).to_pandas()
+    third = exact.groupby("text_id").distance.max()
+    assert len(found) == len(exact) and (found.distance <= found.text_id.map(third) + 1e-6).mean() >= 0.95
+
+
+def test_pairs_of_the_spelling_search_grow_far_slower_than_all_pairs_and_need_no_python(spark):
+    def most_pairs(count):
+        pick, plans = random.Random(count), PlanLog(spark)
+        names = ["".join(pick.choices("bcdfghjklmnpqrstvwxyz0123456789", k=12)) for _ in range(count)]
+        offered = [(name + size, f"fresh {name} {size}") for name in names for size in "sl"]
+        texts = frame(spark, "text_id long, body string", enumerate(f"fresh {name[:-1]}" for name in names))
+        found = lexical.match_by_spelling(texts, frame(spark, "sku string, name string", offered))
+        assert [sku[:-1] for _, sku in tuples(found, "text_id", "match_sku")] == names and not plans.python_steps()
+        return plans.most_joined_rows()
+
+    assert most_pairs(1600) < 5 * most_pairs(400)
 
 
 def test_matcher_scores_follow_from_the_matches(spark, awkward):
@@ -96,6 +114,15 @@ def test_no_match_of_a_random_pattern_is_lost(spark):
     assert_rows(lexical.name_mentions(products, texts), _mentions(names, bodies))
 
 
+def test_a_name_with_a_class_meets_only_texts_that_hold_its_literal(spark):
+    names = frame(spark, "needle string", [("[new] oat milk",), (r"\d+% oat milk (a(b)?)",), ("[a-z]",)])
+    needles = names.select("needle", F.explode(required_literals(F.col("needle"))).alias("literals"))
+    bodies = ["new oat milk", *(f"rye loaf {n}" for n in range(50))]
+    texts = frame(spark, "text_id long, text string", enumerate(bodies))
+    pairs = candidate_pairs(needles, texts, tile_rows=8).groupBy("needle").count()
+    assert [count for _, count in tuples(pairs)] == [51, 1, 1]
+
+
 def test_reranking_puts_the_chosen_product_first_more_often(spark):
     scores = jobs.search_rerank_scores(spark, data_folder("sf0.1")).first()
     assert scores.labelled >= 200 and scores.reranked_accuracy > scores.retrieved_accuracy + 0.05
@@ -144,6 +171,38 @@ def test_texts_that_share_words_get_similar_embeddings(spark):
 def test_the_chunk_audit_passes_whole_documents_and_notices_a_lost_chunk(spark, folder):
     documents = read_table(spark, folder, "documents")
     assert tuples(jobs.document_chunk_audit(spark, folder), "empty_chunks", "damaged_documents") == [(0, 0), (0, 0)]
-    chunks = indexing.chunk_documents(documents, [100])
-    audit = indexing.audit_chunks(chunks.where("chunk_no <> 2"), documents, [100]).first()
+    chunks = chunk_documents(documents, [100])
+    audit = audit_chunks(chunks.where("chunk_no <> 2"), documents, [100]).first()
     assert audit.damaged_documents == chunks.where("chunk_no = 2").count() > 0
+
+
+def test_a_refresh_embeds_only_the_changes_of_the_catalog_and_the_search_follows(spark, sample, tmp_path):
+    earlier, latest = ({p["sku"]: p for p in raw_rows(sample, name)} for name in ("products", "products_next"))
+    found = jobs.refreshed_catalog_search(spark, sample, warehouse_dir=str(tmp_path)).toArrow()
+    stored = open_warehouse(spark, str(tmp_path)).read(indexing.EMBEDDINGS)
+    usable = {sku: p["description"] for sku, p in latest.items() if re.search(r"[^\W_]", p["description"] or "")}
+    redone = [(sku, 1 if earlier.get(sku, {}).get("description") == text else 2) for sku, text in usable.items()]
+    assert tuples(stored.where("status = 'ok'"), "sku", "refresh_no") == sorted(redone)
+    offered = set(found["sku"].to_pylist())
+    assert offered <= set(usable) and offered - set(earlier)
+    texts, products = read_tables(spark, sample, "shopper_texts", "products_next")
+    scores = indexing.first_pick_scores(spark.createDataFrame(found), texts, products).first()
+    assert scores.searches * 3 == len(found) and scores.labelled > 100 and scores.aisle_accuracy > 2 / 3
+
+
+def test_a_search_that_repeats_a_description_finds_it(spark):
+    warehouse, described = open_warehouse(spark), dict(B="the", A="The!", C="鮮奶", D="...")
+    indexing.refresh_embeddings(warehouse, frame(spark, "sku string, description string", described.items()))
+    searches = frame(spark, "text_id long, body string", enumerate(["the", "the", "鮮奶", "?", None]))
+    assert_rows(indexing.search_stored(warehouse, searches, 1), [(0, 1, "A", 0), (1, 1, "A", 0), (2, 1, "C", 0)])
+
+
+def test_terms_are_whole_split_or_missing(spark):
+    documents = table(spark, "documents", [dict(text=" Pay\tin thirty\n days or pay in full"), dict(text=None)])
+    terms = table(spark, "benchmark", [dict(text=text) for text in ("IRTY  da", "y in", "in full", "never", " ")])
+    assert tuples(audit_terms(documents, terms, [3])) == [
+        (3, 1, 1, "split", 1, 2),
+        (3, 2, 1, "whole", 1, 1),
+        (3, 3, 1, "whole", 3, 3),
+        (3, 4, None, "missing", None, None),
+    ]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import divide_down, wide
 from tillhouse.operators.as_of import neighbours_by_value
-from tillhouse.operators.graph import shortest_paths, walks
+from tillhouse.operators.graph import count_walks, shortest_paths
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.nearest import TILE_ITEMS, Measure, Metric, nearest, sorted_cells
 from tillhouse.operators.ranking import top_rows
@@ -31,7 +31,7 @@ class Unlikeness(Metric):
     def distances_to(self, items: pd.DataFrame) -> Measure:
         return self._to_ranges(items, items)
 
-    def index(self, items: DataFrame, count: int, cells: int) -> tuple[DataFrame, Measure]:
+    def index(self, items: DataFrame, cells: int) -> tuple[DataFrame, Measure]:
         placed = sorted_cells(items, self.features, cells)
         ends = [F.struct(*(end(name).alias(name) for name in self.features)) for end in (F.min, F.max)]
         ranges = placed.groupBy("cell").agg(*ends).toArrow()
@@ -124,11 +124,8 @@ def _out_of_stock(products: DataFrame) -> DataFrame:
 
 def count_chains(products: DataFrame, max_hops: int = 3) -> DataFrame:
     """Count the chains of substitutes from each out-of-stock product, telling apart those that run in circles."""
-    counted = (
-        walks(_substitute_edges(products), _out_of_stock(products), max_hops)
-        .groupBy(F.col("start").alias("src_sku"), F.col("node").alias("dst_sku"), "hops", "acyclic", "trail")
-        .agg(F.count("*").alias("walks"))
-    )
+    walks = count_walks(_substitute_edges(products), _out_of_stock(products), max_hops)
+    counted = walks.withColumnsRenamed({"start": "src_sku", "node": "dst_sku"})
     return lookup(counted, products.selectExpr("sku AS dst_sku", "in_stock AS dst_in_stock"), "dst_sku")
 
 

@@ -3,12 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.text import pieces
-from tillhouse.operators.joins import lookup, with_group_figures
+from tillhouse.functions.text import find_all, pieces
+from tillhouse.operators.joins import TILE_ROWS, join_in_tiles, lookup
 from tillhouse.plans.scratch import materialize
 
 SPECIAL = r"[.^$*+?{}\[\]\\|()]"
 _ANCHOR_WIDTHS = (16, 8, 4, 2, 1)
+_ESCAPE = r"\\(?:[bpx]\{[^}]*\}|k<[^>]*>|x..|u....|[cp].|[0-9]+|.)"
+_CLASS = r"\[\^?+\]?+(?:\\.|[^\\\[\]])*+\]"
+_READABLE_NESTING = 3
 
 
 def as_regex(pattern: Column) -> Column:
@@ -26,44 +29,50 @@ def required_literals(pattern: Column) -> Column:
     """For each alternative of a valid pattern, the strings that every match of it contains.
 
     The reading is cautious: whatever is optional or hard to read becomes a wildcard, which costs time but never a
-    match. Of a pattern with escapes, classes, flags or nested groups only the plain beginning is used.
+    match. An escape, a class or a group with choices stands for one wildcard, and reading goes on after it. Only flags,
+    nested classes and deeply nested groups leave no literal.
     """
-    plain_groups_opened = F.regexp_replace(pattern, r"\(([^()|{}]*)\)(?![*+?{])", "$1")
-    flat = F.regexp_replace(plain_groups_opened, r"\([^()]*\)", ".")
-    beginning = F.when(pattern.contains("|"), "").otherwise(F.regexp_replace(pattern, rf"(?s).?{SPECIAL}.*", ""))
-    readable = F.when(pattern.rlike(r"[\\\[]|\(\?|\([^)]*\("), beginning).otherwise(flat)
+    flat = F.regexp_replace(pattern, f"(?s){_ESCAPE}|{_CLASS}", ".")
+    flat = F.regexp_replace(flat, r"\((?!\?)([^()|{}]*)\)(?![*+?{])", "$1")
+    for _ in range(_READABLE_NESTING):
+        flat = F.regexp_replace(flat, r"\([^()\[]*\)", ".")
+    readable = F.when(pattern.rlike(r"\(\?[a-zA-Z-]|\\[NPQ]") | flat.rlike(r"[(\[]"), "").otherwise(flat)
     without_optional = F.regexp_replace(readable, r"(?s)[^|]?(?:\+*(?:[*?]|\{[0-9,]*\}?))+", ".")
     return F.transform(F.split(without_optional, r"\|"), lambda alternative: F.split(alternative, SPECIAL))
 
 
-def candidate_pairs(needles: DataFrame, texts: DataFrame) -> DataFrame:
-    """Pair needles (``needle``, ``literals``) with the texts (``text_id``, ``text``) that might hold all the literals.
+def _anchor_options(needles: DataFrame) -> DataFrame:
+    """Every piece (``anchor``) of each needle's longest literal, with its ``width`` and its ``phase`` in that width.
 
-    Each row of ``needles`` is represented by one anchor: of the widest pieces of its literals, the one that fewest
-    other needles share. Texts are cut into pieces of the widths in use and joined to the anchors. A needle without any
-    literal has the empty anchor, which every text holds, so no match is ever lost.
+    The width is the largest at which the literal covers a whole piece of a text, wherever in the text it starts.
     """
+    longest = F.array_max(F.transform("literals", lambda literal: F.struct(F.length(literal), literal.alias("text"))))
+    width = F.coalesce(*(F.when(F.length("literal") >= 2 * width - 1, width) for width in _ANCHOR_WIDTHS), F.lit(0))
+    cut = F.coalesce(*(F.when(F.col("width") == w, pieces("literal", w)) for w in _ANCHOR_WIDTHS), F.lit([""]))
+    return (
+        needles.select("needle", longest["text"].alias("literal"))
+        .withColumn("width", width)
+        .select("needle", F.xxhash64("literal").alias("reading"), "width", F.posexplode(cut).alias("start", "anchor"))
+        .withColumn("phase", F.try_mod("start", "width"))
+    )
 
-    def cut(text: Column, wanted: Column, width: int) -> Column:
-        return F.when(wanted, F.array_distinct(pieces(text, width))).otherwise(F.array())
 
-    def widest_pieces(literal: Column) -> Column:
-        return F.concat(*(cut(literal, F.col("width") == width, width) for width in _ANCHOR_WIDTHS))
+def candidate_pairs(needles: DataFrame, texts: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
+    """Pair needles (``needle``, ``literals``) with the texts (``text_id``, ``text``) that might hold all the literals.
 
-    longest = F.array_max(F.transform("literals", lambda literal: F.length(literal)))
-    options = (
-        needles.withColumn("width", F.coalesce(*(F.when(longest >= width, width) for width in _ANCHOR_WIDTHS)))
-        .withColumn("anchor", F.explode_outer(F.flatten(F.transform("literals", widest_pieces))))
-        .fillna({"anchor": ""})
-    )
-    rarity = F.struct("sharing", F.xxhash64("anchor"), "anchor")
+    Texts are cut into pieces that don't overlap. A literal may start at any phase of that grid, so a needle has one
+    anchor per phase: the piece of that phase which fewest texts hold. A needle without any literal has the empty
+    anchor, which every text holds, so no match is ever lost; like any frequent anchor it is spread over many tasks.
+    """
+    options = materialize(_anchor_options(needles), "anchor-options")
+    widths = options.agg(F.collect_set("width")).first()[0]
+    held = [F.array_distinct(find_all("text", f"(?s).{{{n}}}")) if n else F.lit([""]) for n in widths or [0]]
+    text_pieces = texts.select("text_id", F.explode(F.concat(*held)).alias("anchor"))
+    holders = materialize(lookup(text_pieces, options.select("anchor").distinct(), "anchor", "left_semi"), "holders")
     anchors = (
-        with_group_figures(options, ["anchor"], F.count("*").alias("sharing"))
-        .groupBy("needle", "literals")
-        .agg(F.min(rarity)["anchor"].alias("anchor"))
+        lookup(options, holders.groupBy("anchor").count(), "anchor")
+        .groupBy("needle", "reading", "phase")
+        .agg(F.min(F.struct(F.zeroifnull("count"), "anchor"))["anchor"].alias("anchor"))
     )
-    anchors = materialize(anchors.drop("literals"), "anchors")
-    widths = anchors.agg(F.collect_set(F.length("anchor"))).first()[0]
-    held = [F.array_distinct(pieces("text", width)) if width else F.lit([""]) for width in widths or [0]]
-    text_pieces = texts.select("text_id", F.explode(F.concat(*held)).alias("anchor"))
-    return lookup(text_pieces, anchors, "anchor", "inner").select("needle", "text_id").distinct()
+    anchors = materialize(anchors.select("needle", "anchor"), "anchors")
+    return join_in_tiles(holders, anchors, "anchor", tile_rows).select("needle", "text_id").distinct()

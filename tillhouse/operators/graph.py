@@ -1,40 +1,55 @@
-"""Bounded searches on a graph given as a table of edges (``src``, ``dst``), one join per hop."""
+"""Bounded searches on a graph given as a table of edges (``src``, ``dst``).
+
+Each hop is one join. It runs in tiles, because a hub pairs everything that has reached it with all of its edges.
+"""
 
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import TILE_ROWS, join_in_tiles, lookup
 from tillhouse.plans.scratch import materialize
 
 
-def walks(edges: DataFrame, starts: DataFrame, max_hops: int) -> DataFrame:
-    """Return every walk of 1 to ``max_hops`` edges from ``starts`` (``node``) as ``start``, ``node`` and ``hops``.
+def count_walks(edges: DataFrame, starts: DataFrame, max_hops: int, tile_rows: int = TILE_ROWS) -> DataFrame:
+    """Count the ``walks`` of 1 to ``max_hops`` distinct ``edges`` from ``starts`` (``node``), without listing them.
 
-    A walk is ``acyclic`` if no node occurs twice, and a ``trail`` if no edge does.
+    There is a count per ``start``, end ``node``, ``hops``, and whether no node occurs twice (``acyclic``) and no edge
+    does (``trail``). Walks are merged at every hop if they agree in all that they could still run into. Before the last
+    hop, a walk forgets the node that it has just left unless an edge leads back to it.
     """
-    step = F.struct("src", "dst")
-    frontier = starts.select("node", F.array("node").alias("nodes"), F.array().alias("steps"))
-    found = []
-    for _ in range(max_hops):
-        frontier = lookup(frontier.withColumnRenamed("node", "src"), edges, "src", "inner").select(
-            F.col("dst").alias("node"),
-            F.concat("nodes", F.array("dst")).alias("nodes"),
-            F.concat("steps", F.array(step)).alias("steps"),
+    backwards = edges.selectExpr("dst AS src", "src AS dst", "true AS mutual")
+    edges = materialize(edges.join(backwards, ["src", "dst"], "left"), "edges")
+    step, dst = F.struct("src", "dst"), F.col("dst")
+    frontier = starts.selectExpr("node AS start", "node", "true AS acyclic", "true AS trail", "1L AS walks")
+    frontier, found = frontier.withColumns({"nodes": F.array(), "steps": F.array()}), []
+    for hops in range(1, max_hops + 1):
+        nodes, steps = F.concat("nodes", F.array("src")), F.concat("steps", F.array(step))
+        acyclic = F.col("acyclic") & ~F.array_contains(nodes, dst)
+        trail = F.col("trail") & (F.array_distinct(steps) == steps)
+        if hops == max_hops - 1:
+            nodes = F.when(F.col("mutual"), nodes).otherwise(F.col("nodes"))
+            steps = F.filter(steps, lambda taken: taken["src"] == dst)
+        memory = [nodes.alias("nodes"), steps.alias("steps")] if hops < max_hops else []
+        frontier = (
+            join_in_tiles(frontier.withColumnRenamed("node", "src"), edges, "src", tile_rows)
+            .groupBy("start", dst.alias("node"), acyclic.alias("acyclic"), trail.alias("trail"), *memory)
+            .agg(F.sum("walks").alias("walks"))
         )
-        found.append(frontier)
-    return reduce(DataFrame.unionByName, found).select(
-        F.col("nodes")[0].alias("start"),
-        "node",
-        F.size("steps").alias("hops"),
-        (F.array_distinct("nodes") == F.col("nodes")).alias("acyclic"),
-        (F.array_distinct("steps") == F.col("steps")).alias("trail"),
-    )
+        frontier = materialize(frontier, f"hop-{hops}") if memory else frontier
+        counts = frontier.groupBy("start", "node", "acyclic", "trail").agg(F.sum("walks").alias("walks"))
+        found.append(counts.select("start", "node", F.lit(hops).alias("hops"), "acyclic", "trail", "walks"))
+    return reduce(DataFrame.unionByName, found)
 
 
 def shortest_paths(
-    edges: DataFrame, starts: DataFrame, goals: DataFrame, max_hops: int, nearest_only: bool = False
+    edges: DataFrame,
+    starts: DataFrame,
+    goals: DataFrame,
+    max_hops: int,
+    nearest_only: bool = False,
+    tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
     """Find the fewest-hop connections from ``starts`` to ``goals`` (both with the column ``node``).
 
@@ -53,7 +68,7 @@ def shortest_paths(
         last_hop = hops == max_hops
         usable = lookup(edges, goals.withColumnRenamed("node", "dst"), "dst", "left_semi") if last_hop else edges
         frontier = (
-            lookup(frontier.withColumnRenamed("node", "src"), usable, "src", "inner")
+            join_in_tiles(frontier.withColumnRenamed("node", "src"), usable, "src", tile_rows)
             .groupBy("start", F.col("dst").alias("node"))
             .agg(F.min(F.col("so_far") + F.col("weight")).alias("so_far"), F.sum("paths").alias("paths"))
             .join(visited, ["start", "node"], "left_anti")

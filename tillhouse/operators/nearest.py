@@ -17,12 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.ranking import top_rows
+from tillhouse.operators.schemas import empty_table
 from tillhouse.plans.partitions import spread
 from tillhouse.plans.scratch import materialize
 
 # Distances this close count as equal, and the lower item wins.
 TIE = 1e-12
-# The most items that one task holds. A catalog that fits is broadcast whole, and needs no cells.
+# About the most items and queries that one task compares at once.
 TILE_ITEMS = 4096
 TILE_QUERIES = 4096
 _DISTANCES_AT_ONCE = 1 << 18
@@ -43,8 +44,8 @@ class Metric(ABC):
         """Return a function that gives, for some queries, their distances to these items: one row per query."""
 
     @abstractmethod
-    def index(self, items: DataFrame, count: int, cells: int) -> tuple[DataFrame, Measure]:
-        """Group ``count`` items into at most ``cells`` cells. Any grouping is correct; a good one is fast.
+    def index(self, items: DataFrame, cells: int) -> tuple[DataFrame, Measure]:
+        """Group the items into at most ``cells`` cells. Any grouping is correct; a good one is fast.
 
         Returns the items with ``cell``, counted from 0, and a function that gives a lower bound of each query's
         distance to each cell. That function is broadcast, so it may hold only a fixed amount per cell.
@@ -56,7 +57,8 @@ def sorted_cells(items: DataFrame, order: Sequence[str], cells: int) -> DataFram
     return materialize(items.repartitionByRange(cells, *order).withColumn("cell", F.spark_partition_id()), "cells")
 
 
-def _chunks(queries: pd.DataFrame, partners: int) -> Iterator[pd.DataFrame]:
+def chunks(queries: pd.DataFrame, partners: int) -> Iterator[pd.DataFrame]:
+    """Cut rows into pieces whose distances to so many partners fit in memory."""
     size = max(1, _DISTANCES_AT_ONCE // partners)
     return (queries.iloc[start : start + size] for start in range(0, len(queries), size))
 
@@ -67,7 +69,7 @@ def _search_tile(queries: pd.DataFrame, items: pd.DataFrame, metric: Metric, k:
         return pd.DataFrame()
     items = items.sort_values("item")
     measure, chosen, distances = metric.distances_to(items), [], []
-    for chunk in _chunks(queries, len(items)):
+    for chunk in chunks(queries, len(items)):
         matrix, rows = measure(chunk), np.arange(len(chunk))
         chosen.append(np.empty((len(chunk), k), dtype=int))
         distances.append(np.empty((len(chunk), k)))
@@ -80,7 +82,6 @@ def _search_tile(queries: pd.DataFrame, items: pd.DataFrame, metric: Metric, k:
             "query": queries["query"].to_numpy().repeat(k),
             "item": items["item"].to_numpy()[np.concatenate(chosen).ravel()],
             "distance": np.concatenate(distances).ravel(),
-            "position": np.tile(np.arange(1, k + 1, dtype="int32"), len(queries)),
         }
     )
     reach = queries["reach"].to_numpy().repeat(k) if "reach" in queries else np.inf
@@ -89,17 +90,7 @@ def _search_tile(queries: pd.DataFrame, items: pd.DataFrame, metric: Metric, k:
 
 def _hit_schema(queries: DataFrame, items: DataFrame) -> str:
     query, item = dict(queries.dtypes)["query"], dict(items.dtypes)["item"]
-    return f"query {query}, item {item}, distance double, position int"
-
-
-def _search_broadcast(queries: DataFrame, items: DataFrame, metric: Metric, k: int) -> DataFrame:
-    tile = items.sparkSession.sparkContext.broadcast(items.toArrow())
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        catalog = tile.value.to_pandas()
-        yield from (hits for batch in batches if len(hits := _search_tile(batch, catalog, metric, k)))
-
-    return spread(queries).mapInPandas(search, _hit_schema(queries, items))
+    return f"query {query}, item {item}, distance double"
 
 
 def _route(queries: DataFrame, bounds: Measure, cell_count: int, choose: CellChoice) -> DataFrame:
@@ -107,7 +98,7 @@ def _route(queries: DataFrame, bounds: Measure, cell_count: int, choose: CellCho
 
     @F.pandas_udf("array<int>")
     def cells(batch: pd.DataFrame) -> pd.Series:
-        chosen = [row for chunk in _chunks(batch, cell_count) for row in choose(chunk, bounds(chunk))]
+        chosen = [row for chunk in chunks(batch, cell_count) for row in choose(chunk, bounds(chunk))]
         return pd.Series(chosen, dtype=object)
 
     return materialize(queries.withColumn("cells", cells(F.struct(*queries.columns))), "probes")
@@ -145,17 +136,21 @@ def _search_cells(routed: DataFrame, items: DataFrame, metric: Metric, k: int, t
     offered = items.join(layout, "cell").select(
         *items.columns, own_part("item", "shards").alias("shard"), every_part("slices").alias("slice")
     )
-    # Tiles are cheap to ship and costly to search, so a fixed partition count keeps Spark from coalescing them.
-    tasks = int(routed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tiles = asking.repartition(tasks, *tile).groupBy(*tile).cogroup(offered.repartition(tasks, *tile).groupBy(*tile))
+    tiles = spread(asking, *tile).groupBy(*tile).cogroup(spread(offered, *tile).groupBy(*tile))
     return tiles.applyInPandas(lambda left, right: _search_tile(left, right, metric, k), _hit_schema(routed, items))
 
 
-def _best(hits: DataFrame, k: int) -> DataFrame:
+def best_hits(hits: DataFrame, k: int) -> DataFrame:
+    """Keep each ``query``'s ``k`` hits of least ``distance``, ties to the lower ``item``, and add ``position``."""
     tied = f"min(distance) OVER (PARTITION BY query ORDER BY distance RANGE BETWEEN {TIE}D PRECEDING AND CURRENT ROW)"
     return top_rows(hits.withColumn("tied", F.expr(tied)), ["query"], ["tied", "item"], k, "position").drop("tied")
 
 
+def without_surplus_copies(items: DataFrame, features: Sequence[str], k: int) -> DataFrame:
+    """Of identical items only the ``k`` lowest can ever be chosen, which defuses a large group of copies."""
+    return top_rows(items, features, ["item"], k, "_copy").drop("_copy")
+
+
 def nearest(
     queries: DataFrame, items: DataFrame, metric: Metric, k: int, effort: float = 1.0, tile_items: int = TILE_ITEMS
 ) -> DataFrame:
@@ -165,20 +160,19 @@ def nearest(
     approximate, for metrics that are never negative: the second pass looks only that share of the way to the k-th
     neighbour found in the first.
     """
-    # Of identical items only the k lowest can ever be chosen, which defuses a large group of copies.
-    items = materialize(top_rows(items, metric.features, ["item"], k, "_copy").drop("_copy"), "items")
+    items = materialize(without_surplus_copies(items, metric.features, k), "items")
     count = items.count()
-    if count <= tile_items:
-        return _search_broadcast(queries, items, metric, k)
+    if not count:
+        return empty_table(items.sparkSession, f"{_hit_schema(queries, items)}, position int")
 
     # Near the square root of the items, choosing among the cells costs a query about as much as searching in them.
-    cells = min(4 * count // tile_items, 4 * math.isqrt(count), metric.max_cells)
-    items, bounds = metric.index(items, count, cells)
+    cells = min(math.isqrt(count), metric.max_cells)
+    items, bounds = metric.index(items, cells)
     routed = _route(spread(queries), bounds, cells, _most_promising)
-    first_hits = materialize(_best(_search_cells(routed, items, metric, k, tile_items), k), "first-hits")
+    first_hits = materialize(best_hits(_search_cells(routed, items, metric, k, tile_items), k), "first-hits")
     reaches = first_hits.where(F.col("position") == k).select("query", F.col("distance").alias("reach"))
     informed = routed.join(reaches, "query", "left").select(
         *queries.columns, F.coalesce("reach", F.lit(np.inf)).alias("reach"), F.col("cells")[0].alias("searched")
     )
     rerouted = _route(informed, bounds, cells, partial(_within_reach, effort=effort))
-    return _best(first_hits.unionByName(_search_cells(rerouted, items, metric, k, tile_items)), k)
+    return best_hits(first_hits.drop("position").unionByName(_search_cells(rerouted, items, metric, k, tile_items)), k)

@@ -1,21 +1,13 @@
-"""Metrics for :func:`tillhouse.operators.nearest.nearest`: cosine between dense vectors, and shared terms."""
-
-from collections import Counter
-from dataclasses import dataclass
+"""The cosine between dense vectors, as a metric for :func:`tillhouse.operators.nearest.nearest`."""
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.nearest import Measure, Metric, sorted_cells
+from tillhouse.operators.nearest import Measure, Metric, chunks
 from tillhouse.plans.scratch import materialize
 
-_ITEMS_PER_CENTRE = 256
-# Term summaries are hashed into this many buckets, which bounds their size. A collision only loosens a bound.
-_TERM_BUCKETS = 1 << 14
 # Taken off every bound, so that rounding can't prune a true neighbour.
 _SLACK = 1e-5
 
@@ -25,11 +17,30 @@ def _directions(rows: pd.DataFrame) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    squares = (points * points).sum(axis=1, keepdims=True) + (centres * centres).sum(axis=1)
+    return np.maximum(squares - 2 * points @ centres.T, 0)
+
+
+def _placed(items: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Add each item's ``direction``, the ``cell`` of the nearest centre, and its ``offset`` from that centre."""
+
+    @F.pandas_udf("direction array<double>, cell int, offset double")
+    def place(batch: pd.DataFrame) -> pd.DataFrame:
+        parts = []
+        for points in map(_directions, chunks(batch, len(centres))):
+            apart = np.sqrt(_squared_distances(points, centres))
+            parts.append(pd.DataFrame({"direction": list(points), "cell": apart.argmin(1), "offset": apart.min(1)}))
+        return pd.concat(parts)
+
+    return items.withColumn("place", place(F.struct("vector"))).select(*items.columns, "place.*")
+
+
 class Cosine(Metric):
     """One minus the cosine between ``vector`` columns, which must be finite, non-zero and of one length.
 
-    Cells are k-means clusters of the directions. An item lies within its cell's radius of the centre, and on its
-    centre's side of the plane halfway to any other centre; each fact bounds how near it can be to a query.
+    Cells come from a step of k-means over all items' directions. An item lies within its cell's radius of the centre,
+    and on its centre's side of the plane halfway to any other centre; each fact bounds how near it can be to a query.
     """
 
     features = ("vector",)
@@ -38,105 +49,24 @@ class Cosine(Metric):
         columns = _directions(items).T.copy()
         return lambda queries: 1 - _directions(queries) @ columns
 
-    def index(self, items: DataFrame, count: int, cells: int) -> tuple[DataFrame, Measure]:
-        vector = F.col("vector").cast("array<double>")
-        directed = items.withColumn("length", F.sqrt(F.aggregate(vector, F.lit(0.0), lambda sum_, x: sum_ + x * x)))
-        directed = directed.withColumn("direction", F.transform(vector, lambda x: x / F.col("length")))
-        directed = directed.withColumn("features", array_to_vector("direction"))
-        # A sample is enough to choose centres. Every item is then placed in a cell, so none is lost to the search.
-        clustering = KMeans(k=cells, predictionCol="cell", initMode="random", maxIter=5, seed=1)
-        model = clustering.fit(directed.sample(min(1.0, cells * _ITEMS_PER_CENTRE / count), seed=1))
-        centres = np.array(model.clusterCenters())
-
+    def index(self, items: DataFrame, cells: int) -> tuple[DataFrame, Measure]:
         # There are at most ``max_cells`` centres, and as many radii below.
-        listed = items.sparkSession.createDataFrame(enumerate(centres.tolist()), "cell int, centre array<double>")
-        squares = F.zip_with("direction", "centre", lambda x, y: (x - y) * (x - y))
-        offset = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda sum_, square: sum_ + square))
-        placed = model.transform(directed).join(F.broadcast(listed), "cell")
-        placed = materialize(placed.select(*items.columns, "cell", offset.alias("offset")), "cells")
-        radii = np.full(len(centres), -np.inf)
+        centres = _directions(items.orderBy(F.xxhash64("item")).limit(cells).toArrow().to_pandas())
+        coordinates = _placed(items, centres).select("cell", F.posexplode("direction").alias("axis", "value"))
+        means = coordinates.groupBy("cell", "axis").agg(F.round(F.avg("value"), 6)).toArrow()
+        cell, axis, mean = (column.to_numpy() for column in means.columns)
+        centres[cell, axis] = mean
+
+        placed = materialize(_placed(items, centres).drop("direction"), "cells")
+        radii = np.full(cells, -np.inf)
         for cell, radius in placed.groupBy("cell").agg(F.max("offset")).collect():
             radii[cell] = radius
-        norms = (centres * centres).sum(axis=1)
-
-        def squared_to_centres(points: np.ndarray) -> np.ndarray:
-            return np.maximum((points * points).sum(axis=1, keepdims=True) + norms - 2 * points @ centres.T, 0)
 
         def bounds(queries: pd.DataFrame) -> np.ndarray:
-            squared = squared_to_centres(_directions(queries))
-            gaps = np.sqrt(squared_to_centres(centres[squared.argmin(axis=1)])) + _SLACK
+            squared = _squared_distances(_directions(queries), centres)
+            gaps = np.sqrt(_squared_distances(centres[squared.argmin(axis=1)], centres)) + _SLACK
             beyond_plane = (squared - squared.min(axis=1, keepdims=True) - _SLACK) / (2 * gaps)
             chord = np.maximum(np.maximum(np.sqrt(squared) - radii, beyond_plane) - _SLACK, 0)
             return chord * chord / 2
 
         return placed.drop("offset"), bounds
-
-
-def term_ids(terms: Column) -> Column:
-    """The ``terms`` column that :class:`SharedTerms` expects: each term as a 64-bit hash, repeats kept."""
-    return F.transform(terms, lambda term: F.xxhash64(term)).alias("terms")
-
-
-@dataclass(frozen=True)
-class SharedTerms(Metric):
-    """Minus the dot product of two texts' term counts, or minus their cosine; infinite if they share no term.
-
-    Items are sorted by their terms, so texts that start alike share a cell. A cell's summary is each term's greatest
-    weight in it (block-max pruning, Ding and Suel, 2011), and a tile is searched through an inverted index.
-    """
-
-    cosine: bool
-    features = ("terms",)
-    max_cells = 1024
-
-    def _squared_lengths(self, rows: pd.DataFrame) -> np.ndarray:
-        return np.array([sum(n * n for n in Counter(terms.tolist()).values()) or 1 for terms in rows["terms"]], float)
-
-    def distances_to(self, items: pd.DataFrame) -> Measure:
-        terms = np.concatenate(items["terms"].to_numpy())
-        holders = np.arange(len(items)).repeat(items["terms"].map(len))
-        order = terms.argsort(kind="stable")
-        distinct, starts = np.unique(terms[order], return_index=True)
-        postings = dict(zip(distinct.tolist(), np.split(holders[order], starts[1:])))
-        lengths = self._squared_lengths(items) if self.cosine else None
-
-        def measure(queries: pd.DataFrame) -> np.ndarray:
-            shared = np.zeros((len(queries), len(items)))
-            for row, wanted in zip(shared, queries["terms"]):
-                if found := [postings[term] for term in wanted.tolist() if term in postings]:
-                    row[:] = np.bincount(np.concatenate(found), minlength=len(items))
-            if self.cosine:
-                shared /= np.sqrt(np.outer(self._squared_lengths(queries), lengths))
-            return np.where(shared > 0, -shared, np.inf)
-
-        return measure
-
-    def index(self, items: DataFrame, count: int, cells: int) -> tuple[DataFrame, Measure]:
-        placed = sorted_cells(items, self.features, cells)
-        counts = placed.select("cell", "item", F.explode("terms").alias("term")).groupBy("cell", "item", "term").count()
-        weight = F.col("count").cast("double")
-        if self.cosine:
-            weight /= F.sqrt(F.sum(weight * weight).over(Window.partitionBy("item")))
-        summary = (
-            counts.select(F.pmod("term", F.lit(_TERM_BUCKETS)).cast("short").alias("bucket"), "cell", weight.alias("w"))
-            .groupBy("bucket", "cell")
-            .agg(F.max("w").cast("float"))
-            .toArrow()
-        )
-        bucket, cell, greatest = (column.to_numpy() for column in summary.columns)
-        weights = np.zeros((_TERM_BUCKETS, cells), np.float32)
-        weights[bucket, cell] = greatest
-
-        def best_possible(terms: np.ndarray) -> np.ndarray:
-            distinct, times = np.unique(terms, return_counts=True)
-            offered = weights[distinct % _TERM_BUCKETS]
-            if not self.cosine:
-                return times @ offered
-            # By Cauchy-Schwarz, an item of length 1 can't score more than the length of the query part it matches.
-            return np.minimum(times @ offered, np.sqrt(times**2.0 @ (offered > 0))) / (np.linalg.norm(times) or 1)
-
-        def bounds(queries: pd.DataFrame) -> np.ndarray:
-            best = np.array([best_possible(terms) for terms in queries["terms"]])
-            return np.where(best > 0, -best - _SLACK, np.inf)
-
-        return placed, bounds

@@ -1,52 +1,63 @@
-"""Prepare texts for search: keep product embeddings current, and cut long documents into chunks."""
+"""Keep the embeddings of product descriptions current, and answer searches from them."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, FloatType
 
-from tillhouse.functions.text import words_and_pairs
-from tillhouse.operators.similarity import term_ids
+from tillhouse.functions.text import words
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.nearest import nearest
+from tillhouse.operators.similarity import Cosine
 from tillhouse.plans.expressions import with_columns_once
 from tillhouse.plans.partitions import spread
+from tillhouse.plans.scratch import materialize
+from tillhouse.search.lexical import STOP_WORDS
 from tillhouse.sources.warehouse import Warehouse
 
+Embedder = Callable[[Column], Column]
+
 EMBEDDINGS = "product_embeddings"
 EMBEDDINGS_SCHEMA = "sku string, text_sha256 string, embedding array<float>, status string, refresh_no int"
-_SPACE = r" \t\n\r"
 
 
-@F.pandas_udf(ArrayType(FloatType()))
-def _mean_direction(hashes: pd.Series) -> pd.Series:
-    def direction(terms: np.ndarray) -> np.ndarray | None:
-        sums = 2.0 * np.unpackbits(terms.view(np.uint8)).reshape(-1, 64).sum(axis=0) - len(terms)
-        return (sums / np.linalg.norm(sums)).astype(np.float32) if sums.any() else None
+def hashed_embedding(text: Column) -> Column:
+    """Embed a text as 128 numbers without a model; null if it has no words.
 
-    return hashes.map(direction, na_action="ignore")
+    Each word is a pattern of signs taken from its hash, and the embedding is their sum: a random projection under which
+    texts with shared words have a high cosine. Stop words count only in a text that has no others.
+    """
 
+    def telling(own: Column) -> Column:
+        rest = F.array_except(own, F.lit(STOP_WORDS))
+        return F.when(F.size(rest) > 0, rest).when(F.size(own) > 0, own)
 
-def hashed_embedding(text: Column) -> Column:
-    """Embed a text as a unit vector of 64 numbers without a model; null if it has no words.
+    def signs(hashes: Column) -> Column:
+        def balance(bit: Column) -> Column:
+            return F.aggregate(hashes, -F.size(hashes), lambda total, each: total + 2 * F.bit_get(each, bit))
 
-    Each word and word pair is a pattern of signs taken from its hash, and the embedding is the direction of their sum:
-    a random projection under which texts with shared words have a high cosine.
-    """
-    return _mean_direction(term_ids(words_and_pairs(text)))
+        return F.transform(F.sequence(F.lit(0), F.lit(63)), balance)
 
+    def project(kept: Column) -> Column:
+        hashes = F.transform(F.lit([1, 2]), lambda salt: F.transform(kept, lambda word: F.xxhash64(salt, word)))
+        return F.when(kept.isNotNull(), F.flatten(F.transform(hashes, signs)))
 
-def refresh_embeddings(
-    warehouse: Warehouse, products: DataFrame, embed: Callable[[Column], Column] = hashed_embedding
-) -> DataFrame:
+    # Passing the words through a one-element array cuts the text once, not at every mention of them.
+    return F.transform(F.transform(F.array(words(text)), telling), project)[0].cast("array<float>")
+
+
+def _if_usable(text: str) -> Column:
+    return F.when(F.col(text).rlike(r"[\p{L}\p{N}]"), F.col(text))
+
+
+def refresh_embeddings(warehouse: Warehouse, products: DataFrame, embed: Embedder = hashed_embedding) -> DataFrame:
     """Bring the stored embeddings in line with the whole catalog, and return them.
 
-    Only products that are new, have another name or description, or failed before are embedded; withdrawn ones are
+    Only products that are new, have another description, or failed before are embedded; withdrawn ones are
     deleted. ``embed`` maps a text column to vectors, with null for a failure; a pandas UDF around a model fits. A row's
     ``status`` is ``ok``, ``no description`` or ``failed``, and ``refresh_no`` tells which refresh last wrote it.
     """
-    text = F.when(F.trim("description") != "", F.concat_ws(". ", "name", "description"))
+    text = _if_usable("description")
     current = products.select("sku", text.alias("text"), F.sha2(F.concat_ws("", text), 256).alias("text_sha256"))
     refresh_no = warehouse.version + 1
     with warehouse.commit() as commit:
@@ -62,57 +73,30 @@ def refresh_embeddings(
     return warehouse.read(EMBEDDINGS)
 
 
-def _single_spaced(text: Column | str) -> Column:
-    return F.trim(F.regexp_replace(text, rf"[{_SPACE}]{{2,}}|[\t\n\r]", " "))
-
-
-def chunk_documents(documents: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    """Cut each document into consecutive chunks of each size in words, without overlap.
+def search_stored(
+    warehouse: Warehouse, searches: DataFrame, k: int, embed: Embedder = hashed_embedding
+) -> DataFrame:
+    """Give each search the ``k`` products whose stored embeddings are nearest; ``embed`` must be what made those.
 
-    ``splits_line`` marks a chunk that ends in the middle of a line, where a clause may have been cut in two.
+    Equal texts are embedded and searched once. A text without a letter or digit gets no rows.
     """
-    size, raw = F.col("chunk_size"), F.col("raw")
-    words_with_spaces = F.concat(F.lit(f"(?:[^{_SPACE}]++[{_SPACE}]*+){{1,"), size, F.lit("}+"))
-    ends_line = F.rtrim(raw, F.lit(" \t\r")).endswith("\n")
-    return (
-        spread(documents.select("doc_id", "text"))
-        .withColumn("chunk_size", F.explode(F.lit(list(sizes))))
-        .transform(with_columns_once, chunks=F.regexp_extract_all("text", words_with_spaces, 0))
-        .select("doc_id", size, F.size("chunks").alias("count"), "chunks")
-        .select("doc_id", size, "count", F.posexplode("chunks").alias("index", "raw"))
-        .withColumns({"chunk_no": F.col("index") + 1, "content": _single_spaced(raw)})
-        .select(
-            "doc_id",
-            size,
-            "chunk_no",
-            "content",
-            (F.octet_length("content") - F.octet_length(F.replace("content", F.lit(" "))) + 1).alias("n_words"),
-            ((F.col("chunk_no") < F.col("count")) & ~ends_line).alias("splits_line"),
-        )
-    )
-
-
-def audit_chunks(chunks: DataFrame, documents: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    """Count per chunk size the empty chunks, the split lines, and the documents that the chunks don't give back."""
-    in_order = F.sort_array(F.collect_list(F.struct("chunk_no", "content")))["content"]
-    rebuilt = chunks.groupBy("doc_id", "chunk_size").agg(
-        F.sha2(F.array_join(in_order, " "), 256).alias("rebuilt"),
-        F.count("*").alias("chunks"),
-        F.count_if(F.col("content") == "").alias("empty_chunks"),
-        F.count_if("splits_line").alias("split_lines"),
-    )
-    originals = (
-        documents.where(F.col("text").rlike(f"[^{_SPACE}]"))
-        .select("doc_id", F.sha2(_single_spaced("text"), 256).alias("original"))
-        .withColumn("chunk_size", F.explode(F.lit(list(sizes))))
-    )
-    return (
-        originals.join(rebuilt, ["doc_id", "chunk_size"], "full")
-        .fillna(0)
-        .groupBy("chunk_size")
-        .agg(
-            F.count("*").alias("documents"),
-            *(F.sum(name).alias(name) for name in ("chunks", "empty_chunks", "split_lines")),
-            F.count_if(~F.col("original").eqNullSafe(F.col("rebuilt"))).alias("damaged_documents"),
-        )
-    )
+    typed = searches.select("text_id", _if_usable("body").alias("body")).dropna().withColumn("query", F.md5("body"))
+    distinct = spread(typed.select("query", "body").distinct())
+    queries = materialize(distinct.select("query", embed(F.col("body")).alias("vector")), "embedded-searches")
+    stored = warehouse.read(EMBEDDINGS).where("status = 'ok'").selectExpr("sku AS item", "embedding AS vector")
+    hits = nearest(queries.dropna(), stored, Cosine(), k)
+    distance = F.least(F.greatest("distance", F.lit(0.0)), F.lit(2.0)).alias("distance")
+    return lookup(typed, hits, "query", "inner").select("text_id", "position", F.col("item").alias("sku"), distance)
+
+
+def first_pick_scores(answers: DataFrame, searches: DataFrame, products: DataFrame) -> DataFrame:
+    """Report how often the first answer is the product that the shopper chose, and how often it is in its aisle."""
+    chosen = lookup(searches.select("text_id", "sku"), products.select("sku", "aisle"), "sku", "inner")
+    judged = answers.where("position = 1").join(chosen.toDF("text_id", "chosen_sku", "chosen_aisle"), "text_id", "left")
+
+    def share_right(name: str) -> Column:
+        right = F.count_if(F.col(name) == F.col(f"chosen_{name}"))
+        return F.try_divide(right, F.count(f"chosen_{name}")).alias(f"{name}_accuracy")
+
+    counts = F.count("*").alias("searches"), F.count("chosen_sku").alias("labelled")
+    return judged.agg(*counts, share_right("sku"), share_right("aisle"))

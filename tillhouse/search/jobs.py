@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.search import indexing, lexical, semantic
+from tillhouse.search import chunks, indexing, lexical, semantic
 from tillhouse.sources.tables import read_table, read_tables
-from tillhouse.sources.warehouse import open_warehouse
+from tillhouse.sources.warehouse import Warehouse, open_warehouse
 
 CHUNK_SIZES = (100, 500)
 FIRST_NEW_DAY = date(2026, 11, 24)
@@ -70,17 +70,53 @@ def search_rerank_scores(spark: SparkSession, data_dir: str, *, first_day: date
     return semantic.rerank_scores(search_rerank(spark, data_dir, first_day=first_day))
 
 
+def _refreshed(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> Warehouse:
+    """The warehouse with the embeddings of the latest catalog. A new warehouse first gets those of the earlier one."""
+    warehouse = open_warehouse(spark, warehouse_dir)
+    if indexing.EMBEDDINGS not in warehouse.snapshot():
+        indexing.refresh_embeddings(warehouse, read_table(spark, data_dir, "products"))
+    indexing.refresh_embeddings(warehouse, read_table(spark, data_dir, "products_next"))
+    return warehouse
+
+
 def catalog_embedding_refresh(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
-    """The products' text embeddings, computed only for what is new or changed, with failures recorded."""
-    return indexing.refresh_embeddings(open_warehouse(spark, warehouse_dir), read_table(spark, data_dir, "products"))
+    """The latest catalog's text embeddings, computed only for what is new or changed, with failures recorded."""
+    return _refreshed(spark, data_dir, warehouse_dir).read(indexing.EMBEDDINGS)
+
+
+def refreshed_catalog_search(
+    spark: SparkSession, data_dir: str, *, results: int = 3, warehouse_dir: str | None = None
+) -> DataFrame:
+    """The products nearest to each search by the refreshed embeddings: new ones are found and withdrawn ones aren't."""
+    texts, latest = read_tables(spark, data_dir, "shopper_texts", "products_next")
+    found = indexing.search_stored(_refreshed(spark, data_dir, warehouse_dir), texts.where("kind = 'search'"), results)
+    return lookup(found, latest.select("sku", "aisle"), "sku").select("text_id", "position", "sku", "aisle", "distance")
+
+
+def refreshed_catalog_search_scores(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
+    """How often the refreshed embeddings put the chosen product, and its aisle, first."""
+    answers = refreshed_catalog_search(spark, data_dir, results=1, warehouse_dir=warehouse_dir)
+    return indexing.first_pick_scores(answers, *read_tables(spark, data_dir, "shopper_texts", "products_next"))
 
 
 def document_chunks(spark: SparkSession, data_dir: str, *, sizes: tuple[int, ...] = CHUNK_SIZES) -> DataFrame:
     """Long documents cut into chunks for search, with the chunks that end mid-line marked."""
-    return indexing.chunk_documents(read_table(spark, data_dir, "documents"), sizes)
+    return chunks.chunk_documents(read_table(spark, data_dir, "documents"), sizes)
 
 
 def document_chunk_audit(spark: SparkSession, data_dir: str, *, sizes: tuple[int, ...] = CHUNK_SIZES) -> DataFrame:
     """Proof, per chunk size, that no chunk is empty and that every document can be put back together."""
     documents = read_table(spark, data_dir, "documents")
-    return indexing.audit_chunks(indexing.chunk_documents(documents, sizes), documents, sizes)
+    return chunks.audit_chunks(chunks.chunk_documents(documents, sizes), documents, sizes)
+
+
+def chunk_term_audit(spark: SparkSession, data_dir: str, *, sizes: tuple[int, ...] = CHUNK_SIZES) -> DataFrame:
+    """Whether each passage that a search must be able to quote sits whole in one chunk of its documents."""
+    return chunks.audit_terms(*read_tables(spark, data_dir, "documents", "benchmark"), sizes)
+
+
+def chunk_term_totals(spark: SparkSession, data_dir: str, *, sizes: tuple[int, ...] = CHUNK_SIZES) -> DataFrame:
+    """How many quotable passages each chunk size keeps whole or splits, and how many are in no document."""
+    return chunks.term_totals(chunk_term_audit(spark, data_dir, sizes=sizes))

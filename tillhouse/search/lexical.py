@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import total
 from tillhouse.functions.text import find_all, pieces
 from tillhouse.operators.containment import SPECIAL, as_regex, candidate_pairs, required_literals
-from tillhouse.operators.joins import lookup
-from tillhouse.operators.nearest import TILE_ITEMS, nearest
-from tillhouse.operators.similarity import SharedTerms, term_ids
+from tillhouse.operators.joins import TILE_ROWS, lookup
+from tillhouse.operators.term_search import best_matches
 from tillhouse.plans.expressions import with_columns_once
 
 # Words too common to say anything about a product.
@@ -20,26 +19,26 @@ def _spelling(text: str) -> Column:
     return F.concat(F.lit(" "), plain, F.lit(" "))
 
 
-def match_by_spelling(texts: DataFrame, products: DataFrame, tile_items: int = TILE_ITEMS) -> DataFrame:
+def match_by_spelling(texts: DataFrame, products: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
     """Give each text the product whose name has the most similar character trigrams, which survives abbreviation.
 
     ``score`` is that cosine and ``runner_up`` the next product's, so a small gap marks a doubtful match. Texts that
     are spelled alike are searched once.
     """
     spelled = texts.select("text_id", _spelling("body").alias("query"))
-    queries = spelled.select("query").distinct().select("query", term_ids(pieces("query", 3)))
-    names = products.select(F.col("sku").alias("item"), term_ids(pieces(_spelling("name"), 3)))
+    queries = spelled.select("query").distinct().select("query", pieces("query", 3).alias("terms"))
+    names = products.select(F.col("sku").alias("item"), pieces(_spelling("name"), 3).alias("terms"))
 
     def at(position: int, value: Column) -> Column:
         return F.max(F.when(F.col("position") == position, value))
 
     best = (
-        nearest(queries, names, SharedTerms(cosine=True), 2, tile_items=tile_items)
+        best_matches(queries, names, 2, cosine=True, tile_rows=tile_rows)
         .groupBy("query")
         .agg(
             at(1, F.col("item")).alias("match_sku"),
-            at(1, -F.col("distance")).alias("score"),
-            at(2, -F.col("distance")).alias("runner_up"),
+            at(1, F.col("score")).alias("score"),
+            at(2, F.col("score")).alias("runner_up"),
         )
     )
     return lookup(spelled, best, "query").drop("query").fillna(0.0, ["score", "runner_up"])
@@ -63,18 +62,18 @@ def _keywords(*columns: str) -> Column:
     return F.array_except(find_all(F.lower(F.concat_ws(" ", *columns)), "[a-z0-9'-]+"), F.lit(STOP_WORDS))
 
 
-def match_by_keywords(searches: DataFrame, products: DataFrame, tile_items: int = TILE_ITEMS) -> DataFrame:
+def match_by_keywords(searches: DataFrame, products: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
     """Give each search the product whose name and description share most distinct words with it, and its aisle."""
     worded = searches.select("text_id", F.array_join(F.sort_array(_keywords("body")), " ").alias("query"))
-    queries = worded.select("query").distinct().select("query", term_ids(_keywords("query")))
-    described = products.select(F.col("sku").alias("item"), term_ids(_keywords("name", "description")))
-    best = nearest(queries, described, SharedTerms(cosine=False), 1, tile_items=tile_items)
+    queries = worded.select("query").distinct().select("query", _keywords("query").alias("terms"))
+    described = products.select(F.col("sku").alias("item"), _keywords("name", "description").alias("terms"))
+    best = best_matches(queries, described, 1, cosine=False, tile_rows=tile_rows)
     located = lookup(best, products.select(F.col("sku").alias("item"), "aisle"), "item")
     return lookup(worded, located, "query").select(
         "text_id",
         F.col("item").alias("match_sku"),
         "aisle",
-        F.zeroifnull(-F.col("distance")).cast("int").alias("overlap"),
+        F.zeroifnull("score").cast("int").alias("overlap"),
     )
 
 
@@ -96,7 +95,7 @@ def name_mentions(products: DataFrame, shopper_texts: DataFrame) -> DataFrame:
     readings = F.when(regex.isNotNull() & needle.rlike(SPECIAL), F.concat(as_written, required_literals(needle)))
     pairs = candidate_pairs(needles.select(needle, F.explode(readings.otherwise(as_written)).alias("literals")), texts)
     hits = (
-        lookup(lookup(pairs, texts, "text_id", "inner"), needles, "needle", "inner")
+        lookup(lookup(pairs, needles, "needle", "inner"), texts, "text_id", "inner")
         # Neighbouring rows with one pattern share its compiled form.
         .sortWithinPartitions("needle")
         .transform(with_columns_once, literal=text.contains(needle), matched=F.regexp_like(text, regex))
