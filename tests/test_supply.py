@@ -6,6 +6,8 @@ from html.parser import HTMLParser
 from xml.dom import minidom
 from xml.parsers.expat import ExpatError
 
+import pytest
+
 from tests.awkward import BIG, NOTE_LINES, SHEET, SKUS
 from tests.support import assert_rows, raw_rows, table, tuples
 from tillhouse.plans.scratch import shared_root
@@ -129,7 +131,7 @@ def test_a_newer_list_replaces_the_staged_one_as_a_whole_and_an_older_one_is_ign
     staging = open_warehouse(spark)
     costs.stage_newest(staging, _cost_files(spark, X_2="AB", Y_2="A", Z_2="A"))
     staged = costs.stage_newest(staging, _cost_files(spark, X_3="BC", Y_1="D", Z_3=""))
-    assert tuples(staged, "supplier", "sku", "delivery") == [("X", "B", 3), ("X", "C", 3), ("Y", "A", 2)]
+    assert tuples(staged, "supplier", "sku", "delivery") == [("X", "B", "3"), ("X", "C", "3"), ("Y", "A", "2")]
 
 
 def test_restaging_leaves_no_staging_data(spark, awkward):
@@ -205,3 +207,29 @@ def test_sheet_rows_equal_those_of_an_html_parser(spark, folder):
                 if len(stretch) <= 80 and (amounts := re.findall(money, stretch)):
                     found.setdefault((file["path"], sku), (Decimal(amounts[-1]), "text"))
     assert_rows(jobs.supplier_sheet_rows(spark, folder), [key + value for key, value in found.items()])
+
+
+def test_quoted_brackets_and_nested_tables_lose_no_row(spark):
+    sheet = """<table><tr><td title="a>b">P0000001</td><td>1.00</td></tr>
+        <tr><td>P0000002<td><table><tr><td>P0000003<td>3.00</table><td>2.00</td></tr>
+        <tr><td>ask about P0000004 at 4.00</td></tr></table><!-- a > P0000006 6.00 --><p>P0000005 5.00"""
+    found = sheets.sheet_costs(table(spark, "drop_files", [dict(path="sheets/a.html", content=sheet)]))
+    sources = {1: "table", 2: "table", 3: "table", 5: "text"}
+    assert tuples(found.drop("path")) == [(f"P000000{n}", Decimal(n), source) for n, source in sources.items()]
+
+
+def test_nested_fields_and_namespaces_lose_no_text(spark):
+    line = '<line no="1"><qty>1<b/>2</qty><lot><code>L9</code></lot></line>'
+    content = f'<delivery xmlns="urn:x" id="D">{line}</delivery>'
+    lines = notes.note_lines(notes.read_notes(table(spark, "drop_files", [dict(path="asn/a.xml", content=content)])))
+    assert tuples(lines, "delivery_id", "line_no", "qty", "rescued") == [("D", 1, 12, ["lot=L9"])]
+
+
+def test_a_huge_delivery_number_is_the_newest_and_is_never_cut_short(spark):
+    staging, files = open_warehouse(spark), _cost_files(spark, a_7="A", a_202611300900="B")
+    assert tuples(costs.cost_files(files, age=1), "path") == [("costs/a_7.csv",)]
+    costs.stage_newest(staging, _cost_files(spark, a_7="A"))
+    staged = costs.stage_newest(staging, files)
+    assert tuples(staged, "sku", "delivery") == [("B", "202611300900")]
+    with pytest.raises(Exception, match="delivery 202611300900 of a"):
+        costs.propose_prices(staged, table(spark, "products", [dict(sku="B")])).collect()

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.json_values import count_nulls, is_json, strip_nulls
+from tillhouse.functions.json_values import count_nulls, is_json, read_fields, strip_nulls
 from tillhouse.functions.numbers import total
 from tillhouse.operators.digests import fingerprint
 from tillhouse.operators.joins import lookup
@@ -84,7 +84,7 @@ def slim_payloads(products: DataFrame) -> DataFrame:
     payloads = spread(products.select("sku", "payload"))
     payloads = with_columns_once(payloads, valid=F.when(is_json(F.col("payload")), F.col("payload")))
     payloads = with_columns_once(payloads, padded=strip_nulls(valid, keep_array_nulls=True))
-    fields = F.from_json(F.when(F.col("padded").startswith("{"), F.col("padded")), _PAYLOAD_FIELDS)
+    fields = read_fields(F.when(F.col("padded").startswith("{"), F.col("padded")), _PAYLOAD_FIELDS)
     payloads = with_columns_once(payloads, slim=strip_nulls(valid), fields=fields)
 
     def count(values: Column) -> Column:

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.json_values import is_json, json_integer, json_number
+from tillhouse.functions.json_values import is_json, json_integer, json_number, read_fields
 from tillhouse.plans.expressions import with_columns_once
-from tillhouse.plans.partitions import spread
 from tillhouse.sources.warehouse import Warehouse
 
 CLEAN = "clean_events"
@@ -22,8 +21,8 @@ def split_events(warehouse: Warehouse, lane_events: DataFrame) -> None:
 
 def payload_report(warehouse: Warehouse) -> DataFrame:
     """Total the stored events per store, status and the lane named in the payload. Mistyped fields read as null."""
-    fields = F.from_json("payload", "lane variant, qty variant, price variant")
-    clean = with_columns_once(spread(warehouse.read(CLEAN)), fields=fields).select(
+    fields = read_fields(F.col("payload"), "lane variant, qty variant, price variant")
+    clean = with_columns_once(warehouse.read(CLEAN), fields=fields).select(
         "store_id",
         F.lit("clean").alias("status"),
         json_integer(F.col("fields.lane"), "int").alias("lane"),

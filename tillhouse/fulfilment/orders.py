@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.json_values import array_leaves, json_string
+from tillhouse.functions.json_values import array_leaves, json_string, read_fields
 from tillhouse.functions.numbers import total, wide
 from tillhouse.functions.text import to_integer
 from tillhouse.functions.times import is_known_zone, seconds_between, to_utc, to_wall_clock
@@ -16,7 +16,7 @@ USUAL_DEPTH = 3
 
 def _leaf(leaf: Column) -> Column:
     is_object = leaf["value"].startswith("{")
-    item = F.from_json(F.when(is_object, leaf["value"]), "sku variant, qty string, price_cents string, subs variant")
+    item = read_fields(F.when(is_object, leaf["value"]), "sku variant, qty string, price_cents string, subs variant")
     return F.struct(leaf["depth"].alias("depth"), item.alias("item"))
 
 

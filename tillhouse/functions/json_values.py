@@ -1,10 +1,12 @@
 """Strict JSON on string columns: validation, typed fields, null stripping and array flattening.
 
 Spark's own parsers forgive single quotes, NaN or text after the value, and coerce between types. Feeds that are
-audited for faults need the stricter readings here.
+audited for faults need the stricter readings here. Those parsers also give up beyond 1,000 levels of nesting; the
+functions here hold at any depth.
 """
 
 import json
+import re
 
 import pandas as pd
 from pyspark.sql import Column
@@ -13,19 +15,58 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
+_STRICT_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_SCALAR = r"true|false|null|-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+# No limit of the built-in parsers can be reached by a shorter text.
+_SAFE_LENGTH = 990
+_READ_DEPTH = 100
 
 
-def is_json(text: Column) -> Column:
-    """Whether the text is exactly one JSON value, of any type. Null is false.
+def _parses(text: Column) -> Column:
+    """Whether the built-in parsers take the text for exactly one value.
 
-    The parsers stop reading where their outermost value closes. Trailing text that closes an object early can't also
-    close an array, so the value is parsed once inside each.
+    They stop reading where their outermost value closes. Trailing text that closes an object early can't also close an
+    array, so the value is parsed once inside each.
     """
     in_object = F.from_json(F.concat(F.lit('{"value":'), text, F.lit("}")), "broken string", _STRICT)
     in_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
     return in_array.eqNullSafe(1) & in_object["broken"].isNull()
 
 
+def _is_grammatical(text: Column) -> Column:
+    """Shrink keys to K and scalars to V, then fold closed containers into V from the end. JSON leaves a single V."""
+    strings = F.regexp_replace(F.translate(text, "KSV", "___"), _STRICT_STRING, "S")
+    tokens = F.regexp_replace(F.regexp_replace(strings, r"S[ \t\n\r]*+:", "K"), f"S|{_SCALAR}", "V")
+
+    def push(stack: Column, token: Column) -> Column:
+        closed = F.regexp_replace(F.concat(token, stack), r"\A(?:\[V?\]|\{(?:KV)?\})", "V")
+        return F.regexp_replace(closed, r"\A(?:V,(?=V\])|KV,(?=KV\}))", "")
+
+    backwards = F.reverse(F.regexp_extract_all(tokens, F.lit(r"[^ \t\n\r]"), 0))
+    return ~tokens.rlike(r"[^KV\[\]{}, \t\n\r]") & (F.aggregate(backwards, F.lit(""), push) == "V")
+
+
+def is_json(text: Column) -> Column:
+    """Whether the text is exactly one JSON value, of any type and depth. Null is false.
+
+    A text that the fast built-in parsers refuse is checked against the grammar if it may have met one of their limits.
+    """
+    return _parses(text) | ((F.octet_length(text) > _SAFE_LENGTH) & _is_grammatical(text)).eqNullSafe(True)
+
+
+def read_fields(text: Column, schema: str) -> Column:
+    """Like ``from_json``, for valid JSON of any depth. In a text too deep to parse, the depths are read as empty."""
+
+    def copy(state: Column, token: Column) -> Column:
+        depth = state["depth"] + F.when(token.isin("[", "{"), 1).when(token.isin("]", "}"), -1).otherwise(0)
+        shown = F.when(F.least(depth, state["depth"]) <= _READ_DEPTH, token)
+        return F.struct(depth.alias("depth"), F.concat_ws("", state["kept"], shown).alias("kept"))
+
+    tokens = F.regexp_extract_all(text, F.lit(rf'(?:{_STRING}|[^"\[\]{{}}]++)++|.'), 0)
+    shallow = F.aggregate(tokens, F.struct(F.lit(0).alias("depth"), F.lit("").alias("kept")), copy)["kept"]
+    return F.from_json(F.when((F.octet_length(text) > _SAFE_LENGTH) & ~_parses(text), shallow).otherwise(text), schema)
+
+
 def is_json_object(text: Column) -> Column:
     """Whether the text is exactly one JSON object."""
     return text.rlike(r"\A\s*\{") & is_json(text)
@@ -73,28 +114,31 @@ def count_nulls(text: Column) -> Column:
     return F.regexp_count(F.regexp_replace(text, _STRING, ""), F.lit("null"))
 
 
-def _refuse_constant(name: str) -> None:
-    raise ValueError(f"{name} is not JSON")
+# An object without nested containers is one token, which spares the loop below most of its turns.
+_TOKEN = re.compile(rf'\{{(?:{_STRING}|[^"\[\]{{}}]++)*+\}}|{_STRING}|[\[\]{{}}]|[^\s\[\]{{}},:]+')
 
 
-def _leaves(document: str | None, field: str) -> list[dict] | None:
-    try:
-        root = json.loads(document or "", parse_constant=_refuse_constant)
-    except (ValueError, RecursionError):
-        return None
-    if not isinstance(root, dict) or root.get(field) is None:
-        return None
-    leaves, pending = [], [(0, root[field])]
-    while pending:
-        depth, value = pending.pop()
-        if isinstance(value, list):
-            pending.extend((depth + 1, element) for element in reversed(value))
+def _leaves(document: str, field: str) -> list[dict] | None:
+    """Scan the tokens of a valid JSON object. Counters stand in for a stack, so no depth is too great."""
+    leaves, key, arrays, inside, start = None, None, 0, 0, 0
+    for token in _TOKEN.finditer(document, document.index("{") + 1, document.rindex("}")):
+        text = token[0]
+        if key is None:
+            key = json.loads(text)
+            leaves = [] if key == field else leaves
+            continue
+        if not inside and text in ("[", "]"):
+            arrays += 1 if text == "[" else -1
         else:
-            leaves.append({"depth": depth, "value": json.dumps(value)})
-    return leaves
+            start = start if inside else token.start()
+            inside += (text == "{") - (text == "}")
+            if not inside and key == field:
+                leaves.append({"depth": arrays, "value": document[start : token.end()]})
+        key = key if arrays or inside else None
+    return None if leaves == [{"depth": 0, "value": "null"}] else leaves
 
 
-def array_leaves(document: Column | str, field: str) -> Column:
+def array_leaves(document: str, field: str) -> Column:
     """The non-array values under a field of a JSON object, through any number of arrays, in document order.
 
     Each leaf has ``depth``, the number of arrays around it, and ``value``, its JSON; objects stay whole. The result
@@ -104,6 +148,6 @@ def array_leaves(document: Column | str, field: str) -> Column:
 
     @F.pandas_udf(ArrayType(leaf))
     def flatten(documents: pd.Series) -> pd.Series:
-        return documents.map(lambda text: _leaves(text, field))
+        return documents.map(lambda text: _leaves(text, field), na_action="ignore")
 
-    return flatten(document)
+    return flatten(F.when(is_json_object(F.col(document)), F.col(document)))

@@ -5,10 +5,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.json_values import json_integer
+from tillhouse.functions.json_values import json_integer, json_string
 from tillhouse.functions.numbers import divide_half_up, total
 from tillhouse.functions.text import matches_wildcard
 from tillhouse.functions.times import midnight, minutes_between, seconds_between
+from tillhouse.plans.expressions import with_columns_once
 from tillhouse.sources.json_lines import log_time, read_json_lines
 from tillhouse.sources.landing import files_in
 
@@ -17,7 +18,7 @@ DEFINITION_SCHEMA = "workspace_id string, job_id string, name string, change_tim
 RUN_SCHEMA = """
     workspace_id string, job_id string, update_id string, update_type string, result_state string,
     period_start string, period_end string"""
-STATEMENT_SCHEMA = "statement_id string, produced_rows variant, tags map<string,string>"
+STATEMENT_SCHEMA = "statement_id string, produced_rows variant, tags map<string,variant>"
 
 # Limits on the tags of a statement.
 MAX_TAGS = 20
@@ -104,19 +105,30 @@ def run_report(files: DataFrame, since: date, name_pattern: str) -> DataFrame:
 
 
 def breaks_tag_limits(tags: Column) -> Column:
-    """Whether a map of tags has too many entries, a forbidden key, or a key or value that is too long."""
+    """Whether a map of tags has too many entries, a forbidden key, or a key or text value that is too long."""
     bad_key = F.exists(F.map_keys(tags), lambda key: key.rlike(FORBIDDEN_TAG_KEY) | (F.length(key) > MAX_TAG_LENGTH))
-    long_value = F.exists(F.map_values(tags), lambda value: F.zeroifnull(F.length(value)) > MAX_TAG_LENGTH)
+    texts = F.array_compact(F.transform(F.map_values(tags), json_string))
+    long_value = F.exists(texts, lambda text: F.length(text) > MAX_TAG_LENGTH)
     return (F.size(tags) > MAX_TAGS) | bad_key | long_value
 
 
+def _last_of_each_key(tags: Column) -> Column:
+    keys, values = F.reverse(F.map_keys(tags)), F.reverse(F.map_values(tags))
+    lasts = F.transform(F.array_distinct(keys), lambda key: F.get(values, F.array_position(keys, key).cast("int") - 1))
+    return F.map_from_arrays(F.array_distinct(keys), lasts)
+
+
 def attribute_statements(files: DataFrame, feature: str) -> DataFrame:
-    """Count one feature's statements and their output by ``store`` and ``report`` tag, and those with bad tags."""
-    tags = F.col("tags")
+    """Count one feature's statements and their output by ``store`` and ``report`` tag, and those with bad tags.
+
+    Of a repeated tag key the last counts, as in all JSON that the jobs read.
+    """
+    tags = F.col("last_tags")
     return (
         read_json_lines(files_in(files, "queries", ".jsonl"), STATEMENT_SCHEMA)
-        .where(tags["feature"] == feature)
-        .groupBy(tags["store"].alias("store"), tags["report"].alias("report"))
+        .transform(with_columns_once, last_tags=_last_of_each_key(F.col("tags")))
+        .where(json_string(tags["feature"]) == feature)
+        .groupBy(*(tags[name].cast("string").alias(name) for name in ("store", "report")))
         .agg(
             F.count("*").alias("statements"),
             total(json_integer(F.col("produced_rows"))).alias("produced_rows"),

@@ -12,7 +12,8 @@ SELECT tags ->> 'store' AS store, tags ->> 'report' AS report, count(*) AS state
            len(json_keys(tags)) > 20
            OR len(list_filter(json_keys(tags),
                               lambda k: length(k) NOT BETWEEN 1 AND 128 OR regexp_matches(k, '^@@|[-,:/=.]'))) > 0
-           OR len(list_filter(json_extract_string(tags, '$.*'), lambda v: length(v) > 128)) > 0
+           OR len(list_filter(json_extract(tags, '$.*'),
+                              lambda v: json_type(v) = 'VARCHAR' AND length(v ->> '$') > 128)) > 0
        ) AS bad_statements
 FROM statements
 WHERE (tags ->> 'feature') = 'close'

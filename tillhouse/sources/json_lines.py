@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.json_values import is_json_object
+from tillhouse.functions.json_values import is_json_object, read_fields
 from tillhouse.functions.text import matches
 
 
@@ -11,7 +11,7 @@ def read_json_lines(files: DataFrame, schema: str) -> DataFrame:
     """Return the declared fields of every distinct line that is a strict JSON object; other lines are skipped."""
     line = F.col("line")
     lines = files.select(F.explode(F.split(F.col("content").cast("string"), r"\r?\n")).alias("line")).distinct()
-    return lines.select(F.inline(F.when(is_json_object(line), F.array(F.from_json(line, schema)))))
+    return lines.select(F.inline(F.when(is_json_object(line), F.array(read_fields(line, schema)))))
 
 
 def log_time(name: str) -> Column:

@@ -16,14 +16,20 @@ from tillhouse.plans.partitions import spread
 from tillhouse.sources.csv_files import CellReader
 
 
+def _local(name: str) -> str:
+    return name.rpartition("}")[2]
+
+
 def _read_document(content: str | bytes, row_tag: str) -> tuple[dict | None, list | None]:
     try:
         root = ElementTree.fromstring(content)
     except (ElementTree.ParseError, ValueError):
         return None, None
     rows = [
-        {f"_{name}": value for name, value in row.items()} | {child.tag: (child.text or "").strip() for child in row}
-        for row in root.iter(row_tag)
+        {f"_{_local(name)}": value for name, value in row.items()}
+        | {_local(child.tag): "".join(child.itertext()).strip() for child in row}
+        for row in root.iter()
+        if _local(row.tag) == row_tag
     ]
     return root.attrib, rows
 
@@ -31,8 +37,8 @@ def _read_document(content: str | bytes, row_tag: str) -> tuple[dict | None, lis
 def read_xml(files: DataFrame, row_tag: str) -> DataFrame:
     """Replace each file's ``content`` by ``root``, its root's attributes, and ``rows``; both are null if malformed.
 
-    ``rows`` has one map of texts per ``row_tag`` element: its attributes, prefixed with an underscore, and its
-    trimmed children. Of a repeated name the last counts.
+    ``rows`` has one map of texts per ``row_tag`` element: its attributes, prefixed with an underscore, and the
+    whole trimmed text of each child. Namespaces are ignored, and of a repeated name the last counts.
     """
 
     @F.pandas_udf("root map<string,string>, rows array<map<string,string>>")

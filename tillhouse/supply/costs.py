@@ -8,6 +8,7 @@ from tillhouse.functions.text import matches, to_integer
 from tillhouse.operators.changes import compare_tables
 from tillhouse.operators.joins import lookup, with_group_figures
 from tillhouse.operators.ranking import top_rows
+from tillhouse.plans.scratch import materialize
 from tillhouse.sources.csv_files import as_text, read_csv
 from tillhouse.sources.landing import files_in
 from tillhouse.sources.warehouse import Warehouse
@@ -36,14 +37,21 @@ def _unit_cents() -> Column:
 def _sender() -> dict[str, Column]:
     name = r"(?s)\Acosts/(.+)_(0|[1-9][0-9]*)\.csv\z"
     supplier, delivery = (F.regexp_extract("path", name, group) for group in (1, 2))
-    return {"supplier": supplier, "delivery": delivery.try_cast("int")}
+    return {"supplier": supplier, "delivery": delivery}
+
+
+def _in_numeric_order(digits: str) -> Column:
+    """Delivery numbers stay text, since some suppliers use a timestamp that no integer type need hold."""
+    return F.struct(F.length(digits).alias("length"), F.col(digits).alias("digits"))
 
 
 def cost_files(files: DataFrame, age: int = 0) -> DataFrame:
     """Return each supplier's newest cost file, or the one ``age`` deliveries before it, even if it is empty."""
-    named = files_in(files, "costs", ".csv").select("path", "content").withColumns(_sender()).dropna()
-    ranked = top_rows(named, ["supplier"], [F.desc("delivery")], age + 1, "_place")
-    return ranked.where(F.col("_place") == age + 1).drop("_place")
+    lists = files_in(files, "costs", ".csv")
+    named = lists.select("path").withColumns(_sender()).where("delivery <> ''")
+    ranked = top_rows(named, ["supplier"], [_in_numeric_order("delivery").desc()], age + 1, "_place")
+    chosen = materialize(ranked.where(F.col("_place") == age + 1).drop("_place"), "chosen-cost-files")
+    return lists.select("path", "content").join(chosen, "path")
 
 
 def cost_records(files: DataFrame) -> DataFrame:
@@ -60,8 +68,9 @@ def cost_records(files: DataFrame) -> DataFrame:
 def stage_newest(staging: Warehouse, files: DataFrame) -> DataFrame:
     """Replace, as a whole, the staged list of every supplier that sent a newer one, and return all staged records."""
     with staging.commit() as commit:
-        staged = commit.read(STAGED_DELIVERIES, "supplier string, staged int")
-        newer = cost_files(files).join(staged, "supplier", "left").where("staged IS NULL OR delivery > staged")
+        staged = commit.read(STAGED_DELIVERIES, "supplier string, staged string")
+        is_newer = F.col("staged").isNull() | (_in_numeric_order("delivery") > _in_numeric_order("staged"))
+        newer = cost_files(files).join(staged, "supplier", "left").where(is_newer)
         records = cost_records(newer)
         senders = commit.replace(STAGED_DELIVERIES, newer.selectExpr("supplier", "delivery AS staged"), ["supplier"])
         commit.create(STAGED_COSTS, records.schema)
@@ -71,13 +80,17 @@ def stage_newest(staging: Warehouse, files: DataFrame) -> DataFrame:
 
 
 def propose_prices(staged: DataFrame, products: DataFrame) -> DataFrame:
-    """Flag the staged costs that leave under 25% margin, and suggest the lowest price ending in 9 that restores it."""
+    """Flag the staged costs that leave under 25% margin, and suggest the lowest price ending in 9 that restores it.
+
+    The report's ``delivery`` is a 32-bit integer. A larger number fails the job, rather than serve an older list.
+    """
+    too_large = F.raise_error(F.format_string("delivery %s of %s doesn't fit 32 bits", "delivery", "supplier"))
     counted = with_group_figures(staged, ["supplier"], F.count("*").alias("batch_rows"))
     cost, price = _unit_cents(), wide("price_cents")
     below_target, lowest_price = 4 * (price - cost) < price, divide_up(4 * cost, 3)
     return lookup(counted, products.select("sku", "aisle", "price_cents"), "sku", "inner").select(
         *KEYS,
-        "delivery",
+        F.coalesce(F.col("delivery").try_cast("int"), too_large).alias("delivery"),
         "aisle",
         "price_cents",
         cost.alias("cost_cents"),

@@ -1,16 +1,10 @@
 """Case costs from the price sheets that suppliers send as HTML."""
 
-import html
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
 
 from tillhouse.functions.text import find_all, matches
-from tillhouse.operators.ranking import top_rows
-from tillhouse.plans.expressions import with_columns_once
-from tillhouse.plans.partitions import spread
+from tillhouse.sources.html_files import read_html
 from tillhouse.sources.landing import files_in
 
 # How sheets write a sku and an amount of money.
@@ -19,48 +13,22 @@ MONEY = r"[0-9]{1,4}\.[0-9]{2}"
 # In running text, a price belongs to a sku only if the next sku, or the end, follows within this many characters.
 MAX_STRETCH = 80
 
-_TABLE = r"(?is)<table\b.*?</table\s*>"
-_ROW = r"(?is)<tr\b[^>]*>(.*?)(?=</?tr\b|</table\b)"
-_CELL = r"(?is)<t[dh]\b[^>]*>(.*?)(?=</?t[dh]\b|\z)"
-
-
-@F.pandas_udf(ArrayType(StringType()))
-def _decode_entities(fragments: pd.Series) -> pd.Series:
-    return fragments.map(lambda texts: [html.unescape(text) for text in texts])
-
 
-def _plain(fragments: Column) -> Column:
-    untagged = F.transform(fragments, lambda text: F.regexp_replace(text, "<[^>]+>", " "))
-    return F.transform(_decode_entities(untagged), lambda text: F.trim(F.regexp_replace(text, r"(?U)\s+", " ")))
+def _offer(sku: Column, amounts: Column, source: str) -> Column:
+    case_cost = F.try_element_at(amounts, F.lit(-1)).cast("decimal(6,2)")
+    return F.struct(sku.alias("sku"), case_cost.alias("case_cost"), F.lit(source).alias("source"))
 
 
-def _from_tables(sheets: DataFrame) -> DataFrame:
-    rows = sheets.select("path", F.posexplode(find_all("content", _ROW, 1)).alias("place", "row"))
-    amounts = F.transform("cells", lambda cell: F.trim(F.replace(cell, F.lit("$"))))
-    return with_columns_once(rows, cells=_plain(find_all("row", _CELL, 1))).select(
-        "path",
-        "place",
-        F.get(F.filter("cells", lambda cell: matches(cell, SKU)), 0).alias("sku"),
-        F.filter(amounts, lambda amount: matches(amount, MONEY)).alias("amounts"),
-        F.lit("table").alias("source"),
-    )
+def _from_row(cells: Column) -> Column:
+    amounts = F.transform(cells, lambda cell: F.trim(F.replace(cell, F.lit("$"))))
+    sku = F.get(F.filter(cells, lambda cell: matches(cell, SKU)), 0)
+    return _offer(sku, F.filter(amounts, lambda amount: matches(amount, MONEY)), "table")
 
 
-def _from_text(sheets: DataFrame) -> DataFrame:
-    text = _plain(F.array(F.regexp_replace("content", _TABLE, " ")))[0]
-    sku = F.regexp_extract("mention", SKU, 0)
-    stretch = F.substr("mention", F.length(sku) + 1)
-    return (
-        sheets.select("path", F.posexplode(find_all(text, rf"\b{SKU}\b.*?(?=\b{SKU}\b|\z)")).alias("place", "mention"))
-        .where(F.length(stretch) <= MAX_STRETCH)
-        .select(
-            "path",
-            "place",
-            sku.alias("sku"),
-            find_all(stretch, rf"\b{MONEY}\b").alias("amounts"),
-            F.lit("text").alias("source"),
-        )
-    )
+def _from_mention(mention: Column) -> Column:
+    sku = F.regexp_extract(mention, SKU, 0)
+    stretch = F.substr(mention, F.length(sku) + 1)
+    return _offer(sku, F.when(F.length(stretch) <= MAX_STRETCH, find_all(stretch, rf"\b{MONEY}\b")), "text")
 
 
 def sheet_costs(files: DataFrame) -> DataFrame:
@@ -68,12 +36,13 @@ def sheet_costs(files: DataFrame) -> DataFrame:
 
     Where a row or a mention shows several amounts, as in "was 12.00, now 10.50", the last is the cost.
     """
-    sheets = spread(files_in(files, "sheets", ".html").select("path", F.col("content").cast("string")))
-    priced = (
-        _from_tables(sheets)
-        .unionByName(_from_text(sheets))
-        .withColumn("case_cost", F.try_element_at("amounts", F.lit(-1)).cast("decimal(6,2)"))
-        .dropna(subset=["sku", "case_cost"])
+    mentions = find_all("text", rf"\b{SKU}\b.*?(?=\b{SKU}\b|\z)")
+    offers = F.concat(F.transform("rows", _from_row), F.transform(mentions, _from_mention))
+    return (
+        read_html(files_in(files, "sheets", ".html").select("path", "content"))
+        .select("path", F.posexplode(offers).alias("place", "offer"))
+        .select("path", "place", "offer.*")
+        .dropna()
+        .groupBy("path", "sku")
+        .agg(*(F.min_by(name, "place").alias(name) for name in ("case_cost", "source")))
     )
-    first = top_rows(priced, ["path", "sku"], [F.col("source") != "table", "place"], 1, "_first")
-    return first.select("path", "sku", "case_cost", "source")
