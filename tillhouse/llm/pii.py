@@ -103,5 +103,6 @@ def pseudonymize(docs: DataFrame, secret: str) -> DataFrame:
         "kinds": F.coalesce("kinds", F.array()),
         "n_replaced": F.zeroifnull(F.array_size("_mentions")).cast("long"),
     }
-    edited = _keyed(docs.drop(*edits.columns)).join(materialize(edits, "edits"), "_row", "left")
+    # The edits grow with the corpus, so they are never broadcast.
+    edited = _keyed(docs.drop(*edits.columns)).join(materialize(edits, "edits").hint("merge"), "_row", "left")
     return edited.withColumns(results).drop("_row", "_mentions", "_names")
