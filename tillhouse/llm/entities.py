@@ -79,7 +79,10 @@ KINDS = (
 # A name follows a title, or is a known given name before another capitalized word, or continues the name just matched.
 _NAME = rf"(?=\p{{Lu}})(?:(?:{_TITLE}){{1,3}}+{_CAPITALIZED}|(?=\p{{L}}++{_NEXT_PART})(?:{_GIVEN_NAME})(?= ))"
 _REST_OF_NAME = rf"\G(?<={_WORD_START}\p{{Lu}}\p{{Ll}}{{1,30}}){_NEXT_PART}"
-MENTION = rf"{_WORD_START}(?:{'|'.join(f'(?:{kind.cue}){kind.value}' for kind in KINDS)}|{_NAME})|{_REST_OF_NAME}"
+_ANY_KIND = "|".join(f"(?:{kind.cue}){kind.value}" for kind in KINDS)
+# No mention starts like this. Passing over such places at once spares most of a text the trial of every kind.
+_PLAIN_PROSE = r"\p{Ll}++(?:,| [^=:])|\s"
+MENTION = f"{_WORD_START}(?!{_PLAIN_PROSE})(?:{_ANY_KIND}|{_NAME})|{_REST_OF_NAME}"
 
 
 def describe(mention: Column) -> Column:
