@@ -7,6 +7,8 @@ All stages but the last return the columns of ``documents``; any other column is
 ``lang``, ``source`` and ``n_chars`` are passed on, texts of any length are read whole, and no rows give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from tillhouse.llm.queries import read_corpus_table, surrogate_secret, word_toke
 from tillhouse.llm.simhash import drop_near_duplicates
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.scratch import materialize
+from tillhouse.session import get_session
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -86,3 +89,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, pseudonymize and tokenize a corpus.")
+    parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the token ids")
+    options = parser.parse_args()
+    run(get_session("corpus_pipeline"), options.data_dir).write.parquet(options.output)
