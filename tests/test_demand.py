@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, raw_rows, table, tuples
-from tillhouse.demand import jobs, learned, new_items, patterns, stockouts
+from tillhouse.demand import backtests, jobs, learned, new_items, patterns, stockouts, windows
 from tillhouse.sources.tables import read_table, read_tables
 
 NEW_FROM = date(2026, 10, 1)
@@ -112,3 +112,51 @@ def test_the_stored_stockout_model_beats_the_rule(spark, sample, tmp_path):
     cases = stockouts.shelf_cases(*read_tables(spark, sample, "shelf_days", "products"))
     unseen = stockouts.score(cases.withColumn("department", F.lit("toys")), model_dir)
     assert unseen.where("probability BETWEEN 0 AND 1 AND predicted = (probability > 0.5)").count() == cases.count()
+
+
+def test_any_number_of_shelf_levels_is_fitted(spark):
+    def product(level, **more):
+        return dict(sku=str(level), category="milk", shelf_level=level, organic=False, **more)
+
+    rows = [*(product(level, weekly_units=float(level)) for level in range(1, 121)), product(117, listed_on=NEW_FROM)]
+    predicted = new_items.predict_new_items(table(spark, "products", rows), NEW_FROM).first()
+    assert predicted.predicted_units == pytest.approx(117)
+
+
+def _series(last_day, units, **more):
+    return [dict(sale_date=last_day - timedelta(days=age), units=sold, **more) for age, sold in enumerate(units[::-1])]
+
+
+def test_the_learned_forecast_remembers_a_promotion_from_long_ago(spark):
+    day = date(2026, 11, 17)
+    units = {sku: ([10] * 13 + [lifted]) * 5 + [10] * 200 for sku, lifted in (("A", 80), ("B", 20))}
+    rows = [row for sku, sold in units.items() for row in _series(day, sold, sku=sku)]
+    rows = [row | dict(on_promo=row["units"] > 10 or row["sale_date"] == day) for row in rows]
+    found = learned.demand_forecasts(table(spark, "shelf_days", rows), day, day + timedelta(days=13))
+    assert [forecast for _, forecast in tuples(found, "sku", "forecast")] == pytest.approx([80, 20], rel=0.1)
+
+
+def test_the_model_with_the_smaller_error_is_chosen(spark):
+    day = date(2026, 11, 17)
+    rows = [*_series(day, [2] * 7 + [6] * 7 + [3]), *_series(day, [0] * 15, sku="B")]
+    assert_rows(
+        backtests.select_weekday_model(table(spark, "shelf_days", rows), day, day).drop("store_id"),
+        [
+            ("A", "last_week", 1, 3.0, 9.0, 200 / 3, 0.75, False),
+            ("A", "four_weeks", 1, 1.0, 1.0, 200 / 7, 0.25, True),
+            ("B", "last_week", 1, 0.0, 0.0, 0.0, None, True),
+            ("B", "four_weeks", 1, 0.0, 0.0, 0.0, None, False),
+        ],
+    )
+
+
+def test_a_promotion_runs_across_missing_days_and_an_empty_window_has_no_figures(spark):
+    rows = [dict(sale_date=date(2026, 11, day), units=day, on_promo=day > 1) for day in (1, 3, 7)]
+    assert_rows(
+        windows.promotion_metrics(table(spark, "shelf_days", rows), 2).drop("store_id", "sku", "promo_start"),
+        [
+            ("before", date(2026, 11, 1), date(2026, 11, 2), 1, 1, 1, 1.0, 0.0, 0.0),
+            ("during", date(2026, 11, 3), date(2026, 11, 7), 2, 3, 7, 5.0, math.sqrt(8), 2.0),
+            ("after", date(2026, 11, 8), date(2026, 11, 9), 0, None, None, None, None, None),
+        ],
+    )

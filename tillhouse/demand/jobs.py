@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.demand import effects, forecasts, learned, new_items, patterns, stockouts
+from tillhouse.demand import backtests, effects, forecasts, learned, new_items, patterns, stockouts, windows
 from tillhouse.operators.scoring import forecast_errors_by
 from tillhouse.plans.scratch import scratch_folder
 from tillhouse.sources.tables import read_table, read_tables
@@ -43,6 +43,11 @@ def sales_anomalies(spark: SparkSession, data_dir: str, *, since: date = date(20
     return patterns.anomalies(read_table(spark, data_dir, "shelf_days"), since)
 
 
+def promotion_window_metrics(spark: SparkSession, data_dir: str, *, margin_days: int = 14) -> DataFrame:
+    """Each product's daily sales in a store before, during and after every promotion."""
+    return windows.promotion_metrics(read_table(spark, data_dir, "shelf_days"), margin_days)
+
+
 def price_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How units respond to price per store and product, apart from promotion where the two can be told apart."""
     return effects.price_response(read_table(spark, data_dir, "shelf_days"))
@@ -70,6 +75,13 @@ def baseline_forecast_accuracy(
     return forecasts.last_week_accuracy(read_table(spark, data_dir, "shelf_days"), first_day, last_day)
 
 
+def forecast_model_selection(
+    spark: SparkSession, data_dir: str, *, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
+) -> DataFrame:
+    """The errors of two weekday forecasts per store and product, comparable for slow sellers, and the better one."""
+    return backtests.select_weekday_model(read_table(spark, data_dir, "shelf_days"), first_day, last_day)
+
+
 def multi_target_forecast(
     spark: SparkSession, data_dir: str, *, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
 ) -> DataFrame:

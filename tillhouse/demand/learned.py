@@ -1,16 +1,18 @@
 """One demand model for all series, with prediction intervals.
 
-A series' own recent weeks give a first guess on the log scale. A linear model shared by all series then learns how to
-correct that guess, from forecasts replayed at several earlier dates: how far to trust recent against older levels, own
-against chain-wide weekday and promotion effects, and planned prices. The errors of those replays set the intervals.
+The whole calendar is cut into periods as long as the forecast. For each period, all of a series' earlier rows give a
+first guess on the log scale, the newer ones weighing more. A linear model shared by all series learns from all earlier
+periods how to correct that guess: how far to trust recent against older levels, own against chain-wide weekday and
+promotion effects, and planned prices. Its errors in those periods set the intervals.
 """
 
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillhouse.demand.series import SERIES, same_weekday, with_age
+from tillhouse.demand.series import SERIES, same_weekday, whole_series
+from tillhouse.functions.numbers import divide_down
 from tillhouse.functions.times import iso_weekday
 from tillhouse.operators.learning import fit_least_squares
 from tillhouse.operators.scoring import forecast_errors
@@ -18,9 +20,9 @@ from tillhouse.plans.scratch import materialize
 from tillhouse.sources.tables import daily_series
 
 MIN_HISTORY_ROWS = 28
-_RECENT_ROWS = 14
-_USUAL_ROWS = 56
-_REPLAYS = 3
+# After so many days a row has half its weight in a series' recent level, and in its usual one.
+_RECENT_HALF_LIFE = 7
+_USUAL_HALF_LIFE = 42
 _YEAR_DAYS = 364
 # On the log scale, a day last year must stand out by more than this to count as a season, not as noise.
 _SEASON_NOISE = 0.35
@@ -42,34 +44,26 @@ def _with_season(days: DataFrame) -> DataFrame:
     return days.withColumn("season", F.when(F.abs(excess) > _SEASON_NOISE, excess).otherwise(0.0))
 
 
-def _forecast_cases(days: DataFrame, origins: list[date], horizon: int) -> DataFrame:
-    """Return the rows of the ``horizon`` days from each origin, with what was known of their series before it."""
-    origin, age, on_promo = F.col("origin"), F.col("age"), F.col("on_promo")
-    known = F.col("sale_date") < origin
-    case, weekday = Window.partitionBy(*SERIES, origin), Window.partitionBy(*SERIES, origin, iso_weekday("sale_date"))
-    backwards = case.orderBy(F.desc("sale_date")).rowsBetween(Window.unboundedPreceding, 0)
-
-    def mean(condition: Column) -> Column:
-        return F.avg(F.when(known & condition, _log_units()))
+def _forecast_cases(days: DataFrame, first_day: date, horizon: int) -> DataFrame:
+    """Add each row's ``period`` (0 from ``first_day`` on), and what was known of its series before that period."""
+    offset, on_promo = F.datediff("sale_date", F.lit(first_day)), F.col("on_promo")
+    series, weekday = (
+        rows.orderBy("period").rangeBetween(Window.unboundedPreceding, -1) for rows in (whole_series(), same_weekday())
+    )
 
-    return (
-        with_age(days, min(origins))
-        .where(age.isNull() | (age <= _USUAL_ROWS))
-        .withColumn("origin", F.explode(F.lit(origins)))
-        .where(F.col("sale_date") < F.date_add(origin, horizon))
-        .withColumn("age", F.count_if(known).over(backwards))
-        .where(age <= _USUAL_ROWS)
-        .withColumns(
-            {
-                "history": F.max(age).over(case),
-                "usual": F.coalesce(mean(~on_promo).over(case), mean(on_promo).over(case)),
-                "recent": mean(~on_promo & (age <= _RECENT_ROWS)).over(case),
-                "promoted": mean(on_promo).over(case),
-                "usual_price": F.avg(F.when(known & ~on_promo, F.col("price_cents"))).over(case),
-                "on_weekday": mean(~on_promo).over(weekday),
-            }
-        )
-        .where(~known & (F.col("history") >= _RECENT_ROWS))
+    def mean(value: Column, where: Column, earlier: WindowSpec, half_life: int = _USUAL_HALF_LIFE) -> Column:
+        weight = F.when(where & value.isNotNull(), F.pow(2.0, offset / half_life))
+        return F.try_divide(F.sum(weight * value).over(earlier), F.sum(weight).over(earlier))
+
+    return days.withColumn("period", divide_down(offset, horizon)).withColumns(
+        {
+            "history": F.count("*").over(series),
+            "usual": F.zeroifnull(F.coalesce(*(mean(_log_units(), where, series) for where in (~on_promo, on_promo)))),
+            "recent": mean(_log_units(), ~on_promo, series, _RECENT_HALF_LIFE),
+            "promoted": mean(_log_units(), on_promo, series),
+            "usual_price": mean(F.col("price_cents"), ~on_promo, series),
+            "on_weekday": mean(_log_units(), ~on_promo, weekday),
+        }
     )
 
 
@@ -100,11 +94,10 @@ def demand_forecasts(shelf_days: DataFrame, first_day: date, last_day: date, cov
         raise ValueError("the forecast must cover between one day and 52 weeks")
     days = daily_series(shelf_days.where(F.col("sale_date") <= last_day), "units", "on_promo", "price_cents")
     latest = F.max_by("units", F.when(F.col("sale_date") < first_day, F.col("sale_date"))).over(same_weekday())
-    origins = [first_day - timedelta(days=horizon * replay) for replay in range(_REPLAYS + 1)]
-    cases = _forecast_cases(_with_season(days).withColumn("baseline", F.zeroifnull(latest)), origins, horizon)
-    cases = materialize(cases, "forecast-cases")
+    cases = _forecast_cases(_with_season(days).withColumn("baseline", F.zeroifnull(latest)), first_day, horizon)
+    cases = materialize(cases.where("history > 0"), "forecast-cases")
 
-    replays, first_guess = cases.where(F.col("origin") < first_day), F.col("usual") + F.col("season")
+    replays, first_guess = cases.where("period < 0"), F.col("usual") + F.col("season")
     fitted = first_guess + fit_least_squares(replays, _features(), _log_units() - first_guess)
     predicted = F.greatest(F.expm1(F.least(fitted, F.lit(_MAX_LOG_UNITS))), F.lit(0.0))
 
@@ -114,7 +107,7 @@ def demand_forecasts(shelf_days: DataFrame, first_day: date, last_day: date, cov
     errors = replays.withColumn("forecast", predicted).select(((F.col("units") - forecast) / noise).alias("error"))
     low, high = errors.approxQuantile("error", [(1 - coverage) / 2, (1 + coverage) / 2], 0.001) or (-1.0, 1.0)
     return (
-        cases.where((F.col("origin") == first_day) & (F.col("history") >= MIN_HISTORY_ROWS))
+        cases.where((F.col("period") == 0) & (F.col("history") >= MIN_HISTORY_ROWS))
         .withColumn("forecast", predicted)
         .select(
             *SERIES,

@@ -6,10 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import is_finite
-from tillhouse.operators.joins import lookup
-from tillhouse.operators.learning import fit_least_squares
+from tillhouse.operators.learning import regress_with_classes
 
-MAX_SHELF_LEVELS = 100
 # Beyond this, e to the power is no longer a positive finite double.
 _MAX_EXPONENT = 700.0
 
@@ -18,39 +16,18 @@ def predict_new_items(products: DataFrame, new_from: date) -> DataFrame:
     """Predict the weekly units of products listed from ``new_from`` by a log-linear fit on the established range.
 
     The model has a constant per category, and effects for shelf level, log price, organic and being on offer.
-    Subtracting each category's means gives the same least-squares fit as one column per category would (the
-    Frisch-Waugh-Lovell theorem), so the model stays small however many categories there are.
     """
     usable = products.where("price_cents > 0").dropna(subset=["category", "shelf_level", "organic"])
     sold = F.col("weekly_units")
     training = usable.where((F.col("listed_on") < new_from) & (sold > 0) & is_finite(sold))
-    levels = [row[0] for row in training.select("shelf_level").distinct().take(MAX_SHELF_LEVELS + 1)]
-    if len(levels) > MAX_SHELF_LEVELS:
-        raise ValueError(f"more than {MAX_SHELF_LEVELS} different shelf levels")
-
-    on_level = [F.col("shelf_level") == level for level in sorted(levels)[1:]]
-    flags = [F.col("organic"), F.col("promo_cents").isNotNull(), *on_level]
-    inputs = [F.log("price_cents"), *(flag.cast("double") for flag in flags)]
-    means = F.array(*map(F.avg, [F.log(sold), *inputs]))
-    by_category = training.groupBy("category").agg(means.alias("means"))
-    centred = [value - F.col("means")[place] for place, value in enumerate(inputs, 1)]
-    # Rounding removes the dust that a constant leaves when its own mean is subtracted, which a fit would magnify.
-    centred = [F.round(value, 12) for value in centred]
-    typical = F.col("means")[0]
-    fitted = typical + fit_least_squares(lookup(training, by_category, "category"), centred, F.log(sold) - typical)
-
-    overall = training.agg(F.struct(means.alias("means"), F.avg(sold).alias("units"))).scalar()
-    predicted = F.exp(F.greatest(F.least(fitted, F.lit(_MAX_EXPONENT)), F.lit(-_MAX_EXPONENT)))
-    return (
-        lookup(usable.where(F.col("listed_on") >= new_from), by_category, "category")
-        .withColumn("overall", overall)
-        .withColumn("means", F.coalesce("means", "overall.means"))
-        .select(
-            "sku",
-            F.when(typical.isNotNull(), predicted).alias("predicted_units"),
-            F.col("overall.units").alias("naive_units"),
-            sold.alias("actual_units"),
-        )
+    inputs = [F.log("price_cents"), F.col("organic"), F.col("promo_cents").isNotNull()]
+    new = usable.where(F.col("listed_on") >= new_from)
+    predicted = F.exp(F.greatest(F.least("fitted", F.lit(_MAX_EXPONENT)), F.lit(-_MAX_EXPONENT)))
+    return regress_with_classes(training, new, ["category", "shelf_level"], inputs, F.log(sold)).select(
+        "sku",
+        F.when(F.col("fitted").isNotNull(), predicted).alias("predicted_units"),
+        training.agg(F.avg(sold)).scalar().alias("naive_units"),
+        sold.alias("actual_units"),
     )
 
 

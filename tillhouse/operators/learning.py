@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -13,8 +14,8 @@ from tillhouse.plans.scratch import staged
 
 # Keeps the normal equations solvable when features are collinear, and is far too small to move a prediction.
 _RIDGE = 1e-10
-# Bounds the size of a text model; it keeps the most frequent terms.
-VOCABULARY_SIZE = 1 << 18
+# Terms are hashed into this many slots, which bounds a text model. However many terms there are, all of them count.
+TERM_SLOTS = 1 << 20
 
 
 def feature_vector(features: Sequence[Column]) -> Column:
@@ -35,6 +36,28 @@ def fit_least_squares(training: DataFrame, features: Sequence[Column], target: C
     return _weighted_sum(features, model.coefficients.toArray(), model.intercept)
 
 
+def regress_with_classes(
+    training: DataFrame, rows: DataFrame, classes: Sequence[str], features: Sequence[Column], target: Column
+) -> DataFrame:
+    """Add ``fitted`` to ``rows``: least squares on the features, with a constant per value of each class column.
+
+    Classes are encoded sparsely, so they may have any number of values. An unseen value adds nothing to the intercept.
+    Without training rows the fit is null.
+    """
+    with staged(training.select(*classes, feature_vector(features), target.alias("label")), "examples") as examples:
+        if examples.isEmpty():
+            return rows.withColumn("fitted", F.lit(None).cast("double"))
+        numbers, flags = ([f"_{name}_{form}" for name in classes] for form in ("number", "flags"))
+        steps = [
+            StringIndexer(inputCols=classes, outputCols=numbers, handleInvalid="keep", stringOrderType="alphabetAsc"),
+            OneHotEncoder(inputCols=numbers, outputCols=flags),
+            VectorAssembler(inputCols=["features", *flags], outputCol="_design"),
+            LinearRegression(featuresCol="_design", predictionCol="fitted", regParam=_RIDGE, maxIter=1000, tol=1e-12),
+        ]
+        model = Pipeline(stages=steps).fit(examples)
+    return model.transform(rows.select("*", feature_vector(features))).select(*rows.columns, "fitted")
+
+
 def fit_log_odds(training: DataFrame, features: Sequence[Column], outcome: Column) -> Column | None:
     """Fit a logistic model, and return its log odds as an expression; None unless both outcomes occur."""
     if training.select(outcome).distinct().count() < 2:
@@ -52,6 +75,7 @@ def classify_terms(training: DataFrame, rows: DataFrame, terms: Column, label: C
     examples, the first class is predicted.
     """
     choices = F.lit(list(classes))
+    terms = F.transform(terms, lambda term: F.pmod(F.xxhash64(term), F.lit(TERM_SLOTS)).cast("string"))
     examples = training.groupBy(
         F.sort_array(F.array_distinct(terms)).alias("_terms"), (F.array_position(choices, label) - 1).alias("label")
     ).count()
@@ -59,7 +83,8 @@ def classify_terms(training: DataFrame, rows: DataFrame, terms: Column, label: C
         lowest, highest, longest = examples.agg(F.min("label"), F.max("label"), F.max(F.size("_terms"))).first()
         if lowest == highest or not longest:
             return rows.withColumn("predicted", choices[lowest or 0])
-        vocabulary = CountVectorizer(inputCol="_terms", outputCol="_vector", binary=True, vocabSize=VOCABULARY_SIZE)
+        # There is room for every slot. Numbering those in use spares the optimizer a weight for each empty one.
+        vocabulary = CountVectorizer(inputCol="_terms", outputCol="_vector", binary=True, vocabSize=TERM_SLOTS)
         vectorizer = vocabulary.fit(examples)
         learner = LogisticRegression(
             featuresCol="_vector", weightCol="count", regParam=0.01, elasticNetParam=0.5, maxIter=40, tol=1e-4

@@ -81,6 +81,22 @@ def forecast_errors(forecast: Column, actual: Column) -> dict[str, Column]:
     }
 
 
+def comparable_errors(forecast: Column, actual: Column, scale: Column) -> dict[str, Column]:
+    """Count, MAE, MSE, and two errors that stay defined on days without sales, over the rows that have both values.
+
+    sMAPE runs from 0 to 200 and counts 0/0 as 0. MASE is the MAE over the group's ``scale``, and null if that is 0.
+    """
+    miss = F.abs(actual.cast("double") - forecast)
+    relative = F.when(miss == 0, 0.0).otherwise(F.try_divide(miss, F.abs(actual.cast("double")) + F.abs(forecast)))
+    return {
+        "days": F.count(miss),
+        "mae": F.avg(miss),
+        "mse": F.avg(miss * miss),
+        "smape": 200 * F.avg(relative),
+        "mase": F.try_divide(F.avg(miss), F.max(scale)),
+    }
+
+
 def correlation(x: Column | str, y: Column | str) -> Column:
     """Pearson's correlation as an aggregate: null if either side is constant, where ``corr`` would fail."""
     varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
