@@ -2,8 +2,9 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tests.support import assert_rows, raw_rows, table, tuples
+from tests.support import assert_rows, raw_rows, table, tuples, write_tables
 from tillhouse.reviews import digests, jobs, triage
+from tillhouse.sources.tables import read_tables
 
 
 def test_keyword_scores_follow_from_the_outcomes(spark, awkward):
@@ -60,15 +61,23 @@ def test_headlines(spark):
     reviews = [*complaints, dict(sku="B"), dict(issue="staff")]
     written = digests.headlines(table(spark, "shopper_texts", reviews), table(spark, "products", products))
     assert [headline for _, headline in tuples(written, "department", "headline")] == [
-        "Unassigned products: the mood is unrated across 1 review, and no complaint recurs.",
-        "Dairy: the mood is mainly negative across 4 reviews, and the top complaint is prices (3 mentions),"
-        " most often about Oat milk.",
+        "Unassigned products: 1 review unrated, and no complaint recurs.",
+        "Dairy: 3 of 4 reviews negative, and the top complaint is prices (3 mentions), most often about Oat milk.",
     ]
 
 
 def test_each_headline_states_the_figures_of_its_departments_digest(spark, awkward):
     figures = ["comments", "sentiment", "top_issue", "mentions"]
     digest = jobs.feedback_digest(spark, awkward).where("level = 'department'")
-    written = jobs.feedback_headlines(spark, awkward).toArrow()
+    texts, products = read_tables(spark, awkward, "shopper_texts", "products")
+    written = digests.headlines(texts.where("kind = 'review'"), products).toArrow()
     assert tuples(written, "department", *figures) == tuples(digest, "group_key", *figures)
     assert all(f" {comments} review" in headline for comments, headline in tuples(written, "comments", "headline"))
+
+
+def test_headlines_read_the_reviews_that_the_desk_left_unlabelled(spark, tmp_path):
+    dear = dict(body="far too dear", issue="price", sentiment="negative")
+    fine = dict(body="lovely and fresh", issue="none", sentiment="positive")
+    reviews = [*[dear] * 2, *[fine] * 3, *[dict(body="too dear by far")] * 4, dict()]
+    written = jobs.feedback_headlines(spark, write_tables(tmp_path, {"shopper_texts": reviews}))
+    assert tuples(written, "sentiment", "sentiment_share", "top_issue", "mentions") == [("negative", 0.6, "price", 6)]

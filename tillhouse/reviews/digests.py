@@ -60,6 +60,7 @@ def _digest(reviews: DataFrame, keys: Sequence[str]) -> DataFrame:
             F.coalesce(issue["votes"], F.lit(0)).alias("mentions"),
             issue["tied"].eqNullSafe(True).alias("tied"),
             mood["first_label"].alias("sentiment"),
+            mood["votes"].alias("sentiment_reviews"),
             F.bool_or(is_issue & F.col("out_of_stock")).alias("any_out_of_stock"),
         )
     )
@@ -69,7 +70,7 @@ def digest_by_level(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """Give each store and each department its top complaint and prevailing mood."""
     placed = lookup(reviews, products.select("sku", "department"), "sku")
     levels = "stack(2, 'store', store_id, 'department', department) AS (level, group_key)"
-    return _digest(placed.selectExpr(levels, "issue", "sentiment"), ["level", "group_key"])
+    return _digest(placed.selectExpr(levels, "issue", "sentiment"), ["level", "group_key"]).drop("sentiment_reviews")
 
 
 def headlines(reviews: DataFrame, products: DataFrame) -> DataFrame:
@@ -87,8 +88,9 @@ def headlines(reviews: DataFrame, products: DataFrame) -> DataFrame:
     issue, comments = F.col("top_issue"), F.col("comments")
     product = F.when(issue != NO_ISSUE, F.trim(F.regexp_replace("name", r"\s+", " ")))
     subject = F.coalesce(F.initcap("department"), F.lit("Unassigned products"))
-    mood = F.coalesce(F.concat(F.lit("the mood is mainly "), "sentiment"), F.lit("the mood is unrated"))
     extent = F.concat(comments, F.when(comments == 1, " review").otherwise(" reviews"))
+    rated = F.concat("sentiment_reviews", F.lit(" of "), extent, F.lit(" "), "sentiment")
+    mood = F.coalesce(rated, F.concat(extent, F.lit(" unrated")))
     topic = F.coalesce(word_table(ISSUE_PHRASES)[issue], issue)
     complaint = F.concat_ws(
         ", most often about ", F.format_string("the top complaint is %s (%d mentions)", topic, "mentions"), product
@@ -96,9 +98,10 @@ def headlines(reviews: DataFrame, products: DataFrame) -> DataFrame:
     ending = F.when(issue == NO_ISSUE, "no complaint recurs").otherwise(complaint)
     return digest.select(
         *keys,
-        F.format_string("%s: %s across %s, and %s.", subject, mood, extent, ending).alias("headline"),
+        F.format_string("%s: %s, and %s.", subject, mood, ending).alias("headline"),
         comments,
         "sentiment",
+        (F.col("sentiment_reviews") / comments).alias("sentiment_share"),
         issue,
         "mentions",
         product.alias("top_product"),

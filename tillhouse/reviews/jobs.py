@@ -61,4 +61,5 @@ def feedback_digest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feedback_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """One sentence per department that tells a store manager what shoppers are saying."""
-    return digests.headlines(_reviews(spark, data_dir), read_table(spark, data_dir, "products"))
+    labelled = triage.with_missing_labels(_reviews(spark, data_dir))
+    return digests.headlines(labelled, read_table(spark, data_dir, "products"))

@@ -17,6 +17,7 @@ COMPLAINT_STEMS = (
 # The service desk's complaint labels.
 NO_ISSUE = "none"
 ISSUES = [NO_ISSUE, "out_of_stock", "price", "wait_time", "quality", "staff"]
+SENTIMENTS = ("mixed", "positive", "negative")
 
 
 def flag_by_keywords(reviews: DataFrame) -> DataFrame:
@@ -63,6 +64,21 @@ def problem_scores(flags: DataFrame) -> DataFrame:
     )
 
 
+def with_missing_labels(reviews: DataFrame) -> DataFrame:
+    """Fill in each ``issue`` and ``sentiment`` that the service desk left out, as learned from the labels that it gave.
+
+    Reviews without text stay unlabelled, and so do all if the desk never gave that kind of label.
+    """
+    written = reviews.where(F.col("body").rlike(r"\S"))
+    for label, classes in (("issue", ISSUES), ("sentiment", SENTIMENTS)):
+        if not written.where(F.col(label).isin(*classes)).isEmpty():
+            unread = written.where(F.col(label).isNull())
+            read = classify_terms(written, unread, words_and_pairs("body"), F.col(label), classes)
+            joined = reviews.join(read.select("text_id", "predicted"), "text_id", "left")
+            reviews = joined.withColumn(label, F.coalesce(label, "predicted")).drop("predicted")
+    return materialize(reviews.select("text_id", "sku", "issue", "sentiment"), "labelled-reviews")
+
+
 def store_themes(labelled: DataFrame, new: DataFrame) -> DataFrame:
     """Learn the complaint of each ``new`` review, and give it its store's most frequent one as ``store_theme``."""
     read = classify_terms(labelled, new, words_and_pairs("body"), F.col("issue"), ISSUES).select(
