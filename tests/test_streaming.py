@@ -20,21 +20,22 @@ def _apply(warehouse, update, *batches):
 
 
 @pytest.mark.parametrize(
-    "job, source, update, target",
+    "job, flow",
     [
-        ("scan_slots_stream", "scans", scans.update_slots, scans.SLOTS),
-        ("shopping_trips_stream", "scans", scans.update_trips, scans.TRIPS),
-        ("price_files_newest_stream", "price_files", prices.update_shelf_prices, prices.SHELF_PRICES),
-        ("price_bitemporal_stream", "price_feed", prices.update_price_history, prices.HISTORY),
+        ("scan_slots_stream", scans.SLOT_FLOW),
+        ("shopping_trips_stream", scans.TRIP_FLOW),
+        ("price_files_newest_stream", prices.SHELF_PRICE_FLOW),
+        ("price_bitemporal_stream", prices.HISTORY_FLOW),
     ],
 )
-def test_any_cut_with_overlaps_gives_the_batch_result_for_the_rows_so_far(spark, awkward, job, source, update, target):
+def test_any_cut_with_overlaps_gives_the_batch_result_for_the_rows_so_far(spark, awkward, job, flow):
+    source, update = flow.source, flow.update
     rows, warehouse = read_table(spark, awkward, source), open_warehouse(spark)
     number = "scan_id" if source == "scans" else "abs(price_cents) + ascii(right(sku, 1))"
     for step in (1, 2, 3):
         _apply(warehouse, update, rows.where(f"({number}) % 4 IN ({step - 1}, {step})"))
         so_far = f"WITH {source} AS (FROM main.{source} WHERE ({number}) % 4 <= {step}) FROM ({stated_sql()[job]})"
-        assert_matches_sql(warehouse.read(target), so_far, awkward)
+        assert_matches_sql(flow.result(warehouse.snapshot()), so_far, awkward)
 
 
 @pytest.mark.parametrize("published", [False, True])
@@ -116,7 +117,6 @@ def _price_on(day):
         ("scans", _scan_on, scans.update_slots, scans.SLOTS),
         ("scans", _scan_on, scans.update_trips, scans.TRIPS),
         ("shelf_days", _count_on, inventory.update_inventory, inventory.HISTORY),
-        ("price_feed", _price_on, prices.update_price_history, prices.HISTORY),
     ],
 )
 def test_a_micro_batch_does_not_rewrite_settled_history(spark, source, row_of, update, target):
@@ -127,12 +127,43 @@ def test_a_micro_batch_does_not_rewrite_settled_history(spark, source, row_of, u
     assert len(placed[0] & placed[1]) == 2 and len(placed[1]) == 4
 
 
-def test_one_stores_price_file_rewrites_one_bucket(spark):
-    warehouse, folders = open_warehouse(spark), []
-    for files in ([dict(store_id=f"S{n}") for n in range(200)], [dict(store_id="S1", file_version=2)]):
-        _apply(warehouse, prices.update_shelf_prices, table(spark, "price_files", files))
-        folders.append({file.rpartition("/")[0] for file in warehouse.read(prices.SHELF_PRICES).inputFiles()})
-    assert len(folders[0]) == len(folders[1]) == 16 and len(folders[0] - folders[1]) == 1
+def _files_around(spark, update, source, target, earlier, batch):
+    """The warehouse after two batches, the target's files that the second removed, and the rows of those it added."""
+    warehouse = open_warehouse(spark)
+    _apply(warehouse, update, table(spark, source, earlier), table(spark, source, batch))
+    before, after = (set(warehouse.snapshot(version).read(target).inputFiles()) for version in (1, 2))
+    return warehouse, before - after, spark.read.parquet(*(after - before)).count()
+
+
+def test_one_stores_price_file_writes_only_its_lines_and_spent_loads_leave(spark):
+    chain, newer = [dict(store_id=f"S{n}") for n in range(200)], [dict(store_id="S1", file_version=2)]
+    update = prices.update_shelf_prices
+    warehouse, removed, written = _files_around(spark, update, "price_files", prices.PRICE_LINES, chain, newer)
+    assert (removed, written) == (set(), 1)
+    _apply(warehouse, update, table(spark, "price_files", [row | dict(file_version=3) for row in chain]))
+    assert warehouse.read(prices.PRICE_LINES).count() == 200
+
+
+def test_one_price_change_appends_a_closing_and_leaves_all_files(spark):
+    earlier = [*map(_price_on, (1, 2, 3)), *(dict(sku=f"P{n}") for n in range(100))]
+    update = prices.update_price_history
+    around = _files_around(spark, update, "price_feed", prices.HISTORY_LOG, earlier, [_price_on(4)])
+    assert around[1:] == (set(), 3)
+
+
+@pytest.mark.parametrize("card, files_removed", [(2, 0), (1, 1)])
+def test_one_late_scan_rewrites_at_most_the_day_of_its_trip(spark, card, files_removed):
+    late = [_scan_on(1) | dict(scan_id=99, loyalty_id=card)]
+    _, removed, written = _files_around(spark, scans.update_trips, "scans", scans.TRIPS, map(_scan_on, range(9)), late)
+    assert (len(removed), written) == (files_removed, 1)
+
+
+def test_a_snapshot_that_comes_too_late_is_recorded_once(spark):
+    warehouse, batches = open_warehouse(spark), ([1, 3], [1, 2], [2])
+    reports = (table(spark, "shelf_days", map(_count_on, days)) for days in batches)
+    _apply(warehouse, inventory.update_inventory, *reports)
+    assert tuples(warehouse.read(inventory.REFUSED), "sale_date", "on_hand") == [(date(2026, 11, 2), 2)]
+    assert tuples(warehouse.read(inventory.HISTORY), "on_hand") == [(1,), (3,)]
 
 
 def test_old_beliefs_are_closed_and_a_span_believed_again_gets_a_new_row(spark):
@@ -141,7 +172,7 @@ def test_old_beliefs_are_closed_and_a_span_believed_again_gets_a_new_row(spark):
     batches = [table(spark, "price_feed", [dict(feed_batch=n, effective_date=d, price_cents=c)]) for n, d, c in changes]
     warehouse = open_warehouse(spark)
     _apply(warehouse, prices.update_price_history, *batches)
-    history = warehouse.read(prices.HISTORY)
+    history = prices.price_history(warehouse.snapshot())
     assert tuples(history, "from_batch", "to_batch", "start_date", "end_date", "price_cents") == [
         (1, 2, first, None, 100),
         (2, 5, first, tenth, 100),
@@ -154,7 +185,7 @@ def test_feed_batches_may_arrive_backwards(spark, awkward):
     feed, warehouse = read_table(spark, awkward, "price_feed"), open_warehouse(spark)
     parts = [feed.where(F.col("feed_batch").between(*ends)) for ends in ((46, 60), (3, 45), (1, 2))]
     _apply(warehouse, prices.update_price_history, *parts)
-    assert_matches_sql(warehouse.read(prices.HISTORY), stated_sql()["price_bitemporal_stream"], awkward)
+    assert_matches_sql(prices.price_history(warehouse.snapshot()), stated_sql()["price_bitemporal_stream"], awkward)
 
 
 def test_snapshots_already_applied_are_skipped_and_stores_advance_on_their_own(spark, awkward):

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
 
+SIGN = "sign"
+
 
 def compare_tables(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Pair two versions of a table by its unique, non-null ``keys``.
@@ -61,3 +63,18 @@ def change_feed(snapshots: DataFrame, group: Sequence[str], version: str, key: s
         change("delete", ~F.col("_stays") & F.col("next_version").isNotNull(), value, "next_version", number + 1),
     )
     return rows.select(*group, F.inline(changes)).where(F.col("change_type").isNotNull())
+
+
+def _summed(signed: DataFrame) -> DataFrame:
+    return signed.groupBy(*signed.drop(SIGN).columns).agg(F.sum(SIGN).cast("int").alias(SIGN))
+
+
+def signed_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The rows that only ``after`` has, with ``SIGN`` 1, and those that only ``before`` has, with -1."""
+    signed = before.withColumn(SIGN, F.lit(-1)).unionByName(after.withColumn(SIGN, F.lit(1)))
+    return _summed(signed).where(F.col(SIGN) != 0)
+
+
+def net_rows(signed: DataFrame) -> DataFrame:
+    """The distinct rows that a log of :func:`signed_changes` has added more often than withdrawn."""
+    return _summed(signed).where(F.col(SIGN) > 0).drop(SIGN)

@@ -141,7 +141,7 @@ class Commit(Snapshot):
             return [load]
         # A plain name reads the same in a folder listing and in a file's URL.
         value = F.regexp_replace(F.expr(partition_by).cast("string"), r"[^\w-]", "_")
-        rows.withColumn(_PARTITION, value).write.partitionBy(_PARTITION).parquet(location)
+        rows.withColumn(_PARTITION, value).hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(location)
         entries = SharedPath(self._spark, location).names()
         return [f"{load}/{entry}" for entry in entries if entry.startswith(f"{_PARTITION}=")]
 

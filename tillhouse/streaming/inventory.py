@@ -4,36 +4,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.history import extend_spans
+from tillhouse.operators.joins import lookup
 from tillhouse.sources.warehouse import Commit
 from tillhouse.streaming.sink import Flow
 
 HISTORY = "inventory_history"
 HISTORY_SCHEMA = "store_id string, sku string, on_hand int, start_date date, end_date date"
 PROGRESS = "snapshot_progress"
-PROGRESS_SCHEMA = "store_id string, last_applied date"
+PROGRESS_SCHEMA = "store_id string, seen array<date>"
+REFUSED = "refused_snapshots"
 
 
 def _advance(commit: Commit, batch: DataFrame) -> DataFrame:
-    """Move each store's mark on to its newest snapshot, and return the ``days`` of those that were beyond it."""
-    marks = commit.read(PROGRESS, PROGRESS_SCHEMA).select("store_id", F.col("last_applied").alias("mark"))
-    arrived = batch.groupBy("store_id").agg(F.collect_set("sale_date").alias("days"))
-    mark = F.col("mark")
-    progress = marks.join(arrived, "store_id", "full").select(
-        "store_id",
-        F.greatest(mark, F.array_max("days")).alias("last_applied"),
-        F.sort_array(F.filter("days", lambda day: mark.isNull() | (day > mark))).alias("days"),
-    )
-    return commit.overwrite(PROGRESS, progress).select("store_id", "days")
+    """Record each store's snapshots. Of those not seen before, ``days`` follow all earlier ones and ``late`` don't."""
+    arrived = batch.groupBy("store_id").agg(F.collect_set("sale_date").alias("arrived"))
+    seen = F.coalesce("earlier", F.array())
+    unseen = F.sort_array(F.array_except(F.coalesce("arrived", F.array()), seen))
+    late = F.filter(unseen, lambda day: day < F.array_max(seen))
+    recorded = commit.read(PROGRESS, PROGRESS_SCHEMA).select("store_id", F.col("seen").alias("earlier"))
+    progress = recorded.join(arrived, "store_id", "full")
+    columns = F.concat(seen, unseen).alias("seen"), F.array_except(unseen, late).alias("days"), late.alias("late")
+    return commit.overwrite(PROGRESS, progress.select("store_id", *columns))
 
 
 def update_inventory(commit: Commit, batch: DataFrame) -> None:
     """Apply the snapshots that are newer than the last one applied for their store, in date order.
 
     A snapshot must arrive whole, in one micro-batch, since a sku that it lacks counts as gone. Closed rows are written
-    once and never read again.
+    once and never read again, so a snapshot that first arrives after a newer one can't be applied. Its rows are kept in
+    the table ``REFUSED``.
     """
     commit.create(HISTORY, HISTORY_SCHEMA, partition_by="IF(end_date IS NULL, 'open', 'closed')")
-    unseen = _advance(commit, batch)
+    progress = _advance(commit, batch)
+    unseen = progress.select("store_id", "days")
+    late = progress.select("store_id", F.explode("late").alias("sale_date"))
+    if not late.isEmpty():
+        commit.append(REFUSED, lookup(batch, late, late.columns, "left_semi"))
     open_spans = commit.take(HISTORY, lambda state: state == "open")
     commit.append(HISTORY, extend_spans(open_spans, batch, unseen, "store_id", "sale_date", "sku", "on_hand"))
 
@@ -43,6 +49,5 @@ HISTORY_FLOW = Flow(
     arrival="sale_date",
     columns=("store_id", "sku", "sale_date", "on_hand"),
     update=update_inventory,
-    target=HISTORY,
-    target_schema=HISTORY_SCHEMA,
+    result=lambda tables: tables.read(HISTORY, HISTORY_SCHEMA),
 )

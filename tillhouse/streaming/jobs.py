@@ -25,7 +25,7 @@ def _catch_up(
         follow_folder(inbox_dir, schema, warehouse, flow.update).awaitTermination()
     else:
         replay(read_table(spark, data_dir, flow.source), flow, waves, warehouse)
-    return warehouse.read(flow.target, flow.target_schema)
+    return flow.result(warehouse.snapshot())
 
 
 def scan_slots_stream(

@@ -1,61 +1,88 @@
-"""Current shelf prices and price history, kept from streams of price files and price changes."""
+"""Current shelf prices and price history, kept from streams of price files and price changes.
 
-from pyspark.sql import Column, DataFrame
+Both are only ever appended to, so what a micro-batch writes follows from the batch and not from the size of the table.
+"""
+
+import uuid
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.changes import SIGN, net_rows, signed_changes
 from tillhouse.operators.history import bitemporal_spans
-from tillhouse.operators.joins import lookup, newest_version
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.ranking import top_rows
 from tillhouse.plans.partitions import partitions_of
-from tillhouse.sources.warehouse import Commit
+from tillhouse.sources.warehouse import Commit, Snapshot
 from tillhouse.streaming.sink import Flow
 
-SHELF_PRICES = "shelf_prices"
-SHELF_PRICES_SCHEMA = "store_id string, file_version int, sku string, price_cents int"
-STORE_BUCKET = "pmod(xxhash64(store_id), 16)"
+PRICE_LINES = "price_file_lines"
+PRICE_LINES_SCHEMA = "store_id string, file_version int, sku string, price_cents int, load string"
+VERSIONS = "current_file_versions"
+VERSIONS_SCHEMA = "store_id string, file_version int, load string"
+FILE = ["store_id", "file_version"]
 CHANGES = "price_changes"
-HISTORY = "price_history"
-HISTORY_SCHEMA = """
-    layer string, sku string, price_cents int, start_date date, end_date date, from_batch int, to_batch int"""
+HISTORY_LOG = "price_history_log"
+HISTORY_LOG_SCHEMA = f"""
+    layer string, sku string, price_cents int, start_date date, end_date date, from_batch int, to_batch int,
+    {SIGN} int, bucket int"""
 PRICE = ["layer", "sku"]
+PRICE_BUCKET = "int(pmod(xxhash64(layer, sku), 1024))"
 
 
 def update_shelf_prices(commit: Commit, batch: DataFrame) -> None:
     """Let each store's highest file version replace all of its prices.
 
-    Further rows of the stored version join it, and a late older file is ignored. Stores are kept in buckets, and only
-    the buckets of the stores that sent something are rewritten.
+    A small table names each store's current version and the loads that brought its lines, so switching a row of it
+    replaces the store's prices in one step. Further lines of the current version join it, a late older file is ignored,
+    and a load leaves the table once no current version is in it.
     """
-    commit.create(SHELF_PRICES, SHELF_PRICES_SCHEMA, partition_by=STORE_BUCKET)
-    buckets = partitions_of(batch, F.expr(STORE_BUCKET))
-    stored = commit.take(SHELF_PRICES, lambda bucket: int(bucket) in buckets)
-    known = stored.unionByName(batch.select(*stored.columns))
-    commit.append(SHELF_PRICES, newest_version(known, ["store_id"], "file_version"))
+    commit.create(PRICE_LINES, PRICE_LINES_SCHEMA, partition_by="load")
+    lines = batch.select(*FILE, "sku", "price_cents", F.lit(uuid.uuid4().hex).alias("load"))
+    files = commit.read(VERSIONS, VERSIONS_SCHEMA).unionByName(lines.select(*FILE, "load").distinct())
+    newest = top_rows(files, ["store_id"], [F.desc("file_version")], 1, "_place", ties=True).drop("_place")
+    versions = commit.overwrite(VERSIONS, newest)
+    commit.append(PRICE_LINES, lookup(lines, versions.select(*FILE), FILE, "left_semi"))
+    needed = partitions_of(versions, "load")
+    commit.take(PRICE_LINES, lambda load: load not in needed)
+
+
+def shelf_prices(tables: Snapshot) -> DataFrame:
+    """The distinct lines of each store's current price file."""
+    current = tables.read(VERSIONS, VERSIONS_SCHEMA).select(*FILE)
+    return lookup(tables.read(PRICE_LINES, PRICE_LINES_SCHEMA), current, FILE, "left_semi").drop("load").distinct()
 
 
-def _first_batch(changes: DataFrame) -> Column:
-    return changes.agg(F.min("feed_batch")).scalar()
+def _by_bucket(rows: DataFrame) -> DataFrame:
+    """Lay rows out by the bucket of their price, so that a scan for a few prices skips the row groups of the others."""
+    return rows.withColumn("bucket", F.expr(PRICE_BUCKET)).hint("rebalance", "bucket").sortWithinPartitions("bucket")
 
 
 def update_price_history(commit: Commit, batch: DataFrame) -> None:
     """Close the beliefs that the batch's changes overturn, and open the new ones. Changes sent again are ignored.
 
     A touched price is worked out again only from its earliest new feed batch, ``since``. Everything before is folded
-    into one starting belief, whose spans take their true ``from_batch`` from the stored history. Rows are only ever
-    closed, unless a feed batch itself arrives in parts or out of order, which rewrites what followed it.
+    into one starting belief, whose spans take their true ``from_batch`` from the stored history. The history is a log:
+    closing a row appends its withdrawal and its closed form.
     """
-    commit.create(HISTORY, HISTORY_SCHEMA, partition_by="IF(to_batch IS NULL, 'open', 'closed')")
-    known = commit.read(CHANGES, batch.schema).where(F.col("feed_batch") >= _first_batch(batch))
-    arrived = commit.append(CHANGES, batch.subtract(known))
+    buckets = partitions_of(batch, F.expr(PRICE_BUCKET))
+    if not buckets:
+        return
+    commit.create(CHANGES, _by_bucket(batch).schema)
+    commit.create(HISTORY_LOG, HISTORY_LOG_SCHEMA)
+
+    def nearby(table: str) -> DataFrame:
+        return commit.read(table).where(f"bucket IN ({', '.join(map(str, buckets))})").drop("bucket")
+
+    arrived = commit.append(CHANGES, _by_bucket(batch.subtract(nearby(CHANGES))))
     touched, before = arrived.groupBy(*PRICE).agg(F.min("feed_batch").alias("since")), F.col("since") - 1
     changes = (
-        lookup(commit.read(CHANGES), touched, PRICE, "inner")
+        lookup(nearby(CHANGES), touched, PRICE, "inner")
         .groupBy(*PRICE, "effective_date", F.greatest("feed_batch", before).alias("batch"))
         .agg(F.max(F.struct("feed_batch", "price_cents"))["price_cents"].alias("price_cents"))
     )
-    in_order = commit.read(HISTORY).where(F.col("to_batch") >= _first_batch(arrived)).isEmpty()
-    held = lookup(commit.take(HISTORY, lambda state: state == "open" or not in_order), touched, PRICE)
-    affected = F.expr("since IS NOT NULL AND (to_batch IS NULL OR to_batch >= since)")
-    origins = held.where(affected & (F.col("from_batch") <= before)).select(
+    held = net_rows(lookup(nearby(HISTORY_LOG), touched, PRICE, "inner").where("to_batch IS NULL OR to_batch >= since"))
+    origins = held.where(F.col("from_batch") <= before).select(
         *PRICE, "start_date", before.alias("from_batch"), F.col("from_batch").alias("origin")
     )
     spans = (
@@ -63,7 +90,12 @@ def update_price_history(commit: Commit, batch: DataFrame) -> None:
         .join(origins, [*PRICE, "start_date", "from_batch"], "left")
         .withColumn("from_batch", F.coalesce("origin", "from_batch"))
     )
-    commit.append(HISTORY, held.where(~affected).drop("since").unionByName(spans.drop("origin")))
+    commit.append(HISTORY_LOG, _by_bucket(signed_changes(held.drop("since"), spans.drop("origin"))))
+
+
+def price_history(tables: Snapshot) -> DataFrame:
+    """Every span of every price, with the feed batches over which it was believed."""
+    return net_rows(tables.read(HISTORY_LOG, HISTORY_LOG_SCHEMA).drop("bucket"))
 
 
 SHELF_PRICE_FLOW = Flow(
@@ -71,14 +103,12 @@ SHELF_PRICE_FLOW = Flow(
     arrival="loaded_at",
     columns=("store_id", "file_version", "sku", "price_cents"),
     update=update_shelf_prices,
-    target=SHELF_PRICES,
-    target_schema=SHELF_PRICES_SCHEMA,
+    result=shelf_prices,
 )
 HISTORY_FLOW = Flow(
     source="price_feed",
     arrival="feed_batch",
     columns=("feed_batch", "layer", "sku", "price_cents", "effective_date"),
     update=update_price_history,
-    target=HISTORY,
-    target_schema=HISTORY_SCHEMA,
+    result=price_history,
 )

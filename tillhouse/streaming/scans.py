@@ -12,8 +12,11 @@ from tillhouse.baskets.trips import TRIP_GAP
 from tillhouse.checkout.lanes import SLOT_LENGTH, SLOT_OFFSET
 from tillhouse.functions.numbers import line_cents, wide
 from tillhouse.functions.times import slot_start
+from tillhouse.operators.changes import SIGN, net_rows, signed_changes
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.sequences import event_spans, merge_spans
 from tillhouse.plans.partitions import partitions_of
+from tillhouse.plans.scratch import staged
 from tillhouse.sources.warehouse import Commit
 from tillhouse.streaming.sink import Flow
 
@@ -63,7 +66,11 @@ def update_slots(commit: Commit, batch: DataFrame) -> None:
 
 
 def update_trips(commit: Commit, batch: DataFrame) -> None:
-    """Merge the batch's new carded scans with the stored trips; a late scan may extend one or join two."""
+    """Merge the batch's new carded scans with the stored trips; a late scan may extend one or join two.
+
+    Only the trips of the batch's cards are merged. New trips are appended, and a day is rewritten only if one of its
+    trips has grown.
+    """
     commit.create(TRIPS, TRIPS_SCHEMA, partition_by="date(last_scan)")
     card = ["loyalty_id"]
     carded = batch.dropna(subset=card)
@@ -71,8 +78,13 @@ def update_trips(commit: Commit, batch: DataFrame) -> None:
     if not days:
         return
     added = event_spans(_unseen(commit, carded, days, *card), card, "scanned_at", TRIP_GAP)
-    stored = commit.take(TRIPS, lambda day: date.fromisoformat(day) >= min(days))
-    commit.append(TRIPS, merge_spans(added.union(stored), card, TRIP_GAP).drop("session_no").toDF(*stored.columns))
+    recent = commit.read(TRIPS, partitions=lambda day: date.fromisoformat(day) >= min(days))
+    own = lookup(recent, carded.select(*card).distinct(), card, "left_semi")
+    merged = merge_spans(added.union(own), card, TRIP_GAP).drop("session_no").toDF(*own.columns)
+    with staged(signed_changes(own, merged), "trip-changes") as changes:
+        outdated = partitions_of(changes.where(F.col(SIGN) < 0), F.to_date("last_scan"))
+        rewritten = commit.take(TRIPS, lambda day: date.fromisoformat(day) in outdated)
+        commit.append(TRIPS, net_rows(rewritten.withColumn(SIGN, F.lit(1)).unionByName(changes)))
 
 
 SLOT_FLOW = Flow(
@@ -80,14 +92,12 @@ SLOT_FLOW = Flow(
     arrival="loaded_at",
     columns=("scan_id", "store_id", "scanned_at", "qty", "unit_cents", "voided"),
     update=update_slots,
-    target=SLOTS,
-    target_schema=SLOTS_SCHEMA,
+    result=lambda tables: tables.read(SLOTS, SLOTS_SCHEMA),
 )
 TRIP_FLOW = Flow(
     source="scans",
     arrival="loaded_at",
     columns=("scan_id", "loyalty_id", "scanned_at"),
     update=update_trips,
-    target=TRIPS,
-    target_schema=TRIPS_SCHEMA,
+    result=lambda tables: tables.read(TRIPS, TRIPS_SCHEMA),
 )

@@ -13,21 +13,20 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillhouse.sources.filesystem import SharedPath
-from tillhouse.sources.warehouse import Commit, Warehouse
+from tillhouse.sources.warehouse import Commit, Snapshot, Warehouse
 
 Update = Callable[[Commit, DataFrame], None]
 
 
 @dataclass(frozen=True)
 class Flow:
-    """How the ``columns`` of the feed ``source``, which arrives in order of ``arrival``, keep ``target`` current."""
+    """How the ``columns`` of the feed ``source``, which arrives in order of ``arrival``, keep ``result`` current."""
 
     source: str
     arrival: str
     columns: tuple[str, ...]
     update: Update
-    target: str
-    target_schema: str
+    result: Callable[[Snapshot], DataFrame]
 
 
 def fold_stream(
