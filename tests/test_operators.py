@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame, tuples
 from tillhouse.functions import numbers
+from tillhouse.operators import learning
 from tillhouse.operators.digests import count_distinct_ids, fingerprint, ordered_sha256
 from tillhouse.operators.ranking import medians, number_rows
 from tillhouse.operators.schemas import require_schema
@@ -60,7 +61,7 @@ def test_medians_across_blocks_are_exact(lopsided, many_partitions):
 
 
 @pytest.mark.parametrize("count", [0, 1, 2000])
-def test_a_hash_relayed_through_blocks_equals_hashing_the_whole_text(spark, many_partitions, count):
+def test_a_hash_streamed_from_blocks_equals_hashing_the_whole_text(spark, many_partitions, count):
     lines = [f"{'éz🙂～'[n % 4]}{n}\n" for n in range(count)]
     found = ordered_sha256(frame(spark, "line string", [(line,) for line in lines]), ["line"], F.col("line"))
     assert found == hashlib.sha256("".join(sorted(lines)).encode()).hexdigest()
@@ -104,3 +105,12 @@ def test_label_set_scores(spark):
 def test_a_schema_that_drifted_is_refused(spark):
     with pytest.raises(ValueError, match="expected"):
         require_schema(spark.range(1), "id int")
+
+
+def test_a_rare_term_counts_however_many_terms_there_are(spark, monkeypatch):
+    monkeypatch.setattr(learning, "TERM_SLOTS", 64)
+    common = [f"word{n}" for n in range(70)]
+    rare = ["tahini", "marzipan", "praline", "satay", "nougat", "pesto"]
+    rows = frame(spark, "terms array<string>, nuts boolean", [(common, False), (common + rare, True)])
+    found = learning.classify_terms(rows, rows, F.col("terms"), F.col("nuts"), [False, True])
+    assert tuples(found, "nuts", "predicted") == [(False, False), (True, True)]

@@ -1,3 +1,4 @@
+import hashlib
 from datetime import date, timedelta
 
 import pyarrow.parquet as pq
@@ -73,3 +74,22 @@ def test_missing_fiscal_weeks_are_reported(spark, tmp_path, caplog):
     weeks = jobs.fiscal_week_sales(spark, str(tmp_path)).where("store_id = 'S1'")
     assert tuples(weeks, "week_index", "units_prev_week", "units_prior_4wk") == [(0, None, None), (3, None, 1)]
     assert "skip a fiscal week" in caplog.text
+
+
+def test_a_scan_with_an_old_load_time_is_added_and_touches_only_its_day(spark):
+    days = [dict(scan_id=n, scanned_at=NOON - timedelta(days=n)) for n in range(4)]
+    warehouse, files = open_warehouse(spark), []
+    rollup.add_scans(warehouse, table(spark, "scans", days))
+    for scans in (days, [*days, dict(scan_id=9, loaded_at=NOON - timedelta(days=30))]):
+        rollup.add_missing_scans(warehouse, table(spark, "scans", scans))
+        refreshed = rollup.refresh(warehouse)
+        files.append(set(warehouse.read(rollup.ROLLUP).inputFiles()))
+    assert tuples(refreshed, "units", "change") == [(1, "same")] * 3 + [(2, "changed")]
+    assert len(files[0] & files[1]) == 3
+
+
+def test_the_rollup_fingerprint_is_the_exclusive_or_of_each_skus_digest(spark):
+    sold = [dict(scan_id=1, sku="é", qty=2, unit_cents=50)] * 2 + [dict(sku="é"), dict(sku="B"), dict(sku="B", qty=-1)]
+    scans = table(spark, "scans", [*sold, dict(sku="C", voided=True), dict(unit_cents=7)])
+    first, second = (int.from_bytes(hashlib.sha256(text.encode()).digest()[:8]) for text in ("é:3:100", "B:0:0"))
+    assert tuples(products.rollup_fingerprint(scans)) == [(2, 3, 100, f"{first ^ second:016x}")]

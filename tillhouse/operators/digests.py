@@ -1,19 +1,17 @@
 """Counts and checksums of whole tables."""
 
-import ctypes
-import ctypes.util
-from collections.abc import Iterable, Iterator, Sequence
+import hashlib
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
 from tillhouse.functions.numbers import total, wide
 from tillhouse.plans.scratch import staging_folder
-from tillhouse.sources.filesystem import SharedPath
-
-_SHA256_STATE_BYTES = 112
+from tillhouse.sources.filesystem import SharedPath, open_in_task
 
 
 def fingerprint(rows: DataFrame) -> Column:
@@ -39,46 +37,33 @@ def count_distinct_ids(rows: DataFrame, key: str) -> int:
     return words.agg(total(F.bit_count("bits"))).first()[0]
 
 
-class _Sha256:
-    """OpenSSL's SHA-256, called directly because ``hashlib`` can't hand an unfinished hash to another process."""
-
-    def __init__(self, state: bytes | None):
-        self._library = ctypes.CDLL(ctypes.util.find_library("crypto"))
-        self._state = ctypes.create_string_buffer(state or b"", _SHA256_STATE_BYTES)
-        if state is None:
-            self._library.SHA256_Init(self._state)
-
-    def absorb(self, chunks: Iterable[bytes]) -> bytes:
-        for chunk in chunks:
-            self._library.SHA256_Update(self._state, chunk, ctypes.c_size_t(len(chunk)))
-        return self._state.raw
-
-    def hexdigest(self) -> str:
-        digest = ctypes.create_string_buffer(32)
-        self._library.SHA256_Final(digest, self._state)
-        return digest.raw.hex()
-
+def xor_of_digests(text: Column) -> Column:
+    """An aggregate that any system can reproduce: the exclusive or of the first eight bytes of each text's SHA-256.
 
-def _absorb_block(texts: DataFrame, state: bytes | None) -> bytes:
-    def absorb(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks = (b"".join(batch[0].to_pylist()) for batch in batches)
-        yield pa.record_batch({"state": [_Sha256(state).absorb(chunks)]})
-
-    return bytes(texts.mapInArrow(absorb, "state binary").first()["state"])
+    The result is 16 hexadecimal digits, all zero without rows. A text that occurs twice cancels out.
+    """
+    digest = F.conv(F.left(F.sha2(text, 256), F.lit(16)), 16, -10).cast("long")
+    return F.format_string("%016x", F.zeroifnull(F.bit_xor(digest)))
 
 
 def ordered_sha256(rows: DataFrame, order: Sequence[str], text: Column) -> str:
     """The SHA-256 of every row's ``text`` joined in ``order``, equal to ``sha256sum`` of the same text as a file.
 
-    The hash is sequential by definition. The rows are sorted into blocks in parallel; then each block is hashed by a
-    task that takes over the 112-byte state of the one before, so the whole text is never in one place. Where no
-    outside system has to reproduce the value, :func:`fingerprint` is faster.
+    The hash is sequential by definition. The rows are sorted into files in parallel, and one task streams those through
+    the hash a batch at a time. Where the order needn't be proved, :func:`xor_of_digests` is parallel throughout.
     """
-    spark, lines, state = rows.sparkSession, rows.select(*order, text.cast("binary").alias("_text")), None
+    spark = rows.sparkSession
     with staging_folder(spark, "checksum") as folder:
-        lines.orderBy(*order).write.parquet(f"{folder}/lines")
+        rows.orderBy(*order).select(text.cast("binary").alias("text")).write.parquet(f"{folder}/lines")
         # A file's name starts with the number of its block, which may outgrow its padding.
-        for name in sorted(SharedPath(spark, f"{folder}/lines").names(".parquet"), key=lambda name: (len(name), name)):
-            block = spark.read.schema(lines.schema).parquet(f"{folder}/lines/{name}")
-            state = _absorb_block(block.coalesce(1).sortWithinPartitions(*order).select("_text"), state)
-    return _Sha256(state).hexdigest()
+        names = sorted(SharedPath(spark, f"{folder}/lines").names(".parquet"), key=lambda name: (len(name), name))
+
+        def digest(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            (system, base), state = open_in_task(folder), hashlib.sha256()
+            for name in names:
+                with pq.ParquetFile(f"{base}/lines/{name}", filesystem=system) as file:
+                    for batch in file.iter_batches():
+                        state.update(b"".join(batch["text"].to_pylist()))
+            yield pa.record_batch({"digest": [state.hexdigest()]})
+
+        return spark.range(1, numPartitions=1).mapInArrow(digest, "digest string").first()["digest"]

@@ -64,12 +64,18 @@ def weekly_measures(shelf_days: DataFrame, first_monday: date) -> DataFrame:
     )
 
 
-def week_coverage(shelf_days: DataFrame, first_monday: date) -> DataFrame:
+def reported_weeks(shelf_days: DataFrame, first_monday: date) -> DataFrame:
+    """List the running weeks in which each store, and the chain (null store), reported anything."""
+    levels = F.explode(F.array("store_id", F.lit(None))).alias("store_id")
+    return shelf_days.select(levels, _week_index(first_monday).alias("week_index")).distinct()
+
+
+def week_coverage(weeks: DataFrame) -> DataFrame:
     """Check the week index of each store and the chain for gaps, which make trailing sums look too small."""
     first, last = F.array_min("weeks"), F.array_max("weeks")
     return (
-        shelf_days.rollup("store_id")
-        .agg(F.collect_set(_week_index(first_monday)).alias("weeks"))
+        weeks.groupBy("store_id")
+        .agg(F.collect_set("week_index").alias("weeks"))
         .select(
             "store_id",
             first.alias("first_week"),

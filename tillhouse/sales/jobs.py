@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import midnight
+from tillhouse.plans.scratch import materialize
 from tillhouse.sales import calendar, products, rollup, stores
 from tillhouse.sources.tables import read_table, read_tables
 from tillhouse.sources.warehouse import open_warehouse
@@ -56,7 +57,7 @@ def store_day_rollup_refresh(
     if rollup.ROLLUP not in warehouse.snapshot():
         rollup.add_scans(warehouse, scans.where(F.col("loaded_at") < midnight(built_on)))
         rollup.refresh(warehouse)
-    rollup.add_newer_scans(warehouse, scans)
+    rollup.add_missing_scans(warehouse, scans)
     return rollup.refresh(warehouse)
 
 
@@ -86,6 +87,11 @@ def sku_rollup_checksum(spark: SparkSession, data_dir: str, *, warehouse_dir: st
     return products.best_sellers_with_checksum(lines)
 
 
+def sku_rollup_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals and an order-free fingerprint of the per-product sales rollup, for comparing two runs or copies."""
+    return products.rollup_fingerprint(read_table(spark, data_dir, "scans"))
+
+
 def rolling_store_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily, trailing-week and month-to-date units for each store and the chain, with spikes flagged."""
     return calendar.daily_measures(read_table(spark, data_dir, "shelf_days"))
@@ -93,14 +99,15 @@ def rolling_store_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fiscal_week_gaps(spark: SparkSession, data_dir: str, *, first_monday: date = FISCAL_START) -> DataFrame:
     """The fiscal weeks that each store's reports leave out."""
-    return calendar.week_coverage(read_table(spark, data_dir, "shelf_days"), first_monday)
+    return calendar.week_coverage(calendar.reported_weeks(read_table(spark, data_dir, "shelf_days"), first_monday))
 
 
 def fiscal_week_sales(spark: SparkSession, data_dir: str, *, first_monday: date = FISCAL_START) -> DataFrame:
     """Units per running fiscal week with look-backs that cross the year end; warns if weeks are missing."""
-    if broken := fiscal_week_gaps(spark, data_dir, first_monday=first_monday).where(~F.col("unbroken")).count():
+    weekly = materialize(calendar.weekly_measures(read_table(spark, data_dir, "shelf_days"), first_monday), "weeks")
+    if broken := calendar.week_coverage(weekly).where(~F.col("unbroken")).count():
         log.warning("%d series skip a fiscal week; the job fiscal_week_gaps lists the weeks", broken)
-    return calendar.weekly_measures(read_table(spark, data_dir, "shelf_days"), first_monday)
+    return weekly
 
 
 def shifted_date_comparisons(spark: SparkSession, data_dir: str) -> DataFrame:

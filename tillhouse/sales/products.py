@@ -1,10 +1,10 @@
 """Sales per product, aisle and advertised brand."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import line_cents
-from tillhouse.operators.digests import count_distinct_ids, ordered_sha256
+from tillhouse.functions.numbers import line_cents, total
+from tillhouse.operators.digests import count_distinct_ids, ordered_sha256, xor_of_digests
 from tillhouse.operators.joins import flatten_star, lookup
 from tillhouse.operators.measures import sum_once_per_key
 from tillhouse.operators.ranking import top_rows
@@ -87,20 +87,35 @@ def write_sorted_lines(warehouse: Warehouse, scans: DataFrame) -> DataFrame:
     return stored
 
 
+def _sku_rollup(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("sku").agg(F.sum("qty").alias("units"), F.sum(line_cents()).alias("revenue_cents"))
+
+
+def _rollup_totals() -> list[Column]:
+    sums = total("units").alias("total_units"), total("revenue_cents").alias("total_cents")
+    return [F.count("*").alias("distinct_skus"), *sums]
+
+
+def rollup_fingerprint(scans: DataFrame) -> DataFrame:
+    """Total the per-sku rollup, with a fingerprint of its ``sku:units:revenue_cents`` texts that ignores their order.
+
+    The fingerprints of two parts of the range combine by exclusive or, so a difference can be narrowed down by halves.
+    """
+    rollup = _sku_rollup(sold_scans(scans.where(F.col("sku").isNotNull()), "sku", "qty", "unit_cents"))
+    return rollup.agg(*_rollup_totals(), xor_of_digests(F.concat_ws(":", *rollup.columns)).alias("fingerprint"))
+
+
 def best_sellers_with_checksum(lines: DataFrame, places: int = 5) -> DataFrame:
     """Report the products with most units, next to the totals and a checksum of the whole per-sku rollup.
 
     The checksum is the start of the SHA-256 of the rollup as text, one ``sku:units:revenue_cents`` line per sku in
     sku order, so that another system can prove that it arrived at the same rollup.
     """
-    sums = lines.groupBy("sku").agg(F.sum("qty").alias("units"), F.sum(line_cents()).alias("revenue_cents"))
-    rollup = materialize(sums, "sku-rollup")
+    rollup = materialize(_sku_rollup(lines), "sku-rollup")
     checksum = ordered_sha256(rollup, ["sku"], F.concat(F.concat_ws(":", *rollup.columns), F.lit("\n")))
-    totals = F.struct(
-        F.count("*").alias("distinct_skus"),
-        F.sum("units").alias("total_units"),
-        F.sum("revenue_cents").alias("total_cents"),
+    in_order = F.sort_array(F.collect_list(F.struct(-F.col("units"), F.struct(*rollup.columns).alias("row"))))
+    best = rollup.orderBy(F.desc("units"), "sku").limit(places).agg(in_order["row"].alias("rows"))
+    totals = rollup.agg(F.struct(*_rollup_totals())).scalar()
+    return best.select(totals.alias("totals"), F.posexplode("rows").alias("index", "row")).select(
+        (F.col("index") + 1).alias("position"), "row.*", "totals.*", F.lit(checksum[:16]).alias("checksum")
     )
-    labelled = rollup.withColumns({"totals": rollup.agg(totals).scalar(), "checksum": F.lit(checksum[:16])})
-    best = top_rows(labelled, ["totals"], [F.desc("units"), "sku"], places, "position")
-    return best.select("position", *rollup.columns, "totals.*", "checksum")

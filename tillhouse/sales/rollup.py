@@ -1,9 +1,12 @@
 """A stored store-day rollup that is refreshed on request.
 
 Adding scans only notes which store-days they touch. A refresh recomputes just those days from the stored scans, which
-keeps the distinct basket counts right when a basket arrives in two loads.
+keeps the distinct basket counts right when a basket arrives in two loads. Both tables are partitioned by date, so a
+refresh neither reads nor rewrites the other dates.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,25 +25,24 @@ KEYS = ["store_id", "sale_date"]
 
 def add_scans(warehouse: Warehouse, scans: DataFrame) -> None:
     """Append scans to the source table. The rollup keeps its answer until :func:`refresh` is called."""
-    columns = ["scan_id", "store_id", "basket_id", "qty", "unit_cents", "voided", "loaded_at"]
+    columns = ["scan_id", "store_id", "basket_id", "qty", "unit_cents", "voided"]
+    dated = scans.select(*columns, F.to_date("scanned_at").alias("sale_date"))
     with warehouse.commit() as commit:
-        added = commit.append(SOURCE, scans.select(*columns, F.to_date("scanned_at").alias("sale_date")))
-        commit.append(STALE, added.where(~F.col("voided")).select(*KEYS).distinct())
+        commit.create(SOURCE, dated.schema, partition_by="sale_date")
+        commit.append(STALE, commit.append(SOURCE, dated).where(~F.col("voided")).select(*KEYS).distinct())
 
 
-def add_newer_scans(warehouse: Warehouse, scans: DataFrame) -> None:
-    """Append the scans loaded since the last one in the source table. Those of that very moment are added again."""
-    last_load = warehouse.read(SOURCE).agg(F.max("loaded_at").cast("string")).first()[0]
-    newer = F.col("loaded_at") >= F.lit(last_load).cast("timestamp_ntz")
-    add_scans(warehouse, scans if last_load is None else scans.where(newer))
+def add_missing_scans(warehouse: Warehouse, scans: DataFrame) -> None:
+    """Append those of all scans that the source table lacks, whenever they claim to have been loaded."""
+    add_scans(warehouse, scans.join(warehouse.read(SOURCE), "scan_id", "left_anti"))
 
 
 def refresh(warehouse: Warehouse) -> DataFrame:
     """Bring the rollup up to date in one commit, and return it with each day marked new, changed or same."""
     with warehouse.commit() as commit:
         stale = commit.take(STALE)
-        on_stale_days = commit.read(SOURCE).where(F.col("sale_date").isin(partitions_of(stale, "sale_date")))
-        sold = sold_scans(on_stale_days, *KEYS, "basket_id", "qty", "unit_cents")
+        dates = set(map(date.isoformat, partitions_of(stale, "sale_date")))
+        sold = sold_scans(commit.read(SOURCE, partitions=dates.__contains__), *KEYS, "basket_id", "qty", "unit_cents")
         figures = (
             lookup(sold, stale, KEYS, "left_semi")
             .groupBy(*KEYS)
@@ -50,6 +52,8 @@ def refresh(warehouse: Warehouse) -> DataFrame:
                 F.sum(line_cents()).alias("revenue_cents"),
             )
         )
-        before = commit.read(ROLLUP, figures.schema)
-        commit.replace(ROLLUP, figures, KEYS)
+        commit.create(ROLLUP, figures.schema, partition_by="sale_date")
+        before = commit.read(ROLLUP)
+        other_stores = commit.take(ROLLUP, dates.__contains__).join(stale, KEYS, "left_anti")
+        commit.append(ROLLUP, other_stores.unionByName(figures))
     return compare_tables(before, warehouse.read(ROLLUP), KEYS).select(*KEYS, "after.*", "change")
