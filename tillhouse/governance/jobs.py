@@ -33,14 +33,26 @@ def duplicate_barcode_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_contract_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether scans really join many-to-one to products, stores and homes, and the cents at stake."""
-    scans, *targets = read_tables(spark, data_dir, "scans", "products", "stores", "homes")
-    return keys.audit_scan_joins(scans, keys.scan_relationships(*targets))
+    declared = keys.scan_relationships(*read_tables(spark, data_dir, "scans", "products", "stores", "homes"))
+    return keys.audit_joins(declared).drop("source_duplicates").withColumnRenamed("target_duplicates", "duplicate_keys")
 
 
 def broken_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The duplicate and orphan keys that break the joins from scans."""
-    scans, *targets = read_tables(spark, data_dir, "scans", "products", "stores", "homes")
-    return keys.broken_scan_keys(scans, keys.scan_relationships(*targets))
+    declared = keys.scan_relationships(*read_tables(spark, data_dir, "scans", "products", "stores", "homes"))
+    return keys.broken_join_keys(declared).withColumnRenamed("source_rows", "scans")
+
+
+def feed_relationship_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether tills, shelf reports and price files join on store and sku as declared, and the cents at stake."""
+    feeds = read_tables(spark, data_dir, "scans", "shelf_days", "price_files")
+    return keys.audit_joins(keys.feed_relationships(*feeds))
+
+
+def broken_feed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The duplicate and orphan keys that break the joins between tills, shelf reports and price files."""
+    feeds = read_tables(spark, data_dir, "scans", "shelf_days", "price_files")
+    return keys.broken_join_keys(keys.feed_relationships(*feeds))
 
 
 def feed_freshness(

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import line_cents, total
-from tillhouse.operators.joins import lookup, with_group_figures
-from tillhouse.operators.relationships import ManyToOne, audit_relationships, broken_keys, key_usage
-from tillhouse.sources.tables import sold_scans
+from tillhouse.operators.joins import lookup, newest_version, with_group_figures
+from tillhouse.operators.relationships import Cardinality, Dataset, Relationship, audit_relationships, broken_keys
+from tillhouse.sources.tables import distinct_shelf_days, sold_scans
+
+_SHELF = ("store_id", "sku")
 
 
 def _listed(products: DataFrame) -> DataFrame:
@@ -60,27 +62,37 @@ def refused_products(products: DataFrame) -> DataFrame:
     return listed.where(F.col("sku") != F.col("kept_sku"))
 
 
-def scan_relationships(products: DataFrame, stores: DataFrame, homes: DataFrame) -> list[ManyToOne]:
-    """The relationships that reports on scans rely on."""
-    return [
-        ManyToOne("barcode", products),
-        ManyToOne("sku", products),
-        ManyToOne("store_id", stores),
-        ManyToOne("loyalty_id", homes),
-    ]
+def scan_relationships(
+    scans: DataFrame, products: DataFrame, stores: DataFrame, homes: DataFrame
+) -> list[Relationship]:
+    """The many-to-one relationships that reports on scans rely on, each named after its key."""
+    catalog = Dataset(products)
+    targets = {"barcode": catalog, "sku": catalog, "store_id": Dataset(stores), "loyalty_id": Dataset(homes)}
+    sales = Dataset(sold_scans(scans, "qty", "unit_cents", *targets), line_cents())
+    return [Relationship(key, sales, target, [key]) for key, target in targets.items()]
 
 
-def _keyed_sales(scans: DataFrame, relationships: list[ManyToOne]) -> DataFrame:
-    return sold_scans(scans, "qty", "unit_cents", *(relationship.key for relationship in relationships))
+def feed_relationships(scans: DataFrame, shelf_days: DataFrame, price_files: DataFrame) -> list[Relationship]:
+    """How till sales, shelf reports and the stores' newest price files are meant to join."""
+    sold = sold_scans(scans.withColumn("sale_date", F.to_date("scanned_at")), *_SHELF, "sale_date", "qty", "unit_cents")
+    sales = Dataset(sold, line_cents())
+    shelves = Dataset(distinct_shelf_days(shelf_days, "units", "price_cents"), line_cents("units", "price_cents"))
+    listed = price_files.select(*_SHELF, "price_cents", "file_version")
+    prices = Dataset(newest_version(listed, ["store_id"], "file_version"))
+    return [
+        Relationship("sales_prices", sales, prices, _SHELF, Cardinality.MANY_TO_ONE),
+        Relationship("prices_shelves", prices, shelves, _SHELF, Cardinality.ONE_TO_MANY),
+        Relationship("sales_shelves", sales, shelves, _SHELF, Cardinality.MANY_TO_MANY),
+        Relationship("shelves_sales", shelves, sales, [*_SHELF, "sale_date"], Cardinality.ONE_TO_ONE),
+    ]
 
 
-def audit_scan_joins(scans: DataFrame, relationships: list[ManyToOne]) -> DataFrame:
+def audit_joins(relationships: list[Relationship]) -> DataFrame:
     """Say whether each relationship holds, and price in cents what a join on it would drop or count again."""
-    audit = audit_relationships(_keyed_sales(scans, relationships), line_cents(), relationships)
-    return audit.withColumnsRenamed({"dropped_value": "dropped_cents", "overcounted_value": "overcount_cents"})
+    in_cents = {"dropped_value": "dropped_cents", "overcounted_value": "overcount_cents"}
+    return audit_relationships(relationships).withColumnsRenamed(in_cents)
 
 
-def broken_scan_keys(scans: DataFrame, relationships: list[ManyToOne]) -> DataFrame:
-    """List the duplicate and orphan keys behind :func:`audit_scan_joins`."""
-    usage = key_usage(_keyed_sales(scans, relationships), line_cents(), relationships)
-    return broken_keys(usage).withColumnsRenamed({"source_rows": "scans", "value": "cents"})
+def broken_join_keys(relationships: list[Relationship]) -> DataFrame:
+    """List the duplicate and orphan keys behind :func:`audit_joins`, with their rows and the source's cents."""
+    return broken_keys(relationships).withColumnRenamed("value", "cents")

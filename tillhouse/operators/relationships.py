@@ -1,7 +1,9 @@
-"""Test declared many-to-one relationships, which nothing enforces, against the data."""
+"""Test declared relationships between tables, which nothing enforces, against the data."""
 
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
+from enum import Enum
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -10,67 +12,102 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import total
 
 
+class Cardinality(Enum):
+    """Whether a key may occur only once in the source, and only once in the target."""
+
+    ONE_TO_ONE = (True, True)
+    ONE_TO_MANY = (True, False)
+    MANY_TO_ONE = (False, True)
+    MANY_TO_MANY = (False, False)
+
+
+@dataclass(frozen=True, eq=False)
+class Dataset:
+    """A table, and what each of its rows is worth when a join drops or repeats it."""
+
+    rows: DataFrame
+    value: Column | None = None
+
+
 @dataclass(frozen=True)
-class ManyToOne:
-    """The claim that each source row's ``key`` finds exactly one row with the same ``key`` in ``target``."""
+class Relationship:
+    """The claim that each source row finds rows with the same ``keys`` in the target, as many as declared."""
 
-    key: str
-    target: DataFrame
+    name: str
+    source: Dataset
+    target: Dataset
+    keys: Sequence[str]
+    cardinality: Cardinality = Cardinality.MANY_TO_ONE
 
 
-def key_usage(source: DataFrame, value: Column, relationships: Sequence[ManyToOne]) -> DataFrame:
-    """Count both sides of every key: ``source_rows``, their summed ``value``, and ``target_rows``.
+def _key(parts: Sequence[str]) -> Column:
+    """A key as text, one of several columns as a JSON array; null if any part is."""
+    texts = F.array(*(F.col(part).cast("string") for part in parts))
+    complete = reduce(operator.and_, (F.col(part).isNotNull() for part in parts))
+    return texts[0] if len(parts) == 1 else F.when(complete, F.to_json(texts))
 
-    The source is read once for all relationships, and the sides meet in an aggregate, not a join, so hot keys and
-    duplicates cost nothing extra.
-    """
 
-    def keyed(key: str) -> Column:
-        return F.struct(F.lit(key).alias("relationship"), F.col(key).cast("string").alias("key"))
+def key_usage(relationships: Sequence[Relationship]) -> DataFrame:
+    """Count both sides of every ``key``: ``source_rows``, their summed ``value``, and ``target_rows``.
 
-    sides = [source.select(F.inline(F.array(*(keyed(r.key) for r in relationships))), value.alias("value"))]
+    Each dataset is read once for all its relationships, and the sides meet in an aggregate, not a join, so hot keys and
+    duplicates cost nothing extra.
+    """
+    roles: dict[Dataset, list[Column]] = {}
     for r in relationships:
-        sides.append(r.target.dropna(subset=r.key).select(F.inline(F.array(keyed(r.key))), F.lit(True).alias("target")))
+        for dataset, is_source in ((r.source, True), (r.target, False)):
+            role = F.lit(r.name).alias("relationship"), _key(r.keys).alias("key"), F.lit(is_source).alias("is_source")
+            roles.setdefault(dataset, []).append(F.struct(*role))
+    sides = (
+        dataset.rows.select(F.inline(F.array(*played)), F.lit(dataset.value).cast("long").alias("value"))
+        for dataset, played in roles.items()
+    )
+    is_source = F.col("is_source")
     return (
-        reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sides)
+        reduce(DataFrame.unionByName, sides)
         .groupBy("relationship", "key")
         .agg(
-            F.count_if(F.col("target").isNull()).alias("source_rows"),
-            total("value").alias("value"),
-            F.count("target").alias("target_rows"),
+            F.count_if(is_source).alias("source_rows"),
+            total("value", is_source).alias("value"),
+            F.count_if(~is_source).alias("target_rows"),
         )
     )
 
 
-def _is_duplicate() -> Column:
-    return F.col("target_rows") > 1
+def _problems(relationships: Sequence[Relationship]) -> tuple[Column, Column, Column]:
+    """Whether a key is repeated in a source that allows one row, is repeated in such a target, and is an orphan."""
+    keyed = F.col("key").isNotNull()
 
+    def repeated(side: int, rows: str) -> Column:
+        single = [r.name for r in relationships if r.cardinality.value[side]]
+        return keyed & F.col("relationship").isin(single) & (F.col(rows) > 1)
 
-def _is_orphan() -> Column:
-    return F.col("key").isNotNull() & (F.col("target_rows") == 0)
+    return repeated(0, "source_rows"), repeated(1, "target_rows"), keyed & (F.col("target_rows") == 0)
 
 
-def broken_keys(usage: DataFrame) -> DataFrame:
-    """Keep the keys that break their relationship, as a ``duplicate`` or an ``orphan``."""
-    problem = F.when(_is_duplicate(), "duplicate").when(_is_orphan(), "orphan")
-    return usage.withColumn("problem", problem).dropna(subset="problem")
+def broken_keys(relationships: Sequence[Relationship]) -> DataFrame:
+    """List the keys once per ``problem``: ``duplicate`` in the target, ``source duplicate``, or ``orphan``."""
+    problems = map(F.when, _problems(relationships), ("source duplicate", "duplicate", "orphan"))
+    return key_usage(relationships).withColumn("problem", F.explode(F.array_compact(F.array(*problems))))
 
 
-def audit_relationships(source: DataFrame, value: Column, relationships: Sequence[ManyToOne]) -> DataFrame:
+def audit_relationships(relationships: Sequence[Relationship]) -> DataFrame:
     """Say per relationship whether it holds, and how much ``value`` an inner join would drop or count again."""
-    names = F.explode(F.lit([r.key for r in relationships]))
-    declared = source.sparkSession.range(1).select(names.alias("relationship"))
+    names = F.explode(F.lit([r.name for r in relationships]))
+    declared = relationships[0].source.rows.sparkSession.range(1).select(names.alias("relationship"))
+    in_source, in_target, orphan = _problems(relationships)
     return (
-        key_usage(source, value, relationships)
+        key_usage(relationships)
         .unionByName(declared, allowMissingColumns=True)
         .groupBy("relationship")
         .agg(
             total("source_rows", F.col("key").isNull()).alias("null_key_rows"),
-            F.count_if(_is_duplicate()).alias("duplicate_keys"),
-            F.count_if(_is_orphan()).alias("orphan_keys"),
-            total("source_rows", _is_orphan()).alias("orphan_rows"),
-            total("value", _is_orphan()).alias("dropped_value"),
-            total(F.col("value") * (F.col("target_rows") - 1), _is_duplicate()).alias("overcounted_value"),
+            F.count_if(in_source).alias("source_duplicates"),
+            F.count_if(in_target).alias("target_duplicates"),
+            F.count_if(orphan).alias("orphan_keys"),
+            total("source_rows", orphan).alias("orphan_rows"),
+            total("value", orphan).alias("dropped_value"),
+            total(F.col("value") * (F.col("target_rows") - 1), in_target).alias("overcounted_value"),
+            (F.count_if(in_source | in_target | orphan) == 0).alias("holds"),
         )
-        .withColumn("holds", (F.col("duplicate_keys") == 0) & (F.col("orphan_keys") == 0))
     )
