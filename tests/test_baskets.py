@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import NOON, assert_rows, table, tuples
-from tillhouse.baskets import jobs, reach, trips, values
+from tillhouse.baskets import audiences, jobs, reach, trips, values
 from tillhouse.sources.tables import read_table
 from tillhouse.sources.warehouse import open_warehouse
 
@@ -109,3 +109,20 @@ def test_a_pause_of_exactly_the_gap_stays_in_the_trip(spark):
 def test_the_priced_lines_are_released(spark, awkward):
     jobs.basket_reports(spark, awkward)
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
+def test_small_summaries_estimate_any_audience_despite_a_card_with_most_of_the_spend(spark):
+    scans = spark.range(120_000).selectExpr(
+        "id AS scan_id",
+        "concat('S', id % 2) AS store_id",
+        "id div 3 AS loyalty_id",
+        "1 AS qty",
+        "IF(id = 0, 20000000, 100) AS unit_cents",
+        "false AS voided",
+    )
+    summaries = audiences.store_spend_summaries(open_warehouse(spark), scans, size=4096)
+    assert all(len(cards) < 2 * 4096 for (cards,) in tuples(summaries, "cards"))
+    found = audiences.audience_spend(summaries, {"fourths": spark.range(0, 80_000, 4).toDF("loyalty_id")})
+    chain, first, _ = (row[2:] for row in tuples(found))
+    assert chain == pytest.approx((10_000, 23e6, 30_000, 9e6, 50_000, 32e6), rel=0.08)
+    assert first == pytest.approx((10_000, 22e6, 30_000, 4e6, 50_000, 26e6), rel=0.08)

@@ -4,7 +4,8 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.baskets import contents, reach, trips, values
+from tillhouse.baskets import audiences, contents, reach, trips, values
+from tillhouse.fulfilment.areas import leafleted_homes
 from tillhouse.sources.tables import read_table, read_tables
 from tillhouse.sources.warehouse import open_warehouse
 
@@ -46,6 +47,14 @@ def mailing_overlap_sketches(spark: SparkSession, data_dir: str, *, warehouse_di
     return reach.audience_overlap(sketches, homes.where("emailed"))
 
 
+def audience_spend_sketches(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
+    """Buyers and spend that registered, e-mailed and leafleted homes account for, from summaries stored beforehand."""
+    scans, homes, flyers = read_tables(spark, data_dir, "scans", "homes", "flyers")
+    summaries = audiences.store_spend_summaries(open_warehouse(spark, warehouse_dir), scans)
+    chosen = {"registered": homes, "emailed": homes.where("emailed"), "leafleted": leafleted_homes(flyers, homes)}
+    return audiences.audience_spend(summaries, chosen)
+
+
 def shopping_trips(spark: SparkSession, data_dir: str, *, gap_minutes: int = trips.GAP_MINUTES) -> DataFrame:
     """Each loyalty card's trips; a pause longer than the gap starts a new one."""
     return trips.cut_trips(read_table(spark, data_dir, "scans"), timedelta(minutes=gap_minutes))

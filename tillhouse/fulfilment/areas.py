@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import wide
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.spatial import strictly_inside, within_distance
 from tillhouse.plans.scratch import materialize
 
@@ -32,21 +33,32 @@ def store_catchments(coverage: DataFrame, stores: DataFrame) -> DataFrame:
     return stores.select("store_id").join(counts, "store_id", "left").fillna(0)
 
 
-def zone_homes(flyers: DataFrame, homes: DataFrame) -> DataFrame:
-    """Pair each flyer with the homes strictly inside its drop zone; a flyer that reaches none keeps one row.
-
-    ``npoints`` exposes mistyped zones: 5 for a proper box, 2 for a line, 1 for a point, null for a missing corner.
-    """
+def _zones(flyers: DataFrame) -> DataFrame:
     width, height = F.abs(wide("x1") - F.col("x2")), F.abs(wide("y1") - F.col("y2"))
     flat_sides = (width == 0).cast("int") + (height == 0).cast("int")
-    zones = flyers.select(
+    return flyers.select(
         "flyer_id",
         F.when(flat_sides == 0, 5).when(flat_sides == 1, 2).when(flat_sides == 2, 1).alias("npoints"),
         F.try_multiply(width, height).alias("area_m2"),
         *(F.least(f"{axis}1", f"{axis}2").alias(f"{axis}_min") for axis in "xy"),
         *(F.greatest(f"{axis}1", f"{axis}2").alias(f"{axis}_max") for axis in "xy"),
     )
+
+
+def zone_homes(flyers: DataFrame, homes: DataFrame) -> DataFrame:
+    """Pair each flyer with the homes strictly inside its drop zone; a flyer that reaches none keeps one row.
+
+    ``npoints`` exposes mistyped zones: 5 for a proper box, 2 for a line, 1 for a point, null for a missing corner.
+    """
+    zones = _zones(flyers)
     inside = strictly_inside(homes.select("home_id", "x_m", "y_m"), zones)
     reached = materialize(inside.select("flyer_id", "home_id", "npoints", "area_m2"), "zone-homes")
     empty = zones.join(reached.select("flyer_id").distinct(), "flyer_id", "left_anti")
     return reached.unionByName(empty, allowMissingColumns=True).select(*reached.columns)
+
+
+def leafleted_homes(flyers: DataFrame, homes: DataFrame) -> DataFrame:
+    """Keep the homes strictly inside any flyer's drop zone. Equal places and equal zones are tested once."""
+    place, boxes = ["x_m", "y_m"], _zones(flyers).select("x_min", "x_max", "y_min", "y_max").distinct()
+    covered = strictly_inside(homes.select(*place).distinct(), boxes).select(*place).distinct()
+    return lookup(homes, covered, place, "left_semi")
