@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import divide_down, divide_half_up, total, wide
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import join_in_tiles, lookup
 from tillhouse.operators.ranking import medians
 from tillhouse.plans.scratch import materialize
 from tillhouse.sources.tables import sold_scans
@@ -72,7 +72,8 @@ def _contending_offers(offers: DataFrame) -> DataFrame:
 def priced_lines(scans: DataFrame, prices: DataFrame, stores: DataFrame, offers: DataFrame) -> DataFrame:
     """Return the purchases that have a price, with their ``gross`` value and their largest ``discount``.
 
-    A store's own price beats its region's, which beats the chain's. Offers don't add up.
+    A store's own price beats its region's, which beats the chain's. Offers don't add up. Prices and offers are
+    resolved once per store and sku, so the lines take part in a single join.
     """
 
     def layer(prefix: str, scope: str) -> DataFrame:
@@ -81,14 +82,16 @@ def priced_lines(scans: DataFrame, prices: DataFrame, stores: DataFrame, offers:
         )
 
     chain = prices.where(F.col("layer") == "chain").select("sku", F.col("price_cents").alias("chain_price"))
+    shelves = lookup(scans.select("store_id", "sku").distinct(), stores.select("store_id", "region"), "store_id")
+    shelves = lookup(shelves, layer("store", "store_id"), ["store_id", "sku"])
+    shelves = lookup(shelves, layer("region", "region"), ["region", "sku"])
+    shelves = lookup(shelves, chain.join(_contending_offers(offers), "sku", "full"), "sku")
+    price = F.coalesce("store_price", "region_price", "chain_price").alias("price")
     lines = sold_scans(scans.where(F.col("qty") > 0), "store_id", "basket_id", "sku", "qty")
-    lines = lookup(lines, stores.select("store_id", "region"), "store_id")
-    lines = lookup(lines, layer("store", "store_id"), ["store_id", "sku"])
-    lines = lookup(lines, layer("region", "region"), ["region", "sku"])
-    lines = lookup(lines, chain.join(_contending_offers(offers), "sku", "full"), "sku")
+    lines = lookup(lines, shelves.select("store_id", "sku", price, "offers"), ["store_id", "sku"], "inner")
     discounts = F.transform("offers", lambda offer: _discount(offer["kind"], offer["amount"], offer["min_qty"]))
     return (
-        lines.withColumn("gross", wide("qty") * F.coalesce("store_price", "region_price", "chain_price"))
+        lines.withColumn("gross", wide("qty") * F.col("price"))
         .where(F.col("gross").isNotNull())
         .withColumn("discount", F.greatest(F.array_max(discounts), F.lit(0)))
         .select("store_id", "basket_id", "sku", "qty", "gross", "discount")
@@ -115,9 +118,10 @@ def offer_hits(lines: DataFrame, offers: DataFrame) -> DataFrame:
     Lines are first reduced to one row per sku, quantity and value.
     """
     alike = lines.groupBy("sku", "qty", "gross", "discount").agg(F.count("*").alias("lines"))
+    met = join_in_tiles(offers, materialize(alike, "alike-lines"), "sku")
     own = _discount(F.col("kind"), F.col("amount"), F.col("min_qty"))
     return (
-        lookup(offers, alike, "sku")
+        met.unionByName(offers, allowMissingColumns=True)
         .groupBy(*offers.columns)
         .agg(
             total("lines", own.isNotNull()).alias("eligible_lines"),
