@@ -38,9 +38,12 @@ def many_partitions(configure):
     )
 
 
-@pytest.fixture
-def plans(spark):
-    return PlanLog(spark)
+@pytest.fixture(autouse=True)
+def plans(request):
+    """Whatever a test has Spark run, stored steps included, must neither pair all rows nor call Python row by row."""
+    log = PlanLog(request.getfixturevalue("spark")) if "spark" in request.fixturenames else None
+    yield log
+    assert not (log and log.unscalable_steps())
 
 
 @pytest.fixture(scope="session")
