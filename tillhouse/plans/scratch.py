@@ -8,7 +8,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,3 +76,15 @@ def staged(rows: DataFrame, label: str = "stage") -> Iterator[DataFrame]:
     """Like :func:`materialize`, for rows that are needed only until the block ends."""
     with staging_folder(rows.sparkSession, label) as folder:
         yield _written(rows, folder)
+
+
+def through_stages(rows: DataFrame, stages: Iterable[tuple[str, Callable[[DataFrame], DataFrame]]]) -> DataFrame:
+    """Apply labelled stages in turn. Each result is stored, and removed as soon as the next one is."""
+    spark, earlier = rows.sparkSession, None
+    for label, stage in stages:
+        folder = scratch_folder(spark, label)
+        rows = _written(stage(rows), folder)
+        if earlier:
+            SharedPath(spark, earlier).remove()
+        earlier = folder
+    return rows
