@@ -8,6 +8,7 @@ All stages but the last return the columns of ``documents``; any other column is
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from tillhouse.llm.pii import pseudonymize
 from tillhouse.llm.queries import read_corpus_table, surrogate_secret, word_tokenizer
 from tillhouse.llm.simhash import drop_near_duplicates
 from tillhouse.operators.joins import lookup
-from tillhouse.plans.scratch import materialize
+from tillhouse.plans.scratch import materialize, through_stages
 from tillhouse.session import get_session
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -85,10 +86,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents`` in ``sf_dir``, and return the last one's stored result."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    stages = [(name, partial(stage, spark, sf_dir=sf_dir)) for name, stage in STAGES]
+    return through_stages(read_corpus_table(spark, sf_dir, "documents"), stages)
 
 
 if __name__ == "__main__":
