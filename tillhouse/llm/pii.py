@@ -1,8 +1,8 @@
 """Replace personal data with keyed surrogates, so that texts stay natural and name nobody.
 
 An entity has one surrogate in the whole corpus, written in the format of each mention, so references to it still agree.
-Surrogates are checked against each other and against all real values: two entities never merge, and no real address or
-number is put into a text. Every step is a built-in Spark function, and the table of surrogates is never collected.
+Surrogates are checked against each other and against the corpus's real values: two entities never merge, and none gets
+another's address or number. Every step is a built-in Spark function, and the table of surrogates is never collected.
 """
 
 import hashlib
