@@ -112,19 +112,19 @@ def _price_on(day):
 
 
 @pytest.mark.parametrize(
-    "source, row_of, update, target",
+    "source, row_of, update, target, untouched",
     [
-        ("scans", _scan_on, scans.update_slots, scans.SLOTS),
-        ("scans", _scan_on, scans.update_trips, scans.TRIPS),
-        ("shelf_days", _count_on, inventory.update_inventory, inventory.HISTORY),
+        ("scans", _scan_on, scans.update_slots, scans.SLOTS, 2),
+        ("scans", _scan_on, scans.update_trips, scans.TRIPS, 3),
+        ("shelf_days", _count_on, inventory.update_inventory, inventory.HISTORY, 2),
     ],
 )
-def test_a_micro_batch_does_not_rewrite_settled_history(spark, source, row_of, update, target):
+def test_a_micro_batch_does_not_rewrite_settled_history(spark, source, row_of, update, target, untouched):
     warehouse, placed = open_warehouse(spark), []
     for days in ([1, 2, 3], [3, 4]):
         _apply(warehouse, update, table(spark, source, map(row_of, days)))
         placed.append(set(tuples(warehouse.read(target).select("*", "_metadata.file_path"))))
-    assert len(placed[0] & placed[1]) == 2 and len(placed[1]) == 4
+    assert len(placed[0] & placed[1]) == untouched and len(placed[1]) == 4
 
 
 def _files_around(spark, update, source, target, earlier, batch):
