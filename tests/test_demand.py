@@ -123,14 +123,14 @@ def test_any_number_of_shelf_levels_is_fitted(spark):
     assert predicted.predicted_units == pytest.approx(117)
 
 
-def _series(last_day, units, **more):
+def _days_until(last_day, units, **more):
     return [dict(sale_date=last_day - timedelta(days=age), units=sold, **more) for age, sold in enumerate(units[::-1])]
 
 
 def test_the_learned_forecast_remembers_a_promotion_from_long_ago(spark):
     day = date(2026, 11, 17)
     units = {sku: ([10] * 13 + [lifted]) * 5 + [10] * 200 for sku, lifted in (("A", 80), ("B", 20))}
-    rows = [row for sku, sold in units.items() for row in _series(day, sold, sku=sku)]
+    rows = [row for sku, sold in units.items() for row in _days_until(day, sold, sku=sku)]
     rows = [row | dict(on_promo=row["units"] > 10 or row["sale_date"] == day) for row in rows]
     found = learned.demand_forecasts(table(spark, "shelf_days", rows), day, day + timedelta(days=13))
     assert [forecast for _, forecast in tuples(found, "sku", "forecast")] == pytest.approx([80, 20], rel=0.1)
@@ -138,7 +138,7 @@ def test_the_learned_forecast_remembers_a_promotion_from_long_ago(spark):
 
 def test_the_model_with_the_smaller_error_is_chosen(spark):
     day = date(2026, 11, 17)
-    rows = [*_series(day, [2] * 7 + [6] * 7 + [3]), *_series(day, [0] * 15, sku="B")]
+    rows = [*_days_until(day, [2] * 7 + [6] * 7 + [3]), *_days_until(day, [0] * 15, sku="B")]
     assert_rows(
         backtests.select_weekday_model(table(spark, "shelf_days", rows), day, day).drop("store_id"),
         [
