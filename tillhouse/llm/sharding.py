@@ -78,6 +78,7 @@ def assign_shards(
         F.zeroifnull("size").alias("size"),
         F.array(*map(_finite, dimensions)).alias("point"),
         F.xxhash64(group).alias("group"),
+        F.lit(0).alias("shard"),
     )
     points = materialize(points, "shard-points")
     total, *ranges = points.agg(F.zeroifnull(F.sum("size")), *map(_width, range(len(dimensions)))).first()
@@ -87,7 +88,7 @@ def assign_shards(
     groups = points.groupBy("group").agg(F.sum("size").alias("group_bytes"))
     heavy = materialize(groups.where(F.col("group_bytes") > _HEAVY_SHARE_OF_A_SHARD * total / shards), "heavy-groups")
     member = F.when(F.col("group_bytes").isNotNull(), F.col("doc_id"))
-    root = {"member": member, "shard": F.lit(0), "leaves": F.lit(shards)}
+    root = {"member": member, "leaves": F.lit(shards)}
     points = points.join(heavy, "group", "left").withColumns(root).drop("group_bytes")
     for _ in range((shards - 1).bit_length()):
         points = _split_nodes(points, [extent or 1.0 for extent in ranges])
