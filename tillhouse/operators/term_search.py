@@ -5,6 +5,8 @@ takes the terms from the rarest on, and stops where all remaining terms together
 term is therefore looked up only if it can matter, and is never ignored when it can.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,13 +24,13 @@ _SLACK = 1e-9
 
 
 def _counted(rows: DataFrame, name: str, cosine: bool) -> DataFrame:
-    """Return the id ``name``, the ``counts`` of its terms as a map, and the ``length`` that divides its scores."""
-    terms, distinct = F.col("sorted"), F.col("distinct")
+    """Return the id ``name``, its ``counts`` by the 64-bit hash of each term, and its ``length``."""
+    hashes, terms, distinct = F.transform("terms", lambda term: F.xxhash64(term)), F.col("sorted"), F.col("distinct")
     starts = F.transform(terms, lambda term, at: F.when(~term.eqNullSafe(F.get(terms, at - 1)), at))
     copies = F.transform(distinct, lambda _, at: (F.get("edges", at + 1) - F.get("edges", at)).cast("long"))
     length = F.sqrt(F.aggregate(F.map_values("counts"), F.lit(0.0), lambda total, count: total + count * count))
     return (
-        with_columns_once(rows.where(F.size("terms") > 0), sorted=F.sort_array("terms"))
+        with_columns_once(rows.where(F.size("terms") > 0), sorted=F.sort_array(hashes))
         .transform(
             with_columns_once,
             distinct=F.array_distinct(terms),
@@ -68,9 +70,22 @@ def _ranked_terms(queries: DataFrame, postings: DataFrame, cosine: bool) -> Data
 
 def _best(pairs: DataFrame, queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
     """Score pairs on all their terms, and keep each query's best. A crowd of equal scores shrinks before it gathers."""
-    asked, offered = queries.toDF("query", "asked", "asked_length"), items.toDF("item", "held", "held_length")
-    products = F.transform_values("asked", lambda term, count: count * F.zeroifnull(F.try_element_at("held", term)))
-    shared = F.aggregate(F.map_values(products), F.lit(0.0), lambda total, product: total + product)
+
+    def side(rows: DataFrame, key: str, name: str) -> DataFrame:
+        repeats = F.map_entries(F.map_filter(name, lambda _, count: count > 1))
+        return rows.toDF(key, name, f"{name}_length").withColumn(f"{name}_repeats", repeats)
+
+    def from_repeats(name: str, worth: Callable[[Column], Column]) -> Column:
+        extras = F.transform(f"{name}_repeats", lambda term: (term["value"] - 1) * worth(term["key"]))
+        return F.aggregate(extras, F.lit(0.0), lambda total, extra: total + extra)
+
+    # Most terms occur once, so a set intersection gives nearly all of the dot product.
+    asked, offered = side(queries, "query", "asked"), side(items, "item", "held")
+    shared = (
+        F.size(F.array_intersect(F.map_keys("asked"), F.map_keys("held")))
+        + from_repeats("asked", lambda term: F.coalesce(F.try_element_at("held", term), F.lit(0)))
+        + from_repeats("held", lambda term: F.map_contains_key("asked", term).cast("int"))
+    )
     distance = -shared / (F.col("asked_length") * F.col("held_length"))
     scored = lookup(lookup(pairs.select("query", "item"), asked, "query", "inner"), offered, "item", "inner")
     hits = scored.select("query", "item", distance.alias("distance"))
