@@ -67,6 +67,13 @@ def test_odd_rows(spark):
     assert summary(remove_repeated_passages(docs)) == [(None, 20, 0, split(short)), *sorted([*expected, expected[7]])]
 
 
+def test_texts_that_share_an_id_lose_only_their_own_passages(spark, many_partitions):
+    passage, own, other = prose(4, 20), prose(5, 30), prose(6, 15)
+    rows = [(1, passage), *[(2, f"{passage} {own}")] * 50, (2, own), (2, f"{other} {passage}"), (3, other)]
+    found = tuples(remove_repeated_passages(documents(spark, rows)), "doc_id", "n_removed", "text")
+    assert found == sorted([(1, 0, passage), *[(2, 20, own)] * 50, (2, 0, own), (2, 20, f"{other} "), (3, 15, "")])
+
+
 def test_a_null_text_stays_null_and_no_rows_give_none(spark):
     assert tuples(remove_repeated_passages(documents(spark, [(1, None)]))) == [(1, 0, 0, [], None)]
     assert remove_repeated_passages(documents(spark, [])).count() == 0

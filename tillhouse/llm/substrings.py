@@ -24,10 +24,13 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tillhouse.llm.batches import list_array, ranges, run_starts, slices, utf8
+from tillhouse.operators.joins import lookup
 from tillhouse.plans.scratch import materialize
 
 _SLICE_BYTES = 4 << 20
 _IS_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
+_DOCUMENT = ["doc_id", "variant"]
+_MARK = "doc_id long, variant long, position long, settled boolean"
 _RESULT = "doc_id long, n_words long, n_removed long, spans array<struct<start long, end long>>, text string"
 
 
@@ -56,8 +59,31 @@ class _Words(NamedTuple):
         return total.view(np.int64)
 
 
+def _with_variants(docs: DataFrame) -> DataFrame:
+    """Add ``variant``, which tells apart the texts under one id. For a unique id it is zero, which compresses away."""
+    shared_ids = materialize(docs.groupBy("doc_id").count().where("count > 1"), "shared-ids")
+    variant = F.when(F.col("count").isNotNull(), F.xxhash64("text")).otherwise(0)
+    return lookup(docs, shared_ids, "doc_id", nulls_match=True).select("doc_id", variant.alias("variant"), "text")
+
+
+def _distinct_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Slices of the rows that hold no null, with a repeated row once in each."""
+    for batch in slices((batch.drop_null() for batch in batches), "text", _SLICE_BYTES):
+        keys = np.column_stack([batch[name].to_numpy() for name in _DOCUMENT])
+        yield batch.take(np.unique(keys, axis=0, return_index=True)[1])
+
+
+def _marks(batch: pa.RecordBatch, row: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({name: batch[name].take(row) for name in _DOCUMENT} | columns)
+
+
+def _own_keys(batch: pa.RecordBatch) -> np.ndarray:
+    """For each document, the key under which its settled marks pass through a shuffle."""
+    return batch["doc_id"].to_numpy() ^ batch["variant"].to_numpy()
+
+
 def _positions_by_document(marks: DataFrame) -> DataFrame:
-    return marks.repartition("doc_id").groupBy("doc_id").agg(F.collect_list("position").alias("positions"))
+    return marks.repartition(*_DOCUMENT).groupBy(*_DOCUMENT).agg(F.collect_set("position").alias("positions"))
 
 
 def _shared_anchors(docs: DataFrame, window_words: int, period: int) -> DataFrame:
@@ -65,18 +91,18 @@ def _shared_anchors(docs: DataFrame, window_words: int, period: int) -> DataFram
     covered, anchor_words = np.isin(np.arange(period), difference_cover(period)), window_words - period + 1
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", _SLICE_BYTES):
+        for batch in _distinct_slices(batches):
             words = _Words.of(batch["text"])
             places = np.where(words.counts >= window_words, words.counts - anchor_words + 1, 0)
             row, position = np.repeat(np.arange(len(batch)), places), ranges(np.zeros_like(places), places)
             row, position = row[covered[position % period]], position[covered[position % period]]
-            hashes, doc_id = words.run_hashes(row, position, anchor_words, seed=0), batch["doc_id"].to_numpy()[row]
+            hashes = words.run_hashes(row, position, anchor_words, seed=0)
             distinct, first, copies = np.unique(hashes, return_index=True, return_counts=True)
-            key, settled = doc_id.copy(), np.ones(len(row), dtype=bool)
+            key, settled = _own_keys(batch)[row], np.ones(len(row), dtype=bool)
             key[first], settled[first] = distinct, copies > 1
-            yield pa.record_batch({"settled": settled, "doc_id": doc_id, "key": key, "position": position})
+            yield _marks(batch, row, position=position, settled=settled, key=key)
 
-    rows = docs.dropna().mapInArrow(anchors, "settled boolean, doc_id long, key long, position long")
+    rows = docs.mapInArrow(anchors, f"{_MARK}, key long")
     shared = F.col("settled") | (F.count("*").over(Window.partitionBy("key")) > 1)
     return _positions_by_document(rows.withColumn("shared", shared).where("shared"))
 
@@ -97,18 +123,18 @@ def _extend(batch: pa.RecordBatch, window_words: int, period: int) -> pa.RecordB
     order = np.lexsort((doc_id, low, high))
     starts, settled = run_starts(high[order], low[order]), np.empty(len(row), dtype=bool)
     settled[order] = doc_id[order] > doc_id[order][starts][np.cumsum(starts) - 1]
-    high[settled], low[settled] = doc_id[settled], 0
-    return pa.record_batch({"settled": settled, "doc_id": doc_id, "high": high, "low": low, "position": position})
+    high[settled], low[settled] = _own_keys(batch)[row[settled]], 0
+    return _marks(batch, row, position=position, settled=settled, high=high, low=low)
 
 
 def _repeated_windows(anchored: DataFrame, window_words: int, period: int) -> DataFrame:
     """For each document, the positions of its windows that a document with a smaller id holds too."""
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", _SLICE_BYTES):
-            yield _extend(batch.drop_null(), window_words, period)
+        for batch in _distinct_slices(batches):
+            yield _extend(batch, window_words, period)
 
-    rows = anchored.mapInArrow(windows, "settled boolean, doc_id long, high long, low long, position long")
+    rows = anchored.mapInArrow(windows, f"{_MARK}, high long, low long")
     repeated = F.col("settled") | (F.col("doc_id") > F.min("doc_id").over(Window.partitionBy("high", "low")))
     return _positions_by_document(rows.withColumn("repeated", repeated).where("repeated"))
 
@@ -135,9 +161,9 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 13, period: in
     ``period`` hashes fewer but shorter anchors; it doesn't change the result.
 
     A null text has no words and stays null. A text shorter than a window is kept, as are repeats within a document.
-    Texts of any length are read whole. Rows that share a doc_id are one document: each is returned, none removes from
-    another, and a position removed from one is removed from all. A row without doc_id is returned unchanged and removes
-    nothing. Other columns are ignored; no rows give no rows.
+    Texts of any length are read whole. Rows that share a doc_id are each judged on their own text and returned, and
+    none removes from another. A row without doc_id is returned unchanged and removes nothing. Other columns are
+    ignored; no rows give no rows.
     """
     if not 1 <= period <= window_words:
         raise ValueError("the period must be between 1 and the number of words in a window")
@@ -157,8 +183,8 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 13, period: in
                 }
             )
 
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    docs = _with_variants(docs.select(F.col("doc_id").cast("long"), "text"))
     anchors = materialize(_shared_anchors(docs, window_words, period), "shared-anchors")
     # Both joins keep all documents, so that they read one and the same shuffle of the texts.
-    repeated = _repeated_windows(docs.join(anchors, "doc_id", "left"), window_words, period)
-    return docs.join(repeated, "doc_id", "left").mapInArrow(cut, _RESULT)
+    repeated = _repeated_windows(docs.join(anchors, _DOCUMENT, "left"), window_words, period)
+    return docs.join(repeated, _DOCUMENT, "left").mapInArrow(cut, _RESULT)
