@@ -25,6 +25,15 @@ GIVEN_NAMES = {
 }
 # Titles that announce a name.
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sr Sra".split()
+# Phrases with which writers give their own name.
+INTRODUCTIONS = ["my name is", "mein Name ist", "ich heiße", "je m'appelle", "me llamo"]
+# Words for a street: after its name in English, joined to it in German, before it in French and Spanish.
+STREET_WORDS = {
+    "en": "Street|Avenue|Road|Lane|Boulevard",
+    "de": "straße|strasse|gasse|allee",
+    "fr": "(?:rue|avenue|boulevard)(?: de la| des| de| du)?",
+    "es": "(?:Calle|Avenida)(?: de la| del| de)?",
+}
 
 # Scripts without case don't put spaces around a value, so only cased letters and digits join on to it.
 _CASED_OR_DIGIT = r"\p{LC}0-9"
@@ -37,6 +46,11 @@ _CAPITALIZED = rf"(?:\p{{Lu}}')?\p{{Lu}}\p{{Ll}}{{1,30}}+(?:-?\p{{Lu}}\p{{Ll}}{{
 _NEXT_PART = rf" (?:\p{{Lu}}\. )?{_CAPITALIZED}"
 _GIVEN_NAME = "|".join(" ".join(GIVEN_NAMES.values()).split())
 _TITLE = rf"(?:{'|'.join(TITLES)})\.? "
+_INTRODUCED = rf"(?<=\p{{L}} )(?<=(?i:{'|'.join(INTRODUCTIONS)}) )"
+_HOUSE_NUMBER = "[1-9][0-9]{0,4}+[A-Da-d]?"
+_STREET_NAME = r"(?: \p{Lu}\p{Ll}{1,30}+){1,3}"
+# A signed token continues after its dots, and the later parts are the secret ones.
+_TOKEN = r"(?=[\w+/=-]{0,255}[0-9])[\w+/=-]{8,4096}+(?:\.[\w+/=-]{16,4096}+){0,4}"
 
 
 class Kind(NamedTuple):
@@ -52,8 +66,10 @@ KINDS = (
     Kind(
         "secret",
         r"""(?=[tspaTSPA])(?i:token|secret|password|passwd|api[_-]?key|access[_-]?key)["']? ?[=:] ?["']?""",
-        r"(?=[\w+/=-]{0,255}[0-9])[\w+/=-]{8,4096}+",
+        _TOKEN,
     ),
+    Kind("secret", r"Bearer |(?=eyJ[\w-]{8,4096}+\.eyJ)", _TOKEN),
+    Kind("secret", r"BEGIN (?:[A-Z]{2,9} )?PRIVATE KEY-----\s{1,16}+", r"[A-Za-z0-9+/\s]{16,16384}[A-Za-z0-9+/]"),
     Kind("secret", "AKIA|gh[pousr]_|sk[-_](?:live_|test_)?|xox[abp]-", r"(?=[\w-]{0,255}[0-9A-Z])[\w-]{16,255}+"),
     Kind("ipv4", r"(?<![0-9]\.)", rf"(?:{_OCTET}\.){{3}}{_OCTET}{_WORD_END}(?!\.[0-9])"),
     Kind(
@@ -62,6 +78,11 @@ KINDS = (
         f"(?:(?:{_HEXTET}:){{7}}|(?=[a-fA-F]{{0,3}}[0-9])(?:{_HEXTET}:){{2,6}}:(?:{_HEXTET}:){{0,4}})"
         f"{_HEXTET}{_WORD_END}",
     ),
+    Kind(
+        "mac",
+        "(?=[0-9a-fA-F]{2}[:-])(?<![0-9a-fA-F]{2}-)(?=[0-9:-]{0,16}[a-fA-F])",
+        f"(?:[0-9a-fA-F]{{2}}[:-]){{5}}[0-9a-fA-F]{{2}}{_WORD_END}(?![:-][0-9a-fA-F])",
+    ),
     Kind("iban", "[A-Z]{2}", f"[0-9]{{2}} ?[A-Z0-9]{{4}}(?: ?[0-9]{{4}}){{2,6}}(?: ?[0-9]{{1,3}})?{_WORD_END}"),
     Kind(
         "card",
@@ -75,9 +96,26 @@ KINDS = (
         rf"(?:\([0-9]{{3}}\) ?[0-9]{{3}}[ .-]|[0-9]{{3}}[ .-][0-9]{{3}}[.-])[0-9]{{4}}{_NUMBER_END}",
     ),
     Kind("phone", r"\+(?:[17]|[0-9]{3}(?=[ .-])|[0-9]{2})[ .-]?", rf"\(?[0-9](?:\)?[ .-]?[0-9]){{6,11}}{_WORD_END}"),
+    Kind(
+        "phone",
+        r"(?=[tpmfTPMF])(?i:t[eé]l\.:?|(?:t[eé]l|telefon|tel[eé]fono|t[eé]l[eé]phone|phone|mobile|fax) ?:) ?(?:1[ .-])?",
+        rf"\(?[0-9](?:\)?[ ./-]?[0-9]){{6,11}}{_WORD_END}",
+    ),
+    Kind(
+        "street",
+        f"(?=[1-9]){_NUMBER_START}",
+        f"{_HOUSE_NUMBER}(?:{_STREET_NAME} (?:{STREET_WORDS['en']})|,? {STREET_WORDS['fr']}{_STREET_NAME}){_WORD_END}",
+    ),
+    Kind(
+        "street",
+        r"(?=\p{Lu})",
+        rf"(?:\p{{Lu}}\p{{Ll}}{{6,40}}+(?<={STREET_WORDS['de']})|{STREET_WORDS['es']}{_STREET_NAME},?)"
+        f" {_HOUSE_NUMBER}{_NUMBER_END}",
+    ),
 )
-# A name follows a title, or is a known given name before another capitalized word, or continues the name just matched.
-_NAME = rf"(?=\p{{Lu}})(?:(?:{_TITLE}){{1,3}}+{_CAPITALIZED}|(?=\p{{L}}++{_NEXT_PART})(?:{_GIVEN_NAME})(?= ))"
+# A name is announced, or is a known given name before another capitalized word, or continues the name just matched.
+_ANNOUNCED = f"(?:(?:{_TITLE}){{1,3}}+|{_INTRODUCED})"
+_NAME = rf"(?=\p{{Lu}})(?:{_ANNOUNCED}{_CAPITALIZED}|(?=\p{{L}}++{_NEXT_PART})(?:{_GIVEN_NAME})(?= ))"
 _REST_OF_NAME = rf"\G(?<={_WORD_START}\p{{Lu}}\p{{Ll}}{{1,30}}){_NEXT_PART}"
 _ANY_KIND = "|".join(f"(?:{kind.cue}){kind.value}" for kind in KINDS)
 # No mention starts like this. Passing over such places at once spares most of a text the trial of every kind.
@@ -102,7 +140,8 @@ def canonical(kind: Column, value: Column) -> Column:
     """What identifies an entity: a number without its separators, and an address or name in lower case."""
     return (
         F.when(kind.isin("card", "iban", "national_id", "phone"), F.regexp_replace(value, "[^A-Z0-9]", ""))
-        .when(kind.isin("email", "ipv6", "name"), F.lower(F.translate(value, "İ", "I")))
+        .when(kind == "mac", F.lower(F.translate(value, ":-", "")))
+        .when(kind.isin("email", "ipv6", "name", "street"), F.lower(F.translate(value, "İ", "I")))
         .otherwise(value)
     )
 

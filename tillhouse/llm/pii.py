@@ -78,9 +78,9 @@ def assign_surrogates(entities: DataFrame, secret: str) -> DataFrame:
 def pseudonymize(docs: DataFrame, secret: str) -> DataFrame:
     """Replace the personal data in ``text`` of ``docs`` (doc_id, text), and add ``n_replaced`` and the ``kinds`` found.
 
-    E-mail and IP addresses, phone, card, account and social security numbers, access tokens and people's names are
-    replaced. The same ``secret`` and corpus give the same result. Whoever knows the secret, or sees its digest in a
-    query plan, can test guesses of real values.
+    E-mail, street, IP and hardware addresses, phone, card, account and social security numbers, access tokens, private
+    keys and people's names are replaced. The same ``secret`` and corpus give the same result. Whoever knows the secret,
+    or sees its digest in a query plan, can test guesses of real values.
 
     A null text stays null, and a text without personal data is unchanged. Texts of any length are read whole. Where
     two kinds match, the one that starts first wins, then the one listed first. Repeated rows and rows without an id are

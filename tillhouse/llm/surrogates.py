@@ -10,7 +10,7 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillhouse.llm.entities import GIVEN_NAMES
+from tillhouse.llm.entities import GIVEN_NAMES, STREET_WORDS
 
 # Characters that can stand in for each other: digits, and the vowels and consonants of each script.
 _ALPHABETS = {
@@ -24,6 +24,12 @@ _ALPHABETS = {
 }
 # Surname endings that show gender, in Slavic, Greek and Nordic names.
 _GENDERED_ENDING = "(?<=..)(?:ова?|ева?|ина?|ский|ская|ova?|ová|ski|ska|ος|ου|ης|ας|η|son|dóttir)$"
+_STREET_WORD = "(?i)(?<= )(?:{en})$|(?:{de})(?= [0-9])|(?<=[0-9a-d,] ){fr}(?= )|{es}(?= )".format(**STREET_WORDS)
+# By position, digits that keep a number within the ranges in use: no area code starts with 0 or 1, for example.
+_DIGITS_IN_USE = {
+    "phone": {1: "23456789", 4: "23456789"},
+    "national_id": {1: "1234578", 5: "123456789", 9: "123456789"},
+}
 _LETTER_OR_DIGIT = r"[\p{L}0-9]"
 # After so many collisions a format is taken to be crowded, and the surrogate may be longer than the value.
 ATTEMPTS_PER_LENGTH = 4
@@ -38,6 +44,10 @@ def _random(seed: Column, place: Column, below: Column) -> Column:
     return (F.conv(F.substring(digest, 1, 12), 16, 10).cast("long") % below).cast("int")
 
 
+def _one_of(pool: str, seed: Column, place: Column) -> Column:
+    return F.substring(F.lit(pool), _random(seed, place, len(pool)) + 1, 1)
+
+
 def _in_case_of(original: Column, character: Column) -> Column:
     return F.when(original != F.lower(original), F.upper(character)).otherwise(character)
 
@@ -47,10 +57,8 @@ def _scrambled(text: Column, seed: Column, hexadecimal: bool = False) -> Column:
     alphabets = {"[0-9]": string.digits, "[a-f]": "abcdef"} if hexadecimal else _ALPHABETS
 
     def redraw(character: Column, place: Column) -> Column:
-        drawn = (
-            F.when(F.lower(character).rlike(pattern), F.substring(F.lit(pool), _random(seed, place, len(pool)) + 1, 1))
-            for pattern, pool in alphabets.items()
-        )
+        lowered = F.lower(character)
+        drawn = (F.when(lowered.rlike(pattern), _one_of(pool, seed, place)) for pattern, pool in alphabets.items())
         return F.coalesce(*drawn, character)
 
     characters = _characters(text)
@@ -65,6 +73,31 @@ def _luhn_digit(digits: Column) -> Column:
     return F.pmod(F.aggregate(terms, F.lit(0), lambda total, term: total - term), F.lit(10))
 
 
+def _account(entity: Column, drawn: Column) -> Column:
+    """An IBAN after its country code, with check digits that leave the real one's remainder, so valid stays valid."""
+
+    def append(so_far: Column, character: Column) -> Column:
+        return F.concat(so_far.cast("string"), F.conv(character, 36, 10)).cast("int") % 97
+
+    real, new = (F.substr(number, F.lit(3)) for number in (entity, drawn))
+    difference = F.aggregate(_characters(real), F.lit(0), append) - F.aggregate(_characters(new), F.lit(0), append)
+    # In the check, the account comes six digits before the end. Check digits run from 02 to 98.
+    check = F.pmod(F.left(entity, F.lit(2)).try_cast("int") + difference * 10**6 - 2, F.lit(97)) + 2
+    return F.concat(F.lpad(check.cast("string"), 2, "0"), new)
+
+
+def _in_use(kind: str, number: Column, seed: Column) -> Column:
+    for position, pool in _DIGITS_IN_USE[kind].items():
+        number = F.overlay(number, _one_of(pool, seed, F.lit(-position)), position)
+    return number
+
+
+def _street(real: Column, drawn: Column) -> Column:
+    """The drawn address with the real word for the street, and a house number that doesn't start with zero."""
+    word, position = F.regexp_extract(real, _STREET_WORD, 0), F.regexp_instr(real, F.lit(_STREET_WORD))
+    return F.regexp_replace(F.overlay(drawn, word, position), "(?<![0-9])0", "1")
+
+
 def _address(entity: Column, seed: Column, any_width: Column) -> Column:
     """An IPv4 address whose octets have as many digits as the real one's."""
 
@@ -99,7 +132,7 @@ def drawing_steps(key: str) -> list[dict[str, Column]]:
         .otherwise("")
     )
     stem = F.left(entity, F.length(entity) - F.length("ending"))
-    hexadecimal = kind.isin("secret", "ipv6") & entity.rlike("^[0-9a-fA-F:]+$")
+    hexadecimal = kind.isin("secret", "ipv6", "mac") & entity.rlike("^[0-9a-fA-F:]+$")
     card = F.concat(F.left(entity, F.lit(1)), F.substr(drawn, F.lit(3)))
     return [
         {"seed": F.sha2(F.concat_ws("\n", F.lit(key), kind, entity, "attempt"), 256), "ending": ending},
@@ -108,6 +141,10 @@ def drawing_steps(key: str) -> list[dict[str, Column]]:
         {
             "surrogate": F.when(kind == "ipv4", _address(entity, seed, extra > 0))
             .when(kind == "card", F.concat(card, _luhn_digit(card)))
+            .when(kind == "iban", _account(entity, drawn))
+            .when(kind == "phone", _in_use("phone", drawn, seed))
+            .when(kind == "national_id", _in_use("national_id", drawn, seed))
+            .when(kind == "street", _street(body, drawn))
             .otherwise(F.concat(drawn, "ending"))
         },
     ]
