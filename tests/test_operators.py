@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, frame, tuples
 from tillhouse.functions import numbers
 from tillhouse.operators import learning
+from tillhouse.operators.as_of import neighbours_by_value
 from tillhouse.operators.digests import count_distinct_ids, fingerprint, ordered_sha256
 from tillhouse.operators.ranking import medians, number_rows
 from tillhouse.operators.schemas import require_schema
@@ -114,3 +115,17 @@ def test_a_rare_term_counts_however_many_terms_there_are(spark, monkeypatch):
     rows = frame(spark, "terms array<string>, nuts boolean", [(common, False), (common + rare, True)])
     found = learning.classify_terms(rows, rows, F.col("terms"), F.col("nuts"), [False, True])
     assert tuples(found, "nuts", "predicted") == [(False, False), (True, True)]
+
+
+def test_the_closest_values_are_found_across_blocks_that_hold_none(spark, many_partitions):
+    facts = [("hub", 20, "b"), ("hub", 20, "a"), ("hub", 30, "c"), ("hub", 980, "d"), ("leaf", 5, "e")]
+    probes = [*(("hub", price) for price in range(1000)), ("leaf", 9), ("bare", 1)]
+    expected = []
+    for key, price in probes:
+        own = sorted((value, item) for owner, value, item in facts if owner == key)
+        for side in ([fact for fact in own if fact[0] <= price], [fact for fact in own if fact[0] >= price]):
+            expected += [(key, price, *min(side, key=lambda fact: abs(fact[0] - price)))] if side else []
+    asked = frame(spark, "key string, price int", probes)
+    offered = frame(spark, "key string, price int, sku string", facts)
+    found = neighbours_by_value(asked, offered, ["key"], "price", "sku")
+    assert_rows(found.select("key", "price", "neighbour.*"), expected)

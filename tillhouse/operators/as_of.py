@@ -5,6 +5,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import lookup
+from tillhouse.plans.partitions import BLOCK, sorted_blocks
+from tillhouse.plans.scratch import materialize
+
 
 def greatest_as_of(
     probes: DataFrame,
@@ -36,17 +40,35 @@ def greatest_as_of(
     )
 
 
+def _around_blocks(blocks: DataFrame, keys: Sequence[str], fact: Column) -> DataFrame:
+    """The closest fact ``_before`` and ``_after`` each block, for the at most two keys that reach beyond the block."""
+    rising, falling = (
+        Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        for order in (F.asc(BLOCK), F.desc(BLOCK))
+    )
+    return (
+        blocks.groupBy(BLOCK, *keys)
+        .agg(F.min(fact).alias("_low"), F.max(fact).alias("_high"))
+        .select(BLOCK, *keys, F.max("_high").over(rising).alias("_before"), F.min("_low").over(falling).alias("_after"))
+        .where("_before IS NOT NULL OR _after IS NOT NULL")
+    )
+
+
 def neighbours_by_value(probes: DataFrame, facts: DataFrame, keys: Sequence[str], value: str, item: str) -> DataFrame:
     """For each distinct key and ``value`` of the probes, find the key's closest fact at or below it and at or above it.
 
     Each is a row with ``neighbour``, a struct of the fact's ``value`` and ``item``; of equal values the lowest item
     counts. Both sides are reduced to their distinct values and sorted together, so probes and facts are never paired.
+    A key with many values spans several sorted blocks, each of which is told the closest facts outside it.
     """
     offered = facts.groupBy(*keys, value).agg(F.min(item).alias(item))
-    fact, of_key = F.when(F.col(item).isNotNull(), F.struct(value, item)), Window.partitionBy(*keys)
-    below, above = F.max(fact).over(of_key.orderBy(value)), F.min(fact).over(of_key.orderBy(F.desc(value)))
+    values = offered.unionByName(probes.select(*keys, value).distinct(), allowMissingColumns=True)
+    blocks = materialize(sorted_blocks(values, [*keys, value]), "sorted-values")
+    fact, in_block = F.when(F.col(item).isNotNull(), F.struct(value, item)), Window.partitionBy(BLOCK, *keys)
+    below = F.greatest(F.max(fact).over(in_block.orderBy(value)), "_before")
+    above = F.least(F.min(fact).over(in_block.orderBy(F.desc(value))), "_after")
     return (
-        offered.unionByName(probes.select(*keys, value).distinct(), allowMissingColumns=True)
+        lookup(blocks, F.broadcast(_around_blocks(blocks, keys, fact)), [BLOCK, *keys], nulls_match=True)
         .withColumn("_around", F.array_compact(F.array(below, above)))
         .where(F.col(item).isNull())
         .select(*keys, value, F.explode("_around").alias("neighbour"))
