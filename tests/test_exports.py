@@ -12,7 +12,7 @@ from tillhouse.exports import jobs, keeping, loading
 from tillhouse.functions.compression import zstd_decompress
 from tillhouse.registry import stated_sql
 from tillhouse.sources.csv_files import BLOCK_LINES, read_csv
-from tillhouse.sources.landing import read_folder, restore_folder
+from tillhouse.sources.landing import list_folder, read_folder, restore_folder
 from tillhouse.sources.tables import read_table
 from tillhouse.sources.warehouse import Commit, open_warehouse
 
@@ -75,6 +75,19 @@ def test_a_real_folder_gives_the_same_results_as_the_landing_table(spark, awkwar
     assert_matches_sql(audit, stated_sql()["export_drop_audit"], awkward)
 
 
+def test_a_listing_reaches_every_level_and_ignores_files_that_land_later(spark, tmp_path):
+    sizes = {"top.csv": 3, "a/empty.csv": 0, "a/b/c/_deep file.csv": 5, **{f"d/{n}/part.csv": n for n in range(20)}}
+    for path, size in sizes.items():
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / path).write_bytes(b"x" * size)
+    (tmp_path / "unused").mkdir()
+    listed = list_folder(spark, str(tmp_path))
+    (tmp_path / "a" / "late.csv").write_bytes(b"x")
+    assert_rows(listed.select("path", "bytes"), sizes.items())
+    assert list_folder(spark, str(tmp_path / "unused")).count() == 0
+    assert list_folder(spark, str(tmp_path / "missing")).count() == 0
+
+
 def test_a_restore_writes_only_into_a_new_folder(spark, tmp_path):
     files = table(spark, "drop_files", [dict(path="../escaped.csv")])
     with pytest.raises(FileExistsError):

@@ -5,17 +5,26 @@ table or from :func:`read_folder`. Folders are read with Arrow inside tasks, bec
 skip empty files, which are exactly what an audit looks for.
 """
 
+import os
 import posixpath
 from collections.abc import Iterator
+from functools import reduce
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from tillhouse.plans.partitions import spread
+from tillhouse.plans.scratch import materialize
 from tillhouse.sources.filesystem import SharedPath, open_in_task
 
 _BATCH_BYTES = 32 << 20
+_BATCH_ENTRIES = 10_000
+_FILE = "path string, bytes bigint, modified_at timestamp_ntz"
 
 
 def files_in(files: DataFrame, folder: str, suffix: str = "") -> DataFrame:
@@ -28,25 +37,44 @@ def listing(files: DataFrame) -> DataFrame:
     return files.select("path", F.octet_length("content").cast("long").alias("bytes"))
 
 
-def _describe(file: fs.FileInfo, base: str) -> dict:
-    return {"path": file.path[len(base) + 1 :], "bytes": file.size, "modified_at": file.mtime.replace(tzinfo=None)}
+def _describe(entry: fs.FileInfo, base: str) -> dict:
+    modified_at = entry.mtime.replace(tzinfo=None) if entry.is_file else None
+    path, is_folder = entry.path[len(base) + 1 :], entry.type == fs.FileType.Directory
+    return {"path": path, "bytes": entry.size, "modified_at": modified_at, "is_folder": is_folder}
+
+
+def _entries(system: fs.FileSystem, folder: str) -> Iterator[fs.FileInfo]:
+    """A folder's own entries. Those of a mounted folder come one by one; Arrow gives a remote folder's only at once."""
+    if isinstance(system, fs.LocalFileSystem):
+        with os.scandir(folder) as names:
+            yield from (system.get_file_info(name.path) for name in names)
+    else:
+        yield from system.get_file_info(fs.FileSelector(folder))
 
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Return ``path`` (relative), ``bytes`` and ``modified_at`` (UTC) of all files below; tasks list the subfolders."""
-    root = SharedPath(spark, folder)
-    uri = root.uri
+    """Return ``path`` (relative), ``bytes`` and ``modified_at`` (UTC) of all files below; a missing folder has none.
+
+    The tree is walked level by level, with each level's folders dealt over the tasks. The listing is stored, so a
+    retried task sees the same files even if more have landed since.
+    """
+    root, schema = SharedPath(spark, folder), StructType.fromDDL(f"{_FILE}, is_folder boolean")
+    if not root.exists():
+        return spark.createDataFrame([], _FILE)
+    uri, fields = root.uri, to_arrow_schema(schema)
 
     def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = open_in_task(uri)
-        for batch in batches:
-            for entry in system.get_file_info([f"{base}/{name}" for name in batch["name"].to_pylist()]):
-                below = [entry] if entry.is_file else system.get_file_info(fs.FileSelector(entry.path, recursive=True))
-                if found := [_describe(file, base) for file in below if file.is_file]:
-                    yield pa.RecordBatch.from_pylist(found)
+        paths = (f"{base}/{path}".rstrip("/") for batch in batches for path in batch["path"].to_pylist())
+        entries = (_describe(entry, base) for path in paths for entry in _entries(system, path))
+        while found := list(islice(entries, _BATCH_ENTRIES)):
+            yield pa.RecordBatch.from_pylist(found, fields)
 
-    entries = spark.createDataFrame(pa.table({"name": pa.array(root.names(), pa.string())}))
-    return entries.mapInArrow(list_entries, "path string, bytes bigint, modified_at timestamp_ntz")
+    levels, folders = [], spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
+    while not folders.isEmpty():
+        levels.append(materialize(spread(folders, "path").mapInArrow(list_entries, schema), "listing"))
+        folders = levels[-1].where("is_folder").select("path")
+    return reduce(DataFrame.union, levels).where(F.col("bytes").isNotNull()).drop("is_folder")
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,7 +94,7 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
         if held:
             yield pa.RecordBatch.from_pylist(held)
 
-    entries = list_folder(spark, folder).drop("bytes").repartition(spark.sparkContext.defaultParallelism, "path")
+    entries = spread(list_folder(spark, folder).drop("bytes"), "path")
     return entries.mapInArrow(read_files, "path string, modified_at timestamp_ntz, content binary")
 
 
