@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing
 from tests.support import assert_rows, frame, raw_rows, tuples
-from tillhouse.llm.decontamination import find_contamination
+from tillhouse.llm.decontamination import decontaminate, find_contamination
 from tillhouse.llm.queries import benchmark_contamination
 
 ITEMS = "item_id long, text string"
@@ -71,3 +71,13 @@ def test_empty_tables(spark):
     found = find_contamination(documents(spark, [(1, "a b")]), frame(spark, ITEMS, []))
     assert tuples(found, *REPORT) == [(1, 2, 0, [], False)]
     assert find_contamination(documents(spark, []), frame(spark, ITEMS, [(1, "a")])).count() == 0
+
+
+def test_a_clean_text_stays_although_it_shares_its_id_with_a_contaminated_one(spark, many_partitions):
+    item, clean = prose(31, 13), prose(32, 40)
+    benchmark = frame(spark, "item_id long, text string", [(1, item)])
+    rows = [(1, item), (1, clean), (1, clean), (None, item), (None, clean), (2, None)]
+    docs = with_clashing(documents(spark, rows), "text_hash", "row")
+    report = tuples(find_contamination(docs, benchmark), "doc_id", "n_words", "n_hit")
+    assert report == [(None, 13, 13), (None, 40, 0), (1, 13, 13), (1, 40, 0), (2, 0, 0)]
+    assert_rows(decontaminate(docs, benchmark), [(*row, "other", "other") for row in rows if row[1] != item])

@@ -5,7 +5,7 @@ item words is then a plain byte string. The search moves a frame along the text
 that ends it: a shift table tells how far the frame can jump without passing a pattern. Where it can't jump, the hash of
 that suffix picks a bucket of patterns, which are compared with the text directly.
 
-Documents are never shuffled. The benchmark is broadcast in parts of checked size, with one scan for each part.
+The search shuffles no text. The benchmark is broadcast in parts of checked size, with one scan for each part.
 """
 
 from collections.abc import Iterator, Sequence
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import map_column, share, utf8
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import running_total
 from tillhouse.plans.scratch import materialize
 
@@ -25,6 +26,7 @@ _SPELLING = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _LONGEST_FRAME = 63
 _LANE_BYTES = 256
+_DOCUMENT = ["doc_id", "text_hash"]
 _SPANS = "array<struct<start long, end long>>"
 
 
@@ -132,7 +134,7 @@ def _parts(benchmark: DataFrame, part_bytes: int) -> Iterator[pa.Table]:
 def _scan(docs: DataFrame, items: pa.Table, window_words: int) -> DataFrame:
     searcher = share(docs.sparkSession, _Searcher(items, window_words))
     schema = f"n_words long, spans {_SPANS}, items array<string>"
-    found = map_column(docs, F.col("text"), lambda texts: searcher.value.search(texts), schema, keep=["doc_id"])
+    found = map_column(docs, F.col("text"), lambda texts: searcher.value.search(texts), schema, keep=_DOCUMENT)
     stored = materialize(found, "benchmark-hits")
     searcher.destroy()
     return stored
@@ -156,16 +158,18 @@ def find_contamination(
     """Report which words of ``docs`` (doc_id, text) lie in a window of an item of ``benchmark`` (item_id, text).
 
     A window is ``window_words`` consecutive words of an item, or all words of a shorter one; case of A-Z and ASCII
-    punctuation are ignored. Each doc_id gets ``n_words``, ``n_hit``, the hit ``spans`` (word positions from 0, end
+    punctuation are ignored. Each document gets ``n_words``, ``n_hit``, the hit ``spans`` (word positions from 0, end
     excluded), the ids of the ``items`` found as sorted strings, and ``contaminated``: some words, and at least
     ``percent`` of them, are hit. ``part_bytes`` bounds the benchmark text that is broadcast at once, not the result.
 
     Null and blank texts have no words, in either table, and texts of any length are read whole. A repeated item counts
-    once; an item without id hits words but isn't listed. Rows that share a doc_id, or have none, give one row that
-    pools their spans and items. Other columns are ignored. An empty benchmark hits nothing; no documents give no rows.
+    once; an item without id hits words but isn't listed. Texts that share a doc_id, or have none, are each judged alone
+    and told apart by ``text_hash``, their XXH64; a repeated row is reported once. Other columns are ignored. An empty
+    benchmark hits nothing; no documents give no rows.
     """
+    docs = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     scans = [_scan(docs, items, window_words) for items in _parts(benchmark, part_bytes)]
-    pooled = reduce(lambda scanned, scan: scanned.union(scan), scans).groupBy("doc_id")
+    pooled = reduce(lambda scanned, scan: scanned.union(scan), scans).groupBy(*_DOCUMENT)
     report = pooled.agg(
         F.max("n_words").alias("n_words"),
         _joined(F.flatten(F.collect_set("spans"))).alias("spans"),
@@ -174,3 +178,11 @@ def find_contamination(
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     contaminated = (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= percent * F.col("n_words"))
     return report.withColumn("n_hit", n_hit).withColumn("contaminated", contaminated)
+
+
+def decontaminate(docs: DataFrame, benchmark: DataFrame, window_words: int = 13, percent: int = 5) -> DataFrame:
+    """Keep the rows that :func:`find_contamination` finds clean, with all their columns and as often as they occur."""
+    report = find_contamination(docs, benchmark, window_words, percent)
+    contaminated = materialize(report.where("contaminated").select(*_DOCUMENT), "contaminated")
+    keyed = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    return lookup(keyed, contaminated, _DOCUMENT, "left_anti", nulls_match=True).select("row.*")
