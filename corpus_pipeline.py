@@ -14,13 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.bpe import encode_and_decode
-from tillhouse.llm.decontamination import find_contamination
+from tillhouse.llm.decontamination import decontaminate
 from tillhouse.llm.language import fit_language_model, identify_language
 from tillhouse.llm.pii import pseudonymize
 from tillhouse.llm.queries import read_corpus_table, surrogate_secret, word_tokenizer
 from tillhouse.llm.simhash import drop_near_duplicates
-from tillhouse.operators.joins import lookup
-from tillhouse.plans.scratch import materialize, through_stages
+from tillhouse.plans.scratch import through_stages
 from tillhouse.session import get_session
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -46,12 +45,10 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents of which a twentieth or more quotes the table ``benchmark``.
 
-    Null and empty texts stay, as does everything if the benchmark is empty. Rows that share an id, or have none, stay
-    or go together.
+    Null and empty texts stay, as does everything if the benchmark is empty. Each row is judged on its own text, also
+    if it is repeated, shares its id or has none.
     """
-    report = find_contamination(docs, read_corpus_table(spark, sf_dir, "benchmark"))
-    contaminated = materialize(report.where("contaminated").select("doc_id"), "contaminated")
-    return lookup(docs.select(*COLUMNS), contaminated, "doc_id", "left_anti", nulls_match=True)
+    return decontaminate(docs.select(*COLUMNS), read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
