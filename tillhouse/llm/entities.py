@@ -47,6 +47,7 @@ _NEXT_PART = rf" (?:\p{{Lu}}\. )?{_CAPITALIZED}"
 _GIVEN_NAME = "|".join(" ".join(GIVEN_NAMES.values()).split())
 _TITLE = rf"(?:{'|'.join(TITLES)})\.? "
 _INTRODUCED = rf"(?<=\p{{L}} )(?<=(?i:{'|'.join(INTRODUCTIONS)}) )"
+_PHONE_LABEL = r"t[eé]l\.:?|(?:t[eé]l|telefon|tel[eé]fono|t[eé]l[eé]phone|phone|mobile|fax) ?:"
 _HOUSE_NUMBER = "[1-9][0-9]{0,4}+[A-Da-d]?"
 _STREET_NAME = r"(?: \p{Lu}\p{Ll}{1,30}+){1,3}"
 # A signed token continues after its dots, and the later parts are the secret ones.
@@ -98,7 +99,7 @@ KINDS = (
     Kind("phone", r"\+(?:[17]|[0-9]{3}(?=[ .-])|[0-9]{2})[ .-]?", rf"\(?[0-9](?:\)?[ .-]?[0-9]){{6,11}}{_WORD_END}"),
     Kind(
         "phone",
-        r"(?=[tpmfTPMF])(?i:t[eé]l\.:?|(?:t[eé]l|telefon|tel[eé]fono|t[eé]l[eé]phone|phone|mobile|fax) ?:) ?(?:1[ .-])?",
+        f"(?=[tpmfTPMF])(?i:{_PHONE_LABEL}) ?(?:1[ .-])?",
         rf"\(?[0-9](?:\)?[ ./-]?[0-9]){{6,11}}{_WORD_END}",
     ),
     Kind(
