@@ -43,6 +43,10 @@ def run(spark, tmp_path):
     "job, expected",
     {
         "store_kpis": [("S1", 700, 350, 600, 100, 350, 2, 250, 200)],
+        "lane_sales_summary": [("S1", 1, 4, 5, 650, 1, 0, 3)],
+        "barcode_join_totals": [(4, 650, 2, 400)],
+        "orphan_barcode_scans": [(3, "9")],
+        "duplicate_barcode_products": [("B", "1", "A")],
         "aisle_top_sellers": [("a", "A", 3, 1, 1), ("a", "B", 1, 1, 2)],
         "aisle_facing_measures": [("a", 2, 3, 4, 5, 7)],
         "store_department_close": [("S1", "dairy", 3, 4, 6), ("S1", None, 1, 1, Decimal("0.5"))],
@@ -202,3 +206,66 @@ def test_the_hourly_slices_of_a_run_add_up(run):
     logs = {"jobs": [job | dict(name="store close", change_time="2026-10-01T00:00:00")], "runs": runs}
     files = [dict(path=f"{name}/a.jsonl", content="\n".join(map(json.dumps, lines))) for name, lines in logs.items()]
     assert_rows(run("job_run_report", drop_files=files), [("store close", 1, 0, 1, 0, 1, 0, 0, 0, 900, 900, "FAILED")])
+
+
+def test_a_basket_beyond_the_fence_is_bulk(run):
+    scans = [dict(basket_id=cents, unit_cents=cents) for cents in (100, 200, 300, 400, 1000)]
+    assert_rows(run("basket_bands", scans=scans), [("S1", 5, 400, 125_000**0.5, 100, 200, 300, 400, 1000, 700, 1, 1)])
+
+
+def test_only_a_pause_of_over_45_minutes_ends_a_trip(run):
+    times = [NOON + timedelta(minutes=minutes) for minutes in (0, 45, 91)]
+    trips = run("shopping_trips", scans=[dict(loyalty_id=7, scanned_at=time) for time in times])
+    assert_rows(trips, [(7, 1, times[0], times[1], 2), (7, 2, times[2], times[2], 1)])
+
+
+def test_rush_slots_start_at_a_quarter_past_and_unknown_products_are_not_healthy(run):
+    def at(minutes):
+        return NOON + timedelta(minutes=minutes)
+
+    scans = [dict(sku=sku, scanned_at=at(minutes)) for sku, minutes in [("A", 14), ("A", 15), ("B", 15), ("X", 44)]]
+    products = [dict(sku="A", health_score=70), dict(sku="B", health_score=45)]
+    expected = [(at(-15), 1, 70, 100), (at(15), 3, Decimal("57.5"), Decimal("33.3"))]
+    assert_rows(run("scan_rush_hours", scans=scans, products=products), expected)
+
+
+def test_a_home_on_the_radius_of_two_stores_goes_to_the_first(run):
+    stores = [dict(store_id="S1", x_m=0, y_m=0), dict(store_id="S2", x_m=3000, y_m=0)]
+    homes = [dict(x_m=1500, y_m=2000), dict(x_m=-300, y_m=400), dict(x_m=9000, y_m=9000)]
+    covered = [(1, "S1", 2500, 2, True), (1, "S2", 2500, 2, False), (2, "S1", 500, 1, True), (3, None, None, 0, False)]
+    assert_rows(run("delivery_radius_coverage", stores=stores, homes=homes), covered)
+    assert_rows(run("store_delivery_catchments", stores=stores, homes=homes), [("S1", 2, 2, 1), ("S2", 1, 0, 0)])
+
+
+def test_the_edge_of_a_flyer_zone_is_outside_it(run):
+    flyers = [dict(x1=10, y1=10, x2=0, y2=0), dict(x1=5, y1=0, x2=5, y2=10)]
+    homes = [dict(x_m=5, y_m=5), dict(x_m=10, y_m=5)]
+    assert_rows(run("flyer_zone_homes", flyers=flyers, homes=homes), [(1, 1, 5, 100), (2, None, 2, 0)])
+
+
+def test_a_walk_in_a_circle_is_a_trail_until_it_repeats_a_step(run):
+    lists = {"A": ["B", "B", "unlisted"], "B": ["A", "C"], "C": None}
+    products = [dict(sku=sku, substitutes=listed, in_stock=sku != "A") for sku, listed in lists.items()]
+    expected = [
+        ("A", "B", 1, True, True, 1, True),
+        ("A", "A", 2, False, True, 1, False),
+        ("A", "C", 2, True, True, 1, True),
+        ("A", "B", 3, False, False, 1, True),
+    ]
+    assert_rows(run("substitute_walks", products=products), expected)
+
+
+def test_the_scorecard_averages_a_product_without_a_barcode_but_does_not_count_it(run):
+    products = [
+        dict(sku="A", barcode="1", nutri_grade="a", health_score=80, organic=True),
+        dict(sku="B", barcode="2", nutri_grade="c", health_score=45, organic=False, high_risk_additives=1),
+        dict(sku="C", nutri_grade="a", health_score=60, organic=False),
+    ]
+    assert_rows(run("category_scorecard", products=products), [(None, 2, 1, 1, Decimal("61.7"), 80, Decimal("52.5"))])
+
+
+def test_concordance_is_the_agreeing_pairs_of_days_less_the_others(run):
+    temperatures = {1: 10.0, 2: 30.0, 3: 20.0}
+    days = [dict(sale_date=nov(day), units=day, price_cents=100, max_temp_c=heat) for day, heat in temperatures.items()]
+    expected = [("S1", "max_temp_c", 3, 1 / 3), ("S1", "promo_share", 3, None)]
+    assert_rows(run("revenue_concordance", shelf_days=days), expected)
