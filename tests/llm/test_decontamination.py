@@ -81,3 +81,16 @@ def test_a_clean_text_stays_although_it_shares_its_id_with_a_contaminated_one(sp
     report = tuples(find_contamination(docs, benchmark), "doc_id", "n_words", "n_hit")
     assert report == [(None, 13, 13), (None, 40, 0), (1, 13, 13), (1, 40, 0), (2, 0, 0)]
     assert_rows(decontaminate(docs, benchmark), [(*row, "other", "other") for row in rows if row[1] != item])
+
+
+def test_spans_found_by_different_parts_are_joined(spark):
+    items = enumerate(["a b c d", "b c", "d e", "f", "h", "j k"])
+    docs = documents(spark, [(1, "a b c d e f g h i j k")])
+    found = find_contamination(docs, frame(spark, ITEMS, items), part_bytes=8)
+    spans = [{"start": start, "end": end} for start, end in [(0, 6), (7, 8), (9, 11)]]
+    assert tuples(found, "spans", "n_hit") == [(spans, 9)]
+
+
+def test_a_long_text_with_a_hit_at_every_other_word(spark):
+    found = find_contamination(documents(spark, [(1, "needle hay " * 100_000)]), frame(spark, ITEMS, [(7, "needle")]))
+    assert tuples(found.selectExpr("n_words", "n_hit", "size(spans)")) == [(200_000, 100_000, 100_000)]

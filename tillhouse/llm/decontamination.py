@@ -141,15 +141,14 @@ def _scan(docs: DataFrame, items: pa.Table, window_words: int) -> DataFrame:
 
 
 def _joined(spans: Column) -> Column:
-    """Join the spans that touch or overlap."""
+    """Join the spans that touch or overlap, at the cost of sorting them.
 
-    def add(joined: Column, span: Column) -> Column:
-        last = F.try_element_at(joined, F.lit(-1))
-        widened = last.withField("end", F.greatest(last["end"], span["end"]))
-        replaced = F.array_append(F.slice(joined, 1, F.size(joined) - 1), widened)
-        return F.when(span["start"] <= last["end"], replaced).otherwise(F.array_append(joined, span))
-
-    return F.aggregate(F.sort_array(spans), F.array().cast(_SPANS), add)
+    With starts and ends sorted each on their own, there is a gap wherever a start lies beyond the end before it.
+    """
+    starts, ends = (F.sort_array(spans[edge]) for edge in ("start", "end"))
+    meetings = F.arrays_zip(starts, F.array_prepend(ends, F.lit(None).cast("long"))).cast(_SPANS)
+    gaps = F.filter(meetings, lambda meeting: ~(meeting["start"] <= meeting["end"]).eqNullSafe(True))
+    return F.arrays_zip(F.array_compact(gaps["start"]), F.array_compact(gaps["end"])).cast(_SPANS)
 
 
 def find_contamination(
