@@ -4,6 +4,7 @@ The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``benchmark`
 url, html) and ``embeddings`` (vec_id, embedding).
 """
 
+import logging
 import os
 from pathlib import Path
 
@@ -42,7 +43,10 @@ def word_tokenizer(tokenizer_dir: str | None = None) -> BytePairTokenizer:
 
 def surrogate_secret(spark: SparkSession) -> str:
     """The session's secret for surrogates. The fallback is public, and is fit only for corpora that aren't released."""
-    return spark.conf.get(SECRET_SETTING, "trial")
+    secret = spark.conf.get(SECRET_SETTING, None)
+    if not secret:
+        logging.getLogger(__name__).warning("%s is not set: surrogates are drawn with a public key", SECRET_SETTING)
+    return secret or "trial"
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

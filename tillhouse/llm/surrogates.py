@@ -19,11 +19,17 @@ _ALPHABETS = {
     r"\p{IsCyrillic}": "бвгдзклмнпрст",
     "[αεηιουωάέήίόύώ]": "αεηιου",
     r"\p{IsGreek}": "βγδκλμνπρτφχ",
+    "[աեէըիոօ]": "աեիո",
+    r"\p{IsArmenian}": "բգդզլկմնպսվտր",
+    "[აეიოუ]": "აეიოუ",
+    r"\p{IsGeorgian}": "ბგდვზკლმნპრსტ",
     "[aeiouà-æè-ïò-öø-ü]": "aeiou",
     r"\p{L}": "bcdfghjklmnprstvz",
 }
-# Surname endings that show gender, in Slavic, Greek and Nordic names.
-_GENDERED_ENDING = "(?<=..)(?:ова?|ева?|ина?|ский|ская|ova?|ová|ski|ska|ος|ου|ης|ας|η|son|dóttir)$"
+# Endings that show gender: of Slavic, Greek and Nordic surnames, and of Romance, Slavic and Greek given names.
+_SURNAME_ENDINGS = "ова?|ева?|ина?|ский|ская|ova?|ová|ski|ska|ος|ου|ης|ας|η|son|dóttir"
+_GIVEN_NAME_ENDINGS = "a|o|us|ette|elle|ine|а|я|ий|ей|α"
+_GENDERED_ENDING = f"(?<=..)(?:{_SURNAME_ENDINGS}|{_GIVEN_NAME_ENDINGS})$"
 _STREET_WORD = "(?i)(?<= )(?:{en})$|(?:{de})(?= [0-9])|(?<=[0-9a-d,] ){fr}(?= )|{es}(?= )".format(**STREET_WORDS)
 # By position, digits that keep a number within the ranges in use: no area code starts with 0 or 1, for example.
 _DIGITS_IN_USE = {
