@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
+from tillhouse.plans.partitions import spread
 
 
 def covers(start: str, end: str, point: Column) -> Column:
@@ -68,13 +69,15 @@ def bitemporal_spans(changes: DataFrame, keys: Sequence[str], batch: str, day: s
     After each batch, a day's newest change holds until the next day with another value (``start_date``, ``end_date``).
     A row is such a span together with the batches over which exactly it was believed (``from_batch``, ``to_batch``).
     Ends are exclusive, and null while open. Only the batches that changed a key are worked out for it.
+
+    A key has up to days times batches beliefs. They are made by day and compared by batch, so no task gets them all.
     """
-    of_key = Window.partitionBy(*keys)
+    batches = changes.groupBy(*keys).agg(F.sort_array(F.collect_set(batch)).alias("_batches"))
     restated_in = F.lead("_arrival").over(Window.partitionBy(*keys, day).orderBy(batch))
     belief = F.col("_belief")
     beliefs = (
-        changes.withColumn("_arrival", F.dense_rank().over(of_key.orderBy(batch)))
-        .withColumn("_batches", F.sort_array(F.collect_set(batch).over(of_key)))
+        spread(lookup(changes, batches, keys, "inner", nulls_match=True), *keys, day)
+        .withColumn("_arrival", F.array_position("_batches", F.col(batch)).cast("int"))
         .withColumn("_last", F.coalesce(restated_in - 1, F.size("_batches")))
         .withColumn("_belief", F.explode(F.sequence("_arrival", "_last")))
         .select(
