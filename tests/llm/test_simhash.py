@@ -7,6 +7,7 @@ import xxhash
 
 from tests.llm.support import ODD_TEXTS, documents, least_reachable, prose, with_clashing
 from tests.support import assert_rows, frame, raw_rows, tuples
+from tillhouse.llm import simhash
 from tillhouse.llm.components import connected_components
 from tillhouse.llm.queries import near_duplicates
 from tillhouse.llm.simhash import drop_near_duplicates, near_duplicate_groups, spanning_links
@@ -55,6 +56,21 @@ def test_a_crowd_of_close_fingerprints_gives_few_links(spark):
     assert set(least_reachable(range(len(crowd)), links).values()) == {0} and len(links) < 6 * len(crowd)
 
 
+def test_tiles_of_one_connected_crowd_do_not_meet_each_other(spark, monkeypatch):
+    def measured(crowds, tile_rows):
+        cells = open_cells(crowds, tile_rows)
+        cells_per_entry.append(cells.count() / crowds.count())
+        return cells
+
+    cells_per_entry, open_cells = [], simhash._open_cells
+    monkeypatch.setattr(simhash, "_open_cells", measured)
+    crowd, bystanders = [bits << 40 for bits in range(4096)], [0x7F << 56, 0x7E << 56]
+    nodes = frame(spark, "node long, fingerprint long", enumerate(crowd + bystanders))
+    links = connected_components(spanning_links(nodes, tile_rows=64))
+    assert_rows(links, [*((node, 0) for node in range(1, 4096)), (4097, 4096)])
+    assert 0 < max(cells_per_entry) < 2
+
+
 def test_components_of_a_chain_and_a_hub(spark, many_partitions):
     links = [(node + 1, node) for node in range(20)] + [(900, node) for node in range(100, 140)]
     found = connected_components(frame(spark, "node long, other long", links * 2))

@@ -31,6 +31,7 @@ SEED = 42
 _SHINGLES_AT_ONCE = 1 << 15
 _MEETINGS_AT_ONCE = 1 << 20
 _TILES_PER_GROUP = 4
+_LINKS = "node long, other long"
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
@@ -70,14 +71,28 @@ def _shards(lead_bytes: int, max_distance: int) -> Column:
     return F.array(*(shard(choice, positions) for choice, positions in enumerate(choices)))
 
 
-def _cells(entries: DataFrame, tile_rows: int) -> DataFrame:
-    """Add ``cell``. An ordinary shard is one cell; a crowded one is cut into tiles, and any two tiles make a cell."""
-    sizes = entries.groupBy("shard").agg(F.ceil(F.count("*") / tile_rows).alias("tiles"))
-    crowded = materialize(sizes.where("tiles > 2"), "crowded-shards")
-    tiles, own = F.col("tiles"), F.pmod(F.xxhash64("fingerprint"), F.col("tiles"))
-    partners = F.array_remove(F.sequence(F.lit(0).cast("long"), tiles - 1), own)
-    cells = F.transform(partners, lambda partner: F.least(own, partner) * tiles + F.greatest(own, partner))
-    return entries.join(crowded, "shard", "left").withColumn("cell", F.explode_outer(cells)).fillna({"cell": 0})
+def _tile(tiles: Column) -> Column:
+    return F.pmod(F.xxhash64("shard", "fingerprint"), tiles)
+
+
+def _open_cells(crowds: DataFrame, tile_rows: int) -> DataFrame:
+    """Add ``cell`` to stored entries of crowded shards, whose ``node`` names the component found for them so far.
+
+    A shard's largest component and its other entries are tiled apart. Any two tiles make a cell, unless both belong to
+    that component: such pairs could add no link.
+    """
+    members = crowds.groupBy("shard", "node").count()
+    layout = members.groupBy("shard").agg(
+        F.max(F.struct("count", "node"))["node"].alias("largest"),
+        F.ceil(F.max("count") / tile_rows).alias("inner"),
+        F.ceil((F.sum("count") - F.max("count")) / tile_rows).alias("outer"),
+    )
+    inside, inner, outer, own = F.col("node") == F.col("largest"), F.col("inner"), F.col("outer"), F.col("own")
+    tiled = lookup(crowds, materialize(layout.where(outer > 0), "crowd-layout"), "shard", "inner")
+    tiled = tiled.withColumn("own", F.when(inside, outer + _tile(inner)).otherwise(_tile(outer)))
+    partners = F.sequence(F.lit(0).cast("long"), F.when(inside, outer).otherwise(outer + inner) - 1)
+    paired = tiled.withColumn("partner", F.explode(F.array_remove(partners, own)))
+    return paired.withColumn("cell", F.greatest(own, "partner") * outer + F.least(own, "partner"))
 
 
 def _tallies(cell: np.ndarray, last_lead: np.ndarray, prints: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
@@ -112,7 +127,9 @@ def spanning_links(nodes: DataFrame, max_distance: int = 4, tile_rows: int = 102
     """Links ``(node, other)`` that connect just what all close pairs of the rows ``(node, fingerprint)`` connect.
 
     The lead is as long as it takes to bring the average shard under ``tile_rows``, which keeps the tallies per
-    fingerprint level as the corpus grows. Neither it nor the tiles affect which nodes are connected.
+    fingerprint level as the corpus grows. A crowded shard is first searched tile by tile. That already connects most of
+    a large group of near copies, so that only the entries left outside it have to meet the other tiles. Neither lead
+    nor tiles affect which nodes are connected.
     """
     if not 0 <= max_distance <= BYTES - 2:
         raise ValueError("max_distance must be 0 to 6, so that close fingerprints share at least two bytes")
@@ -121,10 +138,21 @@ def spanning_links(nodes: DataFrame, max_distance: int = 4, tile_rows: int = 102
     entries = nodes.select("node", "fingerprint", F.explode(_shards(lead_bytes, max_distance)).alias("shard"))
     # Small cells are searched many at a time, because a call into Python costs more than a small cell does.
     groups = count * math.comb(lead_bytes + max_distance, lead_bytes) // (tile_rows * _TILES_PER_GROUP) + 1024
-    cells = _cells(entries, tile_rows).withColumn("group", F.pmod(F.xxhash64("shard", "cell"), F.lit(groups)))
-    return cells.groupBy("group").applyInArrow(
-        lambda group: _forest(group, shared_bytes - lead_bytes, max_distance), "node long, other long"
-    )
+
+    def search(cells: DataFrame) -> DataFrame:
+        group = F.pmod(F.xxhash64("shard", "cell"), F.lit(groups)).alias("group")
+        grouped = cells.select(*entries.columns, "cell", group).groupBy("group")
+        return grouped.applyInArrow(lambda some: _forest(some, shared_bytes - lead_bytes, max_distance), _LINKS)
+
+    sizes = entries.groupBy("shard").agg(F.ceil(F.count("*") / tile_rows).alias("tiles"))
+    crowded = materialize(sizes.where("tiles > 2"), "crowded-shards")
+    links = search(lookup(entries, crowded, "shard").withColumn("cell", F.zeroifnull(_tile(F.col("tiles")))))
+    if crowded.count() == 0:
+        return links
+    known = connected_components(links)
+    crowds = lookup(entries, crowded, "shard", "left_semi").join(known, "node", "left")
+    crowds = materialize(crowds.withColumn("node", F.coalesce("component", "node")).drop("component"), "crowds")
+    return search(_open_cells(crowds, tile_rows)).union(known)
 
 
 def group_fingerprints(prints: DataFrame, max_distance: int = 4, tile_rows: int = 1024) -> DataFrame:
