@@ -138,6 +138,16 @@ class PlanLog:
         assert most, "no join was measured"
         return most
 
+    def shuffled_rows(self) -> int:
+        """The rows that all shuffles wrote together."""
+        written = 0
+        for number in range(self._first, self._latest() + 1):
+            drawing = self._store.planGraph(number).makeDotFile(self._store.executionMetrics(number))
+            counts = re.findall(r"shuffle records written: ([\d,]+)", drawing)
+            written += sum(int(count.replace(",", "")) for count in counts)
+        assert written, "no shuffle was measured"
+        return written
+
     def python_steps(self) -> set[str]:
         return self.steps("Python|Pandas|Arrow")
 

@@ -1,22 +1,33 @@
 """Exact top-k search by shared terms, as joins on an inverted index (max-score pruning; Turtle and Flood, 1995).
 
-A first probe with a query's rarest terms finds a few items, whose scores set a floor for the result. The second probe
-takes the terms from the rarest on, and stops where all remaining terms together couldn't reach that floor. A frequent
+A first probe with a query's rarest terms finds a few items, whose scores set a floor for the result. The next probes
+take the terms from the rarest on, and stop where all remaining terms together couldn't reach that floor. A frequent
 term is therefore looked up only if it can matter, and is never ignored when it can.
+
+Where even the rarest terms are common, a probe meets a fixed share of all pairs, so those are never shuffled or stored.
+Both sides carry their terms as a bit mask of bounded size, and a pair is judged inside the join. The second probe
+keeps a few leaders per term to raise the floor. The last keeps every pair whose masks allow it to reach that floor.
 """
 
+import math
+import operator
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import TILE_ROWS, join_in_tiles, lookup
+from tillhouse.operators.joins import join_in_tiles, lookup
 from tillhouse.operators.nearest import best_hits, without_surplus_copies
-from tillhouse.operators.ranking import top_rows
+from tillhouse.operators.ranking import number_rows, top_rows
 from tillhouse.plans.expressions import with_columns_once
 from tillhouse.plans.scratch import materialize
 
-# The first probe only sets the floor, so these two affect speed and never the result.
+# A pair costs a few machine instructions and no memory, so tiles can be large, and few rows are sent to several.
+TILE_ROWS = 8192
+# The following affect speed and never the result. The commonest terms have a bit each, and all others share the rest.
+_OWN_BITS = 768
+_SHARED_BITS = 256
 _FIRST_TERMS = 3
 _FIRST_ITEMS = 8
 # Taken off the floor, so that rounding can't prune a tie.
@@ -41,77 +52,213 @@ def _counted(rows: DataFrame, name: str, cosine: bool) -> DataFrame:
     )
 
 
-def _weights(counted: DataFrame, name: str, weight: str) -> DataFrame:
-    listed = counted.select(name, "length", F.explode("counts").alias("term", "count"))
-    return listed.select(name, "term", (F.col("count") / F.col("length")).alias(weight))
+def _listed(counted: DataFrame) -> DataFrame:
+    return counted.select("*", F.explode("counts").alias("term", "count")).drop("counts")
 
 
-def _ranked_terms(queries: DataFrame, postings: DataFrame, cosine: bool) -> DataFrame:
-    """Each query's indexed terms by ``rarity``, with the most that an item can score on the terms from each one on."""
-    vocabulary = postings.groupBy("term").agg(F.count("*").alias("holders"), F.max("offered").alias("greatest"))
-    rarest_first, wanted = Window.partitionBy("query").orderBy("holders", "term"), F.col("wanted")
-    commonest_first = Window.partitionBy("query").orderBy(F.desc("holders"), F.desc("term"))
+def _weight() -> Column:
+    return F.col("count") / F.col("length")
+
+
+def _vocabulary(queries: DataFrame, items: DataFrame) -> DataFrame:
+    """The terms that both sides use, with their number of ``holders``, ``greatest`` weight and ``bit`` in the masks."""
+    held = _listed(items).groupBy("term").agg(F.count("*").alias("holders"), F.max(_weight()).alias("greatest"))
+    terms = held.join(_listed(queries).select("term").distinct(), "term")
+    commonest = terms.orderBy(F.desc("holders"), "term").limit(_OWN_BITS).agg(F.collect_list("term").alias("terms"))
+    own = commonest.select(F.posexplode(F.sort_array("terms")).alias("bit", "term"))
+    shared = _OWN_BITS + F.pmod("term", _SHARED_BITS).cast("int")
+    return terms.join(F.broadcast(own), "term", "left").withColumn("bit", F.coalesce("bit", shared))
+
+
+def _masked(counted: DataFrame, vocabulary: DataFrame, words: int, merge: Callable[[str], Column]) -> DataFrame:
+    """Keep the ``counts`` of the vocabulary's terms, and add their ``mask`` of so many 64-bit ``words``.
+
+    ``surplus`` pairs each bit that stands for a count above 1 with the excess. The counts of terms that share a bit are
+    merged. With the sum on one side and the maximum on the other, bits never give a lower dot product than terms.
+    """
+    kept, bit, count = counted.drop("counts").columns, F.col("bit"), F.col("count")
+    flag = F.expr("shiftleft(1L, bit % 64)")
+    mask = [F.bit_or(F.when(F.shiftright(bit, 6) == word, flag).otherwise(0)) for word in range(words)]
+    surplus = F.when(count > 1, F.struct(bit.alias("key"), (count - 1).alias("value")))
+    return (
+        lookup(_listed(counted), vocabulary.select("term", bit), "term", "inner")
+        .repartition(*kept)
+        .groupBy(*kept, bit)
+        .agg(F.collect_list(F.struct("term", count)).alias("counts"), merge("count").alias("count"))
+        .groupBy(*kept)
+        .agg(
+            F.map_from_entries(F.sort_array(F.flatten(F.collect_list("counts")))).alias("counts"),
+            F.array(*mask).alias("mask"),
+            F.sort_array(F.collect_list(surplus)).alias("surplus"),
+        )
+    )
 
-    def most(last: int) -> Column:
-        terms = commonest_first.rowsBetween(Window.unboundedPreceding, last)
-        by_weight = F.sum(wanted * F.col("greatest")).over(terms)
-        # By Cauchy-Schwarz, an item of length 1 can't score more than the length of the query part that it matches.
-        return F.zeroifnull(F.least(by_weight, F.sqrt(F.sum(wanted * wanted).over(terms))) if cosine else by_weight)
 
-    return lookup(_weights(queries, "query", "wanted"), vocabulary, "term", "inner").select(
+def _with_twins(items: DataFrame, k: int) -> DataFrame:
+    """Of items that no query can tell apart, keep the lowest, and list the ``k`` lowest as its ``twins``."""
+    features = ["entries", "length"]
+    kept = without_surplus_copies(items.withColumn("entries", F.map_entries("counts")), features, k)
+    kept = kept.withColumn("twins", F.collect_list("item").over(Window.partitionBy(*features)))
+    return kept.where(F.col("item") == F.array_min("twins")).drop("entries")
+
+
+def _ranked_terms(queries: DataFrame, vocabulary: DataFrame, cosine: bool) -> DataFrame:
+    """Each query's indexed terms by ``rarity``, with the most that an item can score on the terms from each one on."""
+    rarest_first, wanted = Window.partitionBy("query").orderBy("holders", "term"), _weight()
+    commonest_first = Window.partitionBy("query").orderBy(F.desc("holders"), F.desc("term"))
+    remaining = commonest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    by_weight = F.sum(wanted * F.col("greatest")).over(remaining)
+    # By Cauchy-Schwarz, an item of length 1 can't score more than the length of the query part that it matches.
+    most = F.least(by_weight, F.sqrt(F.sum(wanted * wanted).over(remaining))) if cosine else by_weight
+    return lookup(_listed(queries), vocabulary, "term", "inner").select(
         "query",
         "term",
-        wanted,
+        F.col("count").alias("asked_count"),
         F.row_number().over(rarest_first).alias("rarity"),
-        most(Window.currentRow).alias("most_from"),
-        most(-1).alias("most_after"),
+        most.alias("most_from"),
     )
 
 
+def _from_surplus(entries: Column, worth: Callable[[Column], Column]) -> Column:
+    """Sum the values of map entries, each times what its key is worth."""
+    return F.aggregate(entries, F.lit(0.0), lambda total, entry: total + entry["value"] * worth(entry["key"]))
+
+
+def _score(shared: Column) -> Column:
+    return shared / (F.col("asked_length") * F.col("held_length"))
+
+
 def _best(pairs: DataFrame, queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
-    """Score pairs on all their terms, and keep each query's best. A crowd of equal scores shrinks before it gathers."""
+    """Score pairs on all their terms, and keep each query's best. A crowd of equal scores shrinks before it gathers.
 
-    def side(rows: DataFrame, key: str, name: str) -> DataFrame:
-        repeats = F.map_entries(F.map_filter(name, lambda _, count: count > 1))
-        return rows.toDF(key, name, f"{name}_length").withColumn(f"{name}_repeats", repeats)
+    A pair stands for all twins of its item, which the hits name as ``indexed``.
+    """
 
-    def from_repeats(name: str, worth: Callable[[Column], Column]) -> Column:
-        extras = F.transform(f"{name}_repeats", lambda term: (term["value"] - 1) * worth(term["key"]))
-        return F.aggregate(extras, F.lit(0.0), lambda total, extra: total + extra)
+    def side(name: str) -> list[Column]:
+        repeats = F.transform_values(F.map_filter("counts", lambda _, count: count > 1), lambda _, count: count - 1)
+        return [
+            F.col("counts").alias(name),
+            F.col("length").alias(f"{name}_length"),
+            F.map_entries(repeats).alias(f"{name}_repeats"),
+        ]
 
     # Most terms occur once, so a set intersection gives nearly all of the dot product.
-    asked, offered = side(queries, "query", "asked"), side(items, "item", "held")
+    asked, offered = queries.select("query", *side("asked")), items.select("item", "twins", *side("held"))
     shared = (
         F.size(F.array_intersect(F.map_keys("asked"), F.map_keys("held")))
-        + from_repeats("asked", lambda term: F.coalesce(F.try_element_at("held", term), F.lit(0)))
-        + from_repeats("held", lambda term: F.map_contains_key("asked", term).cast("int"))
+        + _from_surplus(F.col("asked_repeats"), lambda term: F.coalesce(F.try_element_at("held", term), F.lit(0)))
+        + _from_surplus(F.col("held_repeats"), lambda term: F.map_contains_key("asked", term).cast("int"))
+    )
+    hits = (
+        lookup(lookup(pairs.select("query", "item").distinct(), asked, "query", "inner"), offered, "item", "inner")
+        .select("query", "twins", F.col("item").alias("indexed"), (-_score(shared)).alias("distance"))
+        .select("query", F.explode("twins").alias("item"), "indexed", "distance")
     )
-    distance = -shared / (F.col("asked_length") * F.col("held_length"))
-    scored = lookup(lookup(pairs.select("query", "item"), asked, "query", "inner"), offered, "item", "inner")
-    hits = scored.select("query", "item", distance.alias("distance"))
     return best_hits(without_surplus_copies(hits, ["query", "distance"], k), k)
 
 
+def _signature(side: str, words: int) -> list[Column]:
+    """What a side carries into a probe. Its size is bounded, however many terms the row has."""
+    return [
+        *(F.col("mask")[word].alias(f"{side}_{word}") for word in range(words)),
+        F.col("length").alias(f"{side}_length"),
+        F.col("surplus").alias(f"{side}_surplus"),
+        _from_surplus(F.col("surplus"), lambda _: F.lit(1)).alias(f"{side}_excess"),
+    ]
+
+
+def _common_bits(words: int) -> Column:
+    return reduce(operator.add, (F.expr(f"bit_count(asked_{word} & held_{word})") for word in range(words)))
+
+
+def _loose_bound(words: int) -> Column:
+    """The dot product if all surplus fell on common bits, which is cheap enough to work out for every pair."""
+    asked, held = F.col("asked_excess"), F.col("held_excess")
+    return _common_bits(words) + asked + held + asked * held
+
+
+def _tight_bound(words: int) -> Column:
+    """The dot product over bits, which exceeds that over terms only where different terms share a bit."""
+
+    def has(side: str, bit: Column) -> Column:
+        return F.getbit(F.get(F.array(*(f"{side}_{word}" for word in range(words))), F.shiftright(bit, 6)), bit % 64)
+
+    def held(bit: Column) -> Column:
+        return has("held", bit) + F.coalesce(F.try_element_at(F.map_from_entries("held_surplus"), bit), F.lit(0))
+
+    return (
+        _common_bits(words)
+        + _from_surplus(F.col("asked_surplus"), held)
+        + _from_surplus(F.col("held_surplus"), lambda bit: has("asked", bit))
+    )
+
+
+def _reaches_floor(shared: Column) -> Column:
+    """An item above the ``last`` hit loses a tie with it, so it must do better."""
+    return _score(shared) > F.col("floor") - F.when(F.col("item") <= F.col("last"), _SLACK).otherwise(0.0)
+
+
+def _essential(terms: DataFrame, hits: DataFrame, k: int) -> DataFrame:
+    """Add the score (``floor``) and item (``last``) of the k-th hit, and keep the terms that an item as good needs."""
+    kth = hits.where(F.col("position") == k).select("query", "distance", F.col("item").alias("last"))
+    floored = terms.join(kth, "query", "left").withColumn("floor", F.zeroifnull(-F.col("distance")))
+    return floored.where(F.col("most_from") >= F.col("floor") - _SLACK).drop("distance")
+
+
+def _leaders(met: DataFrame, words: int, k: int) -> DataFrame:
+    """Guess each query's best items. Those of a term run in a few heats, and only the winners leave their task."""
+    places = max(_FIRST_ITEMS, k)
+    # The number of heats varies, so that two good items seldom share one under every term.
+    heat = F.col("item") % (places + 1 + F.col("rarity") % _FIRST_TERMS)
+    guess = (_common_bits(words) + F.col("asked_count") * F.col("held_count") - 1) * F.col("merit")
+    winners = (
+        met.withColumn("guess", guess)
+        .groupBy("query", "rarity", heat)
+        .agg(F.max_by("item", "guess").alias("item"), F.max("guess").alias("guess"))
+    )
+    return top_rows(winners, ["query"], [F.desc("guess"), "item"], places * _FIRST_TERMS, "place")
+
+
 def best_matches(queries: DataFrame, items: DataFrame, k: int, cosine: bool, tile_rows: int = TILE_ROWS) -> DataFrame:
     """Return ``query``, ``item``, ``score`` and ``position`` (from 1) of the ``k`` best items that share any term.
 
     Both tables have a unique id (``query``, ``item``) and an array of ``terms``. The score is the dot product of the
     term counts, or their cosine. Ties go to the lower item.
     """
-    items = materialize(_counted(without_surplus_copies(items, ["terms"], k), "item", cosine), "indexed-items")
-    queries, postings = materialize(_counted(queries, "query", cosine), "queries"), _weights(items, "item", "offered")
-    terms = materialize(_ranked_terms(queries, postings, cosine), "query-terms")
-
-    def probe(chosen: DataFrame, *carried: str) -> DataFrame:
-        met = join_in_tiles(chosen.select("query", "term", "wanted", *carried), postings, "term", tile_rows)
-        return met.groupBy("query", "item", *carried).agg(F.sum(F.col("wanted") * F.col("offered")).alias("so_far"))
-
-    first = probe(terms.where(F.col("rarity") <= _FIRST_TERMS))
-    promising = top_rows(first, ["query"], [F.desc("so_far"), "item"], max(_FIRST_ITEMS, k), "place")
-    kth = _best(promising, queries, items, k).where(F.col("position") == k).select("query", "distance")
-    floor = F.zeroifnull(-F.col("distance")) - _SLACK
-    essential = terms.join(kth, "query", "left").where(F.col("most_from") >= floor)
-    needed = floor - F.min("most_after").over(Window.partitionBy("query"))
-    essential = materialize(essential.withColumn("needed", needed), "essential-terms")
-    hits = _best(probe(essential, "needed").where("so_far >= needed"), queries, items, k)
-    return hits.select("query", "item", (-F.col("distance")).alias("score"), "position")
+    # Numbers stand in for the ids, those of the items in the same order, so that pairs are aggregated without a sort.
+    items = _counted(without_surplus_copies(items, ["terms"], k), "item", cosine).withColumnRenamed("item", "item_id")
+    items = number_rows(items, [], ["item_id"], "item")
+    queries = _counted(queries, "query", cosine).withColumnRenamed("query", "query_id")
+    queries = materialize(queries.withColumn("query", F.monotonically_increasing_id()), "queries")
+
+    vocabulary = materialize(_vocabulary(queries, items), "vocabulary")
+    size = vocabulary.count()
+    words = math.ceil((_OWN_BITS + _SHARED_BITS if size > _OWN_BITS else max(size, 1)) / 64)
+    asked = materialize(_masked(queries.drop("query_id"), vocabulary, words, F.sum), "masked-queries")
+    indexed = materialize(_with_twins(_masked(items.drop("item_id"), vocabulary, words, F.max), k), "indexed-items")
+    terms = materialize(_ranked_terms(asked, vocabulary, cosine), "query-terms")
+    # Of equal guesses, the lower item gets ahead.
+    merit = (1 - _SLACK * F.log("item")) / F.col("length")
+    postings = _listed(indexed.select("item", "counts", merit.alias("merit"), *_signature("held", words)))
+
+    def probe(chosen: DataFrame) -> DataFrame:
+        signed = lookup(chosen.drop("most_from"), asked.select("query", *_signature("asked", words)), "query", "inner")
+        held = postings.withColumnRenamed("count", "held_count")
+        return join_in_tiles(materialize(signed, "probes"), held, "term", tile_rows)
+
+    first = _leaders(probe(terms.where(F.col("rarity") <= _FIRST_TERMS)), words, k)
+    hits = materialize(_best(first, asked, indexed, k), "first-hits")
+
+    further = probe(_essential(terms, hits, k).where(F.col("rarity") > _FIRST_TERMS))
+    second = _leaders(further.where(_reaches_floor(_loose_bound(words))), words, k).select("query", "item")
+    hits = materialize(_best(second.union(hits.select("query", "indexed")), asked, indexed, k), "second-hits")
+
+    near = probe(_essential(terms, hits, k)).where(_reaches_floor(_loose_bound(words)))
+    contenders = with_columns_once(near, reaches=_reaches_floor(_tight_bound(words))).where("reaches")
+    hits = lookup(_best(contenders, asked, indexed, k), items.select("item", "item_id"), "item", "inner")
+    return hits.join(queries.select("query", "query_id"), "query").select(
+        F.col("query_id").alias("query"),
+        F.col("item_id").alias("item"),
+        (-F.col("distance")).alias("score"),
+        "position",
+    )
