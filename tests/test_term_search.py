@@ -26,3 +26,21 @@ def test_scoring_the_matcher_shuffles_no_more_than_a_few_hundred_rows_per_text(s
     scores = jobs.catalog_text_matcher_scores(spark, _folder(tmp_path, names, names))
     assert_rows(scores.drop("mean_margin"), [("search", len(names), len(names), 1.0)])
     assert plans.shuffled_rows() < 500 * len(names)
+
+
+def test_spelling_matches_are_exact_with_repeats_copies_and_more_trigrams_than_bits(spark, tmp_path, many_partitions):
+    pick = random.Random(2)
+
+    def text():
+        words = ("".join(pick.choices("abcdefghijklm", k=pick.randint(1, 5))) for _ in range(pick.randint(0, 9)))
+        return " ".join(word * pick.choice([1, 1, 2, 4]) for word in words)
+
+    names = [text() for _ in range(600)]
+    folder = _folder(tmp_path, names + names[:50] * 2, [text() for _ in range(400)] + names[:80])
+    assert_matches_sql(jobs.catalog_text_matcher(spark, folder), stated_sql()["catalog_text_matcher"], folder)
+
+
+def test_a_tied_item_comes_between_two_that_no_query_tells_apart(spark):
+    queries = frame(spark, "query string, terms array<string>", [("q", ["x", "y"])])
+    items = frame(spark, "item string, terms array<string>", [("a", ["x", "u"]), ("b", ["y", "v"]), ("c", ["x", "w"])])
+    assert_rows(best_matches(queries, items, 2, cosine=True), [("q", "a", 0.5, 1), ("q", "b", 0.5, 2)])

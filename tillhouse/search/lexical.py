@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import total
 from tillhouse.functions.text import find_all, pieces
 from tillhouse.operators.containment import SPECIAL, as_regex, candidate_pairs, required_literals
-from tillhouse.operators.joins import TILE_ROWS, lookup
-from tillhouse.operators.term_search import best_matches
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.term_search import TILE_ROWS, best_matches
 from tillhouse.plans.expressions import with_columns_once
 
 # Words too common to say anything about a product.
