@@ -44,3 +44,10 @@ def test_a_tied_item_comes_between_two_that_no_query_tells_apart(spark):
     queries = frame(spark, "query string, terms array<string>", [("q", ["x", "y"])])
     items = frame(spark, "item string, terms array<string>", [("a", ["x", "u"]), ("b", ["y", "v"]), ("c", ["x", "w"])])
     assert_rows(best_matches(queries, items, 2, cosine=True), [("q", "a", 0.5, 1), ("q", "b", 0.5, 2)])
+
+
+def test_keyword_search_settles_crowds_of_ties_without_shuffling_them(spark, tmp_path):
+    names, plans = _names(7, 4), PlanLog(spark)
+    folder = _folder(tmp_path, random.Random(3).sample(names, 2000), names + [name[:9] for name in names[::49]])
+    assert_matches_sql(jobs.keyword_product_search(spark, folder), stated_sql()["keyword_product_search"], folder)
+    assert plans.shuffled_rows() < 300 * len(names)
