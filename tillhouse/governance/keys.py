@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import line_cents, total
 from tillhouse.operators.joins import lookup, newest_version, with_group_figures
 from tillhouse.operators.relationships import Cardinality, Dataset, Relationship, audit_relationships, broken_keys
+from tillhouse.plans.partitions import PORTION, in_portions, portion_count
 from tillhouse.sources.tables import distinct_shelf_days, sold_scans
 
 _SHELF = ("store_id", "sku")
@@ -62,23 +63,34 @@ def refused_products(products: DataFrame) -> DataFrame:
     return listed.where(F.col("sku") != F.col("kept_sku"))
 
 
+def _sales(scans: DataFrame, *keys: str) -> Dataset:
+    portions = portion_count(scans)
+    sold = sold_scans(in_portions(scans, portions, "scan_id"), PORTION, "qty", "unit_cents", *keys)
+    return Dataset(sold, line_cents(), portions)
+
+
+def _shelves(shelf_days: DataFrame) -> Dataset:
+    portions = portion_count(shelf_days)
+    days = distinct_shelf_days(in_portions(shelf_days, portions, *_SHELF), PORTION, "units", "price_cents")
+    return Dataset(days, line_cents("units", "price_cents"), portions)
+
+
 def scan_relationships(
     scans: DataFrame, products: DataFrame, stores: DataFrame, homes: DataFrame
 ) -> list[Relationship]:
     """The many-to-one relationships that reports on scans rely on, each named after its key."""
-    catalog = Dataset(products)
-    targets = {"barcode": catalog, "sku": catalog, "store_id": Dataset(stores), "loyalty_id": Dataset(homes)}
-    sales = Dataset(sold_scans(scans, "qty", "unit_cents", *targets), line_cents())
+    catalog, shops, cards = (Dataset(rows, portions=portion_count(rows)) for rows in (products, stores, homes))
+    targets = {"barcode": catalog, "sku": catalog, "store_id": shops, "loyalty_id": cards}
+    sales = _sales(scans, *targets)
     return [Relationship(key, sales, target, [key]) for key, target in targets.items()]
 
 
 def feed_relationships(scans: DataFrame, shelf_days: DataFrame, price_files: DataFrame) -> list[Relationship]:
     """How till sales, shelf reports and the stores' newest price files are meant to join."""
-    sold = sold_scans(scans.withColumn("sale_date", F.to_date("scanned_at")), *_SHELF, "sale_date", "qty", "unit_cents")
-    sales = Dataset(sold, line_cents())
-    shelves = Dataset(distinct_shelf_days(shelf_days, "units", "price_cents"), line_cents("units", "price_cents"))
+    sales = _sales(scans.withColumn("sale_date", F.to_date("scanned_at")), *_SHELF, "sale_date")
+    shelves = _shelves(shelf_days)
     listed = price_files.select(*_SHELF, "price_cents", "file_version")
-    prices = Dataset(newest_version(listed, ["store_id"], "file_version"))
+    prices = Dataset(newest_version(listed, ["store_id"], "file_version"), portions=portion_count(price_files))
     return [
         Relationship("sales_prices", sales, prices, _SHELF, Cardinality.MANY_TO_ONE),
         Relationship("prices_shelves", prices, shelves, _SHELF, Cardinality.ONE_TO_MANY),

@@ -1,7 +1,7 @@
 """Test declared relationships between tables, which nothing enforces, against the data."""
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from enum import Enum
 from functools import reduce
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import total
+from tillhouse.plans.partitions import PORTION, spread
 
 
 class Cardinality(Enum):
@@ -23,10 +24,15 @@ class Cardinality(Enum):
 
 @dataclass(frozen=True, eq=False)
 class Dataset:
-    """A table, and what each of its rows is worth when a join drops or repeats it."""
+    """A table, and what each of its rows is worth when a join drops or repeats it.
+
+    ``portions`` is the number of tasks that its size calls for, if known. Rows that were dealt by ``in_portions`` are
+    counted where they lie.
+    """
 
     rows: DataFrame
     value: Column | None = None
+    portions: int | None = None
 
 
 @dataclass(frozen=True)
@@ -47,29 +53,45 @@ def _key(parts: Sequence[str]) -> Column:
     return texts[0] if len(parts) == 1 else F.when(complete, F.to_json(texts))
 
 
+def _counted(dataset: Dataset, keys: Mapping[int, Sequence[str]]) -> DataFrame:
+    """Count the ``rows`` and sum the ``value`` of each ``side``'s keys; a key may come once for each portion."""
+    portion = [PORTION] if PORTION in dataset.rows.columns else []
+    keyed = (F.struct(F.lit(side).alias("side"), _key(parts).alias("key")) for side, parts in keys.items())
+    return (
+        dataset.rows.select(*portion, F.inline(F.array(*keyed)), F.lit(dataset.value).cast("long").alias("value"))
+        .groupBy(*portion, "side", "key")
+        .agg(F.count("*").alias("rows"), F.sum("value").alias("value"))
+        .drop(PORTION)
+    )
+
+
 def key_usage(relationships: Sequence[Relationship]) -> DataFrame:
     """Count both sides of every ``key``: ``source_rows``, their summed ``value``, and ``target_rows``.
 
-    Each dataset is read once for all its relationships, and the sides meet in an aggregate, not a join, so hot keys and
-    duplicates cost nothing extra.
+    Each dataset is read once for all its relationships, and counted once for those with the same key columns. The
+    counts meet in an aggregate, not a join, so hot keys and duplicates cost nothing extra. That aggregate has a task
+    for each portion of the datasets, or for each shuffle partition if a size is unknown.
     """
-    roles: dict[Dataset, list[Column]] = {}
+    roles: dict[tuple[Dataset, tuple[str, ...]], list[Column]] = {}
     for r in relationships:
         for dataset, is_source in ((r.source, True), (r.target, False)):
-            role = F.lit(r.name).alias("relationship"), _key(r.keys).alias("key"), F.lit(is_source).alias("is_source")
-            roles.setdefault(dataset, []).append(F.struct(*role))
-    sides = (
-        dataset.rows.select(F.inline(F.array(*played)), F.lit(dataset.value).cast("long").alias("value"))
-        for dataset, played in roles.items()
-    )
-    is_source = F.col("is_source")
+            role = F.struct(F.lit(r.name).alias("relationship"), F.lit(is_source).alias("is_source"))
+            roles.setdefault((dataset, tuple(r.keys)), []).append(role)
+    sides: dict[Dataset, dict[int, Sequence[str]]] = {}
+    for side, (dataset, parts) in enumerate(roles):
+        sides.setdefault(dataset, {})[side] = parts
+
+    counts = reduce(DataFrame.unionByName, (_counted(dataset, keys) for dataset, keys in sides.items()))
+    portions = [dataset.portions for dataset, _ in roles]
+    counts = counts.repartition(sum(portions), "key") if all(portions) else spread(counts, "key")
+    played, is_source = F.array(*(F.array(*listed) for listed in roles.values())), F.col("is_source")
     return (
-        reduce(DataFrame.unionByName, sides)
+        counts.select("key", "rows", "value", F.inline(played[F.col("side")]))
         .groupBy("relationship", "key")
         .agg(
-            F.count_if(is_source).alias("source_rows"),
+            total("rows", is_source).alias("source_rows"),
             total("value", is_source).alias("value"),
-            F.count_if(~is_source).alias("target_rows"),
+            total("rows", ~is_source).alias("target_rows"),
         )
     )
 

@@ -1,11 +1,14 @@
 """Partition layouts that keep every task's share of the rows bounded."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLOCK = "_block"
+PORTION = "_portion"
+PORTION_ROWS = 200_000
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -16,6 +19,19 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def portion_count(rows: DataFrame) -> int:
+    """How many tasks must share the rows for each to get ``PORTION_ROWS``. This counts them, so pass stored rows.
+
+    Adaptive execution sizes tasks by compressed bytes, which says little about the memory of sorts and hash tables.
+    """
+    return max(1, math.ceil(rows.count() / PORTION_ROWS))
+
+
+def in_portions(rows: DataFrame, portions: int, *keys: str) -> DataFrame:
+    """Deal rows by ``keys`` to so many tasks, numbered in ``PORTION``; grouping by that needs no further shuffle."""
+    return rows.withColumn(PORTION, F.pmod(F.hash(*keys), portions)).repartitionById(portions, F.col(PORTION))
+
+
 def sorted_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Cut the rows into consecutive ranges of ``order`` of about equal size, numbered in the column ``BLOCK``.
 
