@@ -37,3 +37,12 @@ def _feeds(spark, sku):
 def test_broken_keys_are_found_in_tasks_of_bounded_size(spark):
     sizes = _task_sizes(keys.broken_join_keys(_feeds(spark, "id")))
     assert sum(sizes) == 2 * ROWS and max(sizes) < MOST_IN_A_TASK
+
+
+def test_the_audit_adds_up_a_hot_key_from_all_tasks_and_counts_copies_once(spark):
+    feeds = _feeds(spark, "IF(id % 3 = 0, 0, id)")
+    orphaned, sound = (0, 0, 0, ROWS * 2 // 3 + 1, ROWS, 2 * ROWS, 0, False), (0, 0, 0, 0, 0, 0, 0, True)
+    expected = {"sales_prices": orphaned, "sales_shelves": orphaned, "prices_shelves": sound}
+    expected["shelves_sales"] = (0, 0, 1, 0, 0, 0, 0, False)
+    assert_rows(keys.audit_joins(feeds), [(name, *figures) for name, figures in expected.items()])
+    assert max(_task_sizes(key_usage(feeds))) < MOST_IN_A_TASK
