@@ -46,3 +46,22 @@ def test_the_audit_adds_up_a_hot_key_from_all_tasks_and_counts_copies_once(spark
     expected["shelves_sales"] = (0, 0, 1, 0, 0, 0, 0, False)
     assert_rows(keys.audit_joins(feeds), [(name, *figures) for name, figures in expected.items()])
     assert max(_task_sizes(key_usage(feeds))) < MOST_IN_A_TASK
+
+
+def _shelf_days(spark):
+    """Made-up series of 60 days up to 2026-11-30, each selling the same number of units every day."""
+    return spark.range(ROWS).selectExpr(
+        "string(id DIV 6000) AS store_id",
+        "string(id DIV 60) AS sku",
+        "date_sub(DATE '2026-11-30', int(id % 60)) AS sale_date",
+        "int(id DIV 60 % 9) AS units",
+        "id % 11 = 0 AS on_promo",
+        "100 AS price_cents",
+    )
+
+
+def test_series_are_dealt_whole_to_tasks_of_bounded_size(spark):
+    days = daily_series(_shelf_days(spark), "units")
+    sizes = _task_sizes(days)
+    assert sum(sizes) == ROWS and max(sizes) < MOST_IN_A_TASK
+    assert days.select("sku", F.spark_partition_id()).distinct().count() == ROWS // 60

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.schemas import conform
+from tillhouse.plans.partitions import portion_count
 
 SCHEMAS = {
     "scans": """
@@ -92,9 +93,12 @@ def distinct_shelf_days(shelf_days: DataFrame, *columns: str) -> DataFrame:
 
 
 def daily_series(shelf_days: DataFrame, *columns: str) -> DataFrame:
-    """Like :func:`distinct_shelf_days`, but partitioned by store and sku, so that series work needs no second shuffle.
+    """Like :func:`distinct_shelf_days`, but partitioned by store and sku, so that series work needs no more shuffles.
 
-    Copies collapse before the shuffle here too, which leaves a series at most one row per day of the calendar.
+    Copies collapse before the shuffle here too, which leaves a series at most one row per day of the calendar. The
+    packed series are far smaller than the sorts that follow, so they are dealt to tasks by their number of rows.
     """
     days = F.collect_set(F.struct("sale_date", *columns)).alias("days")
-    return shelf_days.groupBy("store_id", "sku").agg(days).select("store_id", "sku", F.inline("days"))
+    series = shelf_days.groupBy("store_id", "sku").agg(days)
+    # With the keys in the aggregate's order, Spark could drop this shuffle as a repeat and merge the partitions again.
+    return series.repartition(portion_count(shelf_days), "sku", "store_id").select("store_id", "sku", F.inline("days"))
