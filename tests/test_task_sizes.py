@@ -65,3 +65,11 @@ def test_series_are_dealt_whole_to_tasks_of_bounded_size(spark):
     sizes = _task_sizes(days)
     assert sum(sizes) == ROWS and max(sizes) < MOST_IN_A_TASK
     assert days.select("sku", F.spark_partition_id()).distinct().count() == ROWS // 60
+
+
+def test_forecast_scores_cover_all_series_though_no_task_sorts_them_all(spark):
+    forecasts = learned.demand_forecasts(_shelf_days(spark), date(2026, 11, 17), date(2026, 11, 30))
+    scores = learned.forecast_scores(forecasts).first()
+    assert scores.days == ROWS // 60 * 14 and scores.mae < 1e-6
+    # Each task that prepared cases stored one file of them.
+    assert max(spark.read.parquet(file).count() for file in forecasts.inputFiles()) < MOST_IN_A_TASK
