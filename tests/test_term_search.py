@@ -6,7 +6,8 @@ import random
 from tests.support import PlanLog, assert_matches_sql, assert_rows, frame, write_tables
 from tillhouse.operators.term_search import best_matches
 from tillhouse.registry import stated_sql
-from tillhouse.search import jobs
+from tillhouse.search import jobs, lexical
+from tillhouse.sources.tables import read_tables
 
 
 def _names(choices, places):
@@ -51,3 +52,24 @@ def test_keyword_search_settles_crowds_of_ties_without_shuffling_them(spark, tmp
     folder = _folder(tmp_path, random.Random(3).sample(names, 2000), names + [name[:9] for name in names[::49]])
     assert_matches_sql(jobs.keyword_product_search(spark, folder), stated_sql()["keyword_product_search"], folder)
     assert plans.shuffled_rows() < 300 * len(names)
+
+
+def _search_for_organic(spark, path, count, step):
+    """Search a catalog whose names all share a word. Searches beyond its last number match by that word alone."""
+    names = [f"organic w{n} w{n + 1}" for n in range(count)]
+    folder, plans = _folder(path, names, [f"organic w{step * n}" for n in range(count)]), PlanLog(spark)
+    found = lexical.match_by_keywords(*read_tables(spark, folder, "shopper_texts", "products"), tile_rows=8)
+    assert_matches_sql(found, stated_sql()["keyword_product_search"], folder)
+    return plans
+
+
+def test_a_word_that_all_share_is_not_looked_up_where_rarer_ones_decide(spark, tmp_path):
+    assert _search_for_organic(spark, tmp_path, 400, step=1).most_joined_rows() < 10 * 400
+
+
+def test_the_shuffle_for_a_word_that_all_share_grows_like_the_tables(spark, tmp_path_factory):
+    small, large = (
+        _search_for_organic(spark, tmp_path_factory.mktemp("organic"), count, step=2).shuffled_rows()
+        for count in (400, 1600)
+    )
+    assert large < 4.4 * small

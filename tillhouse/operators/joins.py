@@ -34,23 +34,35 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def join_in_tiles(left: DataFrame, right: DataFrame, key: str, tile_rows: int = TILE_ROWS) -> DataFrame:
+def join_in_tiles(
+    left: DataFrame, right: DataFrame, key: str, tile_rows: int = TILE_ROWS, enough_tiles: int | None = None
+) -> DataFrame:
     """An inner join in which a key may have many different rows on both sides.
 
     Such a key yields the product of its rows from an input too small for adaptive execution to split. Here each side of
     a key is cut into parts of about ``tile_rows``, and each two parts meet in a partition of their own. Both sides are
     read twice, so they should be stored or cheap.
+
+    A row is sent to every part of the other side, so with parts of a fixed size the shuffle grows like the pairs. A key
+    that would fill more than ``enough_tiles`` gets larger parts instead, and its shuffle grows like its rows.
     """
 
-    def parts(rows: DataFrame, side: str) -> DataFrame:
-        return rows.groupBy(key).agg(F.ceil(F.count("*") / tile_rows).alias(f"{side}_parts"))
+    def counted(rows: DataFrame, side: str) -> DataFrame:
+        return rows.groupBy(key).agg(F.count("*").alias(f"{side}_rows"))
+
+    def parts(side: str) -> Column:
+        size = F.lit(tile_rows)
+        if enough_tiles:
+            size = F.greatest(size, F.sqrt(F.col("_left_rows") / enough_tiles * F.col("_right_rows")))
+        return F.ceil(F.col(f"{side}_rows") / size).alias(f"{side}_parts")
 
     def tiled(rows: DataFrame, side: str, other: str) -> DataFrame:
         own_part = F.pmod(F.xxhash64(*rows.columns), F.col(f"{side}_parts")).alias(side)
         every_part = F.explode(F.sequence(F.lit(0), F.col(f"{other}_parts") - 1)).alias(other)
         return spread(lookup(rows, layout, key, "inner").select(*rows.columns, own_part, every_part), *tile)
 
-    tile, layout = [key, "_left", "_right"], parts(left, "_left").join(parts(right, "_right"), key)
+    tile = [key, "_left", "_right"]
+    layout = counted(left, "_left").join(counted(right, "_right"), key).select(key, parts("_left"), parts("_right"))
     return tiled(left, "_left", "_right").join(tiled(right, "_right", "_left"), tile).drop("_left", "_right")
 
 

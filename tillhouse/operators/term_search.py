@@ -21,6 +21,7 @@ from tillhouse.operators.joins import join_in_tiles, lookup
 from tillhouse.operators.nearest import best_hits, without_surplus_copies
 from tillhouse.operators.ranking import number_rows, top_rows
 from tillhouse.plans.expressions import with_columns_once
+from tillhouse.plans.partitions import shuffle_partitions
 from tillhouse.plans.scratch import materialize
 
 # A pair costs a few machine instructions and no memory, so tiles can be large, and few rows are sent to several.
@@ -113,6 +114,7 @@ def _ranked_terms(queries: DataFrame, vocabulary: DataFrame, cosine: bool) -> Da
     return lookup(_listed(queries), vocabulary, "term", "inner").select(
         "query",
         "term",
+        "holders",
         F.col("count").alias("asked_count"),
         F.row_number().over(rarest_first).alias("rarity"),
         most.alias("most_from"),
@@ -242,14 +244,18 @@ def best_matches(queries: DataFrame, items: DataFrame, k: int, cosine: bool, til
     postings = _listed(indexed.select("item", "counts", merit.alias("merit"), *_signature("held", words)))
 
     def probe(chosen: DataFrame) -> DataFrame:
-        signed = lookup(chosen.drop("most_from"), asked.select("query", *_signature("asked", words)), "query", "inner")
+        signatures = asked.select("query", *_signature("asked", words))
+        signed = lookup(chosen.drop("most_from", "holders"), signatures, "query", "inner")
         held = postings.withColumnRenamed("count", "held_count")
-        return join_in_tiles(materialize(signed, "probes"), held, "term", tile_rows)
+        # Once a term has a tile for each partition, further ones would only add copies of its rows and leaders.
+        return join_in_tiles(materialize(signed, "probes"), held, "term", tile_rows, shuffle_partitions(held))
 
-    first = _leaders(probe(terms.where(F.col("rarity") <= _FIRST_TERMS)), words, k)
+    # A term that fills more than a tile waits until a rarer one has set a floor, which mostly rules it out.
+    early = (F.col("rarity") == 1) | ((F.col("rarity") <= _FIRST_TERMS) & (F.col("holders") <= tile_rows))
+    first = _leaders(probe(terms.where(early)), words, k)
     hits = materialize(_best(first, asked, indexed, k), "first-hits")
 
-    further = probe(_essential(terms, hits, k).where(F.col("rarity") > _FIRST_TERMS))
+    further = probe(_essential(terms, hits, k).where(~early))
     second = _leaders(further.where(_reaches_floor(_loose_bound(words))), words, k).select("query", "item")
     hits = materialize(_best(second.union(hits.select("query", "indexed")), asked, indexed, k), "second-hits")
 

@@ -11,12 +11,17 @@ PORTION = "_portion"
 PORTION_ROWS = 200_000
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of shuffle partitions in the session of these rows."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows over all shuffle partitions, by ``keys`` or in turn, before work that costs more than their size shows.
 
     The number is stated so that adaptive execution, which sees only bytes, doesn't merge the partitions again.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows), *keys)
 
 
 def portion_count(rows: DataFrame) -> int:
