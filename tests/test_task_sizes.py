@@ -48,6 +48,17 @@ def test_the_audit_adds_up_a_hot_key_from_all_tasks_and_counts_copies_once(spark
     assert max(_task_sizes(key_usage(feeds))) < MOST_IN_A_TASK
 
 
+def test_the_newest_prices_of_one_large_store_are_audited_in_tasks_of_bounded_size(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    price_files = spark.range(ROWS + 1000).selectExpr(
+        "'S1' AS store_id", f"string(id % {ROWS}) AS sku", "id AS price_cents", f"IF(id < {ROWS}, 2, 1) AS file_version"
+    )
+    feeds = keys.feed_relationships(table(spark, "scans", []), table(spark, "shelf_days", []), price_files)
+    (priced,) = (feed for feed in feeds if feed.name == "prices_shelves")
+    assert_rows(keys.audit_joins([priced]), [("prices_shelves", 0, 0, 0, ROWS, ROWS, 0, 0, False)])
+    assert max(_task_sizes(priced.source.rows)) < MOST_IN_A_TASK
+
+
 def _shelf_days(spark):
     """Made-up series of 60 days up to 2026-11-30, each selling the same number of units every day."""
     return spark.range(ROWS).selectExpr(

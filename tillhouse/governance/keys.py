@@ -75,6 +75,14 @@ def _shelves(shelf_days: DataFrame) -> Dataset:
     return Dataset(days, line_cents("units", "price_cents"), portions)
 
 
+def _prices(price_files: DataFrame) -> Dataset:
+    """Versions are merged in portions. Choosing the newest regroups the rows by store, so they are dealt again."""
+    portions = portion_count(price_files)
+    listed = in_portions(price_files.select(*_SHELF, "price_cents", "file_version"), portions, *_SHELF)
+    newest = newest_version(listed, ["store_id"], "file_version")
+    return Dataset(in_portions(newest, portions, *_SHELF), portions=portions)
+
+
 def scan_relationships(
     scans: DataFrame, products: DataFrame, stores: DataFrame, homes: DataFrame
 ) -> list[Relationship]:
@@ -88,9 +96,7 @@ def scan_relationships(
 def feed_relationships(scans: DataFrame, shelf_days: DataFrame, price_files: DataFrame) -> list[Relationship]:
     """How till sales, shelf reports and the stores' newest price files are meant to join."""
     sales = _sales(scans.withColumn("sale_date", F.to_date("scanned_at")), *_SHELF, "sale_date")
-    shelves = _shelves(shelf_days)
-    listed = price_files.select(*_SHELF, "price_cents", "file_version")
-    prices = Dataset(newest_version(listed, ["store_id"], "file_version"), portions=portion_count(price_files))
+    shelves, prices = _shelves(shelf_days), _prices(price_files)
     return [
         Relationship("sales_prices", sales, prices, _SHELF, Cardinality.MANY_TO_ONE),
         Relationship("prices_shelves", prices, shelves, _SHELF, Cardinality.ONE_TO_MANY),
