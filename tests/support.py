@@ -148,6 +148,14 @@ class PlanLog:
         assert written, "no shuffle was measured"
         return written
 
+    def sorting_tasks(self) -> list[int]:
+        """For each aggregate that collects values, how many tasks shared the sorting of its input."""
+        tasks = []
+        for number in range(self._first, self._latest() + 1):
+            drawing = self._store.planGraph(number).makeDotFile(self._store.executionMetrics(number))
+            tasks += re.findall(r"number of sort fallback tasks: ([\d,]+)", drawing)
+        return [int(count.replace(",", "")) for count in tasks]
+
     def python_steps(self) -> set[str]:
         return self.steps("Python|Pandas|Arrow")
 

@@ -84,3 +84,8 @@ def test_forecast_scores_cover_all_series_though_no_task_sorts_them_all(spark):
     assert scores.days == ROWS // 60 * 14 and scores.mae < 1e-6
     # Each task that prepared cases stored one file of them.
     assert max(spark.read.parquet(file).count() for file in forecasts.inputFiles()) < MOST_IN_A_TASK
+
+
+def test_the_days_of_one_large_split_are_packed_by_several_tasks(spark, plans):
+    assert daily_series(_shelf_days(spark).coalesce(1), "units").count() == ROWS
+    assert ROWS / max(plans.sorting_tasks()) < MOST_IN_A_TASK

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.schemas import conform
-from tillhouse.plans.partitions import portion_count
+from tillhouse.plans.partitions import in_portions, portion_count
 
 SCHEMAS = {
     "scans": """
@@ -95,10 +95,13 @@ def distinct_shelf_days(shelf_days: DataFrame, *columns: str) -> DataFrame:
 def daily_series(shelf_days: DataFrame, *columns: str) -> DataFrame:
     """Like :func:`distinct_shelf_days`, but partitioned by store and sku, so that series work needs no more shuffles.
 
-    Copies collapse before the shuffle here too, which leaves a series at most one row per day of the calendar. The
-    packed series are far smaller than the sorts that follow, so they are dealt to tasks by their number of rows.
+    Copies collapse before a series is gathered, which leaves it at most one row per day of the calendar. Files and
+    packed series are far smaller than the sorts that follow them, so both are dealt to tasks by their number of rows.
     """
+    portions = portion_count(shelf_days)
+    # Rows from different splits stay apart, so that the copies of one row don't all meet in one task.
+    rows = shelf_days.select("store_id", "sku", "sale_date", *columns, F.spark_partition_id().alias("_split"))
     days = F.collect_set(F.struct("sale_date", *columns)).alias("days")
-    series = shelf_days.groupBy("store_id", "sku").agg(days)
+    series = in_portions(rows, portions, "store_id", "sku", "_split").groupBy("store_id", "sku").agg(days)
     # With the keys in the aggregate's order, Spark could drop this shuffle as a repeat and merge the partitions again.
-    return series.repartition(portion_count(shelf_days), "sku", "store_id").select("store_id", "sku", F.inline("days"))
+    return series.repartition(portions, "sku", "store_id").select("store_id", "sku", F.inline("days"))
