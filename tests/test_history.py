@@ -41,3 +41,19 @@ def test_no_task_gets_a_fifth_of_one_long_history(spark, configure):
     history = spans(spark, [("a", day, day, day) for day in range(200)])
     by_task = Counter(tuples(history.select(F.spark_partition_id())))
     assert by_task.total() == 399 and max(by_task.values()) < by_task.total() / 5
+
+
+def test_spans_that_last_or_return_over_many_batches_equal_a_replay(spark, many_partitions):
+    chance = random.Random(11)
+    feeds = {
+        sku: {(2 * batch, chance.randrange(days)): chance.randrange(2) for batch in range(batches)}
+        for sku, batches, days in [("a", 150, 40), ("b", 16, 3), ("c", 17, 3), (None, 64, 1)]
+    }
+    changes = [(sku, *when, price) for sku, prices in feeds.items() for when, price in prices.items()]
+    assert_rows(spans(spark, changes), [span for feed in feeds.items() for span in replayed(*feed)])
+
+
+def test_the_beliefs_of_a_long_history_are_not_shuffled(spark, plans):
+    beliefs = 200 * 201 // 2
+    assert len(tuples(spans(spark, [("a", day, day, day) for day in range(200)]))) == 399
+    assert plans.shuffled_rows() < beliefs / 4

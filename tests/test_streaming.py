@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import NOON, assert_matches_sql, table, tuples, write_tables
+from tests.support import NOON, PlanLog, assert_matches_sql, table, tuples, write_tables
 from tillhouse.registry import stated_sql
 from tillhouse.sources.filesystem import SharedPath
 from tillhouse.sources.tables import SCHEMAS, read_table
@@ -181,6 +181,44 @@ def test_old_beliefs_are_closed_and_a_span_believed_again_gets_a_new_row(spark):
     ]
 
 
+def test_price_history_copes_with_copies_rival_prices_nulls_and_empty_batches(spark, many_partitions):
+    first, tenth = date(2026, 10, 1), date(2026, 10, 10)
+    cut = dict(feed_batch=2, effective_date=tenth, price_cents=80)
+    # Made up for the test: changes that each lack a field.
+    damaged = [dict(sku=None), dict(layer=None), dict(sku="B", price_cents=None), dict(sku="C", effective_date=None)]
+    batches = [
+        [{}, {}, cut, cut | dict(price_cents=70), dict(feed_batch=4, price_cents=110), *damaged],
+        [],
+        [cut, cut | dict(price_cents=60), dict(sku="D", feed_batch=None), *damaged],
+        [cut | dict(price_cents=90), dict(sku="B", price_cents=5), cut | dict(sku="B", price_cents=None)],
+    ]
+    warehouse = open_warehouse(spark)
+    _apply(warehouse, prices.update_price_history, *(table(spark, "price_feed", rows) for rows in batches))
+    history = prices.price_history(warehouse.snapshot())
+    assert tuples(history, "sku", "from_batch", "to_batch", "start_date", "end_date", "price_cents") == [
+        ("A", 1, 2, first, None, 100),
+        ("A", 2, None, tenth, None, 90),
+        ("A", 2, 4, first, tenth, 100),
+        ("A", 4, None, first, tenth, 110),
+        ("B", 1, 2, first, None, 5),
+        ("B", 2, None, first, tenth, 5),
+        ("B", 2, None, tenth, None, None),
+        ("C", 1, None, None, None, 100),
+    ]
+
+
+def test_a_new_feed_batch_shuffles_no_settled_history(spark, many_partitions):
+    earlier = [_price_on(batch) | dict(sku=f"P{n}") for n in range(20) for batch in range(1, 51)]
+    later = [_price_on(51) | dict(sku=f"P{n}") for n in range(20)]
+    warehouse = open_warehouse(spark)
+    _apply(warehouse, prices.update_price_history, table(spark, "price_feed", earlier))
+    plans = PlanLog(spark)
+    _apply(warehouse, prices.update_price_history, table(spark, "price_feed", later))
+    # The earlier changes move twice, to be picked out and to be folded into the starting belief.
+    assert plans.shuffled_rows() < 3 * len(earlier)
+    assert prices.price_history(warehouse.snapshot()).count() == len(earlier) + len(later)
+
+
 def test_feed_batches_may_arrive_backwards(spark, awkward):
     feed, warehouse = read_table(spark, awkward, "price_feed"), open_warehouse(spark)
     parts = [feed.where(F.col("feed_batch").between(*ends)) for ends in ((46, 60), (3, 45), (1, 2))]

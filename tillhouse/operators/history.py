price_bitemporal_stream: shuffle changes instead of beliefs

Symptom: Keeping the history of a 1.2 MB price feed wrote 150 MB of shuffle and read 153 MB.
Evidence: The event log shows every belief (days times batches) shuffled twice, the spans three more times, and the stored changes and history, settled rows included, shuffled at least twice per micro-batch.
Fix: Changes now travel to blocks of 16 batches where beliefs are made and merged in place, so a long history still spans many tasks; settled history is skipped at the scan, only the winning price per date and batch is stored, and held spans are worked out once and meet the new ones in one partitioning. sale_price_beliefs shares the span step. Results are the same.
Effect: at 1 GB of input CPU 568 -> 656 s, shuffle 1.39 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.20 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 203 -> 193 MB; at 6 GB of input CPU 1701 -> 1319 s, shuffle 10.18 -> 5.71 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 1.17 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 503 -> 403 MB; with hot keys, at 1 GB of input CPU 545 -> 601 s, shuffle 1.39 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.20 GB, longest task 3 -> 1 s, peak JVM execution memory of a task 203 -> 193 MB.

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.partitions import spread
 
+BLOCK_BELIEFS = 16
+
 
 def covers(start: str, end: str, point: Column) -> Column:
     """Whether a span holds ``point``: its start is included, its end is not, and an open span has a null end."""
@@ -63,43 +65,59 @@ def extend_spans(
     )
 
 
-def bitemporal_spans(changes: DataFrame, keys: Sequence[str], batch: str, day: str, value: str) -> DataFrame:
+def _unbroken(pieces: DataFrame, span: Sequence[str]) -> DataFrame:
+    """Merge the pieces of each ``span`` wherever one's ``to_batch`` is the next one's ``from_batch``."""
+    in_order = Window.partitionBy(*span).orderBy("from_batch")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        pieces.withColumns({"_prior_end": F.lag("to_batch").over(in_order), "_end": F.last("to_batch").over(whole)})
+        .where(~F.col("_prior_end").eqNullSafe(F.col("from_batch")))
+        .select(*span, "from_batch", F.coalesce(F.lead("_prior_end").over(in_order), "_end").alias("to_batch"))
+    )
+
+
+def bitemporal_spans(
+    changes: DataFrame, keys: Sequence[str], batch: str, day: str, value: str, batches: str | None = None
+) -> DataFrame:
     """Return what was believed when, from changes that are unique per key, ``day`` and ``batch``.
 
     After each batch, a day's newest change holds until the next day with another value (``start_date``, ``end_date``).
     A row is such a span together with the batches over which exactly it was believed (``from_batch``, ``to_batch``).
-    Ends are exclusive, and null while open. Only the batches that changed a key are worked out for it.
+    Ends are exclusive, and null while open. Only the batches that changed a key are worked out for it. If a column
+    already lists them in order, naming it in ``batches`` saves a join.
 
-    A key has up to days times batches beliefs. They are made by day and compared by batch, so no task gets them all.
+    A key has up to days times batches beliefs, so they are never shuffled and no task gets them all. A change is sent
+    once to each block of ``BLOCK_BELIEFS`` batches in which it holds, and a block's beliefs are made and merged in
+    place. The result is spread by key and ``start_date``.
     """
-    batches = changes.groupBy(*keys).agg(F.sort_array(F.collect_set(batch)).alias("_batches"))
-    restated_in = F.lead("_arrival").over(Window.partitionBy(*keys, day).orderBy(batch))
-    belief = F.col("_belief")
+    if batches is None:
+        batches = "_batches"
+        listed = changes.groupBy(*keys).agg(F.sort_array(F.collect_set(batch)).alias(batches))
+        changes = lookup(changes, listed, keys, "inner", nulls_match=True)
+    # These are places in the key's list of batches, counted from 0. A block goes by its first place.
+    first, last, block, belief = map(F.col, ("_first", "_last", "_block", "_belief"))
+    restated_in = F.lead(first).over(Window.partitionBy(*keys, day).orderBy(batch))
+    in_blocks = (
+        spread(changes, *keys, day)
+        .withColumn("_first", F.array_position(batches, F.col(batch)).cast("int") - 1)
+        .withColumn("_last", F.coalesce(restated_in, F.size(batches)) - 1)
+        .withColumn("_block", F.explode(F.sequence(first - first % BLOCK_BELIEFS, last, F.lit(BLOCK_BELIEFS))))
+        .withColumn("_block_batches", F.slice(batches, block + 1, BLOCK_BELIEFS + 1))
+        .select(*keys, value, F.col(day).alias("start_date"), first, last, block, "_block_batches")
+    )
+    held_in = F.sequence(F.greatest(first, block), F.least(last, block + BLOCK_BELIEFS - 1))
     beliefs = (
-        spread(lookup(changes, batches, keys, "inner", nulls_match=True), *keys, day)
-        .withColumn("_arrival", F.array_position("_batches", F.col(batch)).cast("int"))
-        .withColumn("_last", F.coalesce(restated_in - 1, F.size("_batches")))
-        .withColumn("_belief", F.explode(F.sequence("_arrival", "_last")))
-        .select(
-            *keys,
-            value,
-            F.col(day).alias("start_date"),
-            belief,
-            F.get("_batches", belief - 1).alias("from_batch"),
-            F.get("_batches", belief).alias("to_batch"),
-        )
+        spread(in_blocks, *keys, "_block")
+        .withColumn("_belief", F.explode(held_in))
+        .withColumn("from_batch", F.get("_block_batches", belief - block))
+        .withColumn("to_batch", F.get("_block_batches", belief - block + 1))
     )
-    along_days = Window.partitionBy(*keys, belief).orderBy("start_date")
+    along_days = Window.partitionBy(*keys, block, "from_batch").orderBy("start_date")
     spans = (
         beliefs.withColumn("_repeats", F.lag(value).over(along_days).eqNullSafe(F.col(value)))
         .where(~F.col("_repeats"))
         .withColumn("end_date", F.lead("start_date").over(along_days))
     )
-    span = [*keys, value, "start_date", "end_date"]
-    unbroken = belief - F.row_number().over(Window.partitionBy(*span).orderBy(belief))
-    return (
-        spans.withColumn("_run", unbroken)
-        .groupBy(*span, "_run")
-        .agg(F.min("from_batch").alias("from_batch"), F.max_by("to_batch", belief).alias("to_batch"))
-        .drop("_run")
-    )
+    span = [*keys, "start_date", "end_date", value]
+    pieces = spread(_unbroken(spans, [*span, "_block"]), *keys, "start_date")
+    return _unbroken(pieces, span).select(*keys, value, "start_date", "end_date", "from_batch", "to_batch")

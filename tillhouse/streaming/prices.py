@@ -12,7 +12,8 @@ from tillhouse.operators.changes import SIGN, net_rows, signed_changes
 from tillhouse.operators.history import bitemporal_spans
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import top_rows
-from tillhouse.plans.partitions import partitions_of
+from tillhouse.plans.partitions import partitions_of, spread
+from tillhouse.plans.scratch import staged
 from tillhouse.sources.warehouse import Commit, Snapshot
 from tillhouse.streaming.sink import Flow
 
@@ -55,7 +56,41 @@ def shelf_prices(tables: Snapshot) -> DataFrame:
 
 def _by_bucket(rows: DataFrame) -> DataFrame:
     """Lay rows out by the bucket of their price, so that a scan for a few prices skips the row groups of the others."""
-    return rows.withColumn("bucket", F.expr(PRICE_BUCKET)).hint("rebalance", "bucket").sortWithinPartitions("bucket")
+    bucketed = rows.withColumn("bucket", F.expr(PRICE_BUCKET))
+    return bucketed.hint("rebalance", "bucket").sortWithinPartitions("bucket", *PRICE)
+
+
+def _new_changes(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """Of the prices for one date in one feed batch only the highest counts. Return it unless it is stored already."""
+    known, price = F.col("known"), F.col("price_cents")
+    return (
+        batch.withColumn("known", F.lit(False))
+        .unionByName(stored.withColumn("known", F.lit(True)))
+        .groupBy(*PRICE, "effective_date", "feed_batch")
+        .agg(
+            F.max(price).alias("price_cents"),
+            (F.bool_or(known) & F.max(F.when(known, price)).eqNullSafe(F.max(price))).alias("known"),
+        )
+        .where(~known)
+        .select(*batch.columns)
+    )
+
+
+def _touched_prices(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per price with new changes, their earliest feed batch, ``since``, and the ``batches`` to work out for it.
+
+    These are the one before ``since`` and every later one that changed the price, whenever it arrived.
+    """
+    since = F.col("since")
+    later = F.sort_array(F.filter("batches", lambda number: number >= since))
+    return (
+        arrived.withColumn("since", F.col("feed_batch"))
+        .unionByName(stored, allowMissingColumns=True)
+        .groupBy(*PRICE)
+        .agg(F.min(since).alias("since"), F.collect_set("feed_batch").alias("batches"))
+        .where(since.isNotNull())
+        .withColumn("batches", F.array_prepend(later, since - 1))
+    )
 
 
 def update_price_history(commit: Commit, batch: DataFrame) -> None:
@@ -74,23 +109,29 @@ def update_price_history(commit: Commit, batch: DataFrame) -> None:
     def nearby(table: str) -> DataFrame:
         return commit.read(table).where(f"bucket IN ({', '.join(map(str, buckets))})").drop("bucket")
 
-    arrived = commit.append(CHANGES, _by_bucket(batch.subtract(nearby(CHANGES))))
-    touched, before = arrived.groupBy(*PRICE).agg(F.min("feed_batch").alias("since")), F.col("since") - 1
+    # What was sent or closed before the earliest feed batch at hand can be left out while scanning.
+    earliest = F.lit(batch.agg(F.min("feed_batch")).first()[0])
+    recent = nearby(CHANGES).where(F.col("feed_batch").isNull() | (F.col("feed_batch") >= earliest))
+    unsettled = nearby(HISTORY_LOG).where(F.col("to_batch").isNull() | (F.col("to_batch") >= earliest))
+
+    arrived = commit.append(CHANGES, _by_bucket(_new_changes(batch, recent)))
+    touched, before = _touched_prices(arrived, recent), F.col("since") - 1
     changes = (
-        lookup(nearby(CHANGES), touched, PRICE, "inner")
-        .groupBy(*PRICE, "effective_date", F.greatest("feed_batch", before).alias("batch"))
+        spread(lookup(nearby(CHANGES), touched, PRICE, "inner"), *PRICE, "effective_date")
+        .groupBy(*PRICE, "effective_date", F.greatest("feed_batch", before).alias("batch"), "batches")
         .agg(F.max(F.struct("feed_batch", "price_cents"))["price_cents"].alias("price_cents"))
     )
-    held = net_rows(lookup(nearby(HISTORY_LOG), touched, PRICE, "inner").where("to_batch IS NULL OR to_batch >= since"))
-    origins = held.where(F.col("from_batch") <= before).select(
-        *PRICE, "start_date", before.alias("from_batch"), F.col("from_batch").alias("origin")
-    )
-    spans = (
-        bitemporal_spans(changes, PRICE, "batch", "effective_date", "price_cents")
-        .join(origins, [*PRICE, "start_date", "from_batch"], "left")
-        .withColumn("from_batch", F.coalesce("origin", "from_batch"))
-    )
-    commit.append(HISTORY_LOG, _by_bucket(signed_changes(held.drop("since"), spans.drop("origin"))))
+    spans = bitemporal_spans(changes, PRICE, "batch", "effective_date", "price_cents", "batches")
+    logged = lookup(unsettled, touched.drop("batches"), PRICE, "inner").where("to_batch IS NULL OR to_batch >= since")
+    with staged(net_rows(logged), "held-spans") as held:
+        # Spread like the new spans, the held ones meet them without a further shuffle.
+        held = spread(held, *PRICE, "start_date")
+        origins = held.where(F.col("from_batch") <= before).select(
+            *PRICE, "start_date", "since", F.col("from_batch").alias("origin")
+        )
+        from_batch = F.when(F.col("from_batch") == before, F.col("origin")).otherwise(F.col("from_batch"))
+        spans = spans.join(origins, [*PRICE, "start_date"], "left").withColumn("from_batch", from_batch)
+        commit.append(HISTORY_LOG, _by_bucket(signed_changes(held.drop("since"), spans.drop("since", "origin"))))
 
 
 def price_history(tables: Snapshot) -> DataFrame:
