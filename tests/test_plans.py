@@ -5,9 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support import frame
 from tillhouse.operators.joins import lookup, with_group_figures
 from tillhouse.operators.ranking import top_rows
 from tillhouse.plans.partitions import BLOCK, sorted_blocks
+from tillhouse.pricing.offers import priced_lines
 from tillhouse.registry import all_jobs
 from tillhouse.sources.warehouse import open_warehouse
 from tillhouse.streaming.sink import follow_folder
@@ -59,6 +61,17 @@ def test_a_hot_key_is_split_inside_a_micro_batch_too(spark, skewed, tmp_path):
     assert ["skew=true" in plan for plan in plans] == [True]
 
 
+def test_a_best_seller_is_priced_by_several_tasks(spark, skewed):
+    scans = skewed.selectExpr("id AS scan_id", "concat('S', id % 2) AS store_id", "string(key) AS sku")
+    scans = scans.selectExpr("*", "scan_id AS basket_id", "1 AS qty", "false AS voided")
+    prices = spark.range(5000).selectExpr("'chain' AS layer", "string(id) AS sku", "100 AS price_cents")
+    stores = frame(spark, "store_id string, region string", [("S1", "north")])
+    offers = frame(spark, "sku string, kind string, amount int, min_qty int", [("0", "off", 5, 1)])
+    lines = priced_lines(scans, prices, stores, offers)
+    assert len(lines.collect()) == 90_000
+    assert "ShuffledHashJoin(skew=true)" in _plan(lines)
+
+
 def test_a_hot_group_spans_many_sorted_blocks(skewed):
     sizes = sorted_blocks(skewed, ["key", "id"]).groupBy(BLOCK).count()
     assert sizes.agg(F.max("count")).first()[0] < 9000

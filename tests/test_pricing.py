@@ -2,8 +2,8 @@ from datetime import date, timedelta
 
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, frame, table, tuples
-from tillhouse.pricing import books, jobs, markdowns, shelf
+from tests.support import assert_matches_sql, assert_rows, frame, table, tuples
+from tillhouse.pricing import books, jobs, markdowns, offers, shelf
 from tillhouse.registry import stated_sql
 from tillhouse.sources.tables import read_table
 from tillhouse.sources.warehouse import open_warehouse
@@ -74,3 +74,49 @@ def test_replaying_the_change_feed_gives_the_newest_lists(spark, awkward):
     listed = tuples(shelf.listed_prices(files))
     newest = {store: version for store, version, _, _ in listed}
     assert prices == {(store, sku): cents for store, version, sku, cents in listed if version == newest[store]}
+
+
+def _priced_lines(spark, scans, prices, stores, slots=()):
+    book = frame(spark, "layer string, sku string, price_cents int", prices)
+    printed = offers.distinct_offers(table(spark, "flyers", [dict(slots=list(slots))]))
+    return offers.priced_lines(table(spark, "scans", scans), book, table(spark, "stores", stores), printed)
+
+
+def test_lines_fall_through_missing_prices_and_cope_with_nulls_and_repeats(spark, many_partitions):
+    # Made up for the test: a store listed twice, and scans and prices that lack a field.
+    regions = [("S1", "north"), ("S2", "north"), ("S3", None), ("S4", "south"), ("S4", "south"), (None, "north")]
+    prices = [("chain", "A", 100), ("region:north", "A", 90), ("store:S1", "A", 80), ("store:S2", "A", None)]
+    prices += [("store:S9", "B", 50), ("promo", "C", 1), ("chain", None, 2), (None, "A", 3)]
+    sold = [*((store, "A") for store in ("S1", "S2", "S3", "S4", "S9", None)), ("S9", "B"), ("S1", "B")]
+    sold += [("S1", "C"), ("S1", None)]
+    scans = [dict(scan_id=n, store_id=store, sku=sku) for n, (store, sku) in enumerate(sold)]
+    scans += [scans[0], scans[0] | dict(qty=2), scans[1] | dict(qty=None), scans[2] | dict(qty=3, voided=None)]
+    stores = [dict(store_id=store, region=region) for store, region in regions]
+    lines = _priced_lines(spark, scans, prices, stores, [dict(sku="B", kind="off", amount=5, min_qty=1)])
+    assert tuples(lines, "store_id", "sku", "gross", "discount") == [
+        ("S1", "A", 80, 0),
+        ("S1", "A", 160, 0),
+        ("S2", "A", 90, 0),
+        ("S3", "A", 100, 0),
+        ("S4", "A", 100, 0),
+        ("S4", "A", 100, 0),
+        ("S9", "A", 100, 0),
+        ("S9", "B", 50, 5),
+    ]
+    assert tuples(offers.store_totals(_priced_lines(spark, scans, [], []))) == []
+
+
+def test_a_sku_that_many_stores_price_on_their_own_keeps_all_three_layers(spark, many_partitions):
+    stores = [dict(store_id=f"S{n}", region=f"R{n % 2}") for n in range(400)]
+    prices = [("chain", "A", 1), ("region:R1", "A", 2), *((f"store:S{n}", "A", 10 + n) for n in range(300))]
+    lines = _priced_lines(spark, [dict(store_id=f"S{n}", sku="A") for n in range(400)], prices, stores)
+    assert_rows(lines.select("store_id", "gross"), [(f"S{n}", 10 + n if n < 300 else 1 + n % 2) for n in range(400)])
+
+
+def test_lines_are_shuffled_once_to_lose_copies_and_once_to_be_priced(spark, configure, plans):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "16k"})
+    scans = [dict(store_id=f"S{store}", sku=f"P{sku}") for store in range(40) for sku in range(100)]
+    prices = [(layer, f"P{sku}", 100) for layer in ("chain", "region:north", "store:S1") for sku in range(100)]
+    stores = [dict(store_id=f"S{store}", region="north") for store in range(40)]
+    assert len(tuples(_priced_lines(spark, scans, prices, stores))) == len(scans)
+    assert plans.shuffled_rows() < 2.5 * len(scans)

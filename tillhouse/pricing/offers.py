basket_promo_pricing: price lines from one book per sku

Symptom: Pricing 46 MB of input wrote 235 MB of shuffle and read 239 MB.
Evidence: The event log shows 91 MB spent on the distinct store and sku pairs, which were nearly as many as the lines, took a second scan and went through five shuffles.
Fix: The layers and offers of a sku are gathered on the price side and hash-joined to the lines once; a sku that many stores price on their own is cut into pages, so no row grows with the stores, and no broadcast is forced. A basket's net is derived after its shuffle. flyer_offer_hits shares the pricing step. Results are the same.
Effect: at 1 GB of input CPU 570 -> 450 s, shuffle 2.45 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.28 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 436 -> 270 MB; at 6 GB of input CPU 2674 -> 1648 s, shuffle 17.58 -> 10.50 GB, spill 0.00 -> 0.00 GB, read 2.38 -> 1.86 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 776 -> 436 MB; with hot keys, at 1 GB of input CPU 614 -> 470 s, shuffle 2.39 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.29 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 436 -> 270 MB.

@@ -10,6 +10,7 @@ from tillhouse.plans.scratch import materialize
 from tillhouse.sources.tables import sold_scans
 
 OFFER = ["sku", "kind", "amount", "min_qty"]
+PAGE_STORES = 32
 
 
 def real_deals(
@@ -69,29 +70,67 @@ def _contending_offers(offers: DataFrame) -> DataFrame:
     )
 
 
+def _is_store_layer() -> Column:
+    return F.col("layer").startswith("store:")
+
+
+def _page_counts(prices: DataFrame) -> DataFrame:
+    """The skus whose store prices fill several ``pages``, by hash to keep the list compact.
+
+    Every page repeats the sku's other prices, so it takes at least as many store prices as there are of those. Skus
+    with equal hashes share only their number of pages.
+    """
+    per_page = F.greatest(F.count_if(~_is_store_layer()), F.lit(PAGE_STORES))
+    return (
+        prices.groupBy(F.xxhash64("sku").alias("sku_hash"))
+        .agg(F.ceil(F.count_if(_is_store_layer()) / per_page).alias("pages"))
+        .where("pages > 1")
+    )
+
+
+def _with_pages(rows: DataFrame, page_counts: DataFrame) -> DataFrame:
+    return rows.join(page_counts, F.xxhash64("sku") == F.col("sku_hash"), "left").drop("sku_hash")
+
+
+def _page(store_layer: Column) -> Column:
+    return F.zeroifnull(F.pmod(F.xxhash64(store_layer), F.col("pages")))
+
+
+def _price_pages(prices: DataFrame, page_counts: DataFrame) -> DataFrame:
+    """Per sku and ``page``, ``prices`` by layer: the chain's, the regions', and those of the stores on that page."""
+    every_page = F.sequence(F.lit(0), F.zeroifnull(F.col("pages") - 1))
+    pages = F.when(_is_store_layer(), F.array(_page(F.col("layer")))).otherwise(every_page)
+    return (
+        _with_pages(prices, page_counts)
+        .withColumn("page", F.explode(pages))
+        .groupBy("sku", "page")
+        .agg(F.map_from_entries(F.collect_list(F.struct("layer", "price_cents"))).alias("prices"))
+    )
+
+
 def priced_lines(scans: DataFrame, prices: DataFrame, stores: DataFrame, offers: DataFrame) -> DataFrame:
     """Return the purchases that have a price, with their ``gross`` value and their largest ``discount``.
 
-    A store's own price beats its region's, which beats the chain's. Offers don't add up. Prices and offers are
-    resolved once per store and sku, so the lines take part in a single join.
+    ``prices`` has one row per layer and sku. A store's own price beats its region's, which beats the chain's. Offers
+    don't add up. The layers and offers of a sku are gathered first, so the lines are shuffled once to meet them all.
+    A sku that many stores price on their own takes several pages, so no row grows with the number of stores.
     """
+    layer = F.col("layer")
+    prices = prices.where(_is_store_layer() | layer.startswith("region:") | (layer == "chain"))
+    # Stored, so that Spark sees their size and can look them up without shuffling the lines while they are few.
+    page_counts = materialize(_page_counts(prices), "page-counts")
+    book = lookup(_price_pages(prices, page_counts), _contending_offers(offers), "sku")
 
-    def layer(prefix: str, scope: str) -> DataFrame:
-        return prices.where(F.col("layer").startswith(f"{prefix}:")).select(
-            F.substr("layer", F.lit(len(prefix) + 2)).alias(scope), "sku", F.col("price_cents").alias(f"{prefix}_price")
-        )
-
-    chain = prices.where(F.col("layer") == "chain").select("sku", F.col("price_cents").alias("chain_price"))
-    shelves = lookup(scans.select("store_id", "sku").distinct(), stores.select("store_id", "region"), "store_id")
-    shelves = lookup(shelves, layer("store", "store_id"), ["store_id", "sku"])
-    shelves = lookup(shelves, layer("region", "region"), ["region", "sku"])
-    shelves = lookup(shelves, chain.join(_contending_offers(offers), "sku", "full"), "sku")
-    price = F.coalesce("store_price", "region_price", "chain_price").alias("price")
+    own, regional = F.concat(F.lit("store:"), "store_id"), F.concat(F.lit("region:"), "region")
     lines = sold_scans(scans.where(F.col("qty") > 0), "store_id", "basket_id", "sku", "qty")
-    lines = lookup(lines, shelves.select("store_id", "sku", price, "offers"), ["store_id", "sku"], "inner")
+    lines = lookup(lines.where(F.col("store_id").isNotNull()), stores.select("store_id", "region"), "store_id")
+    lines = _with_pages(lines, page_counts).withColumn("page", _page(own))
+    # Pages are small and have unique keys, so each task hashes an even share of them and needn't sort its lines.
+    lines = lookup(lines, book.hint("shuffle_hash"), ["sku", "page"], "inner")
+    price = F.coalesce(*(F.try_element_at("prices", name) for name in (own, regional, F.lit("chain"))))
     discounts = F.transform("offers", lambda offer: _discount(offer["kind"], offer["amount"], offer["min_qty"]))
     return (
-        lines.withColumn("gross", wide("qty") * F.col("price"))
+        lines.withColumn("gross", wide("qty") * price)
         .where(F.col("gross").isNotNull())
         .withColumn("discount", F.greatest(F.array_max(discounts), F.lit(0)))
         .select("store_id", "basket_id", "sku", "qty", "gross", "discount")
@@ -103,10 +142,10 @@ def store_totals(lines: DataFrame) -> DataFrame:
     baskets = lines.groupBy("store_id", "basket_id").agg(
         F.sum("gross").alias("gross_cents"),
         F.sum("discount").alias("discount_cents"),
-        F.sum(F.col("gross") - F.col("discount")).alias("net_cents"),
         F.count_if(F.col("discount") > 0).alias("discounted_lines"),
     )
-    baskets = materialize(baskets, "priced-baskets")
+    net = F.col("gross_cents") - F.col("discount_cents")
+    baskets = materialize(baskets, "priced-baskets").withColumn("net_cents", net)
     sums = [F.sum(name).alias(name) for name in ("gross_cents", "discount_cents", "net_cents", "discounted_lines")]
     totals = baskets.groupBy("store_id").agg(F.count("*").alias("baskets"), *sums)
     return totals.join(medians(baskets, ["store_id"], "net_cents", "median_basket_cents"), "store_id")
