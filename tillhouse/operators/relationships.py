feed_relationship_audit: shuffle each feed's key counts once

Symptom: Auditing 63 MB of input wrote and read 203 MB of shuffle.
Evidence: One stage wrote 112 MB in 5.9 million rows, because sales and shelves were counted both with and without the date, each under a JSON text key.
Fix: A feed is counted once by store, sku and day, in plain columns, and the days are added up after the shuffle; key text is built only where keys are listed. broken_feed_keys, join_contract_audit and broken_join_keys share the step. Results are the same.
Effect: at 1 GB of input CPU 648 -> 463 s, shuffle 2.29 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 260 -> 206 MB; at 6 GB of input CPU 2935 -> 2386 s, shuffle 15.39 -> 9.98 GB, spill 0.00 -> 0.00 GB, read 2.26 -> 2.26 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 610 -> 642 s, shuffle 2.29 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 260 -> 206 MB.

@@ -1,17 +1,20 @@
 """Test declared relationships between tables, which nothing enforces, against the data."""
 
 import operator
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from enum import Enum
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from tillhouse.functions.numbers import total
 from tillhouse.plans.partitions import PORTION, spread
 
+_DAY = "_day"
+
 
 class Cardinality(Enum):
     """Whether a key may occur only once in the source, and only once in the target."""
@@ -46,6 +49,34 @@ class Relationship:
     cardinality: Cardinality = Cardinality.MANY_TO_ONE
 
 
+@dataclass(frozen=True)
+class _Side:
+    """A dataset under one key: the columns of a ``series`` and, if the key ends in a date, that ``day``."""
+
+    dataset: Dataset
+    series: tuple[str, ...]
+    day: str | None = None
+
+    def key_parts(self) -> dict[str, Column]:
+        """The parts of the key under names that all sides share; all are null if any is."""
+        parts = {f"_series{n}": F.col(name).cast("string") for n, name in enumerate(self.series)}
+        parts |= {_DAY: F.col(self.day)} if self.day else {}
+        complete = reduce(operator.and_, (part.isNotNull() for part in parts.values()))
+        return {name: F.when(complete, part) for name, part in parts.items()}
+
+    def by_day(self, sides: Sequence["_Side"]) -> "_Side | None":
+        """A side that adds only a day to this one, so that its counts add up to this one's."""
+        return next((side for side in sides if side.day and replace(side, day=None) == self), None)
+
+
+def _sides(relationship: Relationship) -> list[_Side]:
+    """The source's side and the target's."""
+    datasets, (*series, last) = (relationship.source, relationship.target), relationship.keys
+    if series and all(dataset.rows.select(last).schema[0].dataType == DateType() for dataset in datasets):
+        return [_Side(dataset, tuple(series), last) for dataset in datasets]
+    return [_Side(dataset, tuple(relationship.keys)) for dataset in datasets]
+
+
 def _key(parts: Sequence[str]) -> Column:
     """A key as text, one of several columns as a JSON array; null if any part is."""
     texts = F.array(*(F.col(part).cast("string") for part in parts))
@@ -53,13 +84,23 @@ def _key(parts: Sequence[str]) -> Column:
     return texts[0] if len(parts) == 1 else F.when(complete, F.to_json(texts))
 
 
-def _counted(dataset: Dataset, keys: Mapping[int, Sequence[str]]) -> DataFrame:
-    """Count the ``rows`` and sum the ``value`` of each ``side``'s keys; a key may come once for each portion."""
+def _counted(dataset: Dataset, sides: Sequence[_Side], parts: Sequence[str]) -> DataFrame:
+    """Count the ``rows`` and sum the ``value`` of each ``side``'s keys; a key may come once for each portion.
+
+    A row that is counted under its series and day is not counted again under the series alone.
+    """
+
+    def entry_of(number: int, side: _Side) -> Column:
+        own, finer = side.key_parts(), side.by_day(sides)
+        entry = F.struct(F.lit(number).alias("side"), *(F.lit(own.get(part)).alias(part) for part in parts))
+        return F.when(finer.key_parts()[_DAY].isNull(), entry) if finer else entry
+
     portion = [PORTION] if PORTION in dataset.rows.columns else []
-    keyed = (F.struct(F.lit(side).alias("side"), _key(parts).alias("key")) for side, parts in keys.items())
+    entries = F.array(*(entry_of(number, side) for number, side in enumerate(sides) if side.dataset is dataset))
     return (
-        dataset.rows.select(*portion, F.inline(F.array(*keyed)), F.lit(dataset.value).cast("long").alias("value"))
-        .groupBy(*portion, "side", "key")
+        dataset.rows.select(*portion, F.inline(entries), F.lit(dataset.value).cast("long").alias("value"))
+        .where(F.col("side").isNotNull())
+        .groupBy(*portion, "side", *parts)
         .agg(F.count("*").alias("rows"), F.sum("value").alias("value"))
         .drop(PORTION)
     )
@@ -68,37 +109,50 @@ def _counted(dataset: Dataset, keys: Mapping[int, Sequence[str]]) -> DataFrame:
 def key_usage(relationships: Sequence[Relationship]) -> DataFrame:
     """Count both sides of every ``key``: ``source_rows``, their summed ``value``, and ``target_rows``.
 
-    Each dataset is read once for all its relationships, and counted once for those with the same key columns. The
+    Rows with a null key part share the null key, the only one that isn't ``keyed``.
+
+    Each dataset is read once for all its relationships, and counted once for those whose key columns are the same or
+    differ only by a date at the end. The days of a series go to one task, which adds them up for the shorter key. The
     counts meet in an aggregate, not a join, so hot keys and duplicates cost nothing extra. That aggregate has a task
     for each portion of the datasets, or for each shuffle partition if a size is unknown.
     """
-    roles: dict[tuple[Dataset, tuple[str, ...]], list[Column]] = {}
+    roles: dict[_Side, list[Column]] = {}
     for r in relationships:
-        for dataset, is_source in ((r.source, True), (r.target, False)):
+        for side, is_source in zip(_sides(r), (True, False)):
             role = F.struct(F.lit(r.name).alias("relationship"), F.lit(is_source).alias("is_source"))
-            roles.setdefault((dataset, tuple(r.keys)), []).append(role)
-    sides: dict[Dataset, dict[int, Sequence[str]]] = {}
-    for side, (dataset, parts) in enumerate(roles):
-        sides.setdefault(dataset, {})[side] = parts
-
-    counts = reduce(DataFrame.unionByName, (_counted(dataset, keys) for dataset, keys in sides.items()))
-    portions = [dataset.portions for dataset, _ in roles]
-    counts = counts.repartition(sum(portions), "key") if all(portions) else spread(counts, "key")
+            roles.setdefault(side, []).append(role.withField("adds_up_days", F.lit(False)))
+    sides = list(roles)
+    for side in sides:
+        if finer := side.by_day(sides):
+            roles[finer] += [role.withField("adds_up_days", F.lit(True)) for role in roles[side]]
+    series = [f"_series{n}" for n in range(max(len(side.series) for side in sides))]
+    parts = [*series, _DAY] if any(side.day for side in sides) else series
+
+    datasets = dict.fromkeys(side.dataset for side in sides)
+    counts = reduce(DataFrame.unionByName, (_counted(dataset, sides, parts) for dataset in datasets))
+    portions = [side.dataset.portions for side in sides]
+    counts = counts.repartition(sum(portions), *series) if all(portions) else spread(counts, *series)
     played, is_source = F.array(*(F.array(*listed) for listed in roles.values())), F.col("is_source")
+    counts = counts.select(*parts, "rows", "value", F.inline(played[F.col("side")]))
+    if _DAY in parts:
+        keeps_day, day = ~F.col("adds_up_days"), F.col(_DAY)
+        counts = counts.where(keeps_day | day.isNotNull()).withColumn(_DAY, F.when(keeps_day, day))
+    longest_first = sorted({tuple(side.key_parts()) for side in sides}, key=len, reverse=True)
+    key, keyed = F.coalesce(*map(_key, longest_first)), F.col(series[0]).isNotNull()
     return (
-        counts.select("key", "rows", "value", F.inline(played[F.col("side")]))
-        .groupBy("relationship", "key")
+        counts.groupBy("relationship", *parts)
         .agg(
             total("rows", is_source).alias("source_rows"),
             total("value", is_source).alias("value"),
             total("rows", ~is_source).alias("target_rows"),
         )
+        .select("relationship", key.alias("key"), keyed.alias("keyed"), "source_rows", "value", "target_rows")
     )
 
 
 def _problems(relationships: Sequence[Relationship]) -> tuple[Column, Column, Column]:
     """Whether a key is repeated in a source that allows one row, is repeated in such a target, and is an orphan."""
-    keyed = F.col("key").isNotNull()
+    keyed = F.col("keyed")
 
     def repeated(side: int, rows: str) -> Column:
         single = [r.name for r in relationships if r.cardinality.value[side]]
@@ -109,8 +163,10 @@ def _problems(relationships: Sequence[Relationship]) -> tuple[Column, Column, Co
 
 def broken_keys(relationships: Sequence[Relationship]) -> DataFrame:
     """List the keys once per ``problem``: ``duplicate`` in the target, ``source duplicate``, or ``orphan``."""
-    problems = map(F.when, _problems(relationships), ("source duplicate", "duplicate", "orphan"))
-    return key_usage(relationships).withColumn("problem", F.explode(F.array_compact(F.array(*problems))))
+    problems = _problems(relationships)
+    names = map(F.when, problems, ("source duplicate", "duplicate", "orphan"))
+    broken = key_usage(relationships).where(reduce(operator.or_, problems))
+    return broken.withColumn("problem", F.explode(F.array_compact(F.array(*names)))).drop("keyed")
 
 
 def audit_relationships(relationships: Sequence[Relationship]) -> DataFrame:
@@ -123,7 +179,7 @@ def audit_relationships(relationships: Sequence[Relationship]) -> DataFrame:
         .unionByName(declared, allowMissingColumns=True)
         .groupBy("relationship")
         .agg(
-            total("source_rows", F.col("key").isNull()).alias("null_key_rows"),
+            total("source_rows", ~F.col("keyed")).alias("null_key_rows"),
             F.count_if(in_source).alias("source_duplicates"),
             F.count_if(in_target).alias("target_duplicates"),
             F.count_if(orphan).alias("orphan_keys"),
